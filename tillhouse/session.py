@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,18 +16,22 @@ from tillhouse.sources.storage import Location
 
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Joins on a busy key and writes to a busy month are split by adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Applied to any session that the library is handed, unless its owner has chosen other values.
+QUERY_SETTINGS = {
+    # Adaptive execution splits joins on a busy key. By default it would wait for five times the usual size.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These only take effect when the application starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With thousands of partitions, shuffle sizes are averaged unless they stand out by this factor.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column operation costs more than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred distinct stages, and each batch of a stream repeats them: compile them once.
@@ -37,13 +42,21 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings. Master and resources normally come from spark-submit."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare(spark)
+    return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Put the session in UTC: the shop's times carry no zone, and daylight saving time would shift some."""
+def prepare(spark: SparkSession) -> None:
+    """Make a session fit for the shop's data; every reader calls this.
+
+    The zone is always UTC: the shop's times carry none, and daylight saving time would shift some of them.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in QUERY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,10 +90,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and the planner sees the true size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A :func:`scratch_table` that ends with the ``with`` block, so that a long-running job leaves nothing behind.
+
+    It is read in the session ``spark`` if one is given.
+    """
+    spark = spark or rows.sparkSession
+    with Location(spark, shared_folder(spark)).work_folder() as folder:
+        yield _write_and_read(rows, str(folder), spark)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -88,3 +109,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    rows.write.parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

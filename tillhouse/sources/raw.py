@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tillhouse.functions.convert import parse_time
-from tillhouse.session import use_utc
+from tillhouse.session import prepare
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.storage import Location
 from tillhouse.sources.uploads import read_upload_folder, split_uploads, upload_records
@@ -45,7 +45,7 @@ def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed =
 
     An unreadable upload gives no rows here; the intake jobs are the ones that quarantine it.
     """
-    use_utc(spark)
+    prepare(spark)
     folder, reader = Location(spark, source), spark.read.schema(raw_schema(entity))
     if folder.holds("*_batch_*.json"):
         files = landed.select(read_upload_folder(spark, entity, source))

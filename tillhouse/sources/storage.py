@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,6 @@ class Location:
     """A path on a Hadoop file system. Data never passes through here, only names and short notes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = path.rstrip("/") or "/"
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,7 +23,12 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        return self._extended(f"/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
 
     def qualified(self) -> str:
         """The full URI, which is the same however the path was spelled."""
@@ -53,7 +59,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a short note. It appears whole or not at all."""
-        draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}")
+        draft = self._extended(f".{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -63,6 +69,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is still free."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}.")
 
@@ -90,7 +97,7 @@ class Location:
     @contextmanager
     def work_folder(self, keep_on_failure: str | None = None) -> Iterator[Location]:
         """A new subfolder that is removed afterwards, unless the work fails once the named note lies in it."""
-        folder = self / uuid.uuid4().hex
+        folder = self / f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex}"
         try:
             yield folder
         except Exception:
@@ -99,6 +106,11 @@ class Location:
             raise
         self._system.delete(folder._path, True)
 
+    def _extended(self, ending: str) -> Location:
+        other = copy.copy(self)
+        other._text, other._path = self._text + ending, self._path.suffix(ending)
+        return other
+
 
 def require_distinct_paths(spark: SparkSession, **paths: str | None) -> None:
     """Refuse a job whose paths are missing or name the same place, before it reads or writes anything."""

@@ -1,8 +1,10 @@
-"""Warehouse tables: plain partitioned Parquet folders, loaded so that a job can stop at any point.
+"""Warehouse tables: plain partitioned Parquet folders, loaded by write, audit and publish.
 
-A load is first written to a hidden folder of its own and only then published. If the job stops while writing, the
-table is unchanged. If it stops while publishing, the next job that opens the table finishes the load before it
-looks at the rows. A table has one writer at a time; readers need nothing but a Parquet reader.
+A load is first written to a hidden folder of its own and only then moved into the table. If the job stops while
+writing, the table is unchanged. If it stops while moving, the next job that opens the table finishes the move before
+it looks at the rows. A table has one writer at a time; readers need nothing but a Parquet reader.
+
+Stored data is never deleted. Partitions that a load replaces are kept in ``_replaced``, out of the readers' sight.
 """
 
 from __future__ import annotations
@@ -11,17 +13,18 @@ import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import use_utc
+from tillhouse.session import prepare
 from tillhouse.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
 _SCHEMA_NOTE = "_schema"
 _LOADS = "_loads"
+_REPLACED = "_replaced"
 _READY = "ready"
 _PUBLISHED = "published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,12 +32,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table. Its stored schema keeps the columns and types right even when it is empty."""
-    use_utc(spark)
-    note = Location(spark, path) / _SCHEMA_NOTE
-    if not note.exists():
+    prepare(spark)
+    schema = _stored_schema(Location(spark, path))
+    if schema is None:
         return spark.read.parquet(path)
-    schema = StructType.fromJson(json.loads(note.read_text()))
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Table:
@@ -55,27 +57,27 @@ class Table:
         """The rows published so far."""
         return read_table(self.spark, self.path)
 
-    def greatest(self, *columns: str) -> tuple:
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of the named partitions; the others are not opened."""
+        return self.read().where(self.partition_name().isin(*partitions))
+
+    def greatest(self, *columns: str) -> dict:
         """The greatest stored value of each column, in one pass; None where there is none.
 
         Times and dates come back as text, which Spark reads in the session's zone and not in this machine's.
         """
         if not self.exists():
-            return (None,) * len(columns)
+            return dict.fromkeys(columns)
         rows = self.read()
         temporal = {name for name, data_type in rows.dtypes if data_type.startswith(("timestamp", "date"))}
         values = [F.max(name).cast("string") if name in temporal else F.max(name) for name in columns]
-        return tuple(rows.agg(*values).first())
+        return dict(zip(columns, rows.agg(*values).first()))
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, such as ``order_year=2024/order_month=7``."""
         values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
 
-    def has_partition(self, name: str) -> bool:
-        """Whether a load has written to the named partition."""
-        return (self._root / name).exists()
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong to: one short text per folder."""
         return {row[0] for row in rows.select(*self.partition_by).distinct().select(self.partition_name()).collect()}
@@ -85,60 +87,48 @@ class Table:
 
         ``audit`` sees the written rows before anyone else does, and calls the load off by raising.
         """
-        self._require_same_columns(rows)
-        with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
-            self._sized_for_files(rows).write.partitionBy(*self.partition_by).parquet(f"{load}/rows")
-            written = self.spark.read.schema(rows.schema).parquet(f"{load}/rows")
-            if audit:
-                audit(written)
-            row_count = written.count()
-            if row_count or not self.exists():
-                self._commit(load, rows.schema, replaced=())
-        logger.info("Appended %d rows to %s", row_count, self.path)
-        return row_count
+        return self._load(rows, [], audit)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the named partitions. They may be derived from this table."""
-        if not self.partition_by:
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> int:
+        """Take the named partitions out and add ``rows``, as one load. The rows may be derived from this table."""
+        if partitions and not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace.")
+        return self._load(rows, sorted(name for name in partitions if (self._root / name).exists()))
+
+    def _load(self, rows: DataFrame, replaced: list[str], audit: Callable[[DataFrame], None] | None = None) -> int:
         self._require_same_columns(rows)
-        if not partitions:
-            return
-        with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
-            rows.write.parquet(f"{load}/rows")
-            self._commit(load, rows.schema, replaced=partitions)
-        logger.info("Rewrote %d partitions of %s", len(partitions), self.path)
+        written = Observation()
+        # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
+        arranged = rows.hint("rebalance", *self.partition_by).observe(written, F.count("*").alias("rows"))
 
-    def _sized_for_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; adaptive execution splits busy partitions and joins small ones."""
-        return rows.hint("rebalance", *self.partition_by)
+        with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
+            arranged.write.partitionBy(*self.partition_by).parquet(f"{load}/rows")
+            row_count = written.get["rows"]
+            if audit:
+                audit(self.spark.read.schema(rows.schema).parquet(f"{load}/rows"))
+            if row_count or replaced or not self.exists():
+                plan = {"schema": rows.schema.json(), "replaced": replaced}
+                (load / _READY).write_text(json.dumps(plan))
+                self._publish(load, **plan)
+        logger.info("Wrote %d rows to %s, replacing %d partitions", row_count, self.path, len(replaced))
+        return row_count
 
     def _require_same_columns(self, rows: DataFrame) -> None:
-        note = self._root / _SCHEMA_NOTE
-        if note.exists():
-            stored = StructType.fromJson(json.loads(note.read_text()))
+        stored = _stored_schema(self._root)
+        if stored is not None:
             differences = {(field.name, field.dataType.simpleString()) for field in stored} ^ set(rows.dtypes)
             if differences:
                 raise ValueError(f"The rows differ from the table at {self.path} in {sorted(differences)}.")
 
-    def _commit(self, load: Location, schema: StructType, replaced: Collection[str]) -> None:
-        plan = {"schema": schema.jsonValue(), "replaced": sorted(replaced)}
-        (load / _READY).write_text(json.dumps(plan))
-        self._publish(load, **plan)
-
-    def _publish(self, load: Location, schema: dict, replaced: list[str]) -> None:
+    def _publish(self, load: Location, schema: str, replaced: list[str]) -> None:
         """Bring a fully written load into the table. Every step can be repeated."""
         if not (self._root / _SCHEMA_NOTE).exists():
-            (self._root / _SCHEMA_NOTE).write_text(json.dumps(schema))
-        if not replaced:
-            (load / "rows").move_content_to(self._root)
-            return
-        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{load}/rows")
-        writer = self._sized_for_files(rows).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite skips partitions that get no rows, and their outdated rows would stay readable.
-        for partition in set(replaced) - self.partitions_of(rows):
-            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self._root}/{partition}", mode="overwrite")
+            (self._root / _SCHEMA_NOTE).write_text(schema)
+        for partition in replaced:
+            kept = self._root / f"{_REPLACED}/{load.name}/{partition}"
+            if not kept.exists():
+                (self._root / partition).move_to(kept)
+        (load / "rows").move_content_to(self._root)
 
     def _finish_interrupted_loads(self) -> None:
         loads = self._root / _LOADS
@@ -147,3 +137,8 @@ class Table:
                 logger.warning("Finishing an interrupted load of %s", self.path)
                 self._publish(load, **json.loads((load / _READY).read_text()))
                 (load / _PUBLISHED).write_text("")
+
+
+def _stored_schema(root: Location) -> StructType | None:
+    note = root / _SCHEMA_NOTE
+    return StructType.fromJson(json.loads(note.read_text())) if note.exists() else None

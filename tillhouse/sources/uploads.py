@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.records import union_all
-from tillhouse.session import use_utc
+from tillhouse.session import prepare
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.storage import Location
 
@@ -26,7 +26,7 @@ _STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 def read_upload_folder(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
     """One entity's JSON files. A file landed at the time in its name or, failing that, when it was written."""
-    use_utc(spark)
+    prepare(spark)
     stamp = F.try_to_timestamp(F.regexp_extract("path", _STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
     return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json").select(
         F.col("path").alias("object_key"),
@@ -38,7 +38,7 @@ def read_upload_folder(spark: SparkSession, entity: Entity, folder: str) -> Data
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     """All uploads below ``location``: its table of uploads if it has one, else one folder of files per entity."""
-    use_utc(spark)
+    prepare(spark)
     root = Location(spark, location)
     if (root / UPLOAD_TABLE).exists():
         return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{root}/{UPLOAD_TABLE}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import run_together, scratch_folder, use_utc
+from tillhouse.session import prepare, run_together, scratch_folder
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.raw import RawZone, raw_schema
 from tillhouse.sources.storage import Location
@@ -19,7 +19,7 @@ DELIVERIES = 3
 
 def read_raw_stream(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
     """The raw rows of all Parquet files that appear in or below ``folder``, such as those that intake admits."""
-    use_utc(spark)
+    prepare(spark)
     return spark.readStream.schema(raw_schema(entity)).option("recursiveFileLookup", "true").parquet(folder)
 
 
