@@ -1,7 +1,9 @@
 """Building small raw zones and comparing results."""
 
+import io
 import itertools
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.sources.raw import raw_schema
@@ -43,9 +46,25 @@ def payment(payment_id, created_at, **fields):
     return record(PAYMENTS, payment_id, created_at, **{"payment_date": created_at[:10], **fields})
 
 
+def frame(spark, schema, rows):
+    """A DataFrame of tuples, for a schema given as DDL."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def raw_frame(spark, entity, records):
+    """A DataFrame of raw records."""
+    return spark.createDataFrame(_raw_table(entity, records), raw_schema(entity))
+
+
+def _raw_table(entity, records):
+    return pa.Table.from_pylist(list(records), to_arrow_schema(raw_schema(entity)))
+
+
 def write_records(path, entity, records):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(raw_schema(entity))), path)
+    pq.write_table(_raw_table(entity, records), path)
 
 
 def write_raw_zone(folder, uploads=(), **records):
@@ -72,20 +91,31 @@ def query_raw_zone(folder, sql):
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
-def dicts(frame):
+def dicts(rows):
     """The rows of a DataFrame as dictionaries, with times in UTC whatever this machine's zone."""
     return [
         {name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()}
-        for row in frame.toArrow().to_pylist()
+        for row in rows.toArrow().to_pylist()
     ]
 
 
-def tuples(frame, *columns):
+def tuples(rows, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first."""
-    rows = (tuple(row.values()) for row in dicts(frame.select(*columns) if columns else frame))
+    return in_order(tuple(row.values()) for row in dicts(rows.select(*columns) if columns else rows))
+
+
+def in_order(rows):
+    """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows):
+    """The plan that Spark would run or, once the DataFrame has been collected, the one that it ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Equal rows in any order, with equal column names and types. Doubles may differ by rounding noise."""
 

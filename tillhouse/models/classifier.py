@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -20,9 +20,13 @@ MAX_ITERATIONS = 30
 
 @dataclass(frozen=True)
 class Predictions:
-    """Scored rows and their area under the ROC curve, which is None unless both outcomes occur among them."""
+    """Scored rows, the model to save for later scoring, and the rows' area under the ROC curve.
+
+    There is no model unless both outcomes occur in training, and no area unless both occur among the scored rows.
+    """
 
     rows: DataFrame
+    model: PipelineModel | None
     area_under_roc: float | None
 
 
@@ -44,13 +48,13 @@ def train_and_score(
         model = Pipeline(stages=stages).fit(training.withColumn("label", label))
         scored, chance = model.transform(held_out), vector_to_array("probability")[1]
     else:
-        scored, chance = held_out, F.lit((positives + 1) / (positives + negatives + 2))
+        model, scored, chance = None, held_out, F.lit((positives + 1) / (positives + negatives + 2))
     scored = scored.select(*held_out.columns, chance.alias(probability))
 
     if not all(_count_outcomes(held_out, outcome)):
-        return Predictions(scored, None)
+        return Predictions(scored, model, None)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
-    return Predictions(scored, evaluator.evaluate(scored.withColumn("label", label)))
+    return Predictions(scored, model, evaluator.evaluate(scored.withColumn("label", label)))
 
 
 def _count_outcomes(rows: DataFrame, outcome: str) -> tuple[int, int]:

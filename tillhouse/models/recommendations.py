@@ -1,7 +1,8 @@
 """Product recommendations from what other buyers of the same products ordered around the same time.
 
-The model is a table of each product's closest companions. It is learned from a short context window that slides
-over every customer's whole purchase history, so training and scoring are both linear in the purchases.
+The model is a table of association rules: "who buys this product tends to buy that companion shortly before or
+after". They are learned from a window that slides over every customer's whole purchase history, so training and
+scoring are both linear in the purchases.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from tillhouse.session import run_together, scratch_table
 
 logger = logging.getLogger(__name__)
 
+# "Shortly" means within this many purchases.
 CONTEXT_WINDOW = 4
-COMPANIONS_PER_PRODUCT = 20
+
+# A weaker rule is noise. A product's confidences add up to less than 1, so it cannot have a hundred rules.
+MIN_CONFIDENCE = 0.01
 
 # Counted on top of a product's contexts, so that the chance companions of a rare product score low.
 SMOOTHING = 50
@@ -37,7 +41,7 @@ def first_purchases(lines: DataFrame) -> DataFrame:
 
 
 def learn_companions(owned: DataFrame) -> DataFrame:
-    """Each product's best companions, scored by the chance of being bought shortly before or after it."""
+    """Each product's companions, scored by their share of what was bought shortly before or after it."""
     placed = numbered(owned, ["customer_id", "bought_on", "product_id"], "position")
     steps = [step for step in range(-CONTEXT_WINDOW, CONTEXT_WINDOW + 1) if step]
     around = F.explode(F.array(*[F.col("position") + step for step in steps])).alias("position")
@@ -48,9 +52,9 @@ def learn_companions(owned: DataFrame) -> DataFrame:
         .count()
     )
     contexts = counts.groupBy("product_id").agg(F.sum("count").alias("contexts"))
-    best = top_per_key(counts, ["product_id"], [F.desc("count"), "companion"], COMPANIONS_PER_PRODUCT, "rank")
     score = (F.col("count") / (F.col("contexts") + SMOOTHING)).cast("decimal(12,12)").alias("score")
-    return best.join(contexts, "product_id").select("product_id", "companion", score)
+    rules = lookup(counts, contexts, ["product_id"], "inner").select("product_id", "companion", score)
+    return rules.where(F.col("score") >= MIN_CONFIDENCE)
 
 
 def popular_lists(owned: DataFrame, length: int) -> DataFrame:

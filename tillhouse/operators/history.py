@@ -1,6 +1,6 @@
 """Type 2 histories: every version of an id, with the period in which it held and a surrogate key.
 
-These functions only compute rows. The ones that update a history return the rows to upsert on the record key.
+These functions only compute rows. However wide the versions are, just their ordering columns are sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered, with_neighbour
+from tillhouse.session import scratch_table
 
 _POSITION = "_position"
 
@@ -52,13 +53,20 @@ class HistoryLayout:
         return self.valid_from, self.valid_to, self.active_flag
 
 
+@dataclass(frozen=True)
+class HistoryChanges:
+    """The versions ``added`` to a history, and the record key and new period of each stored one they ``closed``."""
+
+    added: DataFrame
+    closed: DataFrame
+
+
 def version_periods(versions: DataFrame, layout: HistoryLayout, position: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The ordering columns of each version with its period and its ``position`` among all versions, from 1.
+    """The ordering and ``carry`` columns of each version with its period and its ``position`` among all, from 1.
 
-    Only these and the ``carry`` columns are sorted, however wide the versions are. Versions that tie in time get
-    periods of zero length, except the last.
+    Versions that tie in time get periods of zero length, except the last.
     """
-    placed = numbered(_placeable(versions, layout).select(*layout.order, *carry), layout.order, position)
+    placed = numbered(placeable(versions, layout).select(*layout.order, *carry), layout.order, position)
     ended = with_neighbour(placed, [layout.id_column], position, 1, {layout.valid_to: layout.time_column})
     return ended.withColumns(
         {layout.valid_from: F.col(layout.time_column), layout.active_flag: F.col(layout.valid_to).isNull()}
@@ -67,54 +75,43 @@ def version_periods(versions: DataFrame, layout: HistoryLayout, position: str, c
 
 def build_history(records: DataFrame, layout: HistoryLayout) -> DataFrame:
     """A whole history. Every record is a version, changed or not, and keys count from 1 without gaps."""
-    history = _with_new_periods(_as_versions(records, layout), layout)
-    return history.withColumnRenamed(_POSITION, layout.key) if layout.keyed else history.drop(_POSITION)
+    return _as_versions(records, version_periods(records, layout, _POSITION), layout, greatest_key=0)
 
 
-def extend_history(stored: DataFrame, newer: DataFrame, layout: HistoryLayout, greatest_key: int = 0) -> DataFrame:
-    """The changes that records newer than every stored version make: themselves and the versions that they close.
+def extend_history(
+    stored: DataFrame, records: DataFrame, layout: HistoryLayout, greatest_key: int = 0
+) -> HistoryChanges:
+    """The changes that new records of any age make to a stored history. Stored keys never change.
 
-    A new key is ``greatest_key`` plus the version's position among these changes. Closed versions take up a
-    position but keep their key, so keys have gaps.
+    The records are listed together with the versions of their ids that had not ended before them. A new key is
+    ``greatest_key`` plus the position in that list, so keys have gaps where stored versions stand.
     """
-    newer = _as_versions(newer, layout)
-    closing = stored.where(layout.active_flag).join(
-        newer.select(layout.id_column).distinct(), layout.id_column, "left_semi"
+    end, old_end = F.col(layout.valid_to), F.col("_old")
+    earliest = records.groupBy(layout.id_column).agg(F.min(layout.time_column).alias("_earliest")).dropna()
+    affected = (
+        lookup(stored, earliest, [layout.id_column], "inner")
+        .where(end.isNull() | (end >= F.col("_earliest")))
+        .select(*layout.order, F.struct(end).alias("_old"))
     )
-    changes = _with_new_periods(closing.unionByName(newer, allowMissingColumns=True), layout)
-    if layout.keyed:
-        changes = changes.withColumn(layout.key, F.coalesce(layout.key, F.col(_POSITION) + greatest_key))
-    return changes.drop(_POSITION)
-
-
-def weave_history(stored: DataFrame, records: DataFrame, layout: HistoryLayout, greatest_key: int = 0) -> DataFrame:
-    """The changes that records of any age make: those not stored yet, and the versions that they cut short.
-
-    New versions get consecutive keys after ``greatest_key``. Stored keys never change.
-    """
-    unseen = _as_versions(records, layout).join(stored.select(layout.record_key), layout.record_key, "left_anti")
-    if layout.keyed:
-        unseen = numbered(unseen, layout.order, layout.key).withColumn(layout.key, F.col(layout.key) + greatest_key)
-    siblings = lookup(stored, unseen.select(layout.id_column).distinct(), [layout.id_column], "left_semi")
-    siblings = siblings.withColumns({"_stored": F.lit(True), "_stored_end": F.col(layout.valid_to)})
-    return (
-        _with_new_periods(siblings.unionByName(unseen, allowMissingColumns=True), layout)
-        .where(F.col("_stored").isNull() | ~F.col("_stored_end").eqNullSafe(F.col(layout.valid_to)))
-        .drop("_stored", "_stored_end", _POSITION)
+    listed = affected.unionByName(records.select(*layout.order), allowMissingColumns=True)
+    periods = scratch_table(version_periods(listed, layout, _POSITION, carry=["_old"]))
+    cut_short = old_end.isNotNull() & ~end.eqNullSafe(old_end[layout.valid_to])
+    return HistoryChanges(
+        added=_as_versions(records, periods.where(old_end.isNull()), layout, greatest_key),
+        closed=periods.where(cut_short).select(layout.record_key, *layout.period),
     )
 
 
-def _placeable(records: DataFrame, layout: HistoryLayout) -> DataFrame:
-    """A record without an id or a time has no place in a history."""
+def placeable(records: DataFrame, layout: HistoryLayout) -> DataFrame:
+    """The records that have an id and a time; the others have no place in a history."""
     return records.where(F.col(layout.id_column).isNotNull() & F.col(layout.time_column).isNotNull())
 
 
-def _as_versions(records: DataFrame, layout: HistoryLayout) -> DataFrame:
-    """Make room for the history's columns. A business flag of the same name is kept as ``source_<flag>``."""
-    renamed = _placeable(records, layout).withColumnRenamed(layout.active_flag, f"source_{layout.active_flag}")
-    return renamed.drop(*layout.period)
-
-
-def _with_new_periods(versions: DataFrame, layout: HistoryLayout) -> DataFrame:
-    periods = version_periods(versions, layout, _POSITION).select(layout.record_key, _POSITION, *layout.period)
-    return versions.drop(*layout.period).join(periods, layout.record_key)
+def _as_versions(records: DataFrame, periods: DataFrame, layout: HistoryLayout, greatest_key: int) -> DataFrame:
+    """Give whole records their key and period. A business flag of the active flag's name becomes ``source_<flag>``."""
+    key = [(F.col(_POSITION) + greatest_key).alias(layout.key)] if layout.keyed else []
+    return (
+        records.withColumnRenamed(layout.active_flag, f"source_{layout.active_flag}")
+        .drop(*layout.period)
+        .join(periods.select(layout.record_key, *key, *layout.period), layout.record_key)
+    )

@@ -1,4 +1,4 @@
-"""Joins for keys that may be very unevenly used, and the as-of join of facts to dimension versions."""
+"""Joins for keys that may be null or very unevenly used."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordered import with_preceding
-from tillhouse.session import scratch_table
-
-# Up to this many versions of a key, trying each of them on each fact is cheaper than sorting the facts.
-SHORT_HISTORY = 128
-
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, typically an aggregate of the same rows.
@@ -24,11 +18,6 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    others = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Null equals null."""
     return _join_on_equal_keys(rows, others, keys, "left_semi")
@@ -39,62 +28,6 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _join_on_equal_keys(rows, others, keys, "left_anti")
 
 
-def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: str,
-    values: Sequence[str],
-    how: str = "inner",
-    valid_from: str = "effective_from",
-    valid_to: str = "effective_to",
-    short_history: int = SHORT_HISTORY,
-) -> DataFrame:
-    """Give each fact the ``values`` of the version of its ``key`` that was in force at its time ``at``.
-
-    A version holds from ``valid_from``, included, to ``valid_to``, excluded or null, and the versions of a key do
-    not overlap. Facts without a version are dropped, or kept with nulls if ``how`` is ``left``.
-
-    Keys with few versions are joined on the key alone, with the period as a further condition. That would be
-    quadratic for a key with many facts and many versions, so those keys are matched by one sweep along time.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"An as-of join is 'inner' or 'left', not {how!r}.")
-    start, end = F.col("_start"), F.col("_end")
-    periods = versions.select(
-        key, F.col(valid_from).alias("_start"), F.col(valid_to).alias("_end"), F.struct(*values).alias("_version")
-    ).where(end.isNull() | (start < end))
-    long_keys = periods.groupBy(key).count().where(F.col("count") > short_history).select(key)
-
-    if long_keys.isEmpty():
-        matched = _try_each_period(facts, periods, key, at)
-    else:
-        long_keys = scratch_table(long_keys)
-        short_periods = periods.join(long_keys, key, "left_anti").hint("rebalance")
-        long_periods = periods.join(long_keys, key, "left_semi")
-        moments = facts.select(key, at).join(long_keys, key, "left_semi").hint("rebalance").distinct()
-        swept = _sweep_periods(moments, long_periods, key, at)
-        matched = lookup(_try_each_period(facts, short_periods, key, at), swept, [key, at])
-        matched = matched.withColumn("_version", F.coalesce("_version", "_swept"))
-
-    if how == "inner":
-        matched = matched.where(F.col("_version").isNotNull())
-    return matched.select(*facts.columns, "_version.*")
-
-
-def _try_each_period(facts: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    time, start, end = F.col(at), F.col("_start"), F.col("_end")
-    in_force = (F.col(key) == F.col("_key")) & (start <= time) & (end.isNull() | (time < end))
-    return facts.join(periods.withColumnRenamed(key, "_key"), in_force, "left")
-
-
-def _sweep_periods(moments: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    """Sort period starts and moments into one timeline and hand each moment the last period that began."""
-    starts = periods.select(key, F.col("_start").alias(at), F.struct("_start", "_end", "_version").alias("_period"))
-    timeline = starts.unionByName(moments, allowMissingColumns=True).withColumn("_moment", F.col("_period").isNull())
-    end = F.col("_begun._end")
-    return (
-        with_preceding(timeline, [key], [at, "_moment"], F.max, "_period", "_begun")
-        .where(F.col("_moment") & (end.isNull() | (F.col(at) < end)))
-        .select(key, at, F.col("_begun._version").alias("_swept"))
-    )
+def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    others = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -1,14 +1,13 @@
-"""Merging rows into a stored table. Repeating any of these merges changes nothing."""
+"""Merging rows into a stored table. Inserts only add files, and updates rewrite just the files that they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching, not_matching
-from tillhouse.operators.records import latest_per_key
+from tillhouse.operators.joins import not_matching
 from tillhouse.session import checkpoint
 from tillhouse.sources.table import Table
 
@@ -24,57 +23,56 @@ def not_stored(table: Table, rows: DataFrame, keys: Sequence[str], within: Colum
     return not_matching(rows, stored.select(*keys).distinct(), keys)
 
 
-def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> int:
+def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> None:
     """Insert-only merge: append the rows that are :func:`not_stored`, all of them if several share a new key."""
-    return table.append(not_stored(table, rows, keys, within))
+    table.append(not_stored(table, rows, keys, within))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Make ``rows`` the table's only rows with their keys: stored ones are replaced, and new keys inserted.
+def upsert(
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Insert new keys and replace the stored rows of the others. A row may move between partitions.
 
-    Only partitions that lose or gain a row are rewritten, and a row may move between partitions.
+    By default ``rows`` win. With ``combine``, stored and offered rows are handed to it together, and it reduces
+    them to one row per key: the latest, say, or their sum. ``rows`` are read twice, so they must be repeatable.
     """
     if not table.exists():
-        table.append(rows)
+        table.append(combine(rows) if combine else rows)
         return
-    changes, stored = checkpoint(rows), table.read()
-    touched = table.partitions_of(matching(stored, changes, keys).unionByName(changes))
-    untouched_rows = not_matching(stored.where(table.partition_name().isin(touched)), changes, keys)
-    table.replace_partitions(touched, untouched_rows.unionByName(changes))
+    offered_keys = rows.select(*keys).distinct()
+    files, stored = table.files_holding(offered_keys)
+    if combine:
+        table.append(combine(stored.unionByName(rows)), replacing=files)
+    else:
+        table.append(not_matching(stored, offered_keys, keys).unionByName(rows), replacing=files)
 
 
-def newer_than_stored(
-    table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """The latest of ``rows`` for each key, unless the table already holds one that is as recent.
+def update(table: Table, changes: DataFrame, keys: Sequence[str], inserts: DataFrame | None = None) -> None:
+    """Set the other columns of ``changes`` on the stored rows with their keys, and add ``inserts`` in the same load.
 
-    The ``keep`` columns retain their stored value, for facts about a key that its first row settles.
+    ``changes`` has one row per key and is read twice, so it must be repeatable.
     """
-    offered = latest_per_key(rows, keys, recency)
-    if not table.exists():
-        return offered
-    stored = table.read().select(
-        *keys, F.struct(*recency).alias("_stored"), *[F.col(name).alias(f"_stored_{name}") for name in keep]
-    )
-    return (
-        offered.join(stored, list(keys), "left")
-        .where(F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored")))
-        .withColumns({name: F.coalesce(f"_stored_{name}", name) for name in keep})
-        .select(*rows.columns)
+    files, stored = table.files_holding(changes.select(*keys))
+    change = F.col("_change")
+    same_keys = [F.col(key).eqNullSafe(change[key]) for key in keys]
+    values = [name for name in changes.columns if name not in keys]
+    updated = (
+        stored.join(changes.select(F.struct("*").alias("_change")), same_keys, "left")
+        .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values})
+        .drop("_change")
     )
+    table.append(updated if inserts is None else updated.unionByName(inserts), replacing=files)
 
 
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
-    """Add one row of ``increments`` per key to the stored totals; all other columns are summed.
+    """Add ``increments`` to the stored totals of their keys; all other columns are summed.
 
     Totals remember the last ``batch_no`` that changed them. Batch numbers rise, so a batch that is replayed
     after a failure is not counted twice.
     """
-    changes = increments.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-    (last_batch,) = table.greatest("batch_no")
-    if last_batch is None:
-        table.append(changes)
-    elif batch_no > last_batch:
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys]
-        both = matching(table.read(), increments, keys).unionByName(changes)
-        upsert(table, both.groupBy(*keys).agg(*sums, F.max("batch_no").alias("batch_no")), keys)
+    last_batch = table.greatest("batch_no")["batch_no"]
+    if last_batch is not None and batch_no <= last_batch:
+        return
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys]
+    stamped = checkpoint(increments.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    upsert(table, stamped, keys, lambda rows: rows.groupBy(*keys).agg(*sums, F.max("batch_no").alias("batch_no")))

@@ -18,8 +18,8 @@ from tillhouse.session import checkpoint
 _ROW_BITS = 33
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, as ``row_number()`` over the whole table would.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows from ``first`` without gaps, as ``row_number()`` over the whole table would.
 
     ``order`` must tell all rows apart. The slices are checkpointed because their bounds come from a sample:
     computing them a second time, for example after losing an executor, could cut them differently.
@@ -30,7 +30,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
         .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id() % (1 << _ROW_BITS)})
     )
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     first_number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice]")
     return sliced.withColumn(name, first_number + F.col(name)).drop("_slice")
 

@@ -97,11 +97,11 @@ def warehouse_restart(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEA
             raise RunStopped(fact.table_name)
 
     base, everything = scratch_folder(spark, "warehouse"), RawZone(spark, raw_dir)
-    Warehouse(spark, base).run(RawZone(spark, raw_dir, Landed(before=cutoff)), REPORTING_DAY, load_no=1)
+    Warehouse(spark, base).load(RawZone(spark, raw_dir, Landed(before=cutoff)), REPORTING_DAY, STAR, load_no=1)
     try:
-        Warehouse(spark, base).run(everything, REPORTING_DAY, load_no=2, audit=stop_at_orders)
+        Warehouse(spark, base).load(everything, REPORTING_DAY, STAR, load_no=2, audit=stop_at_orders)
     except RunStopped as stop:
         logger.info("Run stopped while loading %s; starting it again", stop)
     restarted = Warehouse(spark, base)
-    restarted.run(everything, REPORTING_DAY, load_no=2)
+    restarted.load(everything, REPORTING_DAY, STAR, load_no=2)
     return restarted.control_totals()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillhouse.sources.raw import ANY_TIME, Landed, read_raw
 from tillhouse.sources.storage import require_distinct_paths
 from tillhouse.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def load_clean_table(
     spark: SparkSession,
@@ -37,7 +40,10 @@ def load_clean_table(
     if table.exists():
         known = table.read().select(entity.id, F.col("created_at").cast("string")).distinct()
         new = not_matching(raw, known, [entity.id, "created_at"])
-    return table.append(with_load_no(clean_table_rows(new, raw, entity, today), table, load_no))
+    with table.loading(with_load_no(clean_table_rows(new, raw, entity, today), table, load_no)) as written:
+        inserted = written.count()
+    logger.info("clean_%s: %d records inserted", entity.name, inserted)
+    return inserted
 
 
 def clean_table_rows(new: DataFrame, seen: DataFrame, entity: Entity, today: date) -> DataFrame:
@@ -61,6 +67,5 @@ def clean_table_rows(new: DataFrame, seen: DataFrame, entity: Entity, today: dat
 def with_load_no(rows: DataFrame, table: Table, load_no: int | None) -> DataFrame:
     """Stamp rows with the load that inserts them: the given number, or one more than the table's greatest."""
     if load_no is None:
-        (last,) = table.greatest("load_no")
-        load_no = (last or 0) + 1
+        load_no = (table.greatest("load_no")["load_no"] or 0) + 1
     return rows.withColumn("load_no", F.lit(load_no))

@@ -8,24 +8,27 @@ behind the mark: ``late_arrival_audit`` lists them and ``tillhouse.plans.repair`
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.history import HistoryLayout, build_history, extend_history, weave_history
-from tillhouse.operators.merge import not_stored, upsert
+from tillhouse.operators.history import HistoryLayout, build_history, extend_history, placeable
+from tillhouse.operators.merge import not_stored, update
+from tillhouse.operators.ordered import numbered
 from tillhouse.operators.records import latest_per_key
 from tillhouse.plans.clean_zone import with_load_no
 from tillhouse.plans.star import Dimension, Fact
-from tillhouse.session import run_together
+from tillhouse.session import checkpoint, run_together
 from tillhouse.sources.storage import require_distinct_paths
 from tillhouse.sources.table import Table, read_table
 
 logger = logging.getLogger(__name__)
 
+# A load report names this many of the most frequent statuses; they are free text and could be any number.
+REPORTED_STATUSES = 50
+
 
 @dataclass(frozen=True)
 class DimensionReport:
@@ -48,23 +51,29 @@ class FactReport:
 
 def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_no: int | None = None) -> None:
     """Create a type 2 history, or add the records after its high-water mark and close the versions they replace."""
-    mark, greatest_key = (
-        table.greatest(layout.time_column, layout.key) if layout.keyed else (*table.greatest(layout.time_column), 0)
-    )
+    greatest = table.greatest(layout.time_column, layout.key) if layout.keyed else table.greatest(layout.time_column)
+    mark = greatest[layout.time_column]
     newer = with_load_no(records.where(_after(layout.time_column, mark)), table, load_no)
     if mark is None:
         table.append(build_history(newer, layout))
     elif not newer.isEmpty():
-        upsert(table, extend_history(table.read(), newer, layout, greatest_key), [layout.record_key])
+        changes = extend_history(table.read().where(layout.active_flag), newer, layout, greatest.get(layout.key, 0))
+        update(table, changes.closed, [layout.record_key], inserts=changes.added)
 
 
 def place_versions(records: DataFrame, table: Table, layout: HistoryLayout) -> None:
-    """Put records of any age into a history, whatever its high-water mark. Those it holds already are ignored."""
+    """Put records of any age into a history, whatever its high-water mark. Those it holds already are ignored.
+
+    New versions get consecutive keys after the greatest stored one.
+    """
     if not table.exists():
-        table.append(build_history(records, layout))
+        table.append(build_history(checkpoint(records), layout))
         return
-    (greatest_key,) = table.greatest(layout.key) if layout.keyed else (None,)
-    upsert(table, weave_history(table.read(), records, layout, greatest_key or 0), [layout.record_key])
+    unseen = placeable(records, layout).join(table.read(), layout.record_key, "left_anti")
+    if layout.keyed:
+        unseen = numbered(unseen, layout.order, layout.key, first=(table.greatest(layout.key)[layout.key] or 0) + 1)
+    changes = extend_history(table.read(), unseen, replace(layout, keyed=False))
+    update(table, changes.closed, [layout.record_key], inserts=changes.added)
 
 
 def load_dimension(
@@ -100,16 +109,17 @@ def load_fact(
     require_distinct_paths(spark, source=source, dimension=dimension, target=target)
     entity = fact.entity
     table = Table(spark, target, entity.partition_by)
-    (mark,) = table.greatest("created_at")
-    is_new = _after("created_at", mark)
-
+    greatest, keys = run_together(
+        spark, [lambda: table.greatest("created_at"), lambda: fact.dimension.in_force(read_table(spark, dimension))]
+    )
+    is_new = _after("created_at", greatest["created_at"])
     candidates = fact.shape(latest_per_key(read_table(spark, source).where(is_new), [entity.id], entity.recency))
-    keyed = fact.with_key(candidates, read_table(spark, dimension), "left" if keep_unmatched else "inner")
-    rows = not_stored(table, with_load_no(keyed, table, load_no), fact.merge_keys, within=is_new)
-    loaded, offered = run_together(spark, [lambda: table.append(rows, audit), candidates.count])
+    keyed = with_load_no(keys.join(candidates, "created_at", "left" if keep_unmatched else "inner"), table, load_no)
 
-    per_partition, per_status = _count_rows(table, is_new, fact.status) if loaded else ({}, {})
-    report = FactReport(loaded, offered - loaded, per_partition, per_status)
+    with table.loading(not_stored(table, keyed, fact.merge_keys, within=is_new)) as written:
+        if audit:
+            audit(written)
+        report = _fact_report(written, candidates, table.partition_name(), fact.status)
     logger.info("%s: %s", fact.table_name, report)
     return report
 
@@ -118,10 +128,15 @@ def _after(column: str, mark: str | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > mark
 
 
-def _count_rows(table: Table, condition: Column, status: str | None) -> tuple[dict, dict]:
-    per_partition, per_status = Counter(), Counter()
-    groups = table.read().where(condition).groupBy(table.partition_name(), status or F.lit(None)).count()
-    for partition, value, count in groups.collect():
-        per_partition[partition] += count
-        per_status[value] += count
-    return dict(sorted(per_partition.items())), dict(per_status.most_common()) if status else {}
+def _fact_report(written: DataFrame, candidates: DataFrame, partition: Column, status: str | None) -> FactReport:
+    def per_partition() -> dict:
+        return dict(sorted(written.groupBy(partition).count().collect()))
+
+    def per_status() -> dict:
+        if status is None:
+            return {}
+        return dict(written.groupBy(status).count().orderBy(F.desc("count"), status).take(REPORTED_STATUSES))
+
+    offered, partitions, statuses = run_together(written.sparkSession, [candidates.count, per_partition, per_status])
+    loaded = sum(partitions.values())
+    return FactReport(loaded, offered - loaded, partitions, statuses)

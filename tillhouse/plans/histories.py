@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
 from tillhouse.operators.history import HistoryLayout
-from tillhouse.operators.merge import newer_than_stored, upsert
+from tillhouse.operators.merge import upsert
 from tillhouse.plans.curation import load_history
 from tillhouse.plans.shop import RawShop
 from tillhouse.session import scratch_folder
@@ -44,7 +44,15 @@ def load_current_state(records: DataFrame, entity: Entity, table: Table, load_no
     inserted the id and ``last_load`` the one that wrote its present record.
     """
     offered = records.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
-    upsert(table, newer_than_stored(table, offered, [entity.id], entity.recency, keep=["first_load"]), [entity.id])
+    record = F.struct(*[name for name in offered.columns if name not in (entity.id, "first_load")])
+    # Of two equal records the earlier load's stays, so repeating a load changes nothing.
+    latest = F.max_by(record, F.struct(*entity.recency, -F.col("last_load")))
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        per_id = rows.groupBy(entity.id).agg(latest.alias("latest"), F.min("first_load").alias("first_load"))
+        return per_id.select(entity.id, "latest.*", "first_load")
+
+    upsert(table, offered, [entity.id], keep_latest)
 
 
 def product_history_custom_columns(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:

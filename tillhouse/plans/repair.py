@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import update
 from tillhouse.plans.backfills import backfill
 from tillhouse.plans.clean_zone import clean_table_rows, with_load_no
 from tillhouse.plans.curation import place_versions
@@ -35,15 +35,14 @@ def rekey_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:
     Returns the merge keys of the rows that changed, with ``old_key`` and ``new_key``.
     """
     key, table = fact.dimension.key, warehouse.open(fact)
-    stored = table.read()
     changed = scratch_table(
-        fact.with_key(stored.withColumnRenamed(key, "old_key"), warehouse.read(fact.dimension))
+        fact.dimension.in_force(warehouse.read(fact.dimension))
+        .join(table.read().withColumnRenamed(key, "old_key"), "created_at")
         .where(~F.col(key).eqNullSafe(F.col("old_key")))
         .select(*fact.merge_keys, "old_key", F.col(key).alias("new_key"))
         .distinct()
     )
-    corrected = stored.join(changed, list(fact.merge_keys)).withColumn(key, F.col("new_key"))
-    upsert(table, corrected.select(*stored.columns), fact.merge_keys)
+    update(table, changed.select(*fact.merge_keys, F.col("new_key").alias(key)), fact.merge_keys)
     return changed
 
 

@@ -12,7 +12,7 @@ from tillhouse.operators.records import latest_per_key, union_all
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import FACT_ORDERS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import checkpoint, run_together
 from tillhouse.sources.catalog import create_schema, read_declared, register_table
 
 # The order columns that reporting tools were set up with. Three of them are not stored and read as null.
@@ -40,6 +40,12 @@ def register_star(warehouse: Warehouse, schema: str) -> None:
     )
 
 
+def create_star_views(warehouse: Warehouse) -> None:
+    """Make the five curated tables temporary views of the session, for SQL without a catalog."""
+    for table in STAR:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+
+
 def registered_partitions(spark: SparkSession, schema: str) -> DataFrame:
     """The rows that a query by table name finds in each partition of the registered tables."""
     return union_all(
@@ -59,8 +65,11 @@ def preview(warehouse: Warehouse, table: Dimension | Fact) -> DataFrame:
 
 def show_star(warehouse: Warehouse) -> None:
     """Print the schema and a preview of each curated table."""
-    for table in STAR:
-        first_rows = preview(warehouse, table)
+
+    def fetch(table: Dimension | Fact) -> DataFrame:
+        return checkpoint(preview(warehouse, table))
+
+    for table, first_rows in zip(STAR, run_together(warehouse.spark, [partial(fetch, table) for table in STAR])):
         print(table.table_name)
         first_rows.printSchema()
         first_rows.show()
@@ -102,12 +111,11 @@ def load_funnel(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def register_curated_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build a scratch star schema, register it under a schema of its own, and count each table's partitions."""
-    warehouse = first_load(spark, raw_dir, *STAR)
-    schema = warehouse.base.rsplit("/", 1)[-1]
-    register_star(warehouse, schema)
-    return registered_partitions(spark, schema)
+def register_curated_tables(spark: SparkSession, raw_dir: str, schema: str = "tillhouse_scratch") -> DataFrame:
+    """Build a scratch star schema, register it, and count the rows in each partition of each table."""
+    register_star(first_load(spark, raw_dir, *STAR), schema)
+    # Counted at once, because the next call gives the same names to other folders.
+    return checkpoint(registered_partitions(spark, schema))
 
 
 def serving_orders_by_name(spark: SparkSession, raw_dir: str) -> DataFrame:

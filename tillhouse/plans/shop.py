@@ -14,18 +14,20 @@ from tillhouse.defaults import REPORTING_DAY
 from tillhouse.operators.history import version_periods
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.records import drop_copies, latest_per_key
-from tillhouse.plans.star import Dimension, Fact
+from tillhouse.plans.star import DIM_PRODUCTS, FACT_ORDER_ITEMS, FACT_ORDERS, Dimension, Fact, order_lines
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import scratch_table
 from tillhouse.sources.entities import ORDERS, Entity
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.storage import Location
 
 
 class Shop(ABC):
-    """Cleaned records, dimensions and facts, wherever they come from.
+    """Cleaned records and facts, wherever they come from.
 
     Spark cannot prune the fields of a list through a shuffle, so methods that return order items take the
-    ``item_fields`` to keep; none means all.
+    ``item_fields`` to keep; none means all. ``attributes`` are columns of the dimension version that a fact row
+    points to, and replace fact columns of the same name.
     """
 
     @abstractmethod
@@ -41,12 +43,16 @@ class Shop(ABC):
         """The latest cleaned record of each id."""
 
     @abstractmethod
-    def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        """Every version's id, surrogate key and period, with the named attributes."""
+    def fact(self, fact: Fact, *attributes: str) -> DataFrame:
+        """The fact rows of each id's latest loaded record."""
 
     @abstractmethod
-    def fact(self, fact: Fact, versions: DataFrame | None = None, item_fields: Sequence[str] = ()) -> DataFrame:
-        """The fact rows of each id's latest loaded record. Pass the dimension's ``versions`` to get their key."""
+    def booked_orders(self, item_fields: Sequence[str] = ()) -> DataFrame:
+        """The orders of the order fact, in a form that :meth:`lines_of` accepts."""
+
+    @abstractmethod
+    def lines_of(self, orders: DataFrame, *attributes: str) -> DataFrame:
+        """The item fact's rows for a selection of :meth:`booked_orders` or of the :meth:`latest` orders."""
 
     def first_versions(self, entity: Entity) -> DataFrame:
         """Each id with ``first_created_at``. A history has no gaps, so from then on a version is always in force."""
@@ -77,15 +83,26 @@ class RawShop(Shop):
     def latest(self, entity: Entity, item_fields: Sequence[str] = ()) -> DataFrame:
         return clean_rows(_latest(self._raw.read(entity), entity, item_fields), entity, self._today)
 
-    def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        return version_periods(self.records(dimension.entity), dimension.layout, dimension.key, attributes)
+    def fact(self, fact: Fact, *attributes: str) -> DataFrame:
+        return self._with_version(fact.shape(self.latest(fact.entity)), fact.dimension, attributes)
+
+    def booked_orders(self, item_fields: Sequence[str] = ()) -> DataFrame:
+        return self._with_version(self.latest(ORDERS, item_fields), FACT_ORDERS.dimension, attributes=())
 
-    def fact(self, fact: Fact, versions: DataFrame | None = None, item_fields: Sequence[str] = ()) -> DataFrame:
-        candidates = fact.shape(self.latest(fact.entity, item_fields))
-        if versions is not None:
-            return fact.with_key(candidates, versions)
-        target = fact.dimension.entity
-        dated = lookup(candidates, self.first_versions(target), [target.id], "inner")
+    def lines_of(self, orders: DataFrame, *attributes: str) -> DataFrame:
+        return self._with_version(order_lines(orders), DIM_PRODUCTS, attributes)
+
+    def versions(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """Every version's id, surrogate key and period as a first load would give them, with the named attributes."""
+        layout = dimension.layout
+        carried = [name for name in attributes if name not in (*layout.order, layout.key, *layout.period)]
+        return scratch_table(version_periods(self.records(dimension.entity), layout, layout.key, carried))
+
+    def _with_version(self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        """The rows that have a version in force. Which one it is only has to be found if attributes are wanted."""
+        if attributes:
+            return dimension.in_force(self.versions(dimension, *attributes), *attributes).join(rows, "created_at")
+        dated = lookup(rows, self.first_versions(dimension.entity), [dimension.entity.id], "inner")
         return dated.where("first_created_at <= created_at").drop("first_created_at")
 
 
@@ -104,14 +121,20 @@ class StoredShop(Shop):
     def latest(self, entity: Entity, item_fields: Sequence[str] = ()) -> DataFrame:
         return _latest(self._warehouse.read(entity), entity, item_fields)
 
-    def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        layout = dimension.layout
-        return self._warehouse.read(dimension).select(*layout.order, layout.key, *layout.period, *attributes)
-
-    def fact(self, fact: Fact, versions: DataFrame | None = None, item_fields: Sequence[str] = ()) -> DataFrame:
-        stored = self._warehouse.read(fact)
+    def fact(self, fact: Fact, *attributes: str) -> DataFrame:
+        stored, key = self._warehouse.read(fact), fact.dimension.key
         last_loaded = stored.groupBy(fact.entity.id).agg(F.max("created_at").alias("created_at"))
-        return stored.join(last_loaded, [fact.entity.id, "created_at"], "left_semi")
+        current = stored.join(last_loaded, [fact.entity.id, "created_at"], "left_semi")
+        wanted = [name for name in attributes if name != key]
+        if not wanted:
+            return current
+        return current.drop(*wanted).join(self._warehouse.read(fact.dimension).select(key, *wanted), key)
+
+    def booked_orders(self, item_fields: Sequence[str] = ()) -> DataFrame:
+        return self.fact(FACT_ORDERS)
+
+    def lines_of(self, orders: DataFrame, *attributes: str) -> DataFrame:
+        return self.fact(FACT_ORDER_ITEMS, *attributes).join(orders, "order_id", "left_semi")
 
 
 def open_shop(spark: SparkSession, location: str, today: date = REPORTING_DAY) -> Shop:

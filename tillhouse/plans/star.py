@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.as_of import VersionsInForce
 from tillhouse.operators.history import HistoryLayout
-from tillhouse.operators.joins import as_of_join
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 
 
@@ -31,12 +31,17 @@ class Dimension:
         """The columns that order, date and number the versions."""
         return HistoryLayout(self.entity.id, "created_at", self.entity.uuid, surrogate_key=self.key)
 
+    def in_force(self, versions: DataFrame, *values: str) -> VersionsInForce:
+        """Prepare this dimension's ``versions`` for looking up their ``values``, by default the surrogate key."""
+        return VersionsInForce(versions, self.entity.id, values or [self.key])
+
 
 @dataclass(frozen=True, eq=False)
 class Fact:
     """Rows that ``shape`` makes of an entity's latest records, each pointing to a version of ``dimension``.
 
-    ``merge_keys`` identify a stored row, ``amount`` is its sum of money, and a load is reported by ``status``.
+    That is the version in force at the record's ``created_at``. ``merge_keys`` identify a stored row, ``amount`` is
+    its sum of money, and a load is reported by ``status``.
     """
 
     name: str
@@ -52,10 +57,6 @@ class Fact:
         """The name under which reports list this table."""
         return f"fact_{self.name}"
 
-    def with_key(self, rows: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the surrogate key of the version that was in force when each row's record was written."""
-        return as_of_join(rows, versions, self.dimension.entity.id, "created_at", [self.dimension.key], how)
-
 
 def order_headers(orders: DataFrame) -> DataFrame:
     """Orders without their items, which have a fact of their own."""
@@ -92,7 +93,6 @@ FACT_ORDERS = Fact(
     shape=order_headers,
     merge_keys=("order_id", "created_at"),
     amount="total_amount",
-    status="order_status",
 )
 FACT_ORDER_ITEMS = Fact(
     name="order_items",

@@ -9,7 +9,8 @@ Every stage reads only what earlier stages stored and can be repeated, so a stop
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -29,6 +30,10 @@ from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
 
+logger = logging.getLogger(__name__)
+
+STAGES = ("clean", "validate", "dimensions", "facts", "check")
+
 WarehouseTable = Entity | Dimension | Fact
 FactAudit = Callable[[Fact, DataFrame], None]
 
@@ -52,22 +57,34 @@ class Warehouse:
         """Open a curated table for changes outside the nightly run."""
         return Table(self.spark, self.path(table), table.entity.partition_by)
 
-    def run(self, raw: RawZone, today: date, load_no: int | None = None, audit: FactAudit | None = None) -> None:
-        """Run all stages. A stage that fails stops the run; quality findings do not."""
-        self.clean(raw, today, load_no=load_no)
-        self.validate(raw, today)
-        self.curate_dimensions(load_no=load_no)
-        self.curate_facts(load_no=load_no, audit=audit)
-        self.final_check(today)
-
-    def load(self, raw: RawZone, today: date, tables: Sequence[WarehouseTable], load_no: int | None = None) -> None:
-        """Load just the given tables and those that they are made from."""
+    def run(self, raw: RawZone, today: date, stages: Collection[str] = STAGES, audit: FactAudit | None = None) -> None:
+        """Run the given stages in their fixed order. A stage that fails stops the run; quality findings do not."""
+        jobs = {
+            "clean": partial(self.clean, raw, today),
+            "validate": partial(self.validate, raw, today),
+            "dimensions": self.curate_dimensions,
+            "facts": partial(self.curate_facts, audit=audit),
+            "check": partial(self.final_check, today),
+        }
+        for stage in sorted(stages, key=STAGES.index):
+            logger.info("Starting stage %s", stage)
+            jobs[stage]()
+
+    def load(
+        self,
+        raw: RawZone,
+        today: date,
+        tables: Sequence[WarehouseTable],
+        load_no: int | None = None,
+        audit: FactAudit | None = None,
+    ) -> None:
+        """Load just the given tables and those that they are made from, without the quality stages."""
         facts = [fact for fact in FACTS if fact in tables]
         dimensions = [each for each in DIMENSIONS if each in tables or any(fact.dimension is each for fact in facts)]
         sources = [curated.entity for curated in dimensions + facts]
         self.clean(raw, today, [entity for entity in ENTITIES if entity in tables or entity in sources], load_no)
         self.curate_dimensions(dimensions, load_no)
-        self.curate_facts(facts, load_no)
+        self.curate_facts(facts, load_no, audit)
 
     def clean(
         self, raw: RawZone, today: date, entities: Sequence[Entity] = ENTITIES, load_no: int | None = None

@@ -32,8 +32,9 @@ def _check_history(history: DataFrame, layout: HistoryLayout) -> list[DataFrame]
         F.count_if(layout.active_flag).alias("active"),
         F.count_if(F.col(layout.valid_from) == F.col(layout.valid_to)).alias("zero_length"),
     )
+    not_one_active = F.count_if(F.col("active") != 1)
     return [
-        _findings(per_id, not_one_active=F.count_if(F.col("active") != 1), zero_length_version=sum_or_zero("zero_length")),
+        _findings(per_id, not_one_active=not_one_active, zero_length_version=sum_or_zero("zero_length")),
         _findings(history.groupBy(layout.key).count(), repeated_key=_repeated("count")),
     ]
 

@@ -50,12 +50,7 @@ def validate_entity(raw: DataFrame, entity: Entity, folder: str, today: date) ->
 def store_daily_result(result: DataFrame, path: str, today: date) -> DataFrame:
     """Keep a check's result under the day it ran, in place of an earlier one of that day, and read it back."""
     table = Table(result.sparkSession, path, ["checked_on"])
-    rows = result.withColumn("checked_on", F.lit(today))
-    partition = f"checked_on={today.isoformat()}"
-    if table.has_partition(partition):
-        table.replace_partitions([partition], rows)
-    else:
-        table.append(rows)
+    table.append(result.withColumn("checked_on", F.lit(today)), replacing=[f"checked_on={today.isoformat()}"])
     return table.read().where(F.col("checked_on") == today).drop("checked_on")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = ("plans", "quality", "audits", "reports", "models", "streaming")
 
@@ -25,6 +26,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def run_query(spark: SparkSession, name: str, location: str, today: date) -> DataFrame:
+    """Run a query by its name, as of ``today`` if its result depends on the day."""
+    query = named_queries()[name]
+    dated = "today" in inspect.signature(query).parameters
+    return query(spark, location, today=today) if dated else query(spark, location)
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

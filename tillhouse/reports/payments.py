@@ -207,11 +207,8 @@ def ip_payment_velocity(spark: SparkSession, location: str) -> DataFrame:
 
 def top_payer_history(spark: SparkSession, location: str) -> DataFrame:
     """The payments of the busiest customer in order of time, each with the customer version it was booked to."""
-    shop, period = open_shop(spark, location), DIM_CUSTOMERS.layout.period
-    customers = shop.dimension(DIM_CUSTOMERS)
-    fact = shop.fact(FACT_PAYMENTS, customers).select("payment_id", "customer_id", "sk_customer", "created_at")
-    return (
-        numbered(of_top_payer(checkpoint(fact)), ["created_at", "payment_id"], "payment_no")
-        .join(customers.select("sk_customer", *period), "sk_customer")
-        .select("payment_id", "customer_id", "payment_no", "sk_customer", "created_at", *period)
-    )
+    period = DIM_CUSTOMERS.layout.period
+    fact = open_shop(spark, location).fact(FACT_PAYMENTS, "sk_customer", *period)
+    booked = checkpoint(fact.select("payment_id", "customer_id", "sk_customer", "created_at", *period))
+    history = numbered(of_top_payer(booked), ["created_at", "payment_id"], "payment_no")
+    return history.select("payment_id", "customer_id", "payment_no", "sk_customer", "created_at", *period)

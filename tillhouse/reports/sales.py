@@ -11,7 +11,7 @@ from tillhouse.functions.measures import money_total, ratio, sum_money
 from tillhouse.functions.text import lower_label
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.shop import open_shop
-from tillhouse.plans.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDER_ITEMS, FACT_ORDERS
+from tillhouse.plans.star import FACT_ORDERS
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PRODUCTS
 
 LINE_MEASURES = ("product_id", "quantity", "line_total")
@@ -85,19 +85,15 @@ def customer_order_history(spark: SparkSession, location: str, since: date = dat
 def category_sales(spark: SparkSession, location: str) -> DataFrame:
     """Sales by the category that each product had when it was sold, for the orders in the order fact."""
     shop = open_shop(spark, location)
-    products = shop.dimension(DIM_PRODUCTS, "category", "subcategory")
-    lines = shop.fact(FACT_ORDER_ITEMS, products, LINE_MEASURES).select("order_id", "sk_product", *LINE_MEASURES)
-    classed = lines.join(products.select("sk_product", "category", "subcategory"), "sk_product")
-    return sales_by_category(classed.join(shop.fact(FACT_ORDERS), "order_id", "left_semi"))
+    return sales_by_category(shop.lines_of(shop.booked_orders(LINE_MEASURES), "category", "subcategory"))
 
 
 def category_sales_restated(spark: SparkSession, location: str) -> DataFrame:
     """The same sales as :func:`category_sales`, by the category that each product has now."""
     shop = open_shop(spark, location)
     products = shop.latest(PRODUCTS).select("product_id", "category", "subcategory")
-    lines = shop.fact(FACT_ORDER_ITEMS, item_fields=LINE_MEASURES).select("order_id", *LINE_MEASURES)
-    ordered = lines.join(shop.fact(FACT_ORDERS), "order_id", "left_semi")
-    return sales_by_category(lookup(ordered, products, ["product_id"], "inner"))
+    lines = shop.lines_of(shop.booked_orders(LINE_MEASURES)).select("order_id", *LINE_MEASURES)
+    return sales_by_category(lookup(lines, products, ["product_id"], "inner"))
 
 
 def category_order_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -108,16 +104,12 @@ def category_order_totals(spark: SparkSession, location: str) -> DataFrame:
 def gross_margin_as_sold(spark: SparkSession, location: str) -> DataFrame:
     """Monthly gross margin of completed orders per supplier, at the cost in force when each line was sold."""
     shop = open_shop(spark, location)
-    products = shop.dimension(DIM_PRODUCTS, "supplier_name", "cost_price")
-    completed = shop.latest(ORDERS).where("order_status = 'completed'").select("order_id")
-    lines = shop.fact(FACT_ORDER_ITEMS, products, LINE_MEASURES).join(completed, "order_id", "left_semi")
-    return margin_by_supplier(lines.join(products.select("sk_product", "supplier_name", "cost_price"), "sk_product"))
+    completed = shop.latest(ORDERS, LINE_MEASURES).where("order_status = 'completed'")
+    return margin_by_supplier(shop.lines_of(completed, "supplier_name", "cost_price"))
 
 
 def sales_subtotals(spark: SparkSession, location: str) -> DataFrame:
     """Completed sales by year and by the customer's country and segment at order time, with all subtotals."""
-    shop = open_shop(spark, location)
-    customers = shop.dimension(DIM_CUSTOMERS, "country_code", "customer_segment")
-    orders = shop.fact(FACT_ORDERS, customers).where("order_status = 'completed'").drop("customer_segment")
-    states = customers.select("sk_customer", "country_code", lower_label("customer_segment").alias("customer_segment"))
-    return sales_cube(orders.join(states, "sk_customer"), "order_year", "country_code", "customer_segment")
+    orders = open_shop(spark, location).fact(FACT_ORDERS, "country_code", "customer_segment")
+    sales = orders.where("order_status = 'completed'").withColumn("customer_segment", lower_label("customer_segment"))
+    return sales_cube(sales, "order_year", "country_code", "customer_segment")

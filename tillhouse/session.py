@@ -22,6 +22,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning and writing cost far more per byte than shuffling, so even a small load should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -90,16 +92,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and the planner sees the true size."""
-    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{scratch_folder(spark, 'table')}/rows", spark)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """A :func:`scratch_table` that ends with the ``with`` block, so that a long-running job leaves nothing behind.
-
-    It is read in the session ``spark`` if one is given.
-    """
-    spark = spark or rows.sparkSession
+def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A :func:`scratch_table`, read in the session ``spark``, that ends with the ``with`` block."""
     with Location(spark, shared_folder(spark)).work_folder() as folder:
         yield _write_and_read(rows, str(folder), spark)
 
@@ -111,6 +110,6 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     return [future.result() for future in futures]
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,19 +4,21 @@ A load is first written to a hidden folder of its own and only then moved into t
 writing, the table is unchanged. If it stops while moving, the next job that opens the table finishes the move before
 it looks at the rows. A table has one writer at a time; readers need nothing but a Parquet reader.
 
-Stored data is never deleted. Partitions that a load replaces are kept in ``_replaced``, out of the readers' sight.
+Stored data is never deleted. Files that a load replaces are kept in ``_replaced``, out of the readers' sight.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import matching
 from tillhouse.session import prepare
 from tillhouse.sources.storage import Location
 
@@ -27,16 +29,20 @@ _LOADS = "_loads"
 _REPLACED = "_replaced"
 _READY = "ready"
 _PUBLISHED = "published"
+_DELTA_LOG = "_delta_log"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table. Its stored schema keeps the columns and types right even when it is empty."""
+    """Read a table. Its stored schema keeps the columns and types right even when it is empty.
+
+    A Delta table is left to the Delta connector, because its folder also holds rows that have been replaced.
+    """
     prepare(spark)
-    schema = _stored_schema(Location(spark, path))
-    if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    root = Location(spark, path)
+    if (root / _DELTA_LOG).exists():
+        return spark.read.load(path, format="delta")
+    return spark.read.load(path, format="parquet", schema=_stored_schema(root))
 
 
 class Table:
@@ -47,6 +53,8 @@ class Table:
         self.path = path
         self.partition_by = tuple(partition_by)
         self._root = Location(spark, path)
+        if (self._root / _DELTA_LOG).exists():
+            raise ValueError(f"{path} is a Delta table, which can be read here but not loaded.")
         self._finish_interrupted_loads()
 
     def exists(self) -> bool:
@@ -57,10 +65,6 @@ class Table:
         """The rows published so far."""
         return read_table(self.spark, self.path)
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of the named partitions; the others are not opened."""
-        return self.read().where(self.partition_name().isin(*partitions))
-
     def greatest(self, *columns: str) -> dict:
         """The greatest stored value of each column, in one pass; None where there is none.
 
@@ -78,40 +82,37 @@ class Table:
         values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that ``rows`` belong to: one short text per folder."""
-        return {row[0] for row in rows.select(*self.partition_by).distinct().select(self.partition_name()).collect()}
-
-    def append(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> int:
-        """Add rows, creating the table if need be, and return their number. Stored files are not touched.
+    def files_holding(self, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The names of the files that hold a row with any of the given distinct keys, and all rows of those files."""
+        stored, uri = self.read(), F.col("_metadata.file_path")
+        name = F.concat_ws("/", F.nullif(self.partition_name(), F.lit("")), "_metadata.file_name")
+        located = stored.select(*keys.columns, name.alias("_name"), uri.alias("_uri"))
+        uris = dict(matching(located, keys, keys.columns).select("_name", "_uri").distinct().collect())
+        return list(uris), stored.where(uri.isin(*uris.values()))
 
-        ``audit`` sees the written rows before anyone else does, and calls the load off by raising.
-        """
-        return self._load(rows, [], audit)
+    def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add rows, creating the table if need be, and take out the named files or partitions in the same load."""
+        with self.loading(rows, replacing):
+            logger.debug("Adding rows to %s in place of %d files or partitions", self.path, len(replacing))
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> int:
-        """Take the named partitions out and add ``rows``, as one load. The rows may be derived from this table."""
-        if partitions and not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace.")
-        return self._load(rows, sorted(name for name in partitions if (self._root / name).exists()))
+    @contextmanager
+    def loading(self, rows: DataFrame, replacing: Collection[str] = ()) -> Iterator[DataFrame]:
+        """Like :meth:`append`, but the ``with`` block sees the written rows first and can call the load off by raising.
 
-    def _load(self, rows: DataFrame, replaced: list[str], audit: Callable[[DataFrame], None] | None = None) -> int:
+        ``rows`` may be derived from this table. A load that neither adds nor replaces anything leaves no trace.
+        """
         self._require_same_columns(rows)
-        written = Observation()
-        # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
-        arranged = rows.hint("rebalance", *self.partition_by).observe(written, F.count("*").alias("rows"))
-
+        replaced = sorted(name for name in replacing if (self._root / name).exists())
         with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
-            arranged.write.partitionBy(*self.partition_by).parquet(f"{load}/rows")
-            row_count = written.get["rows"]
-            if audit:
-                audit(self.spark.read.schema(rows.schema).parquet(f"{load}/rows"))
-            if row_count or replaced or not self.exists():
+            # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
+            rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(f"{load}/rows")
+            written = self.spark.read.schema(rows.schema).parquet(f"{load}/rows")
+            yield written
+            has_rows = bool((load / "rows").names()) if self.partition_by else not written.isEmpty()
+            if has_rows or replaced or not self.exists():
                 plan = {"schema": rows.schema.json(), "replaced": replaced}
                 (load / _READY).write_text(json.dumps(plan))
                 self._publish(load, **plan)
-        logger.info("Wrote %d rows to %s, replacing %d partitions", row_count, self.path, len(replaced))
-        return row_count
 
     def _require_same_columns(self, rows: DataFrame) -> None:
         stored = _stored_schema(self._root)
@@ -124,10 +125,10 @@ class Table:
         """Bring a fully written load into the table. Every step can be repeated."""
         if not (self._root / _SCHEMA_NOTE).exists():
             (self._root / _SCHEMA_NOTE).write_text(schema)
-        for partition in replaced:
-            kept = self._root / f"{_REPLACED}/{load.name}/{partition}"
+        for name in replaced:
+            kept = self._root / f"{_REPLACED}/{load.name}/{name}"
             if not kept.exists():
-                (self._root / partition).move_to(kept)
+                (self._root / name).move_to(kept)
         (load / "rows").move_content_to(self._root)
 
     def _finish_interrupted_loads(self) -> None:

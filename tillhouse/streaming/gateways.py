@@ -13,8 +13,7 @@ from tillhouse.functions.convert import flag, parse_time
 from tillhouse.functions.measures import money_total, ratio, sum_money
 from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import add_to_totals, insert_new
-from tillhouse.operators.records import latest_per_key
-from tillhouse.session import checkpoint, run_together, scratch_folder
+from tillhouse.session import checkpoint, run_together, scratch_folder, temporary_table
 from tillhouse.sources.entities import PAYMENTS
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
@@ -35,19 +34,21 @@ def settlement_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
     A ledger notes every record that has been counted. A newer record takes back its predecessor's amounts and adds
     its own. The totals are updated before the ledger, so a replayed batch finds the same changes or none.
     """
-    entry = (*PAYMENTS.recency, "is_successful_payment", "payment_year", *SETTLEMENT_GROUP, *SETTLED_AMOUNTS.values())
     group = ("payment_year", *SETTLEMENT_GROUP)
+    # An entry starts with the columns that rank records, so a payment's greatest entry is its latest.
+    entry = F.struct(*PAYMENTS.recency, "is_successful_payment", *group, *SETTLED_AMOUNTS.values()).alias("entry")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         ledger = Table(spark, f"{target}/ledger")
-        offered = latest_per_key(batch, ["payment_id"], PAYMENTS.recency)
-        noted = matching(ledger.read(), offered, ["payment_id"]) if ledger.exists() else batch.limit(0)
-        counted = latest_per_key(noted, ["payment_id"], PAYMENTS.recency)
+        noted = ledger.read() if ledger.exists() else batch.limit(0)
         changes = checkpoint(
-            offered.select("payment_id", F.struct(*entry).alias("new"))
-            .join(counted.select("payment_id", F.struct(*entry).alias("old")), "payment_id", "left")
-            .where("old IS NULL OR (new.created_at, new.payment_uuid) > (old.created_at, old.payment_uuid)")
+            matching(noted, batch.select("payment_id").distinct(), ["payment_id"])
+            .withColumn("counted", F.col("entry"))
+            .unionByName(batch, allowMissingColumns=True)
+            .groupBy("payment_id")
+            .agg(F.max("entry").alias("new"), F.max("counted").alias("old"))
+            .where("new IS DISTINCT FROM old")
         )
         increments = (
             changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, entry)")
@@ -60,9 +61,9 @@ def settlement_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
             )
         )
         add_to_totals(Table(spark, f"{target}/totals", ["payment_year"]), increments, group, batch_no)
-        ledger.append(changes.select("payment_id", "new.*"))
+        ledger.append(changes.select("payment_id", F.col("new").alias("entry")))
 
-    return for_each_batch(clean_payment_rows(raw_payments).select("payment_id", *entry), target, merge)
+    return for_each_batch(clean_payment_rows(raw_payments).select("payment_id", entry), target, merge)
 
 
 def read_settlements(spark: SparkSession, target: str) -> DataFrame:
@@ -84,31 +85,34 @@ def failure_rate_stream(
     decided from the record's own two times. The watermark only bounds the memory of copies, and follows the
     landing time, because one record with a wrong clock could push a watermark on ``created_at`` past sound ones.
     """
-    landed_at = F.col("landed_at").cast("timestamp")
-    in_time = flag(landed_at <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
+    spark, arrival = raw_payments.sparkSession, F.col("landed_at").cast("timestamp")
+    in_time = flag(arrival <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
     distinct = (
-        raw_payments.withColumn("arrival", landed_at)
+        clean_payment_rows(raw_payments.withColumns({"late": F.when(~in_time, F.struct("*")), "arrival": arrival}))
+        .select("payment_uuid", "created_at", "payment_gateway", "is_failed_payment", "late", "arrival")
         .withWatermark("arrival", lateness)
         .dropDuplicatesWithinWatermark(["payment_uuid"])
-        .drop("arrival")
     )
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
+    def count(events: DataFrame, batch_no: int) -> None:
         increments = (
-            clean_payment_rows(batch.where(in_time))
+            events.where("late IS NULL")
             .groupBy(F.window("created_at", period, slide)["start"].alias("period_start"), "payment_gateway")
             .agg(F.count("*").alias("event_count"), F.count_if("is_failed_payment").alias("failed_count"))
             .withColumn("period_year", F.year("period_start"))
         )
-        totals, too_late = Table(spark, f"{target}/totals", ["period_year"]), Table(spark, f"{target}/too_late")
-        run_together(
-            spark,
-            [
-                lambda: add_to_totals(totals, increments, ["period_year", "period_start", "payment_gateway"], batch_no),
-                lambda: insert_new(too_late, batch.where(~in_time), ["payment_uuid"]),
-            ],
-        )
+        totals = Table(spark, f"{target}/totals", ["period_year"])
+        add_to_totals(totals, increments, ["period_year", "period_start", "payment_gateway"], batch_no)
+
+    def set_aside(events: DataFrame) -> None:
+        too_late = events.where("late IS NOT NULL").select("late.*")
+        insert_new(Table(spark, f"{target}/too_late"), too_late, ["payment_uuid"])
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        # The state must advance only once, and a stateful stream's own session has no adaptive execution.
+        with temporary_table(batch, spark) as events:
+            if batch_no == 0 or not events.isEmpty():
+                run_together(spark, [partial(count, events, batch_no), partial(set_aside, events)])
 
     return for_each_batch(distinct, target, merge)
 

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.audits.payments import ATTEMPT_LIMITS, with_attempt_limit
 from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.functions.convert import parse_time
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import matching
-from tillhouse.operators.merge import newer_than_stored, upsert
+from tillhouse.operators.merge import upsert
 from tillhouse.operators.records import top_per_key
-from tillhouse.session import scratch_folder
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.entities import ORDERS, PAYMENTS
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
@@ -26,6 +27,8 @@ from tillhouse.streaming.sink import for_each_batch
 
 PAY_WITHIN_HOURS = 72
 
+_ALERT = ["order_id", "alert_name"]
+
 
 def match_stream(raw_orders: DataFrame, raw_payments: DataFrame, target: str) -> DataStreamWriter:
     """Keep at ``target`` when each order was first placed and first paid, whichever of the two lands first."""
@@ -36,22 +39,17 @@ def match_stream(raw_orders: DataFrame, raw_payments: DataFrame, target: str) ->
         .select("order_id", F.struct(F.col("created_at").alias("paid_at"), "payment_id").alias("payment"))
     )
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("seen_month", month_start(F.coalesce("placed_at", "payment.paid_at")))
+
+    def keep_earliest(rows: DataFrame) -> DataFrame:
+        return dated(rows.groupBy("order_id").agg(*[F.min(name).alias(name) for name in ("placed_at", "payment")]))
+
     def merge(batch: DataFrame, batch_no: int) -> None:
-        table = Table(batch.sparkSession, target, ["seen_year", "seen_month"])
-        earliest = batch.groupBy("order_id").agg(F.min("placed_at").alias("placed_at"), F.min("payment").alias("payment"))
-        if table.exists():
-            stored = table.read().selectExpr("order_id", "placed_at AS stored_placed_at", "payment AS stored_payment")
-            earliest = (
-                earliest.join(stored, "order_id", "left")
-                .withColumns({name: F.least(name, f"stored_{name}") for name in ("placed_at", "payment")})
-                .where("placed_at IS DISTINCT FROM stored_placed_at OR payment IS DISTINCT FROM stored_payment")
-                .select(*earliest.columns)
-            )
-        seen = F.coalesce("placed_at", "payment.paid_at")
-        upsert(table, earliest.withColumns({"seen_year": F.year(seen), "seen_month": F.month(seen)}), ["order_id"])
+        upsert(Table(batch.sparkSession, target, ["seen_month"]), batch, ["order_id"], keep_earliest)
 
     events = placed.unionByName(paid, allowMissingColumns=True).where(F.col("order_id").isNotNull())
-    return for_each_batch(events, target, merge)
+    return for_each_batch(dated(events), target, merge)
 
 
 def read_matches(spark: SparkSession, target: str, within_hours: int = PAY_WITHIN_HOURS) -> DataFrame:
@@ -77,15 +75,17 @@ def alert_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
         "order_id", F.col("rule_name").alias("alert_name"), "allowed", "payment_id", "created_at"
     )
 
+    def keep_strongest(alerts: DataFrame) -> DataFrame:
+        earliest = [F.min(name).alias(name) for name in ("reached_at", "raised_in_batch")]
+        return alerts.groupBy(*_ALERT).agg(F.max("payment_count").alias("payment_count"), *earliest)
+
     def merge(batch: DataFrame, batch_no: int) -> None:
-        spark, keys = batch.sparkSession, ["order_id", "alert_name"]
+        spark = batch.sparkSession
         log = Table(spark, f"{target}/sightings")
         log.append(_first_sightings(batch))
-        alerts = _exceeded_limits(matching(log.read(), batch.select(*keys).distinct(), keys)).withColumns(
-            {"reached_year": F.year("reached_at"), "raised_in_batch": F.lit(batch_no), "batch_no": F.lit(batch_no)}
-        )
-        table = Table(spark, f"{target}/alerts", ["reached_year"])
-        upsert(table, newer_than_stored(table, alerts, keys, ["batch_no"], keep=["raised_in_batch"]), keys)
+        alerts = _exceeded_limits(matching(log.read(), batch.select(*_ALERT).distinct(), _ALERT))
+        raised = checkpoint(alerts.withColumn("raised_in_batch", F.lit(batch_no).cast("bigint")))
+        upsert(Table(spark, f"{target}/alerts"), raised, _ALERT, keep_strongest)
 
     return for_each_batch(sightings, target, merge)
 
@@ -105,17 +105,16 @@ def stream_payment_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
-    payment = ("order_id", "alert_name", "allowed", "payment_id")
-    return sightings.groupBy(*payment).agg(F.min("created_at").alias("created_at"))
+    return sightings.groupBy(*_ALERT, "allowed", "payment_id").agg(F.min("created_at").alias("created_at"))
 
 
 def _exceeded_limits(sightings: DataFrame) -> DataFrame:
     """Each exceeded limit with its ``payment_count`` and the time of the first payment beyond it."""
-    keys, payments = ["order_id", "alert_name"], _first_sightings(sightings)
+    payments = _first_sightings(sightings)
     most_needed = max(limit.allowed for limit in ATTEMPT_LIMITS.values()) + 1
     return (
-        top_per_key(payments, keys, ["created_at"], most_needed, "position")
+        top_per_key(payments, _ALERT, ["created_at"], most_needed, "position")
         .where("position = allowed + 1")
-        .select(*keys, F.col("created_at").alias("reached_at"))
-        .join(payments.groupBy(*keys).agg(F.count("*").alias("payment_count")), keys)
+        .select(*_ALERT, F.col("created_at").alias("reached_at"))
+        .join(payments.groupBy(*_ALERT).agg(F.count("*").alias("payment_count")), _ALERT)
     )

@@ -7,22 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.sources.storage import Location
-
 
 def for_each_batch(stream: DataFrame, target: str, merge: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands every batch with its number to ``merge`` and keeps its progress below ``target``.
 
     After a stop, Spark replays the unfinished batch under the same number, so ``merge`` must be safe to repeat.
-
-    The batch is written out once and read back in the caller's session. ``merge`` can then use it several times
-    without advancing any stream state, and gets the adaptive execution that a stream's own session turns off.
     """
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        with Location(spark, f"{target}/_batches").work_folder() as folder:
-            batch.write.parquet(str(folder))
-            merge(spark.read.schema(batch.schema).parquet(str(folder)), batch_no)
-
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target}/_progress")
+    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{target}/_progress")

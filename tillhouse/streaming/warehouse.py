@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.cleaning import clean_rows
 from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.defaults import REPORTING_DAY
-from tillhouse.operators.merge import insert_new, newer_than_stored, upsert
-from tillhouse.operators.records import drop_copies
+from tillhouse.operators.merge import insert_new, upsert
+from tillhouse.operators.records import drop_copies, latest_per_key
 from tillhouse.plans.curation import place_versions
 from tillhouse.plans.shop import RawShop
-from tillhouse.plans.star import DIM_CUSTOMERS, FACT_PAYMENTS, Dimension, flat_payments
+from tillhouse.plans.star import DIM_CUSTOMERS, Dimension, flat_payments
 from tillhouse.quality.rules import breaks_any_rule
-from tillhouse.session import run_together, scratch_folder, scratch_table
+from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
@@ -39,15 +39,15 @@ def clean_stream(raw: DataFrame, entity: Entity, target: str, today: date) -> Da
         spark = batch.sparkSession
         oldest, newest = batch.agg(F.min("created_at"), F.max("created_at")).first()
         same_span = F.col("created_at").between(oldest, newest) | F.col("created_at").isNull()
-        judged = drop_copies(batch, entity.uuid).withColumn("quarantined", breaks_any_rule(entity))
-        records = clean_rows(judged, entity, today)
-        outputs = [
-            (Table(spark, f"{target}/clean", entity.partition_by), records.where("NOT quarantined")),
-            (Table(spark, f"{target}/quarantine"), records.where("quarantined")),
-        ]
-        run_together(spark, [partial(insert_new, table, rows, [entity.uuid], same_span) for table, rows in outputs])
 
-    return for_each_batch(raw, target, merge)
+        def store(rows: DataFrame, table: Table) -> None:
+            insert_new(table, clean_rows(drop_copies(rows, entity.uuid), entity, today), [entity.uuid], same_span)
+
+        valid = partial(store, batch.where("NOT quarantined"), Table(spark, f"{target}/clean", entity.partition_by))
+        invalid = partial(store, batch.where("quarantined"), Table(spark, f"{target}/quarantine"))
+        run_together(spark, [valid, invalid])
+
+    return for_each_batch(raw.withColumn("quarantined", breaks_any_rule(entity)), target, merge)
 
 
 def dimension_stream(raw: DataFrame, dimension: Dimension, target: str, today: date) -> DataStreamWriter:
@@ -63,11 +63,12 @@ def dimension_stream(raw: DataFrame, dimension: Dimension, target: str, today: d
 
 def payment_fact_stream(raw_payments: DataFrame, customer_versions: DataFrame, target: str) -> DataStreamWriter:
     """Keep each payment's latest record at ``target``, with the key of the customer version in force, or null."""
+    customer_keys = DIM_CUSTOMERS.in_force(customer_versions)
+    keep_latest = partial(latest_per_key, keys=[PAYMENTS.id], recency=PAYMENTS.recency)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        table = Table(batch.sparkSession, target, PAYMENTS.partition_by)
-        newer = newer_than_stored(table, flat_payments(clean_payment_rows(batch)), [PAYMENTS.id], PAYMENTS.recency)
-        upsert(table, FACT_PAYMENTS.with_key(newer, customer_versions, "left"), [PAYMENTS.id])
+        offered = customer_keys.join(flat_payments(clean_payment_rows(batch)), "created_at", "left")
+        upsert(Table(batch.sparkSession, target, PAYMENTS.partition_by), offered, [PAYMENTS.id], keep_latest)
 
     return for_each_batch(raw_payments, target, merge)
 
@@ -93,7 +94,7 @@ def stream_customer_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_payment_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current payment fact after replaying all payments against the complete customer dimension."""
     raw, target = RawZone(spark, raw_dir), scratch_folder(spark, "payment_fact")
-    customers = scratch_table(RawShop(raw, REPORTING_DAY).dimension(DIM_CUSTOMERS))
+    customers = RawShop(raw, REPORTING_DAY).versions(DIM_CUSTOMERS)
     replay(raw, [PAYMENTS], lambda payments: payment_fact_stream(payments, customers, target))
     columns = """
         payment_id payment_uuid customer_id sk_customer payment_status device_type order_amount chargeback_amount
