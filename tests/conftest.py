@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_shop import odd_records, odd_uploads
+from tests.small_shop import small_records
 from tests.support import write_raw_zone
 from tillhouse.session import build_session
 
@@ -64,6 +65,11 @@ def odd_shop(tmp_path_factory):
     return write_raw_zone(tmp_path_factory.mktemp("odd_shop"), uploads=odd_uploads(), **odd_records())
 
 
+@pytest.fixture(scope="session")
+def small_shop(tmp_path_factory):
+    return write_raw_zone(tmp_path_factory.mktemp("small_shop"), **small_records())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_raw_zone(tmp_path_factory.mktemp("empty_shop"))

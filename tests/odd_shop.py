@@ -72,7 +72,7 @@ def odd_uploads():
     one = json.dumps(paid)
     bodies = [
         *[one, f" \n{one}\n", f"[{one}]", f"[{one}, {one}]", json.dumps([paid, {**paid, "order_id": 8}], indent=2)],
-        *[json.dumps([{**paid, "order_amount": value}]) for value in ("5", "NaN", "", 0, -1, None, True, [5], {"a": 5})],
+        *[json.dumps([{**paid, "order_amount": odd}]) for odd in ("5", "NaN", "", 0, -1, None, True, [5], {"a": 5})],
         *[json.dumps([{"extra": {"seal": [1]}, "payment_metadata": 3, **paid}]), "[]", "{}", "[{}]"],
         *[None, "", " ", "upload timed out", "null", "5", '"text"', f"[{one}", f"[{one}, {one[:20]}", f"[{one}] x"],
         *[f"[{one}]]", f"[{one}][{one}]", f"{one}\n{one}", f"{one}, {one}", f"[{one}], [{one}]", f"[[{one}]]"],

@@ -1,9 +1,7 @@
 """Building small raw zones and comparing results."""
 
-import io
 import itertools
 import math
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -111,9 +109,7 @@ def in_order(rows):
 
 def physical_plan(rows):
     """The plan that Spark would run or, once the DataFrame has been collected, the one that it ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual, expected):

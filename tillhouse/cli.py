@@ -16,11 +16,12 @@ from tillhouse.plans.exports import export_records
 from tillhouse.plans.intake import admit_uploads, unpack_uploads
 from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.serving import create_star_views, register_star, show_star
-from tillhouse.plans.star import DIM_CUSTOMERS, DIMENSIONS, FACTS
+from tillhouse.plans.star import DIM_CUSTOMERS, DIMENSIONS, FACTS, STAR
 from tillhouse.plans.warehouse import STAGES, Warehouse
-from tillhouse.queries import named_queries, run_query
+from tillhouse.queries import named_queries, reads_warehouse, run_query
 from tillhouse.session import build_session
 from tillhouse.sources.batches import FORMAT_OPTIONS, RECORDS_PER_FILE
+from tillhouse.sources.catalog import list_partitions
 from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.raw import Landed, RawZone
 from tillhouse.sources.table import read_table
@@ -49,8 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     if options.command is None:
-        for name, function in named_queries().items():
-            print(f"{name}: {function.__doc__.splitlines()[0]}")
+        _list_queries()
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -59,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def intake(spark: SparkSession, options: Namespace) -> None:
     """Turn uploaded batch files into a raw zone, and quarantine those that do not pass."""
-    (unpack_uploads if options.unchecked else admit_uploads)(spark, options.uploads, options.raw)
+    job = unpack_uploads if options.unchecked else admit_uploads
+    job(spark, options.uploads, options.raw, Landed(since=options.since))
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -92,6 +93,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 def register(spark: SparkSession, options: Namespace) -> None:
     """Register the star schema as external tables in the session's catalog."""
     register_star(Warehouse(spark, options.warehouse), options.schema)
+    for name in (f"{options.schema}.{table.name}" for table in STAR):
+        print(f"{name}: {list_partitions(spark, name).count()} partitions")
 
 
 def show(spark: SparkSession, options: Namespace) -> None:
@@ -127,6 +130,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     STREAM_NAMED[options.name](raw, options).trigger(**trigger).start().awaitTermination()
 
 
+def _list_queries() -> None:
+    for name, function in named_queries().items():
+        scope = "" if reads_warehouse(function) else " (raw zone only)"
+        print(f"{name}{scope}: {function.__doc__.splitlines()[0]}")
+
+
 def _payment_fact(payments: DataFrame, options: Namespace) -> DataStreamWriter:
     if not options.customers:
         raise ValueError("The payments stream needs --customers, the folder of the customer dimension.")
@@ -166,7 +175,7 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **optional.get(argument, {}))
 
-    add(intake, "uploads", "raw", "--unchecked")
+    add(intake, "uploads", "raw", "--since", "--unchecked")
     add(run, "raw", "warehouse", "--today", "--since", "--stages")
     add(clean, "source", "target", "--today", names=ENTITY_NAMED)
     add(dimension, "source", "target", names=DIMENSION_NAMED)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 # A cast alone would also accept "2023", "2023-1-5", a zone offset or an exponent.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = _DATE + r" \d{2}:\d{2}:\d{2}"

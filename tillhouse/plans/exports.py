@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import null_if_empty, single_line
 from tillhouse.operators.records import drop_copies, union_all
 from tillhouse.session import run_together, scratch_folder
-from tillhouse.sources.batches import FORMAT_OPTIONS, RECORDS_PER_FILE, read_batches, write_batches
+from tillhouse.sources.batches import FORMAT_OPTIONS, RECORDS_PER_FILE, format_options, read_batches, write_batches
 from tillhouse.sources.entities import CUSTOMERS, Entity
 from tillhouse.sources.raw import RawZone, raw_schema
 
@@ -30,6 +30,8 @@ def export_records(
     Addresses are put on one line, and empty text becomes null because CSV cannot tell the two apart. CSV has no
     nesting either, so there order items and payment metadata are JSON text. Nothing else is changed.
     """
+    for file_format in formats:
+        format_options(file_format)
     texts = [name for name, data_type in raw.dtypes if data_type == "string"]
     nested = [name for name, data_type in raw.dtypes if data_type.startswith(("array", "struct"))]
     records = drop_copies(raw, entity.uuid).withColumns(

@@ -1,6 +1,7 @@
 """The intake jobs: uploaded batch files into one typed table per entity, with a quarantine for the rest.
 
-Files are known by their name, so running a job again over the same uploads adds nothing.
+Files are known by their name, so running a job again over the same uploads adds nothing; ``landed`` saves
+reading the old ones at all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tillhouse.operators.records import union_all
 from tillhouse.quality.batches import ACCEPTED, with_verdict
 from tillhouse.session import run_together, scratch_folder, scratch_table
 from tillhouse.sources.entities import ENTITIES, ORDERS, PAYMENTS, Entity
-from tillhouse.sources.raw import with_record_identity
+from tillhouse.sources.raw import ANY_TIME, Landed, with_record_identity
 from tillhouse.sources.storage import require_distinct_paths
 from tillhouse.sources.table import Table, read_table
 from tillhouse.sources.uploads import read_uploads, split_uploads, upload_records
@@ -26,17 +27,18 @@ QUARANTINE = "quarantine"
 VERDICTS = "verdicts"
 
 
-def unpack_uploads(spark: SparkSession, source: str, target: str) -> None:
+def unpack_uploads(spark: SparkSession, source: str, target: str, landed: Landed = ANY_TIME) -> None:
     """Write the records of all readable uploads to ``<target>/<entity>`` and quarantine the other files."""
     require_distinct_paths(spark, source=source, target=target)
-    files = _parse_once(split_uploads(read_uploads(spark, source)).withColumn("passed", F.isnotnull("record_texts")))
+    split = split_uploads(landed.select(read_uploads(spark, source)))
+    files = _parse_once(split.withColumn("passed", F.isnotnull("record_texts")))
     _store(spark, target, _outputs(files, upload_records))
 
 
-def admit_uploads(spark: SparkSession, source: str, target: str) -> None:
+def admit_uploads(spark: SparkSession, source: str, target: str, landed: Landed = ANY_TIME) -> None:
     """Build the raw zone ``target`` from the uploads that pass as a whole, and keep every file's verdict."""
     require_distinct_paths(spark, source=source, target=target)
-    judged = with_verdict(split_uploads(read_uploads(spark, source)))
+    judged = with_verdict(split_uploads(landed.select(read_uploads(spark, source))))
     files = _parse_once(judged.withColumn("passed", F.col("verdict") == ACCEPTED))
     outputs = _outputs(files, lambda passed, entity: with_record_identity(upload_records(passed, entity), entity))
     outputs[VERDICTS] = files.select("object_key", "entity", "record_count", "bad_records", "verdict")

@@ -26,6 +26,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def reads_warehouse(query: Callable[..., DataFrame]) -> bool:
+    """Whether a query runs over a stored warehouse as well as over a raw zone."""
+    return "location" in inspect.signature(query).parameters
+
+
 def run_query(spark: SparkSession, name: str, location: str, today: date) -> DataFrame:
     """Run a query by its name, as of ``today`` if its result depends on the day."""
     query = named_queries()[name]

@@ -33,15 +33,16 @@ def write_batches(rows: DataFrame, folder: str, file_format: str, records_per_fi
     """Write rows to a folder that must not exist yet, at most ``records_per_file`` to a file."""
     if records_per_file < 1:
         raise ValueError("A batch file holds at least one record.")
-    rows.write.save(folder, format=file_format, maxRecordsPerFile=records_per_file, **_options(file_format))
+    rows.write.save(folder, format=file_format, maxRecordsPerFile=records_per_file, **format_options(file_format))
 
 
 def read_batches(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_batches` wrote. A damaged record fails the read."""
-    return spark.read.load(folder, format=file_format, schema=schema, mode="FAILFAST", **_options(file_format))
+    return spark.read.load(folder, format=file_format, schema=schema, mode="FAILFAST", **format_options(file_format))
 
 
-def _options(file_format: str) -> dict[str, str]:
+def format_options(file_format: str) -> dict[str, str]:
+    """The options of a format. An unknown format is refused."""
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}.")
     return FORMAT_OPTIONS[file_format]

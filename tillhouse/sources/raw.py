@@ -15,6 +15,8 @@ from tillhouse.sources.entities import Entity
 from tillhouse.sources.storage import Location
 from tillhouse.sources.uploads import read_upload_folder, split_uploads, upload_records
 
+_DAMAGED = "_damaged_line"
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -43,17 +45,19 @@ def raw_schema(entity: Entity) -> StructType:
 def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed = ANY_TIME) -> DataFrame:
     """Read raw rows with the declared schema from uploaded batch files, JSON Lines files or a Parquet table.
 
-    An unreadable upload gives no rows here; the intake jobs are the ones that quarantine it.
+    An unreadable upload gives no rows here; the intake jobs are the ones that quarantine it. JSON Lines have no
+    intake, so a damaged line gives a record of nulls, which validation then lists.
     """
     prepare(spark)
-    folder, reader = Location(spark, source), spark.read.schema(raw_schema(entity))
+    folder = Location(spark, source)
     if folder.holds("*_batch_*.json"):
         files = landed.select(read_upload_folder(spark, entity, source))
         return with_record_identity(upload_records(split_uploads(files), entity), entity).drop("object_key")
     if folder.holds("*.json*"):
+        lines = spark.read.json(source, raw_schema(entity).add(_DAMAGED, "string"), columnNameOfCorruptRecord=_DAMAGED)
         landed_at = F.coalesce("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-        return landed.select(with_record_identity(reader.json(source).withColumn("landed_at", landed_at), entity))
-    return landed.select(reader.parquet(source))
+        return landed.select(with_record_identity(lines.withColumn("landed_at", landed_at), entity).drop(_DAMAGED))
+    return landed.select(spark.read.schema(raw_schema(entity)).parquet(source))
 
 
 def with_record_identity(records: DataFrame, entity: Entity) -> DataFrame:
@@ -62,7 +66,8 @@ def with_record_identity(records: DataFrame, entity: Entity) -> DataFrame:
     Copies are recognised by their uuid, so a record without one gets the hash of its content. Versions are
     ordered by the text of ``created_at``, so a malformed one becomes null, which is older than any time.
     """
-    content_hash = F.sha2(F.to_json(F.struct(*entity.schema.names)), 256)
+    content = [name for name in records.columns if name in (*entity.schema.names, _DAMAGED)]
+    content_hash = F.sha2(F.to_json(F.struct(*content)), 256)
     return records.withColumns(
         {
             entity.uuid: F.coalesce(entity.uuid, content_hash),

@@ -27,13 +27,9 @@ _STAMP_FORMAT = "yyyyMMdd_HHmmss"
 def read_upload_folder(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
     """One entity's JSON files. A file landed at the time in its name or, failing that, when it was written."""
     prepare(spark)
-    stamp = F.try_to_timestamp(F.regexp_extract("path", _STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json").select(
-        F.col("path").alias("object_key"),
-        F.lit(entity.name).alias("entity"),
-        F.coalesce(stamp, "modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    # A filter on the file metadata is applied to the listing, so files outside a span of time are never opened.
+    name, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return _json_files(spark, folder).select(*_upload_columns(entity, name, written, F.col("content")))
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
@@ -45,7 +41,8 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     present = [entity for entity in ENTITIES if (root / entity.name).exists()]
     if not present:
         raise FileNotFoundError(f"{location} holds neither {UPLOAD_TABLE} nor a folder named after an entity.")
-    return union_all(read_upload_folder(spark, entity, f"{root}/{entity.name}") for entity in present)
+    readers = (read_upload_folder, _empty_files)
+    return union_all(read(spark, entity, f"{root}/{entity.name}") for entity in present for read in readers)
 
 
 def split_uploads(files: DataFrame) -> DataFrame:
@@ -86,3 +83,25 @@ def upload_records(split_files: DataFrame, entity: Entity) -> DataFrame:
         .where(F.col("text").isNotNull())
         .select(F.inline(F.array(parse_record(F.col("text"), entity))), "landed_at", "object_key")
     )
+
+
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json")
+
+
+def _empty_files(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row for. They are failed uploads all the same."""
+    files = _json_files(spark, folder)
+    listed = spark.createDataFrame(files.inputFiles(), "string").select(F.regexp_replace("value", ":///", ":/"))
+    unread = listed.subtract(files.select("_metadata.file_path")).toDF("name")
+    return unread.select(*_upload_columns(entity, F.col("name"), F.current_timestamp(), F.lit("")))
+
+
+def _upload_columns(entity: Entity, name: Column, written: Column, content: Column) -> list[Column]:
+    stamp = F.try_to_timestamp(F.regexp_extract(name, _STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
+    return [
+        name.alias("object_key"),
+        F.lit(entity.name).alias("entity"),
+        F.coalesce(stamp, written).cast("timestamp_ntz").alias("landed_at"),
+        content.cast("string").alias("body"),
+    ]

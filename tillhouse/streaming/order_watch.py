@@ -90,6 +90,11 @@ def alert_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
     return for_each_batch(sightings, target, merge)
 
 
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts that :func:`alert_stream` has raised."""
+    return read_table(spark, f"{target}/alerts")
+
+
 def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which orders were paid within three days, after replaying all orders and payments as two streams."""
     target = scratch_folder(spark, "order_payments")
@@ -101,7 +106,7 @@ def stream_payment_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The alerts for second charges and fourth failures after replaying all payments."""
     target = scratch_folder(spark, "payment_alerts")
     replay(RawZone(spark, raw_dir), [PAYMENTS], partial(alert_stream, target=target))
-    return read_table(spark, f"{target}/alerts").select("order_id", "alert_name", "payment_count", "reached_at")
+    return read_alerts(spark, target).select("order_id", "alert_name", "payment_count", "reached_at")
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:

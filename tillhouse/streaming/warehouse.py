@@ -50,6 +50,11 @@ def clean_stream(raw: DataFrame, entity: Entity, target: str, today: date) -> Da
     return for_each_batch(raw.withColumn("quarantined", breaks_any_rule(entity)), target, merge)
 
 
+def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
+    """All records that :func:`clean_stream` has stored, ``quarantined`` or not."""
+    return read_table(spark, f"{target}/clean").unionByName(read_table(spark, f"{target}/quarantine"))
+
+
 def dimension_stream(raw: DataFrame, dimension: Dimension, target: str, today: date) -> DataStreamWriter:
     """Keep the type 2 dimension at ``target`` up to date, placing late versions where they belong."""
     entity = dimension.entity
@@ -77,9 +82,8 @@ def stream_clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The clean table and the quarantine after replaying all orders through the cleaning stream."""
     target = scratch_folder(spark, "clean_orders")
     replay(RawZone(spark, raw_dir), [ORDERS], lambda orders: clean_stream(orders, ORDERS, target, REPORTING_DAY))
-    both = read_table(spark, f"{target}/clean").unionByName(read_table(spark, f"{target}/quarantine"))
     columns = "order_uuid order_id customer_id order_date order_status total_amount item_count created_at quarantined"
-    return both.select(columns.split())
+    return read_cleaned(spark, target).select(columns.split())
 
 
 def stream_customer_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
