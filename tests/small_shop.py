@@ -10,6 +10,7 @@ from tests.support import customer, order, payment, product
 
 TODAY = date(2025, 1, 1)
 JULY = date(2024, 7, 1)
+AUGUST = datetime(2024, 8, 1)
 
 
 def small_records():
@@ -29,7 +30,7 @@ def small_records():
     return {
         "customers": [
             customer(1, "2024-01-05 10:00:00", address="1 Quay", **contact),
-            customer(1, "2024-02-01 10:00:00", address="2 Lane", landed_at=datetime(2024, 8, 1), **contact),
+            customer(1, "2024-02-01 10:00:00", address="2 Lane", landed_at=AUGUST, **contact),
             customer(1, "2024-07-05 10:00:00", address="3 Yard", **contact),
             customer(2, "2024-04-01 10:00:00", **{**contact, "email": "nobody"}),
         ],

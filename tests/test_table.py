@@ -48,7 +48,9 @@ def test_a_load_without_rows_adds_no_file(spark, tmp_path, rows, partition_by):
     assert data_files(tmp_path) == files
 
 
-def test_rows_with_other_columns_are_refused(table, rows):
+def test_other_columns_or_partitions_are_refused(spark, table, rows):
+    with pytest.raises(ValueError, match="partitioned by"):
+        Table(spark, table.path, ["id"]).append(rows((9, 90, 1)))
     with pytest.raises(ValueError, match="value"):
         table.append(rows((9, 90, 1)).withColumn("value", F.lit("text")))
 
@@ -81,11 +83,21 @@ def test_a_load_stopped_at_any_move_is_either_absent_or_finished_by_the_next_job
                 break
             except Stopped:
                 patch.undo()
+                if allowed:
+                    with pytest.raises(RuntimeError, match="partly in place"):
+                        read_table(spark, path)
                 outcomes.append(tuples(Table(spark, path, ["month"]).read()))
     assert len(outcomes) > 3
     assert outcomes == [STORED] + [after] * (len(outcomes) - 1)
 
 
+def test_overwrite_replaces_a_table_but_no_foreign_folder(spark, tmp_path, table, rows):
+    table.overwrite(rows((9, 90, 1)))
+    assert tuples(table.read()) == [(9, 90, 1)]
+    with pytest.raises(ValueError, match="no load has written"):
+        Table(spark, str(tmp_path)).overwrite(rows())
+
+
 def test_insert_takes_every_row_of_a_new_key_and_touches_no_file(table, rows):
     files = data_files(table.path)
     for _ in range(2):
@@ -103,6 +115,13 @@ def test_upsert_moves_rows_and_rewrites_only_their_files(spark, table, rows):
     assert len(list(Path(table.path, "_replaced").rglob("*.parquet"))) == 2
 
 
+def test_upsert_finds_its_files_in_partitions_with_awkward_names(spark, tmp_path):
+    table, labels = Table(spark, str(tmp_path), ["label"]), ["a/b", "50% + tax", "x=y?", "é #1"]
+    for value in (1, 2):
+        upsert(table, frame(spark, "value int, label string", [(value, label) for label in labels]), ["label"])
+    assert tuples(table.read()) == [(2, label) for label in sorted(labels)]
+
+
 def test_update_sets_only_the_given_columns_even_to_null(spark, table, rows):
     changes = frame(spark, "id int, value bigint", [(1, None), (None, 7), (99, 0)])
     update(table, changes, ["id"], inserts=rows((5, 50, 2)))

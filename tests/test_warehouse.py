@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.small_shop import JULY, TODAY
-from tests.support import assert_same_rows, data_files, dicts, tuples
+from tests.small_shop import AUGUST, JULY, TODAY, small_records
+from tests.support import assert_same_rows, data_files, dicts, tuples, write_raw_zone
 from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact
-from tillhouse.plans.repair import repair_warehouse
+from tillhouse.plans.repair import add_late_versions, rekey_fact, repair_warehouse
 from tillhouse.plans.serving import preview, register_star, registered_partitions, show_star
+from tillhouse.plans.shop import open_shop
 from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDERS, FACT_PAYMENTS, STAR
 from tillhouse.plans.warehouse import Warehouse, run_warehouse
 from tillhouse.queries import named_queries, reads_warehouse
@@ -107,20 +108,36 @@ def test_a_stopped_fact_load_leaves_no_rows_and_the_restart_keeps_all_keys(spark
     ]
 
 
-def test_repair_places_the_late_version_and_a_second_repair_writes_nothing(spark, tmp_path, small_shop):
+def test_a_late_version_is_placed_and_the_fact_rekeyed(spark, tmp_path, small_shop):
     warehouse, everything = Warehouse(spark, str(tmp_path)), RawZone(spark, small_shop)
     for raw in (RawZone(spark, small_shop, Landed(before=JULY)), everything):
         warehouse.load(raw, TODAY, [FACT_ORDERS])
 
-    changed = repair_warehouse(warehouse, everything, TODAY, [FACT_ORDERS])["orders"]
-    assert tuples(changed, "order_id", "old_key", "new_key") == [(11, 1, 5)]
+    add_late_versions(warehouse, DIM_CUSTOMERS, everything, TODAY)
+    assert tuples(rekey_fact(warehouse, FACT_ORDERS), "order_id", "old_key", "new_key") == [(11, 1, 5)]
     assert tuples(warehouse.read(DIM_CUSTOMERS).where("customer_id = 1"), "address", "sk_customer", "is_active") == [
         ("1 Quay", 1, False),
         ("2 Lane", 5, False),
         ("3 Yard", 4, True),
     ]
+
+
+def test_a_repaired_warehouse_has_lost_nothing_and_a_second_repair_writes_nothing(spark, tmp_path):
+    records = small_records()
+    records["orders"].append({**records["orders"][0], "order_id": 15, "order_uuid": "late", "landed_at": AUGUST})
+    raw_dir, warehouse = write_raw_zone(tmp_path / "raw", **records), Warehouse(spark, f"{tmp_path}/warehouse")
+    for landed in (Landed(before=JULY), Landed()):
+        warehouse.load(RawZone(spark, raw_dir, landed), TODAY, [FACT_ORDERS])
+
+    def addresses(location):
+        return tuples(open_shop(spark, location).fact(FACT_ORDERS, "address"), "order_id", "address")
+
+    assert set(addresses(raw_dir)) - set(addresses(warehouse.base)) == {(15, "2 Lane")}
+    repair_warehouse(warehouse, RawZone(spark, raw_dir), TODAY, [FACT_ORDERS])
+    assert addresses(warehouse.base) == addresses(raw_dir)
+
     files = table_files(warehouse)
-    assert repair_warehouse(warehouse, everything, TODAY, [FACT_ORDERS])["orders"].isEmpty()
+    repair_warehouse(warehouse, RawZone(spark, raw_dir), TODAY, [FACT_ORDERS])
     assert table_files(warehouse) == files
 
 

@@ -1,4 +1,4 @@
-"""Audits of payments: fees, fraud scores, and orders that were charged twice or keep failing."""
+"""Audits of payments: fees, fraud scores, agreement with their order, double charges and repeated failures."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from tillhouse.functions.convert import flag, to_decimal
 from tillhouse.functions.measures import value_for
 from tillhouse.functions.shop_rules import amounts_agree, base_fraud_score, fee_rate
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.records import per_broken_rule
 from tillhouse.plans.shop import open_shop
-from tillhouse.sources.entities import PAYMENTS
+from tillhouse.sources.entities import ORDERS, PAYMENTS
 
 # How far a stored fraud score may lie below and above the score that the rules give.
 SCORE_BAND = (Decimal("-0.05"), Decimal("0.15"))
@@ -87,6 +88,18 @@ def audit_fraud_scores(payments: DataFrame) -> DataFrame:
     )
 
 
+def audit_against_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per cleaned payment and way in which it contradicts its order. Unknown values contradict nothing."""
+    ordered = orders.select("order_id", F.col("customer_id").alias("ordered_by"), "total_amount", "order_date")
+    rules = {
+        "other_customer": F.col("customer_id") != F.col("ordered_by"),
+        "other_amount": ~amounts_agree(F.col("order_amount"), F.col("total_amount")),
+        "before_order": F.col("payment_date") < F.col("order_date"),
+    }
+    findings = per_broken_rule(lookup(payments, ordered, ["order_id"], "inner"), rules)
+    return findings.select("payment_id", "rule_name", "order_id", "payment_status", "order_amount", "total_amount")
+
+
 def payment_scenario_check(spark: SparkSession, location: str) -> DataFrame:
     """The orders that were paid more than once (an error) or failed more than three times (a warning)."""
     return audit_attempts(open_shop(spark, location).latest(PAYMENTS))
@@ -100,3 +113,9 @@ def payment_fee_audit(spark: SparkSession, location: str) -> DataFrame:
 def fraud_base_score(spark: SparkSession, location: str) -> DataFrame:
     """Each current payment's fraud score by the shop's rules, beside the stored one."""
     return audit_fraud_scores(open_shop(spark, location).latest(PAYMENTS))
+
+
+def payment_order_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The current payments that name another customer or amount than their order, or are dated before it."""
+    shop = open_shop(spark, location)
+    return audit_against_orders(shop.latest(PAYMENTS), shop.latest(ORDERS))

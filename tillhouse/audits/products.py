@@ -1,4 +1,4 @@
-"""Audit of the product catalogue's derived fields."""
+"""Audits of the catalogue: its own derived fields, and the order lines that were sold from it."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.shop_rules import amounts_agree, sku
+from tillhouse.operators.records import per_broken_rule
 from tillhouse.plans.shop import open_shop
-from tillhouse.sources.entities import PRODUCTS
+from tillhouse.sources.entities import ORDERS, PRODUCTS
 
 
 def audit_product_values(products: DataFrame) -> DataFrame:
@@ -28,6 +29,25 @@ def audit_product_values(products: DataFrame) -> DataFrame:
     )
 
 
+def audit_sold_lines(lines: DataFrame) -> DataFrame:
+    """One row per order line and way in which it contradicts the product version whose columns it carries."""
+    rules = {
+        "other_price": ~amounts_agree(F.col("unit_price"), F.col("price")),
+        "not_on_sale": ~F.col("source_is_active"),
+        "out_of_stock": F.col("inventory_level") <= 0,
+    }
+    return per_broken_rule(lines, rules).select(
+        "order_id", "line_no", "rule_name", "product_id", "unit_price", F.col("price").alias("catalog_price")
+    )
+
+
 def product_value_audit(spark: SparkSession, location: str) -> DataFrame:
     """Whether each current product's SKU, stock value and cost price follow from its other fields."""
     return audit_product_values(open_shop(spark, location).latest(PRODUCTS))
+
+
+def item_catalog_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The order lines whose product, at the time, had another price, was not on sale or was out of stock."""
+    shop = open_shop(spark, location)
+    orders = shop.latest(ORDERS, ["product_id", "unit_price"])
+    return audit_sold_lines(shop.lines_of(orders, "price", "source_is_active", "inventory_level"))

@@ -7,6 +7,7 @@ from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DecimalType, StructField, StructType
 
 from tillhouse.functions.convert import (
     flag,
@@ -20,6 +21,7 @@ from tillhouse.functions.convert import (
 from tillhouse.functions.dates import days_since
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.text import lower_label, proper_name
+from tillhouse.sources.entities import ORDER_ITEM
 
 # Limits of the order flags.
 HIGH_DISCOUNT_ABOVE = 0.5
@@ -43,12 +45,9 @@ def clean_order_rows(raw: DataFrame, today: date) -> DataFrame:
 
 
 def _typed_items(item_fields: tuple[str, ...]) -> Column:
-    decimals = [name for name in item_fields if name in ITEM_DECIMALS]
-
-    def typed(item: Column) -> Column:
-        return reduce(lambda result, name: result.withField(name, to_decimal(item[name])), decimals, item)
-
-    return F.transform("order_items", typed) if decimals else F.col("order_items")
+    cents = DecimalType(10, 2)
+    typed = [StructField(name, cents) if name in ITEM_DECIMALS else ORDER_ITEM[name] for name in item_fields]
+    return F.col("order_items").try_cast(ArrayType(StructType(typed)))
 
 
 def _items_total() -> Column:

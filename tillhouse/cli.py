@@ -10,8 +10,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.history import HistoryLayout
 from tillhouse.plans.clean_zone import load_clean_table
-from tillhouse.plans.curation import load_dimension, load_fact
+from tillhouse.plans.curation import load_dimension, load_fact, load_history
 from tillhouse.plans.exports import export_records
 from tillhouse.plans.intake import admit_uploads, unpack_uploads
 from tillhouse.plans.repair import repair_warehouse
@@ -24,7 +25,8 @@ from tillhouse.sources.batches import FORMAT_OPTIONS, RECORDS_PER_FILE
 from tillhouse.sources.catalog import list_partitions
 from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.raw import Landed, RawZone
-from tillhouse.sources.table import read_table
+from tillhouse.sources.storage import require_distinct_paths
+from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.gateways import failure_rate_stream, settlement_stream
 from tillhouse.streaming.order_watch import alert_stream, match_stream
 from tillhouse.streaming.replay import read_raw_stream
@@ -79,6 +81,13 @@ def dimension(spark: SparkSession, options: Namespace) -> None:
     load_dimension(spark, DIMENSION_NAMED[options.name], options.source, options.target)
 
 
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Keep a type 2 history of any table, by an id, a time and a column that is unique per record."""
+    layout = HistoryLayout(options.id_column, options.time_column, options.record_key)
+    require_distinct_paths(spark, source=options.source, target=options.target)
+    load_history(read_table(spark, options.source), Table(spark, options.target, options.partition_by), layout)
+
+
 def fact(spark: SparkSession, options: Namespace) -> None:
     """Append a clean table's new records to one fact."""
     paths = options.source, options.dimension, options.target
@@ -86,7 +95,7 @@ def fact(spark: SparkSession, options: Namespace) -> None:
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
-    """Add the dimension versions that landed too late for the nightly run, and correct the facts' keys."""
+    """Add the versions and facts that landed too late for the nightly run, and correct the facts' keys."""
     repair_warehouse(Warehouse(spark, options.warehouse), RawZone(spark, options.raw), options.today)
 
 
@@ -158,6 +167,7 @@ def _parser() -> ArgumentParser:
         "--today": {**day, "default": datetime.now(timezone.utc).date(), "help": "the day that ages are counted up to"},
         "--since": {**day, "help": "skip the uploads that landed before this day"},
         "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
+        "--partition-by": {"nargs": "+", "default": (), "metavar": "COLUMN"},
         "--unchecked": {"action": "store_true", "help": "let every readable file pass, whatever its records hold"},
         "--keep-unmatched": {"action": "store_true", "help": "load rows without a dimension version, with a null key"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -179,6 +189,7 @@ def _parser() -> ArgumentParser:
     add(run, "raw", "warehouse", "--today", "--since", "--stages")
     add(clean, "source", "target", "--today", names=ENTITY_NAMED)
     add(dimension, "source", "target", names=DIMENSION_NAMED)
+    add(history, "source", "target", "id_column", "time_column", "record_key", "--partition-by")
     add(fact, "source", "dimension", "target", "--keep-unmatched", names=FACT_NAMED)
     add(repair, "raw", "warehouse", "--today")
     add(register, "warehouse", "schema")

@@ -33,6 +33,7 @@ MIN_CONFIDENCE = 0.01
 SMOOTHING = 50
 
 _PAIR = ["customer_id", "product_id"]
+_RANKS_PER_BLOCK = 1024
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:
@@ -61,13 +62,17 @@ def popular_lists(owned: DataFrame, length: int) -> DataFrame:
     """For each customer, the products with the most buyers that they do not own. Scores are minus the rank.
 
     A customer who owns n products finds enough others among the first n + ``length``, so only those are tried.
+    Their ranks are listed block by block, so a reseller's do not have to fit one task.
     """
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranking = numbered(buyers, [F.desc("buyers"), "product_id"], "rank")
+    first, last = F.col("first"), F.col("count") + length
     candidates = (
         owned.groupBy("customer_id")
         .count()
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("rank"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+        .hint("rebalance")
+        .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank"))
         .join(ranking, "rank")
         .select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
     )

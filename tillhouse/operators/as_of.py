@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered
+from tillhouse.session import scratch_table
 
 # The most versions, or smaller eras, that a fact tries in one join.
 ERA_SIZE = 128
@@ -91,4 +92,4 @@ def _cut_into_eras(periods: DataFrame, era_size: int) -> tuple[list[DataFrame],
         most_eras = period_count // width + 2 * key_count
         levels.append(F.broadcast(eras) if most_eras <= BROADCAST_ERAS else eras)
         part_of = era.alias("_part_of")
-    return levels, short.unionByName(long.select(*periods.columns, part_of))
+    return levels, scratch_table(short.unionByName(long.select(*periods.columns, part_of)))

@@ -42,6 +42,11 @@ class HistoryLayout:
         """The name of the surrogate key."""
         return self.surrogate_key or f"sk_{self.id_column}"
 
+    @property
+    def source_flag(self) -> str:
+        """The name under which a record's own column is kept if it is called like the active flag."""
+        return f"source_{self.active_flag}"
+
     @property
     def order(self) -> tuple[str, ...]:
         """The columns that put all versions in their one order."""
@@ -108,10 +113,10 @@ def placeable(records: DataFrame, layout: HistoryLayout) -> DataFrame:
 
 
 def _as_versions(records: DataFrame, periods: DataFrame, layout: HistoryLayout, greatest_key: int) -> DataFrame:
-    """Give whole records their key and period. A business flag of the active flag's name becomes ``source_<flag>``."""
+    """Give whole records their key and period."""
     key = [(F.col(_POSITION) + greatest_key).alias(layout.key)] if layout.keyed else []
     return (
-        records.withColumnRenamed(layout.active_flag, f"source_{layout.active_flag}")
+        records.withColumnRenamed(layout.active_flag, layout.source_flag)
         .drop(*layout.period)
         .join(periods.select(layout.record_key, *key, *layout.period), layout.record_key)
     )

@@ -1,8 +1,8 @@
-"""Choosing among the rows of one key."""
+"""Choosing among the rows of one key, and other small reshapings of rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,12 @@ def drop_copies(rows: DataFrame, record_key: str) -> DataFrame:
     return top_per_key(rows, [record_key], ["landed_at"], 1, "_rank").drop("_rank")
 
 
+def per_broken_rule(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every rule whose condition it meets, with that ``rule_name``. A null condition is not met."""
+    names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
+    return rows.withColumn("rule_name", F.explode(names)).where(F.col("rule_name").isNotNull())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

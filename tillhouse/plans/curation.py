@@ -2,7 +2,7 @@
 
 A load takes the records written after the newest one that its target holds. The mark is read from the stored rows
 and nowhere else, so a load that did not finish cannot have moved it. Records that land later than newer ones stay
-behind the mark: ``late_arrival_audit`` lists them and ``tillhouse.plans.repair`` brings them into a dimension.
+behind the mark: ``late_arrival_audit`` lists them and ``tillhouse.plans.repair`` brings them in.
 """
 
 from __future__ import annotations
@@ -99,12 +99,14 @@ def load_fact(
     load_no: int | None = None,
     keep_unmatched: bool = False,
     audit: Callable[[DataFrame], None] | None = None,
+    ignore_mark: bool = False,
 ) -> FactReport:
     """Append to the fact at ``target`` each id's latest new record from the clean table at ``source``.
 
     Rows get the key of the version in force in the table at ``dimension``. Those without one are dropped, or
     loaded with a null key if ``keep_unmatched``. Loaded rows never change, so an id that comes again has one row
-    per load. ``audit`` may inspect the new rows and call the load off before they become visible.
+    per load. ``audit`` may inspect the new rows and call the load off before they become visible. With
+    ``ignore_mark`` the whole source is compared with the whole fact, which also finds the records that landed late.
     """
     require_distinct_paths(spark, source=source, dimension=dimension, target=target)
     entity = fact.entity
@@ -112,11 +114,12 @@ def load_fact(
     greatest, keys = run_together(
         spark, [lambda: table.greatest("created_at"), lambda: fact.dimension.in_force(read_table(spark, dimension))]
     )
-    is_new = _after("created_at", greatest["created_at"])
-    candidates = fact.shape(latest_per_key(read_table(spark, source).where(is_new), [entity.id], entity.recency))
+    is_new = _after("created_at", None if ignore_mark else greatest["created_at"])
+    latest = latest_per_key(read_table(spark, source).where(is_new), [entity.id], entity.recency)
+    candidates = not_stored(table, fact.shape(latest), fact.merge_keys, within=is_new)
     keyed = with_load_no(keys.join(candidates, "created_at", "left" if keep_unmatched else "inner"), table, load_no)
 
-    with table.loading(not_stored(table, keyed, fact.merge_keys, within=is_new)) as written:
+    with table.loading(keyed) as written:
         if audit:
             audit(written)
         report = _fact_report(written, candidates, table.partition_name(), fact.status)

@@ -1,6 +1,6 @@
-"""Repairing what the high-water mark skipped: late dimension versions, and the fact rows that should point to them.
+"""Repairing what the high-water mark skipped: late dimension versions, the keys that point past them, and late facts.
 
-Both steps can be repeated, so a repair that stopped between them is simply run again.
+Every step can be repeated, so a repair that stopped is simply run again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
 from tillhouse.operators.merge import update
 from tillhouse.plans.backfills import backfill
 from tillhouse.plans.clean_zone import clean_table_rows, with_load_no
-from tillhouse.plans.curation import place_versions
+from tillhouse.plans.curation import FactReport, load_fact, place_versions
 from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDERS, FACTS, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import scratch_table
@@ -46,19 +46,26 @@ def rekey_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:
     return changed
 
 
-def repair_warehouse(
-    warehouse: Warehouse, raw: RawZone, today: date, facts: Sequence[Fact] = FACTS
-) -> dict[str, DataFrame]:
-    """Complete the dimensions of the given facts, then rekey the facts; returns each fact's changed rows."""
+def add_late_facts(warehouse: Warehouse, fact: Fact) -> FactReport:
+    """Append the latest clean records that the fact lacks because they, or their dimension version, landed late."""
+    paths = warehouse.path(fact.entity), warehouse.path(fact.dimension), warehouse.path(fact)
+    return load_fact(warehouse.spark, fact, *paths, ignore_mark=True)
+
+
+def repair_warehouse(warehouse: Warehouse, raw: RawZone, today: date, facts: Sequence[Fact] = FACTS) -> None:
+    """Complete the dimensions of the given facts, then correct the facts' keys and complete them as well."""
     for dimension in dict.fromkeys(fact.dimension for fact in facts):
         add_late_versions(warehouse, dimension, raw, today)
-    return {fact.name: rekey_fact(warehouse, fact) for fact in facts}
+    for fact in facts:
+        rekey_fact(warehouse, fact)
+        add_late_facts(warehouse, fact)
 
 
 def late_version_repair(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:
     """Each order fact row's customer key before and after repairing a warehouse that was loaded in two steps."""
     warehouse = backfill(spark, raw_dir, cutoff, FACT_ORDERS)
-    changed = repair_warehouse(warehouse, RawZone(spark, raw_dir), REPORTING_DAY, [FACT_ORDERS])[FACT_ORDERS.name]
+    add_late_versions(warehouse, DIM_CUSTOMERS, RawZone(spark, raw_dir), REPORTING_DAY)
+    changed = rekey_fact(warehouse, FACT_ORDERS)
     return (
         warehouse.read(FACT_ORDERS)
         .join(changed, list(FACT_ORDERS.merge_keys), "left")

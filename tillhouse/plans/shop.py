@@ -96,7 +96,8 @@ class RawShop(Shop):
         """Every version's id, surrogate key and period as a first load would give them, with the named attributes."""
         layout = dimension.layout
         carried = [name for name in attributes if name not in (*layout.order, layout.key, *layout.period)]
-        return scratch_table(version_periods(self.records(dimension.entity), layout, layout.key, carried))
+        records = self.records(dimension.entity).withColumnRenamed(layout.active_flag, layout.source_flag)
+        return scratch_table(version_periods(records, layout, layout.key, carried))
 
     def _with_version(self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
         """The rows that have a version in force. Which one it is only has to be found if attributes are wanted."""

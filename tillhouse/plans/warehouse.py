@@ -82,8 +82,12 @@ class Warehouse:
         facts = [fact for fact in FACTS if fact in tables]
         dimensions = [each for each in DIMENSIONS if each in tables or any(fact.dimension is each for fact in facts)]
         sources = [curated.entity for curated in dimensions + facts]
-        self.clean(raw, today, [entity for entity in ENTITIES if entity in tables or entity in sources], load_no)
-        self.curate_dimensions(dimensions, load_no)
+
+        def clean_and_curate(entity: Entity) -> None:
+            self.clean(raw, today, [entity], load_no)
+            self.curate_dimensions([each for each in dimensions if each.entity is entity], load_no)
+
+        self._for_each([entity for entity in ENTITIES if entity in tables or entity in sources], clean_and_curate)
         self.curate_facts(facts, load_no, audit)
 
     def clean(

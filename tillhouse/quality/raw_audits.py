@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import parse_time
 from tillhouse.functions.measures import sum_or_zero
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.records import union_all
+from tillhouse.session import scratch_table
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.raw import RawZone
 
@@ -57,7 +57,7 @@ def behind_high_mark(arrivals: DataFrame) -> DataFrame:
     landings = arrivals.groupBy(*landing).agg(F.max("created_at").alias("newest"))
     marks = with_preceding(landings, ["entity"], ["landed_at"], F.max, "newest", "high_mark")
     return (
-        lookup(arrivals, marks.drop("newest"), landing, "inner")
+        arrivals.join(scratch_table(marks.drop("newest")), landing)
         .where(F.col("created_at") <= F.col("high_mark"))
         .select("entity", "record_uuid", "record_id", "created_at", "high_mark")
         .distinct()

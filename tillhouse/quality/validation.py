@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORTING_DAY
 from tillhouse.operators.merge import insert_new
+from tillhouse.operators.records import per_broken_rule
 from tillhouse.quality.rules import record_rules
 from tillhouse.session import checkpoint, run_together, scratch_folder
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
@@ -20,12 +21,7 @@ EMPTY_INPUT = "empty_input"
 
 def rule_findings(raw: DataFrame, entity: Entity) -> DataFrame:
     """One row per record and rule that it breaks. Only the findings are shuffled, never the records."""
-    broken = F.array(*[F.when(condition, name) for name, condition in record_rules(entity).items()])
-    return (
-        raw.select(entity.uuid, F.explode(broken).alias("rule_name"), entity.id)
-        .where(F.col("rule_name").isNotNull())
-        .distinct()
-    )
+    return per_broken_rule(raw, record_rules(entity)).select(entity.uuid, "rule_name", entity.id).distinct()
 
 
 def validate_entity(raw: DataFrame, entity: Entity, folder: str, today: date) -> DataFrame:

@@ -23,14 +23,13 @@ _HOUR = 3600
 
 def status_shares(payments: DataFrame) -> DataFrame:
     """The count and share of each status, and the count of all payments with the same two outcome flags."""
-    flags = ["is_successful_payment", "is_failed_payment"]
-    counts = checkpoint(payments.groupBy("payment_status", *flags).agg(F.count("*").alias("payment_count")))
-    (total,) = counts.agg(sum_or_zero("payment_count")).first()
+    successful, failed, count = map(F.col, ("is_successful_payment", "is_failed_payment", "payment_count"))
+    counts = checkpoint(payments.groupBy("payment_status", successful, failed).agg(F.count("*").alias("payment_count")))
+    # Each flag belongs to one status, so only the statuses with neither flag share their pair.
+    neither = ~successful & ~failed
+    total, others = counts.agg(sum_or_zero(count), sum_or_zero(F.when(neither, count))).first()
     return counts.withColumns(
-        {
-            "payment_share": ratio("payment_count", F.lit(total)),
-            "flag_pair_count": F.sum("payment_count").over(Window.partitionBy(*flags)),
-        }
+        {"payment_share": ratio(count, F.lit(total)), "flag_pair_count": F.when(neither, others).otherwise(count)}
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.shop import open_shop
 from tillhouse.plans.star import order_lines
-from tillhouse.session import scratch_table
+from tillhouse.session import scratch_folder
 from tillhouse.sources.entities import ORDERS, PAYMENTS
+from tillhouse.sources.table import Table
 
 # 2^14 registers per buyer sketch give a standard error of 0.8% in at most 16 KB.
 BUYER_SKETCH_BITS = 14
@@ -70,9 +71,14 @@ def heavy_products(lines: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct buyers per country and month, year and all time, by way of stored monthly sketches."""
-    return buyers_per_period(scratch_table(monthly_buyer_sketches(open_shop(spark, location).latest(ORDERS))))
+def approx_distinct_buyers(spark: SparkSession, location: str, sketch_dir: str | None = None) -> DataFrame:
+    """Estimated distinct buyers per country and month, year and all time, by way of stored monthly sketches.
+
+    Name a ``sketch_dir`` to keep the sketches beyond the session; they replace those of an earlier run.
+    """
+    table = Table(spark, sketch_dir or scratch_folder(spark, "buyer_sketches"), ["order_year"])
+    table.overwrite(monthly_buyer_sketches(open_shop(spark, location).latest(ORDERS)))
+    return buyers_per_period(table.read())
 
 
 def approx_payment_quantiles(spark: SparkSession, location: str, levels: Sequence[int] = (50, 90, 99)) -> DataFrame:

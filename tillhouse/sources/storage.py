@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,11 @@ class Location:
         """The full URI, which is the same however the path was spelled."""
         return self._system.makeQualified(self._path).toString()
 
+    def relative_names(self, uris: Iterable[str]) -> list[str]:
+        """The paths below this folder of files that Spark has named by their URI."""
+        own = self._system.makeQualified(self._path).toUri().getPath()
+        return [str(PurePosixPath(unquote(urlsplit(uri).path)).relative_to(own)) for uri in uris]
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._system.exists(self._path)

@@ -1,8 +1,8 @@
 """Warehouse tables: plain partitioned Parquet folders, loaded by write, audit and publish.
 
 A load is first written to a hidden folder of its own and only then moved into the table. If the job stops while
-writing, the table is unchanged. If it stops while moving, the next job that opens the table finishes the move before
-it looks at the rows. A table has one writer at a time; readers need nothing but a Parquet reader.
+writing, the table is unchanged. If it stops while moving, other jobs refuse to read the table until its own job has
+run again and finished the move. A table has one writer at a time.
 
 Stored data is never deleted. Files that a load replaces are kept in ``_replaced``, out of the readers' sight.
 """
@@ -42,11 +42,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     root = Location(spark, path)
     if (root / _DELTA_LOG).exists():
         return spark.read.load(path, format="delta")
-    return spark.read.load(path, format="parquet", schema=_stored_schema(root))
+    if _unfinished_moves(root):
+        raise RuntimeError(f"A load of {path} is only partly in place. Wait for its job, or run that again.")
+    schema, _ = _stored_layout(root)
+    return spark.read.load(path, format="parquet", schema=schema)
 
 
 class Table:
-    """A table opened for loading. Partition columns hold numbers or dates."""
+    """A table opened for loading."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -85,23 +88,28 @@ class Table:
     def files_holding(self, keys: DataFrame) -> tuple[list[str], DataFrame]:
         """The names of the files that hold a row with any of the given distinct keys, and all rows of those files."""
         stored, uri = self.read(), F.col("_metadata.file_path")
-        name = F.concat_ws("/", F.nullif(self.partition_name(), F.lit("")), "_metadata.file_name")
-        located = stored.select(*keys.columns, name.alias("_name"), uri.alias("_uri"))
-        uris = dict(matching(located, keys, keys.columns).select("_name", "_uri").distinct().collect())
-        return list(uris), stored.where(uri.isin(*uris.values()))
+        located = matching(stored.select(*keys.columns, uri.alias("_uri")), keys, keys.columns)
+        uris = [row["_uri"] for row in located.select("_uri").distinct().collect()]
+        return self._root.relative_names(uris), stored.where(uri.isin(*uris))
 
     def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add rows, creating the table if need be, and take out the named files or partitions in the same load."""
         with self.loading(rows, replacing):
             logger.debug("Adding rows to %s in place of %d files or partitions", self.path, len(replacing))
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content. A folder with other content than such a table is refused."""
+        if self.exists() and not (self._root / _SCHEMA_NOTE).exists():
+            raise ValueError(f"{self.path} holds files that no load has written.")
+        self.append(rows, replacing=self._root.names())
+
     @contextmanager
     def loading(self, rows: DataFrame, replacing: Collection[str] = ()) -> Iterator[DataFrame]:
         """Like :meth:`append`, but the ``with`` block sees the written rows first and can call the load off by raising.
 
         ``rows`` may be derived from this table. A load that neither adds nor replaces anything leaves no trace.
         """
-        self._require_same_columns(rows)
+        self._require_same_layout(rows)
         replaced = sorted(name for name in replacing if (self._root / name).exists())
         with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
             # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
@@ -110,21 +118,25 @@ class Table:
             yield written
             has_rows = bool((load / "rows").names()) if self.partition_by else not written.isEmpty()
             if has_rows or replaced or not self.exists():
-                plan = {"schema": rows.schema.json(), "replaced": replaced}
+                layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
+                plan = {"layout": layout, "replaced": replaced}
                 (load / _READY).write_text(json.dumps(plan))
                 self._publish(load, **plan)
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        stored = _stored_schema(self._root)
-        if stored is not None:
-            differences = {(field.name, field.dataType.simpleString()) for field in stored} ^ set(rows.dtypes)
-            if differences:
-                raise ValueError(f"The rows differ from the table at {self.path} in {sorted(differences)}.")
-
-    def _publish(self, load: Location, schema: str, replaced: list[str]) -> None:
+    def _require_same_layout(self, rows: DataFrame) -> None:
+        schema, partition_by = _stored_layout(self._root)
+        if schema is None:
+            return
+        if partition_by != self.partition_by:
+            raise ValueError(f"The table at {self.path} is partitioned by {partition_by}, not {self.partition_by}.")
+        differences = {(field.name, field.dataType.simpleString()) for field in schema} ^ set(rows.dtypes)
+        if differences:
+            raise ValueError(f"The rows differ from the table at {self.path} in {sorted(differences)}.")
+
+    def _publish(self, load: Location, layout: dict, replaced: list[str]) -> None:
         """Bring a fully written load into the table. Every step can be repeated."""
         if not (self._root / _SCHEMA_NOTE).exists():
-            (self._root / _SCHEMA_NOTE).write_text(schema)
+            (self._root / _SCHEMA_NOTE).write_text(json.dumps(layout))
         for name in replaced:
             kept = self._root / f"{_REPLACED}/{load.name}/{name}"
             if not kept.exists():
@@ -132,14 +144,19 @@ class Table:
         (load / "rows").move_content_to(self._root)
 
     def _finish_interrupted_loads(self) -> None:
-        loads = self._root / _LOADS
-        for load in (loads / name for name in loads.names()):
-            if (load / _READY).exists() and not (load / _PUBLISHED).exists():
-                logger.warning("Finishing an interrupted load of %s", self.path)
-                self._publish(load, **json.loads((load / _READY).read_text()))
-                (load / _PUBLISHED).write_text("")
+        for load in _unfinished_moves(self._root):
+            logger.warning("Finishing an interrupted load of %s", self.path)
+            self._publish(load, **json.loads((load / _READY).read_text()))
+            (load / _PUBLISHED).write_text("")
+
+
+def _unfinished_moves(root: Location) -> list[Location]:
+    loads = [root / _LOADS / name for name in (root / _LOADS).names()]
+    return [load for load in loads if (load / _READY).exists() and not (load / _PUBLISHED).exists()]
 
 
-def _stored_schema(root: Location) -> StructType | None:
-    note = root / _SCHEMA_NOTE
-    return StructType.fromJson(json.loads(note.read_text())) if note.exists() else None
+def _stored_layout(root: Location) -> tuple[StructType | None, tuple[str, ...]]:
+    if not (root / _SCHEMA_NOTE).exists():
+        return None, ()
+    layout = json.loads((root / _SCHEMA_NOTE).read_text())
+    return StructType.fromJson(layout["schema"]), tuple(layout["partition_by"])

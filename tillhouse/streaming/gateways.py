@@ -84,6 +84,7 @@ def failure_rate_stream(
     A record that lands more than ``lateness`` after it was written goes to ``<target>/too_late`` instead. That is
     decided from the record's own two times. The watermark only bounds the memory of copies, and follows the
     landing time, because one record with a wrong clock could push a watermark on ``created_at`` past sound ones.
+    Records must therefore reach the stream in landing order, give or take ``lateness``.
     """
     spark, arrival = raw_payments.sparkSession, F.col("landed_at").cast("timestamp")
     in_time = flag(arrival <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
@@ -127,7 +128,8 @@ def read_failure_rates(spark: SparkSession, target: str) -> DataFrame:
 def stream_gateway_settlement(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily settlement totals per gateway and currency after replaying all payments."""
     target = scratch_folder(spark, "settlement")
-    replay(RawZone(spark, raw_dir), [PAYMENTS], partial(settlement_stream, target=target))
+    fields = ("payment_id", *PAYMENTS.recency, "payment_status", *SETTLEMENT_GROUP, *SETTLED_AMOUNTS.values())
+    replay(RawZone(spark, raw_dir), [PAYMENTS], partial(settlement_stream, target=target), fields)
     return read_settlements(spark, target)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.audits.payments import ATTEMPT_LIMITS, with_attempt_limit
 from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.functions.convert import parse_time
-from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.records import top_per_key
@@ -27,6 +26,7 @@ from tillhouse.streaming.sink import for_each_batch
 
 PAY_WITHIN_HOURS = 72
 
+_WATCHED_FIELDS = ("order_id", "payment_id", "payment_status", "created_at")
 _ALERT = ["order_id", "alert_name"]
 
 
@@ -40,13 +40,14 @@ def match_stream(raw_orders: DataFrame, raw_payments: DataFrame, target: str) ->
     )
 
     def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("seen_month", month_start(F.coalesce("placed_at", "payment.paid_at")))
+        seen = F.coalesce("placed_at", "payment.paid_at")
+        return rows.withColumns({"seen_year": F.year(seen), "seen_month": F.month(seen)})
 
     def keep_earliest(rows: DataFrame) -> DataFrame:
         return dated(rows.groupBy("order_id").agg(*[F.min(name).alias(name) for name in ("placed_at", "payment")]))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        upsert(Table(batch.sparkSession, target, ["seen_month"]), batch, ["order_id"], keep_earliest)
+        upsert(Table(batch.sparkSession, target, ["seen_year", "seen_month"]), batch, ["order_id"], keep_earliest)
 
     events = placed.unionByName(paid, allowMissingColumns=True).where(F.col("order_id").isNotNull())
     return for_each_batch(dated(events), target, merge)
@@ -98,14 +99,14 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 def stream_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which orders were paid within three days, after replaying all orders and payments as two streams."""
     target = scratch_folder(spark, "order_payments")
-    replay(RawZone(spark, raw_dir), [ORDERS, PAYMENTS], partial(match_stream, target=target))
+    replay(RawZone(spark, raw_dir), [ORDERS, PAYMENTS], partial(match_stream, target=target), _WATCHED_FIELDS)
     return read_matches(spark, target)
 
 
 def stream_payment_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The alerts for second charges and fourth failures after replaying all payments."""
     target = scratch_folder(spark, "payment_alerts")
-    replay(RawZone(spark, raw_dir), [PAYMENTS], partial(alert_stream, target=target))
+    replay(RawZone(spark, raw_dir), [PAYMENTS], partial(alert_stream, target=target), _WATCHED_FIELDS)
     return read_alerts(spark, target).select("order_id", "alert_name", "payment_count", "reached_at")
 
 

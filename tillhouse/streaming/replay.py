@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +24,29 @@ def read_raw_stream(spark: SparkSession, entity: Entity, folder: str) -> DataFra
 
 
 def replay(
-    raw: RawZone, entities: Sequence[Entity], job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+    raw: RawZone,
+    entities: Sequence[Entity],
+    job: Callable[..., DataStreamWriter],
+    fields: Collection[str] = (),
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Feed all raw rows, unchanged and in landing order, to ``job``, which takes one stream per entity.
 
     Each entity's history is cut into equal spans of landing time. The job is started for each delivery, works it
     off and stops, so every delivery after the first resumes from the stored progress as a nightly stream would.
+    If the job reads only a few ``fields``, naming them saves copying the others.
     """
     spark = raw.spark
     folder = Location(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    run_together(
-        spark, [partial(_split, raw.read(entity), f"{waiting}/{entity.name}", deliveries) for entity in entities]
-    )
-    for entity in entities:
+
+    def open_stream(entity: Entity) -> DataFrame:
+        unread = [name for name in entity.schema.names if fields and name not in fields]
+        _split(raw.read(entity).drop(*unread), f"{waiting}/{entity.name}", deliveries)
         (inbox / entity.name).make()
-    streams = [read_raw_stream(spark, entity, f"{inbox}/{entity.name}") for entity in entities]
+        return read_raw_stream(spark, entity, f"{inbox}/{entity.name}")
 
+    streams = run_together(spark, [partial(open_stream, entity) for entity in entities])
     for number in range(1, deliveries + 1):
         for entity in entities:
             delivery = waiting / entity.name / f"delivery={number}"
