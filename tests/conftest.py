@@ -18,8 +18,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, for which the JVM's quick compiler is the better one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests run thousands of tiny stages: compile them quickly, and keep no long account of them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -32,6 +32,13 @@ def test_a_busy_key_is_spread_over_partitions(spark):
     assert result.where("key = 7").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_numbers_hold_even_if_the_input_would_come_out_differently_a_second_time(spark):
+    unstable = spark.range(200).selectExpr("id", "reflect('java.util.UUID', 'randomUUID') AS token")
+    result = numbered(unstable, ["token"], "number")
+    assert tuples(result, "number", "id") == tuples(result, "number", "id")
+    assert tuples(result, "number") == list(zip(range(1, 201)))
+
+
 def test_no_rows_get_no_numbers(spark):
     assert numbered(frame(spark, SCHEMA, []), ["key", "step"], "number").count() == 0
 

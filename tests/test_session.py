@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillhouse.session import checkpoint, prepare, run_together, scratch_table, shared_folder, temporary_table
+from tillhouse.session import checkpoint, prepare, run_together, scratch_scope, scratch_table, shared_folder
 
 
 def test_a_foreign_session_gets_utc_but_keeps_its_own_tuning(spark):
@@ -23,8 +23,12 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
+
+def test_scratch_tables_end_with_their_scope_also_if_made_side_by_side(spark):
+    shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
-    with temporary_table(spark.range(3), spark) as rows:
+    with scratch_scope(spark):
+        (rows,) = run_together(spark, [lambda: scratch_table(spark.range(3))])
         assert rows.count() == 3 and set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, En
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 EMPTY_INPUT = "empty_input"
 
 
@@ -44,10 +47,13 @@ def validate_entity(raw: DataFrame, entity: Entity, folder: str, today: date) ->
 
 
 def store_daily_result(result: DataFrame, path: str, today: date) -> DataFrame:
-    """Keep a check's result under the day it ran, in place of an earlier one of that day, and read it back."""
+    """Keep a check's result, one row per rule, under the day it ran, in place of an earlier one of that day."""
     table = Table(result.sparkSession, path, ["checked_on"])
     table.append(result.withColumn("checked_on", F.lit(today)), replacing=[f"checked_on={today.isoformat()}"])
-    return table.read().where(F.col("checked_on") == today).drop("checked_on")
+    stored = table.read().where(F.col("checked_on") == today).drop("checked_on")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %s", path, sorted(map(tuple, stored.collect())))
+    return stored
 
 
 def quality_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

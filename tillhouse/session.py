@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings. Master and resources normally come from spark-submit."""
@@ -76,12 +79,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared folder. It lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{label}_{uuid.uuid4().hex}"
+    """A new folder inside the shared folder. It lasts until the application or the :func:`scratch_scope` ends."""
+    name, scope = f"{label}_{uuid.uuid4().hex}", _scope.get()
+    if scope:
+        return str(scope / name)
+    folder = Location(spark, shared_folder(spark)) / name
     folder.make_temporary()
     return str(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Scratch folders made in the ``with`` block end with it, so that a job can run for months."""
+    with Location(spark, shared_folder(spark)).work_folder() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -90,24 +107,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and the planner sees the true size."""
-    spark = rows.sparkSession
-    return _write_and_read(rows, f"{scratch_folder(spark, 'table')}/rows", spark)
-
-
-@contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """A :func:`scratch_table`, read in the session ``spark``, that ends with the ``with`` block."""
-    with Location(spark, shared_folder(spark)).work_folder() as folder:
-        yield _write_and_read(rows, str(folder), spark)
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once so that they share the cluster; wait for all and raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
-
-
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -82,10 +82,9 @@ class Location:
 
     def move_content_to(self, target: Location) -> None:
         """Add this folder's data to an existing folder, joining subfolders of the same name. Safe to repeat."""
-        taken = set(target.names())
         for name in self.names():
             entry = self / name
-            if name not in taken:
+            if not (target / name).exists():
                 entry.move_to(target / name)
             elif self._system.isDirectory(entry._path):
                 entry.move_content_to(target / name)

@@ -12,13 +12,14 @@ from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.functions.convert import flag, parse_time
 from tillhouse.functions.measures import money_total, ratio, sum_money
 from tillhouse.operators.joins import matching
-from tillhouse.operators.merge import add_to_totals, insert_new
-from tillhouse.session import checkpoint, run_together, scratch_folder, temporary_table
+from tillhouse.operators.merge import add_to_totals, insert_new, not_stored
+from tillhouse.operators.records import drop_copies
+from tillhouse.session import checkpoint, run_together, scratch_folder
 from tillhouse.sources.entities import PAYMENTS
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sink import for_each_batch
+from tillhouse.streaming.sink import for_each_batch, same_span_as
 
 SETTLEMENT_GROUP = ("payment_date", "payment_gateway", "currency_code")
 SETTLED_AMOUNTS = {
@@ -82,40 +83,34 @@ def failure_rate_stream(
     """Count each gateway's events and failures in sliding periods of ``created_at``.
 
     A record that lands more than ``lateness`` after it was written goes to ``<target>/too_late`` instead. That is
-    decided from the record's own two times. The watermark only bounds the memory of copies, and follows the
-    landing time, because one record with a wrong clock could push a watermark on ``created_at`` past sound ones.
-    Records must therefore reach the stream in landing order, give or take ``lateness``.
+    decided from the record's own two times and not by a watermark, which one record with a wrong clock could push
+    past sound ones. A ledger notes the records that have been counted, after the totals have been updated.
     """
-    spark, arrival = raw_payments.sparkSession, F.col("landed_at").cast("timestamp")
-    in_time = flag(arrival <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
-    distinct = (
-        clean_payment_rows(raw_payments.withColumns({"late": F.when(~in_time, F.struct("*")), "arrival": arrival}))
-        .select("payment_uuid", "created_at", "payment_gateway", "is_failed_payment", "late", "arrival")
-        .withWatermark("arrival", lateness)
-        .dropDuplicatesWithinWatermark(["payment_uuid"])
-    )
+    in_time = flag(F.col("landed_at").cast("timestamp") <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
+    group = ("period_year", "period_start", "payment_gateway")
 
-    def count(events: DataFrame, batch_no: int) -> None:
+    def count(raw: DataFrame, batch_no: int) -> None:
+        spark = raw.sparkSession
+        ledger = Table(spark, f"{target}/ledger")
+        records = clean_payment_rows(drop_copies(raw, PAYMENTS.uuid))
+        uncounted = not_stored(ledger, records, [PAYMENTS.uuid], within=same_span_as(raw))
+        events = checkpoint(uncounted.select(PAYMENTS.uuid, "created_at", "payment_gateway", "is_failed_payment"))
         increments = (
-            events.where("late IS NULL")
-            .groupBy(F.window("created_at", period, slide)["start"].alias("period_start"), "payment_gateway")
+            events.groupBy(F.window("created_at", period, slide)["start"].alias("period_start"), "payment_gateway")
             .agg(F.count("*").alias("event_count"), F.count_if("is_failed_payment").alias("failed_count"))
             .withColumn("period_year", F.year("period_start"))
         )
-        totals = Table(spark, f"{target}/totals", ["period_year"])
-        add_to_totals(totals, increments, ["period_year", "period_start", "payment_gateway"], batch_no)
+        add_to_totals(Table(spark, f"{target}/totals", ["period_year"]), increments, group, batch_no)
+        ledger.append(events.select(PAYMENTS.uuid, "created_at"))
 
-    def set_aside(events: DataFrame) -> None:
-        too_late = events.where("late IS NOT NULL").select("late.*")
-        insert_new(Table(spark, f"{target}/too_late"), too_late, ["payment_uuid"])
+    def set_aside(raw: DataFrame) -> None:
+        insert_new(Table(raw.sparkSession, f"{target}/too_late"), drop_copies(raw, PAYMENTS.uuid), [PAYMENTS.uuid])
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        # The state must advance only once, and a stateful stream's own session has no adaptive execution.
-        with temporary_table(batch, spark) as events:
-            if batch_no == 0 or not events.isEmpty():
-                run_together(spark, [partial(count, events, batch_no), partial(set_aside, events)])
+        jobs = [partial(count, batch.where(in_time), batch_no), partial(set_aside, batch.where(~in_time))]
+        run_together(batch.sparkSession, jobs)
 
-    return for_each_batch(distinct, target, merge)
+    return for_each_batch(raw_payments, target, merge)
 
 
 def read_failure_rates(spark: SparkSession, target: str) -> DataFrame:

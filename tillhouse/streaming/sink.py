@@ -4,13 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.session import scratch_scope
+
 
 def for_each_batch(stream: DataFrame, target: str, merge: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands every batch with its number to ``merge`` and keeps its progress below ``target``.
 
     After a stop, Spark replays the unfinished batch under the same number, so ``merge`` must be safe to repeat.
     """
-    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{target}/_progress")
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            merge(batch, batch_no)
+
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target}/_progress")
+
+
+def same_span_as(raw_batch: DataFrame) -> Column:
+    """A condition that every stored copy of the batch's records meets, since copies share their ``created_at``.
+
+    It lets the search for them skip the older files of a table.
+    """
+    oldest, newest = raw_batch.agg(F.min("created_at"), F.max("created_at")).first()
+    return F.col("created_at").between(oldest, newest) | F.col("created_at").isNull()

@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.cleaning import clean_rows
@@ -26,19 +25,14 @@ from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sink import for_each_batch
+from tillhouse.streaming.sink import for_each_batch, same_span_as
 
 
 def clean_stream(raw: DataFrame, entity: Entity, target: str, today: date) -> DataStreamWriter:
-    """Append each distinct record, cleaned, to ``<target>/clean``, or to ``<target>/quarantine`` if it breaks a rule.
-
-    Copies share their ``created_at``, so only stored rows within the batch's span of it are searched for them.
-    """
+    """Clean each distinct record into ``<target>/clean``, or into ``<target>/quarantine`` if it breaks a rule."""
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        oldest, newest = batch.agg(F.min("created_at"), F.max("created_at")).first()
-        same_span = F.col("created_at").between(oldest, newest) | F.col("created_at").isNull()
+        spark, same_span = batch.sparkSession, same_span_as(batch)
 
         def store(rows: DataFrame, table: Table) -> None:
             insert_new(table, clean_rows(drop_copies(rows, entity.uuid), entity, today), [entity.uuid], same_span)
