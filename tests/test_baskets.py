@@ -14,7 +14,9 @@ def item_lists():
     rng = random.Random(7)
     catalogue = [-65, -1, 0, 63, 64, 5_000_000_001, *range(2, 20)]
     short = [[1, *rng.choices(catalogue, k=rng.randrange(5))] for _ in range(70)]
-    return [*short, *(rng.sample(catalogue, 18) for _ in range(5)), None, [], [None], [999], [2, 2, None]]
+    long = [rng.sample(catalogue, 18) for _ in range(5)]
+    repeated = [long[0][::-1], *[[2, 3, 4, 700, 701]] * 2, *[[5, 6, 800, 801]] * 3]
+    return [*short, *long, *repeated, None, [], [None], [999], [2, 2, None]]
 
 
 BASKETS = [sorted(set(items or ()) - {None}) for items in item_lists()]

@@ -27,7 +27,7 @@ def test_from_uploads_to_reports(spark, tmp_path, command, capsys):
     command("run @raw @warehouse --today 2025-01-01 --stages facts clean dimensions")
     command("query category_sales @warehouse --output @sales")
     assert tuples(spark.read.parquet(f"{tmp_path}/sales"), "category", "total_revenue") == [("garden", 10)]
-    command("sql @warehouse", "SELECT address FROM orders JOIN customers USING (sk_customer)")
+    command("sql @warehouse", "SELECT address FROM current_orders JOIN customers USING (sk_customer)")
     assert "3 Yard" in capsys.readouterr().out
     command("stream order-payments @raw @matches")
     assert tuples(read_matches(spark, f"{tmp_path}/matches").where("outcome <> 'unpaid'"), "order_id") == [(11,)]

@@ -1,5 +1,6 @@
 """The nightly run and the jobs around it: reports, repetition, failure, repair and serving."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,13 @@ def test_running_again_writes_to_no_table(spark, warehouse, small_shop):
     assert read_table(spark, f"{warehouse.base}/quality/rule_counts/customers").count() == 1
 
 
+def test_cleaning_only_recent_uploads_inserts_late_records_and_no_known_ones(spark, tmp_path, small_shop):
+    warehouse = Warehouse(spark, str(tmp_path))
+    spans = [Landed(before=JULY), Landed(since=date(2024, 4, 1)), Landed(since=JULY), Landed(since=TODAY)]
+    inserted = [warehouse.clean(RawZone(spark, small_shop, span), TODAY, [CUSTOMERS])["customers"] for span in spans]
+    assert inserted == [2, 2, 0, 0]
+
+
 def test_an_empty_input_is_reported_as_invalid(spark, tmp_path, empty_shop):
     Warehouse(spark, str(tmp_path)).validate(RawZone(spark, empty_shop), TODAY, [ORDERS])
     assert tuples(read_table(spark, f"{tmp_path}/quality/rule_counts/orders")) == [("empty_input", 1, TODAY)]
@@ -106,6 +114,7 @@ def test_a_stopped_fact_load_leaves_no_rows_and_the_restart_keeps_all_keys(spark
         (2, 11, 4),
         (2, 14, 2),
     ]
+    assert tuples(warehouse.current(FACT_ORDERS), "order_id", "load_no") == [(11, 2), (12, 1), (14, 2)]
 
 
 def test_a_late_version_is_placed_and_the_fact_rekeyed(spark, tmp_path, small_shop):
@@ -178,7 +187,7 @@ def test_reports_give_the_same_result_from_a_warehouse_as_from_its_raw_zone(spar
     names = """
         category_sales category_sales_restated customer_order_history gross_margin_as_sold sales_subtotals
         top_payer_history payment_status_distribution referential_integrity quality_flag_summary order_totals_reconcile
-        inventory_cover customer_month_end_snapshots ip_payment_velocity
+        inventory_cover customer_month_end_snapshots ip_payment_velocity item_catalog_audit
     """
 
     def compare(query):

@@ -112,7 +112,7 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a statement over the views customers, products, orders, order_items and payments."""
+    """Run a statement over customers, products, orders, order_items, payments and the facts' current_ views."""
     create_star_views(Warehouse(spark, options.warehouse))
     _deliver(spark.sql(options.statement), options.output)
 

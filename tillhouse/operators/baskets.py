@@ -1,6 +1,7 @@
 """Market basket analysis. Results are exact, and a very long basket is counted in full without being paired up.
 
-Baskets are handled as members: rows of ``basket, size, item`` with each item once per basket.
+Baskets are handled as members: rows of ``basket, size, copies, item`` with each item once per basket. Baskets with
+the same items are handled once, with the number of their ``copies``.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.records import top_per_key
 from tillhouse.session import checkpoint, scratch_table
@@ -18,6 +20,7 @@ LONG_BASKET = 32
 # Up to this many item scores, at 16 bytes each, are broadcast; more are joined through a shuffle.
 BROADCAST_SCORES = 2_000_000
 
+_MEMBERS_PER_TASK = 4_000_000
 _STEPS_PER_CHECKPOINT = 5
 _WORD_BITS = 6
 
@@ -25,8 +28,10 @@ _WORD_BITS = 6
 def basket_members(rows: DataFrame, basket: str, items: str) -> DataFrame:
     """Turn one row per basket with a list of items into members. Null and repeated items are left out."""
     return (
-        rows.select(F.col(basket).alias("basket"), F.array_distinct(F.array_compact(items)).alias("items"))
-        .select("basket", F.array_size("items").alias("size"), F.explode_outer("items").alias("item"))
+        rows.select(basket, F.sort_array(F.array_distinct(F.array_compact(items))).alias("items"))
+        .groupBy("items")
+        .agg(F.min(basket).alias("basket"), F.count("*").alias("copies"))
+        .select("basket", F.array_size("items").alias("size"), "copies", F.explode_outer("items").alias("item"))
         .where(F.col("item").isNotNull())
     )
 
@@ -43,7 +48,7 @@ def frequent_itemsets(
     candidates = members.withColumnRenamed("item", "item_1")
     for size in range(1, max_size + 1):
         items = [f"item_{number}" for number in range(1, size + 1)]
-        counts = candidates.groupBy(*items).agg(F.count("*").alias("basket_count"))
+        counts = candidates.groupBy(*items).agg(F.sum("copies").alias("basket_count"))
         levels.append(scratch_table(counts.where(F.col("basket_count") >= min_baskets)))
         if size < max_size:
             occurrences = scratch_table(candidates.join(levels[-1], items, "left_semi"))
@@ -62,7 +67,13 @@ def _extend(occurrences: DataFrame, items: list[str], min_baskets: int, long_bas
     partners = occurrences.select("basket", *stem, F.col(last).alias(added))
 
     long = occurrences.where(F.col("size") > long_basket)
-    held = top_per_key(long, items, [F.desc("size"), "basket"], min_baskets - 1, "_rank").drop("_rank")
+    rare = long.where(F.col("copies") < min_baskets)
+    held = (
+        top_per_key(rare, items, [F.desc("size"), "basket"], min_baskets - 1, "_rank")
+        .withColumn("_held", F.sum("copies").over(Window.partitionBy(*items).orderBy("_rank")))
+        .where(F.col("_held") < min_baskets)
+        .drop("_rank", "_held")
+    )
     opened = occurrences.where(F.col("size") <= long_basket).unionByName(
         long.join(held, ["basket", *items], "left_anti")
     )
@@ -97,24 +108,27 @@ def cooccurrence_pagerank(
     The links are never listed. An item puts an equal share of its score on every other member of each of its
     baskets, so it receives from a basket the sum of all shares there less its own: a step is linear in the members.
     """
+    link_weight = F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight")
+    linked = members.where("size > 1")
+    items = linked.groupBy("item").agg(link_weight, F.count("*").alias("baskets"))
+    item_count, member_count = items.agg(F.greatest(F.count("*"), F.lit(1)), sum_or_zero("baskets")).first()
+
+    share = (F.col("score") / F.col("link_weight")).alias("share")
+    received = (F.sum("share").over(Window.partitionBy("basket")) - F.col("share")).alias("received")
+    new_score = ((1 - damping) / item_count + damping * F.sum(F.col("copies") * F.col("received"))).alias("score")
+
     # Kept partitioned by basket, so that a step with broadcast scores shuffles nothing but partial sums.
-    linked = members.where("size > 1").repartition("basket").sortWithinPartitions("basket").persist()
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, member_count // _MEMBERS_PER_TASK)
+    linked = linked.repartition(tasks, "basket").sortWithinPartitions("basket").persist()
     try:
-        link_weight = F.sum(F.col("size") - 1).alias("link_weight")
-        received = (F.sum("share").over(Window.partitionBy("basket")) - F.col("share")).alias("received")
-        share = (F.col("score") / F.col("link_weight")).alias("share")
-
-        scores = linked.groupBy("item").agg(link_weight)
-        item_count = max(scores.count(), 1)
-        scores = scores.withColumn("score", F.lit(1 / item_count))
-        new_score = ((1 - damping) / item_count + damping * F.sum("received")).alias("score")
+        scores = items.withColumn("score", F.lit(1 / item_count))
         for step in range(1, steps + 1):
             shares = scores.select("item", share)
             if item_count <= broadcast_scores:
                 spread = linked.join(F.broadcast(shares), "item")
             else:
                 spread = lookup(linked, shares, ["item"], "inner")
-            scores = spread.select("item", "size", received).groupBy("item").agg(link_weight, new_score)
+            scores = spread.select("item", "size", "copies", received).groupBy("item").agg(link_weight, new_score)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = checkpoint(scores)
         return scores.select("item", "score")

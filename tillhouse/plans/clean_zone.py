@@ -13,7 +13,7 @@ from tillhouse.functions.convert import flag
 from tillhouse.operators.joins import not_matching
 from tillhouse.operators.records import drop_copies, latest_per_key
 from tillhouse.sources.entities import CUSTOMERS, Entity
-from tillhouse.sources.raw import ANY_TIME, Landed, read_raw
+from tillhouse.sources.raw import ANY_TIME, Landed, read_raw, same_span_as
 from tillhouse.sources.storage import require_distinct_paths
 from tillhouse.sources.table import Table
 
@@ -38,7 +38,8 @@ def load_clean_table(
     table = Table(spark, target, entity.partition_by)
     raw = new = read_raw(spark, entity, source, landed)
     if table.exists():
-        known = table.read().select(entity.id, F.col("created_at").cast("string")).distinct()
+        stored = table.read().where(same_span_as(raw)) if landed.since else table.read()
+        known = stored.select(entity.id, F.col("created_at").cast("string")).distinct()
         new = not_matching(raw, known, [entity.id, "created_at"])
     with table.loading(with_load_no(clean_table_rows(new, raw, entity, today), table, load_no)) as written:
         inserted = written.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.records import latest_per_key, union_all
 from tillhouse.plans.first_loads import first_load
-from tillhouse.plans.star import FACT_ORDERS, STAR, Dimension, Fact
+from tillhouse.plans.star import FACT_ORDERS, FACTS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import checkpoint, run_together
 from tillhouse.sources.catalog import create_schema, read_declared, register_table
@@ -41,9 +41,11 @@ def register_star(warehouse: Warehouse, schema: str) -> None:
 
 
 def create_star_views(warehouse: Warehouse) -> None:
-    """Make the five curated tables temporary views of the session, for SQL without a catalog."""
+    """Make the curated tables temporary views for SQL without a catalog, and each fact's ``current_<name>`` too."""
     for table in STAR:
         warehouse.read(table).createOrReplaceTempView(table.name)
+    for fact in FACTS:
+        warehouse.current(fact).createOrReplaceTempView(f"current_{fact.name}")
 
 
 def registered_partitions(spark: SparkSession, schema: str) -> DataFrame:

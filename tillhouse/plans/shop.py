@@ -123,9 +123,7 @@ class StoredShop(Shop):
         return _latest(self._warehouse.read(entity), entity, item_fields)
 
     def fact(self, fact: Fact, *attributes: str) -> DataFrame:
-        stored, key = self._warehouse.read(fact), fact.dimension.key
-        last_loaded = stored.groupBy(fact.entity.id).agg(F.max("created_at").alias("created_at"))
-        current = stored.join(last_loaded, [fact.entity.id, "created_at"], "left_semi")
+        current, key = self._warehouse.current(fact), fact.dimension.key
         wanted = [name for name in attributes if name != key]
         if not wanted:
             return current

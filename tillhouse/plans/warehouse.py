@@ -53,6 +53,12 @@ class Warehouse:
         """The stored rows of a table."""
         return read_table(self.spark, self.path(table))
 
+    def current(self, fact: Fact) -> DataFrame:
+        """The rows of each id's latest loaded record. The stored fact also holds those of earlier loads."""
+        stored = self.read(fact)
+        last_loaded = stored.groupBy(fact.entity.id).agg(F.max("created_at").alias("created_at"))
+        return stored.join(last_loaded, [fact.entity.id, "created_at"], "left_semi")
+
     def open(self, table: Dimension | Fact) -> Table:
         """Open a curated table for changes outside the nightly run."""
         return Table(self.spark, self.path(table), table.entity.partition_by)

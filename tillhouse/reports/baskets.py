@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio
+from tillhouse.functions.measures import ratio, sum_or_zero
 from tillhouse.operators.baskets import basket_members, cooccurrence_pagerank, frequent_itemsets, neighbour_counts
 from tillhouse.operators.records import union_all
 from tillhouse.plans.shop import open_shop
@@ -16,7 +16,7 @@ from tillhouse.sources.entities import ORDERS
 def pair_associations(members: DataFrame, min_baskets: int) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     singles, pairs = frequent_itemsets(members, min_baskets, max_size=2)
-    basket_count = members.select("basket").distinct().count()
+    (basket_count,) = members.select("basket", "copies").distinct().agg(sum_or_zero("copies")).first()
     by_chance = F.col("count_a").cast("double") * F.col("count_b")
     return (
         pairs.toDF("product_a", "product_b", "pair_count")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
@@ -76,6 +76,15 @@ def with_record_identity(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def same_span_as(raw: DataFrame) -> Column:
+    """A condition that a stored record meets if it was written at the same time as any of the raw rows.
+
+    It lets the search for records that are known already skip the older files of a table.
+    """
+    oldest, newest = raw.agg(F.min("created_at"), F.max("created_at")).first()
+    return F.col("created_at").between(oldest, newest) | F.col("created_at").isNull()
+
+
 @dataclass(frozen=True)
 class RawZone:
     """A folder with, for each entity, a table ``raw_<entity>.parquet`` or a subfolder ``<entity>``."""

@@ -16,10 +16,10 @@ from tillhouse.operators.merge import add_to_totals, insert_new, not_stored
 from tillhouse.operators.records import drop_copies
 from tillhouse.session import checkpoint, run_together, scratch_folder
 from tillhouse.sources.entities import PAYMENTS
-from tillhouse.sources.raw import RawZone
+from tillhouse.sources.raw import RawZone, same_span_as
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sink import for_each_batch, same_span_as
+from tillhouse.streaming.sink import for_each_batch
 
 SETTLEMENT_GROUP = ("payment_date", "payment_gateway", "currency_code")
 SETTLED_AMOUNTS = {

@@ -22,10 +22,10 @@ from tillhouse.plans.star import DIM_CUSTOMERS, Dimension, flat_payments
 from tillhouse.quality.rules import breaks_any_rule
 from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
-from tillhouse.sources.raw import RawZone
+from tillhouse.sources.raw import RawZone, same_span_as
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sink import for_each_batch, same_span_as
+from tillhouse.streaming.sink import for_each_batch
 
 
 def clean_stream(raw: DataFrame, entity: Entity, target: str, today: date) -> DataStreamWriter:
