@@ -25,6 +25,7 @@ def test_from_uploads_to_reports(spark, tmp_path, command, capsys):
 
     command("intake @uploads @raw")
     command("run @raw @warehouse --today 2025-01-01 --stages facts clean dimensions")
+    command("repair @raw @warehouse --today 2025-01-01")
     command("query category_sales @warehouse --output @sales")
     assert tuples(spark.read.parquet(f"{tmp_path}/sales"), "category", "total_revenue") == [("garden", 10)]
     command("sql @warehouse", "SELECT address FROM current_orders JOIN customers USING (sk_customer)")
@@ -41,6 +42,15 @@ def test_single_jobs_take_their_own_paths(spark, tmp_path, command, small_shop):
     lines = spark.read.parquet(f"{tmp_path}/items").where("order_id = 14")
     assert tuples(lines, "line_no", "sk_product") == [(1, None), (2, 2)]
 
+    command("history @orders @states order_id created_at order_uuid --partition-by order_status")
+    states = spark.read.parquet(f"{tmp_path}/states").where("order_id = 11")
+    assert tuples(states, "sk_order_id", "order_status", "is_active") == [(1, "pending", False), (2, "completed", True)]
+
+
+def test_export_writes_the_chosen_formats(tmp_path, command, small_shop):
+    command(f"export customers {small_shop} @export --formats csv --records-per-file 2")
+    assert [path.parent.name for path in tmp_path.glob("export/*/part-*")] == ["csv", "csv"]
+
 
 def test_queries_are_listed_with_their_purpose_and_unknown_ones_refused(command, capsys):
     command("list")

@@ -98,6 +98,13 @@ def test_overwrite_replaces_a_table_but_no_foreign_folder(spark, tmp_path, table
         Table(spark, str(tmp_path)).overwrite(rows())
 
 
+def test_overwriting_a_table_with_itself_joins_its_files(table, rows):
+    table.append(rows((9, 90, 1)))
+    table.overwrite(table.read())
+    assert tuples(table.read()) == [*STORED, (9, 90, 1)]
+    assert len(data_files(table.path)) == 4
+
+
 def test_insert_takes_every_row_of_a_new_key_and_touches_no_file(table, rows):
     files = data_files(table.path)
     for _ in range(2):

@@ -45,10 +45,13 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     passes through the hubs, so their members are never paired up.
     """
     memberships = scratch_table(memberships)
+
+    def pass_on(senders: DataFrame, sender: str, receiver: str) -> DataFrame:
+        return memberships.join(senders, sender).groupBy(receiver).agg(F.min("source").alias("source"))
+
     layers = [scratch_table(sources.select("node", F.col("node").alias("source")))]
     while not layers[-1].isEmpty():
-        hubs = memberships.join(layers[-1], "node").groupBy("hub").agg(F.min("source").alias("source"))
-        reached = lookup(memberships, hubs, ["hub"], "inner").groupBy("node").agg(F.min("source").alias("source"))
+        reached = pass_on(scratch_table(pass_on(layers[-1], "node", "hub")), "hub", "node")
         # Links run both ways, so a node that was reached before lies in one of the last two layers.
         layers.append(scratch_table(reached.join(union_all(layers[-2:]), "node", "left_anti")))
     return union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))

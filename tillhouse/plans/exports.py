@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import null_if_empty, single_line
 from tillhouse.operators.records import drop_copies, union_all
-from tillhouse.session import run_together, scratch_folder
+from tillhouse.session import checkpoint, run_together, scratch_folder
 from tillhouse.sources.batches import FORMAT_OPTIONS, RECORDS_PER_FILE, format_options, read_batches, write_batches
 from tillhouse.sources.entities import CUSTOMERS, Entity
 from tillhouse.sources.raw import RawZone, raw_schema
@@ -37,6 +37,8 @@ def export_records(
     records = drop_copies(raw, entity.uuid).withColumns(
         {name: null_if_empty(single_line(name) if name in ADDRESSES else name) for name in texts}
     )
+    if len(formats) > 1:
+        records = checkpoint(records)
 
     def write(file_format: str) -> None:
         rows = records.withColumns({name: F.to_json(name) for name in nested if file_format == "csv"})

@@ -10,5 +10,5 @@ WITH repaired AS (
 SELECT f.order_uuid, f.order_id, f.customer_id, f.sk_customer AS old_sk_customer, v.sk_customer, v.customer_uuid,
     f.sk_customer <> v.sk_customer AS rekeyed
 FROM backfilled_order_fact f
-JOIN repaired v ON f.customer_id = v.customer_id AND v.created_at <= f.created_at
-QUALIFY row_number() OVER (PARTITION BY f.order_uuid ORDER BY v.created_at DESC, v.customer_uuid DESC) = 1
+ASOF JOIN (FROM repaired QUALIFY customer_uuid = max(customer_uuid) OVER (PARTITION BY customer_id, created_at)) v
+    ON f.customer_id = v.customer_id AND f.created_at >= v.created_at
