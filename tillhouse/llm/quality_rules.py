@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, spare_name, text_or_empty
+from tillhouse.llm.corpus import WORD, let, spare_name, text_or_empty
 
 REPEAT_WINDOW = 8
 
@@ -100,15 +100,10 @@ def apply_quality_rules(
 
     verdict = spare_name(docs, "_verdict")
     fields = {name: F.col(verdict)[name] for name in (*COUNTS, "base_failed", "failed_rules", "kept")}
-    judged = docs.withColumn(verdict, _let(_counts(text_or_empty(), stop_words), judge))
+    judged = docs.withColumn(verdict, let(_counts(text_or_empty(), stop_words), judge))
     return judged.withColumns(fields).drop(verdict)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often and inside whichever loops ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _failure(counts: Column, threshold: Threshold) -> Column:
     if threshold.measure in RATIOS:
         value = F.try_divide(*(counts[name] for name in RATIOS[threshold.measure]))
@@ -146,7 +141,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
+    return let(all_words, lambda words: let(all_lines, lambda lines: count(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -172,5 +167,5 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(_let(_let(F.sort_array(spelled), starts_of_repeats), covered))
+        .otherwise(let(let(F.sort_array(spelled), starts_of_repeats), covered))
     )

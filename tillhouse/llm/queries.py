@@ -10,12 +10,37 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import attach, document_key, held_out, read_table
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.language import LanguageModel, identify_language, train_language_model
+from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.mixing import ANY, Recipe, mix_sources
+from tillhouse.llm.near_duplicates import Likeness, group_near_duplicates
 from tillhouse.llm.page_archive import archive_pages, index_pages
 from tillhouse.llm.quality_rules import apply_quality_rules
 from tillhouse.llm.secret_scan import BASE_RULES, scan_versions
+from tillhouse.llm.tokens import token_count
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tillhouse.llm.warc import read_archives
 from tillhouse.session import scratch_folder
 
+# The usual mixture. Sources that no domain lists are web text, and languages that are not listed have the weight 1.
+DOMAIN_SOURCES = {
+    "books": ("src12", "src13", "src14"),
+    "news": ("src15", "src16", "src17"),
+    "science": ("src18", "src19"),
+}
+MIXTURE = Recipe(
+    weights={
+        ("web",): 45,
+        ("books",): 25,
+        ("news",): 15,
+        ("science",): 15,
+        (ANY, "en"): 50,
+        (ANY, "de"): 17,
+        (ANY, "fr"): 17,
+        (ANY, "es"): 16,
+    },
+    max_epochs=2,
+)
+
 
 def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document the spans of its secrets, with counts and a digest of those that the base rules find."""
@@ -36,6 +61,36 @@ def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def mixed_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """A training set of as many tokens as the corpus has, in the proportions of the usual mixture."""
+    return usual_mixture(read_table(spark, corpus_dir, "documents"))
+
+
+def usual_mixture(docs: DataFrame) -> DataFrame:
+    """Give each document the ``domain`` of its source and draw ``MIXTURE`` from them."""
+    listed = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items())
+    with_domains = docs.withColumn("domain", F.coalesce(*listed, F.lit("web")))
+    return mix_sources(with_domains, token_count(docs.sparkSession), MIXTURE)
+
+
+def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For each document its toxicity, by a model that has seen no label of a held-out one."""
+    docs = read_table(spark, corpus_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For each document its group of near duplicates by shingles of four words."""
+    grouped = group_near_duplicates(read_table(spark, corpus_dir, "documents"), Likeness(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred before."""
+    return remove_repeated_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+
+
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document its basic counts, whether it passes the quality rules, and which ones it fails."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
