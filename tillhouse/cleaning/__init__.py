@@ -10,10 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cleaning.customers import clean_customer_rows
-from tillhouse.cleaning.orders import clean_order_rows
+from tillhouse.cleaning.customers import clean_customer_rows, customer_ages
+from tillhouse.cleaning.orders import clean_order_rows, order_ages
 from tillhouse.cleaning.payments import clean_payment_rows
-from tillhouse.cleaning.products import clean_product_rows
+from tillhouse.cleaning.products import clean_product_rows, product_ages
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, Entity
 
 _CLEANERS = {
@@ -22,8 +22,14 @@ _CLEANERS = {
     ORDERS: clean_order_rows,
     PAYMENTS: lambda raw, today: clean_payment_rows(raw),
 }
+_AGES = {CUSTOMERS: customer_ages, PRODUCTS: product_ages, ORDERS: order_ages}
 
 
 def clean_rows(raw: DataFrame, entity: Entity, today: date) -> DataFrame:
     """Apply an entity's cleaning rules to its raw rows."""
     return _CLEANERS[entity](raw, today)
+
+
+def aged_to(cleaned: DataFrame, entity: Entity, today: date) -> DataFrame:
+    """Rows that were cleaned on another day, with their ages and the flags that follow from them as of ``today``."""
+    return cleaned.withColumns(_AGES[entity](today)) if entity in _AGES else cleaned

@@ -21,6 +21,17 @@ def clean_customer_rows(raw: DataFrame, today: date) -> DataFrame:
     return reduce(DataFrame.withColumns, _stages(today), raw)
 
 
+def customer_ages(today: date) -> dict[str, Column]:
+    """The columns of a cleaned customer that depend on the day."""
+    return {
+        "customer_age": F.floor(days_since("date_of_birth", today) / DAYS_PER_YEAR).cast("int"),
+        "customer_tenure_days": days_since("registration_date", today),
+        "days_since_update": days_since("updated_at", today),
+        "days_since_last_login": days_since("last_login_date", today),
+        "inactive_customer": flag(days_since("last_login_date", today) > INACTIVE_AFTER_DAYS),
+    }
+
+
 @lru_cache
 def _stages(today: date) -> tuple[dict[str, Column], ...]:
     typed = {
@@ -37,16 +48,9 @@ def _stages(today: date) -> tuple[dict[str, Column], ...]:
         "name": F.concat_ws(" ", "first_name", "last_name"),
         "email_domain": F.get(F.split("email", "@"), 1),
         "full_address": F.concat_ws(", ", "address", "city", "country"),
-        "customer_age": F.floor(days_since("date_of_birth", today) / DAYS_PER_YEAR).cast("int"),
-        "customer_tenure_days": days_since("registration_date", today),
-        "days_since_update": days_since("updated_at", today),
-        "days_since_last_login": days_since("last_login_date", today),
+        **customer_ages(today),
         "avg_spent_per_order": to_decimal(spent_per_order),
         "creation_year": F.year("created_at"),
         "creation_month": F.month("created_at"),
     }
-    judged = {
-        "inactive_customer": flag(F.col("days_since_last_login") > INACTIVE_AFTER_DAYS),
-        "row_hash": F.sha2("full_address", 256),
-    }
-    return typed, derived, judged
+    return typed, derived, {"row_hash": F.sha2("full_address", 256)}

@@ -44,6 +44,11 @@ def clean_order_rows(raw: DataFrame, today: date) -> DataFrame:
     return reduce(DataFrame.withColumns, _stages(today, item_fields), raw)
 
 
+def order_ages(today: date) -> dict[str, Column]:
+    """The columns of a cleaned order that depend on the day."""
+    return {"order_age_days": days_since("order_date", today)}
+
+
 def _typed_items(item_fields: tuple[str, ...]) -> Column:
     cents = DecimalType(10, 2)
     typed = [StructField(name, cents) if name in ITEM_DECIMALS else ORDER_ITEM[name] for name in item_fields]
@@ -73,7 +78,7 @@ def _stages(today: date, item_fields: tuple[str, ...]) -> tuple[dict[str, Column
         **{name: zero_if_negative(name) for name in CHARGES},
         **{name: null_outside(name, 0, 1) for name in RATES},
         **({"items_total": _items_total()} if "line_total" in item_fields else {}),
-        "order_age_days": days_since("order_date", today),
+        **order_ages(today),
         "fulfillment_time_days": F.datediff("fulfillment_date", "order_date"),
         "delivery_time_days": F.datediff("delivery_date", "fulfillment_date"),
         "order_year": F.year("order_date"),

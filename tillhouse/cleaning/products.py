@@ -38,6 +38,15 @@ def clean_product_rows(raw: DataFrame, today: date) -> DataFrame:
     return reduce(DataFrame.withColumns, _stages(today), raw)
 
 
+def product_ages(today: date) -> dict[str, Column]:
+    """The columns of a cleaned product that depend on the day."""
+    return {
+        "product_age_days": days_since("created_at", today),
+        "days_since_update": days_since("last_updated", today),
+        "old_product_flag": flag(days_since("last_updated", today) > STALE_AFTER_DAYS),
+    }
+
+
 @lru_cache
 def _stages(today: date) -> tuple[dict[str, Column], ...]:
     typed = {
@@ -60,8 +69,7 @@ def _stages(today: date) -> tuple[dict[str, Column], ...]:
         "weight_category": class_below("weight", WEIGHT_CLASSES, TOP_WEIGHT_CLASS),
         "weight": to_decimal(null_if_negative("weight"), 8, 2),
         **{side: parse_decimal(F.get("dimensions_parsed", index), 8, 2) for index, side in enumerate(SIDES)},
-        "product_age_days": days_since("created_at", today),
-        "days_since_update": days_since("last_updated", today),
+        **product_ages(today),
         "creation_year": F.year("created_at"),
         "creation_month": F.month("created_at"),
     }
@@ -77,7 +85,6 @@ def _stages(today: date) -> tuple[dict[str, Column], ...]:
         "invalid_dimensions_flag": ~three_sides | flag(F.least(length, width, height) <= 0),
         "low_stock_flag": flag(F.col("inventory_level") < LOW_STOCK_BELOW),
         "low_rating_flag": flag(F.col("product_rating") < LOW_RATING_BELOW),
-        "old_product_flag": flag(F.col("days_since_update") > STALE_AFTER_DAYS),
         "status_inconsistency_flag": flag(F.col("is_discontinued") & F.col("is_active")),
     }
     return typed, derived, judged

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.history import HistoryLayout
 from tillhouse.plans.clean_zone import load_clean_table
-from tillhouse.plans.curation import load_dimension, load_fact, load_history
+from tillhouse.plans.curation import load_dimension, load_fact, load_history, open_history
+from tillhouse.plans.erasure import erase_accounts
 from tillhouse.plans.exports import export_records
 from tillhouse.plans.intake import admit_uploads, unpack_uploads
-from tillhouse.plans.repair import repair_warehouse
-from tillhouse.plans.serving import create_star_views, register_star, show_star
+from tillhouse.plans.repair import recover_late_facts, repair_warehouse
+from tillhouse.plans.serving import create_star_views, register_star, show_star, star_partitions, sync_star
 from tillhouse.plans.star import DIM_CUSTOMERS, DIMENSIONS, FACTS, STAR
 from tillhouse.plans.warehouse import STAGES, Warehouse
 from tillhouse.queries import named_queries, reads_warehouse, run_query
@@ -26,7 +27,7 @@ from tillhouse.sources.catalog import list_partitions
 from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.raw import Landed, RawZone
 from tillhouse.sources.storage import require_distinct_paths
-from tillhouse.sources.table import Table, read_table
+from tillhouse.sources.table import read_table
 from tillhouse.streaming.gateways import failure_rate_stream, settlement_stream
 from tillhouse.streaming.order_watch import alert_stream, match_stream
 from tillhouse.streaming.replay import read_raw_stream
@@ -85,7 +86,8 @@ def history(spark: SparkSession, options: Namespace) -> None:
     """Keep a type 2 history of any table, by an id, a time and a column that is unique per record."""
     layout = HistoryLayout(options.id_column, options.time_column, options.record_key)
     require_distinct_paths(spark, source=options.source, target=options.target)
-    load_history(read_table(spark, options.source), Table(spark, options.target, options.partition_by), layout)
+    table = open_history(spark, options.target, options.partition_by, layout)
+    load_history(read_table(spark, options.source), table, layout)
 
 
 def fact(spark: SparkSession, options: Namespace) -> None:
@@ -99,6 +101,16 @@ def repair(spark: SparkSession, options: Namespace) -> None:
     repair_warehouse(Warehouse(spark, options.warehouse), RawZone(spark, options.raw), options.today)
 
 
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Append the facts that landed too late for the nightly run, without changing a stored row."""
+    recover_late_facts(Warehouse(spark, options.warehouse))
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase the personal details of closed, dormant accounts from the clean zone and the star schema."""
+    erase_accounts(Warehouse(spark, options.warehouse), options.today)
+
+
 def register(spark: SparkSession, options: Namespace) -> None:
     """Register the star schema as external tables in the session's catalog."""
     register_star(Warehouse(spark, options.warehouse), options.schema)
@@ -106,6 +118,12 @@ def register(spark: SparkSession, options: Namespace) -> None:
         print(f"{name}: {list_partitions(spark, name).count()} partitions")
 
 
+def partitions(spark: SparkSession, options: Namespace) -> None:
+    """Bring the catalog's partitions of a registered star schema in line with its folders, and list them."""
+    sync_star(spark, options.schema)
+    _deliver(star_partitions(spark, options.schema), options.output)
+
+
 def show(spark: SparkSession, options: Namespace) -> None:
     """Print the schema and first rows of each table of the star schema."""
     show_star(Warehouse(spark, options.warehouse))
@@ -192,7 +210,10 @@ def _parser() -> ArgumentParser:
     add(history, "source", "target", "id_column", "time_column", "record_key", "--partition-by")
     add(fact, "source", "dimension", "target", "--keep-unmatched", names=FACT_NAMED)
     add(repair, "raw", "warehouse", "--today")
+    add(recover, "warehouse")
+    add(erase, "warehouse", "--today")
     add(register, "warehouse", "schema")
+    add(partitions, "schema", "--output")
     add(show, "warehouse")
     add(sql, "warehouse", "statement", "--output")
     add(query, "location", "--today", "--output", names=named_queries())

@@ -1,7 +1,7 @@
-"""Product recommendations from what other buyers of the same products ordered around the same time.
+"""Product recommendations from what the other members of a customer's buyer group have bought.
 
-The model is a table of association rules: "who buys this product tends to buy that companion shortly before or
-after". They are learned from a window that slides over every customer's whole purchase history, so training and
+Groups are learned from all purchases by label propagation between buyers and products (Barber and Clark, 2009). Their
+number follows from the data. Products are never paired and no customer meets the whole catalogue, so training and
 scoring are both linear in the purchases.
 """
 
@@ -23,14 +23,11 @@ from tillhouse.session import run_together, scratch_table
 
 logger = logging.getLogger(__name__)
 
-# "Shortly" means within this many purchases.
-CONTEXT_WINDOW = 4
+# The times that every buyer chooses a group.
+PASSES = 4
 
-# A weaker rule is noise. A product's confidences add up to less than 1, so it cannot have a hundred rules.
-MIN_CONFIDENCE = 0.01
-
-# Counted on top of a product's contexts, so that the chance companions of a rare product score low.
-SMOOTHING = 50
+# A group must hold this many times the share of one's purchases that its size would give by chance to be worth joining.
+RESOLUTION = 4.0
 
 _PAIR = ["customer_id", "product_id"]
 _RANKS_PER_BLOCK = 1024
@@ -41,58 +38,62 @@ def first_purchases(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_id").isNotNull()).groupBy(*_PAIR).agg(F.min("order_date").alias("bought_on"))
 
 
-def learn_companions(owned: DataFrame) -> DataFrame:
-    """Each product's companions, scored by their share of what was bought shortly before or after it."""
-    placed = numbered(owned, ["customer_id", "bought_on", "product_id"], "position")
-    steps = [step for step in range(-CONTEXT_WINDOW, CONTEXT_WINDOW + 1) if step]
-    around = F.explode(F.array(*[F.col("position") + step for step in steps])).alias("position")
-    counts = (
-        placed.select("customer_id", "product_id", around)
-        .join(placed.withColumnRenamed("product_id", "companion"), ["customer_id", "position"])
-        .groupBy("product_id", "companion")
-        .count()
-    )
-    contexts = counts.groupBy("product_id").agg(F.sum("count").alias("contexts"))
-    score = (F.col("count") / (F.col("contexts") + SMOOTHING)).cast("decimal(12,12)").alias("score")
-    rules = lookup(counts, contexts, ["product_id"], "inner").select("product_id", "companion", score)
-    return rules.where(F.col("score") >= MIN_CONFIDENCE)
-
-
-def popular_lists(owned: DataFrame, length: int) -> DataFrame:
-    """For each customer, the products with the most buyers that they do not own. Scores are minus the rank.
+def learn_buyer_groups(owned: DataFrame, passes: int = PASSES, resolution: float = RESOLUTION) -> DataFrame:
+    """Each owned product with its buyer's ``group``.
 
-    A customer who owns n products finds enough others among the first n + ``length``, so only those are tried.
-    Their ranks are listed block by block, so a reseller's do not have to fit one task.
+    At first every product is a group of its own. Buyers and products then take turns to join the group in which most
+    of their purchases lie, less what chance would put there: a bestseller or a reseller pulls nobody along.
+    """
+    purchases = owned.count()
+
+    def regrouped(labelled: DataFrame, chooser: str) -> DataFrame:
+        labelled = scratch_table(labelled)
+        sizes = labelled.groupBy("group").agg(F.count("*").alias("group_size"))
+        totals = labelled.groupBy(chooser).agg(F.count("*").alias("total"))
+        votes = lookup(lookup(labelled.groupBy(chooser, "group").count(), sizes, ["group"]), totals, [chooser])
+        gain = F.col("count") - resolution * F.col("total") * F.col("group_size") / purchases
+        # Half a vote of fixed appeal makes everyone settle near ties the same way, which lets groups form quickly.
+        appeal = F.xxhash64("group") / float(2**65)
+        choices = votes.groupBy(chooser).agg(F.max_by("group", F.struct(gain + appeal, "group")).alias("group"))
+        return lookup(labelled.drop("group"), choices, [chooser], "inner")
+
+    grouped = regrouped(owned.select(*_PAIR, F.col("product_id").alias("group")), "customer_id")
+    for _ in range(passes - 1):
+        grouped = regrouped(regrouped(grouped, "product_id"), "customer_id")
+    return scratch_table(grouped)
+
+
+def group_favourites(grouped: DataFrame, length: int) -> DataFrame:
+    """For each customer, the unowned products with the most buyers in their ``group``, which is their ``score``.
+
+    A customer who owns n products finds enough others among the group's first n + ``length``, so only those are
+    tried. Their ranks are listed block by block, so a reseller's do not have to fit one task.
     """
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranking = numbered(buyers, [F.desc("buyers"), "product_id"], "rank")
-    first, last = F.col("first"), F.col("count") + length
+    buyers = grouped.groupBy("group", "product_id").agg(F.count("*").cast("double").alias("score"))
+    ranking = numbered(buyers, ["group", F.desc("score"), "product_id"], "rank")
+    spans = ranking.groupBy("group").agg(F.min("rank").alias("best"), F.max("rank").alias("worst"))
+    first, last = F.col("first"), F.least(F.col("best") + F.col("count") + length - 1, "worst")
     candidates = (
-        owned.groupBy("customer_id")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+        lookup(grouped.groupBy("customer_id", "group").count(), spans, ["group"], "inner")
+        .withColumn("first", F.explode(F.sequence("best", last, F.lit(_RANKS_PER_BLOCK))))
         .hint("rebalance")
         .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank"))
         .join(ranking, "rank")
-        .select(*_PAIR, (-F.col("rank")).cast("double").alias("score"))
+        .select(*_PAIR, "score")
     )
-    return _best_unowned(candidates, owned, length)
+    return _best(candidates.join(grouped, _PAIR, "left_anti"), length)
 
 
-def recommend(owned: DataFrame, companions: DataFrame, fallback: DataFrame, length: int) -> DataFrame:
-    """For each customer, the unowned products that their products' companions vote for most.
+def popular_lists(owned: DataFrame, length: int) -> DataFrame:
+    """For each customer, the unowned products with the most buyers of all."""
+    return group_favourites(scratch_table(owned.select(*_PAIR, F.lit(0).alias("group"))), length)
 
-    The ``fallback`` lists, whose scores are negative, fill up the lists that stay short.
-    """
-    votes = lookup(owned, companions, ["product_id"], "inner").select(
-        "customer_id", F.col("companion").alias("product_id"), F.col("score").alias("vote")
-    )
-    candidates = (
-        votes.unionByName(fallback.select(*_PAIR, "score"), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.coalesce(F.sum("vote").cast("double"), F.max("score")).alias("score"))
-    )
-    return _best_unowned(candidates, owned, length)
+
+def filled_up(favourites: DataFrame, popular: DataFrame, length: int) -> DataFrame:
+    """The group's favourites, followed by popular products, with negative scores, where a small group has too few."""
+    fallback = popular.select(*_PAIR, (-F.col("list_position")).cast("double").alias("score"))
+    candidates = favourites.select(*_PAIR, "score").union(fallback)
+    return _best(candidates.groupBy(*_PAIR).agg(F.max("score").alias("score")), length)
 
 
 def count_hits(lists: DataFrame, later_purchases: DataFrame) -> int:
@@ -106,16 +107,16 @@ def product_recommendations(
     """New products for everyone who bought before ``cutoff``. The hits after it are logged beside popularity's."""
     bought = scratch_table(first_purchases(order_lines(open_shop(spark, location).purchases(["product_id"]))))
     owned, later = bought.where(F.col("bought_on") < cutoff), bought.where(F.col("bought_on") >= cutoff)
-    companions, popular = run_together(
-        spark, [lambda: scratch_table(learn_companions(owned)), lambda: scratch_table(popular_lists(owned, length))]
+    favourites, popular = run_together(
+        spark,
+        [lambda: group_favourites(learn_buyer_groups(owned), length), lambda: scratch_table(popular_lists(owned, length))],
     )
-    lists = scratch_table(recommend(owned, companions, popular, length))
+    lists = scratch_table(filled_up(favourites, popular, length))
     hits = run_together(spark, [lambda: count_hits(lists, later), lambda: count_hits(popular, later)])
     logger.info("Recommendations hit for %d customers, the popularity ranking for %d", *hits)
     return lists
 
 
-def _best_unowned(candidates: DataFrame, owned: DataFrame, length: int) -> DataFrame:
-    unowned = candidates.join(owned, _PAIR, "left_anti")
-    lists = top_per_key(unowned, ["customer_id"], [F.desc("score"), "product_id"], length, "list_position")
+def _best(candidates: DataFrame, length: int) -> DataFrame:
+    lists = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], length, "list_position")
     return lists.select("customer_id", "list_position", "product_id", "score")

@@ -1,4 +1,4 @@
-"""Market basket analysis. Results are exact, and a very long basket is counted in full without being paired up.
+"""Market basket analysis. Results are exact, and the longest baskets count in full without being paired up.
 
 Baskets are handled as members: rows of ``basket, size, copies, item`` with each item once per basket. Baskets with
 the same items are handled once, with the number of their ``copies``.
@@ -20,6 +20,8 @@ LONG_BASKET = 32
 # Up to this many item scores, at 16 bytes each, are broadcast; more are joined through a shuffle.
 BROADCAST_SCORES = 2_000_000
 
+TILE_SIDE = 128
+
 _MEMBERS_PER_TASK = 4_000_000
 _STEPS_PER_CHECKPOINT = 5
 _WORD_BITS = 6
@@ -85,18 +87,45 @@ def _extend(occurrences: DataFrame, items: list[str], min_baskets: int, long_bas
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """Each ``item`` with its ``neighbour_count``: the other items that it shares any basket with.
 
-    Items are whole numbers. A basket is written as a sparse bitmap of 64 items to a word, and an item's
-    neighbours are the union of its baskets' words, which combines before the shuffle and splits busy items.
+    An item is credited with its longest basket by that basket's size alone, so one long basket is never expanded.
+    Its other baskets are, as sparse bitmaps of 64 whole-numbered items to a word, to find the neighbours that only
+    they add. That work is cut into tiles of bounded size, which are dealt over all tasks.
     """
-    words = members.groupBy("basket", F.shiftright("item", _WORD_BITS).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(item & {2**_WORD_BITS - 1}))")).alias("bits")
+    longest = members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("longest"))
+    longest = scratch_table(longest.select("item", "longest.*").toDF("item", "longest_size", "longest_basket"))
+    bits = F.bit_or(F.expr(f"shiftleft(1L, int(item & {2**_WORD_BITS - 1}))")).alias("bits")
+    words = scratch_table(members.groupBy("basket", "size", F.shiftright("item", _WORD_BITS).alias("word")).agg(bits))
+
+    others = members.join(longest, "item").where("basket <> longest_basket")
+    met = (
+        basket_tiles(others, words)
+        .select(F.inline("items"), "words")
+        .select("item", "longest_basket", F.inline("words"))
+        .groupBy("item", "longest_basket", "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
+    credited = words.select("basket", "word", "bits").toDF("longest_basket", "word", "credited")
+    uncredited = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("credited", F.lit(0))))
+    added = met.join(credited, ["longest_basket", "word"], "left").select("item", F.bit_count(uncredited).alias("n"))
+    counts = added.union(longest.select("item", F.col("longest_size") - 1))
+    return counts.groupBy("item").agg(F.sum("n").alias("neighbour_count"))
+
+
+def basket_tiles(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Lists of about ``TILE_SIDE`` ``items`` and ``words`` at most, in which each member meets each word of its basket."""
+    blocks = F.ceil(F.col("size") / TILE_SIDE)
+
+    def in_blocks(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(columns[0]), blocks).alias(f"{name}_block")
+        return rows.groupBy("basket", "size", block).agg(F.collect_list(F.struct(*columns)).alias(name))
+
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.join(words, "basket")
-        .groupBy("item", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy("item")
-        .agg((F.sum(F.bit_count("bits")) - 1).alias("neighbour_count"))
+        in_blocks(members, "items", "item", "longest_basket")
+        .withColumn("words_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(in_blocks(words, "words", "word", "bits"), ["basket", "size", "words_block"])
+        # With a stated number of tasks, adaptive execution does not join the tiles again for being small.
+        .repartition(tasks, "basket", "items_block", "words_block")
     )
 
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.records import union_all
-from tillhouse.session import scratch_table
+from tillhouse.session import checkpoint, scratch_folder, scratch_table
+
+# After so many hops, a search stores its layers in one table and drops the memberships that it is done with.
+HOPS_PER_FOLD = 16
+
+_MEMBERSHIPS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,19 +47,43 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a source, with the fewest ``hops`` and the smallest ``source`` that close.
 
     ``memberships`` has the columns ``node`` and ``hub``, and nodes that share a hub are one hop apart. The search
-    passes through the hubs, so their members are never paired up.
+    passes through the hubs, so their members are never paired up, and goes on for any number of hops.
     """
-    memberships = scratch_table(memberships)
-
-    def pass_on(senders: DataFrame, sender: str, receiver: str) -> DataFrame:
-        return memberships.join(senders, sender).groupBy(receiver).agg(F.min("source").alias("source"))
-
-    layers = [scratch_table(sources.select("node", F.col("node").alias("source")))]
-    while not layers[-1].isEmpty():
-        reached = pass_on(scratch_table(pass_on(layers[-1], "node", "hub")), "hub", "node")
-        # Links run both ways, so a node that was reached before lies in one of the last two layers.
-        layers.append(scratch_table(reached.join(union_all(layers[-2:]), "node", "left_anti")))
-    return union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
+    spark, settled = memberships.sparkSession, f"{scratch_folder(memberships.sparkSession, 'settled')}/rows"
+    frontier = scratch_table(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops")))
+    while True:
+        memberships = scratch_table(memberships)
+        *layers, frontier = _advance(memberships, frontier)
+        union_all(layers).write.mode("append").parquet(settled)
+        if frontier.isEmpty():
+            return spark.read.schema(frontier.schema).parquet(settled)
+        # Every member of a hub that a settled node belongs to has been reached, so the hub is of no more use.
+        used_hubs = memberships.join(union_all(layers), "node", "left_semi").select("hub").distinct()
+        memberships = lookup(memberships, used_hubs, ["hub"], "left_anti")
+
+
+def _advance(memberships: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """The frontier and the next ``HOPS_PER_FOLD`` layers, or those up to the first empty one.
+
+    The memberships are sorted once by node and once by hub, so a hop shuffles only its layer and writes once.
+    """
+    tasks = max(1, memberships.count() // _MEMBERSHIPS_PER_TASK) + 1
+    by_node, by_hub = (memberships.repartition(tasks, key).sortWithinPartitions(key).persist() for key in ("node", "hub"))
+
+    def pass_on(senders: DataFrame, links: DataFrame, sender: str, receiver: str) -> DataFrame:
+        return links.join(senders, sender).groupBy(receiver).agg(*(F.min(name).alias(name) for name in ("source", "hops")))
+
+    try:
+        layers = [frontier]
+        while len(layers) == 1 or len(layers) <= HOPS_PER_FOLD and not layers[-1].isEmpty():
+            reached = pass_on(pass_on(layers[-1], by_node, "node", "hub"), by_hub, "hub", "node")
+            # Links run both ways, so a node that was reached before lies in one of the last two layers.
+            new = reached.join(union_all(layers[-2:]), "node", "left_anti")
+            layers.append(checkpoint(new.withColumn("hops", F.col("hops") + 1)))
+        return layers
+    finally:
+        by_node.unpersist()
+        by_hub.unpersist()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

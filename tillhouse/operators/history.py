@@ -60,7 +60,7 @@ class HistoryLayout:
 
 @dataclass(frozen=True)
 class HistoryChanges:
-    """The versions ``added`` to a history, and the record key and new period of each stored one they ``closed``."""
+    """The versions ``added`` to a history, and the id, record key and new period of each stored one they ``closed``."""
 
     added: DataFrame
     closed: DataFrame
@@ -103,7 +103,7 @@ def extend_history(
     cut_short = old_end.isNotNull() & ~end.eqNullSafe(old_end[layout.valid_to])
     return HistoryChanges(
         added=_as_versions(records, periods.where(old_end.isNull()), layout, greatest_key),
-        closed=periods.where(cut_short).select(layout.record_key, *layout.period),
+        closed=periods.where(cut_short).select(layout.id_column, layout.record_key, *layout.period),
     )
 
 

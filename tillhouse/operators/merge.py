@@ -11,15 +11,18 @@ from tillhouse.operators.joins import not_matching
 from tillhouse.session import checkpoint
 from tillhouse.sources.table import Table
 
+STEP = "step"
+
 
 def not_stored(table: Table, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> DataFrame:
     """The rows whose keys the table does not hold yet.
 
     ``within`` is a condition that any stored match is known to meet; it lets the scan skip the rest of the table.
+    So does the key of the table's filing, in which rows with equal keys must agree.
     """
     if not table.exists():
         return rows
-    stored = table.read() if within is None else table.read().where(within)
+    stored = table.near(rows) if within is None else table.near(rows).where(within)
     return not_matching(rows, stored.select(*keys).distinct(), keys)
 
 
@@ -47,12 +50,15 @@ def upsert(
         table.append(not_matching(stored, offered_keys, keys).unionByName(rows), replacing=files)
 
 
-def update(table: Table, changes: DataFrame, keys: Sequence[str], inserts: DataFrame | None = None) -> None:
+def update(
+    table: Table, changes: DataFrame, keys: Sequence[str], inserts: DataFrame | None = None, within: Column | None = None
+) -> None:
     """Set the other columns of ``changes`` on the stored rows with their keys, and add ``inserts`` in the same load.
 
-    ``changes`` has one row per key and is read twice, so it must be repeatable.
+    ``changes`` has one row per key and is read twice, so it must be repeatable. ``within`` is a condition that the
+    stored rows to be changed are known to meet.
     """
-    files, stored = table.files_holding(changes.select(*keys))
+    files, stored = table.files_holding(changes.select(*keys), within)
     change = F.col("_change")
     same_keys = [F.col(key).eqNullSafe(change[key]) for key in keys]
     values = [name for name in changes.columns if name not in keys]
@@ -64,15 +70,19 @@ def update(table: Table, changes: DataFrame, keys: Sequence[str], inserts: DataF
     table.append(updated if inserts is None else updated.unionByName(inserts), replacing=files)
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
-    """Add ``increments`` to the stored totals of their keys; all other columns are summed.
+def add_to_totals(
+    totals: Table, ledger: Table, entries: DataFrame, increments_of: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> None:
+    """Note new ``entries`` in a ledger, and add their increments to the totals of their keys; other columns are summed.
 
-    Totals remember the last ``batch_no`` that changed them. Batch numbers rise, so a batch that is replayed
-    after a failure is not counted twice.
+    Totals are stamped with the ``step`` that last changed them, and entries with the next one, by which the ledger
+    must be filed apart. The totals then take in all entries of that step, also those of a run that stopped in between.
+    Steps come from the tables alone, so every entry counts once however its stream is restarted.
     """
-    last_batch = table.greatest("batch_no")["batch_no"]
-    if last_batch is not None and batch_no <= last_batch:
-        return
+    step = (totals.greatest(STEP)[STEP] or 0) + 1
+    stamp = {STEP: F.lit(step).cast("bigint")}
+    ledger.append(entries.withColumns(stamp))
+    increments = increments_of(ledger.read().where(ledger.filing.part(step)))
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in keys]
-    stamped = checkpoint(increments.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-    upsert(table, stamped, keys, lambda rows: rows.groupBy(*keys).agg(*sums, F.max("batch_no").alias("batch_no")))
+    stamped = checkpoint(increments.withColumns(stamp))
+    upsert(totals, stamped, keys, lambda rows: rows.groupBy(*keys).agg(*sums, F.max(STEP).alias(STEP)))

@@ -8,26 +8,28 @@ behind the mark: ``late_arrival_audit`` lists them and ``tillhouse.plans.repair`
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import HistoryLayout, build_history, extend_history, placeable
-from tillhouse.operators.merge import not_stored, update
+from tillhouse.operators.joins import not_matching
+from tillhouse.operators.merge import insert_new, not_stored, update
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.records import latest_per_key
-from tillhouse.plans.clean_zone import with_load_no
 from tillhouse.plans.star import Dimension, Fact
 from tillhouse.session import checkpoint, run_together
-from tillhouse.sources.storage import require_distinct_paths
+from tillhouse.sources.files import Filing
+from tillhouse.sources.storage import Location, require_distinct_paths
 from tillhouse.sources.table import Table, read_table
 
 logger = logging.getLogger(__name__)
 
-# A load report names this many of the most frequent statuses; they are free text and could be any number.
-REPORTED_STATUSES = 50
+# Two small tables that lie in a fact's folder, out of its readers' sight.
+_STATUS_COUNTS = "_rows_per_status/table"
+_WITHDRAWALS = "_withdrawals/table"
 
 
 @dataclass(frozen=True)
@@ -41,39 +43,52 @@ class DimensionReport:
 
 @dataclass(frozen=True)
 class FactReport:
-    """What one load added to a fact, and how many rows it dropped for lack of a dimension version."""
+    """What one load added to a fact, and how many rows it dropped for lack of a dimension version.
+
+    Statuses are free text and may be any number, so their counts go to a table: see :func:`read_status_counts`.
+    """
 
     loaded_rows: int
     dropped_rows: int
     rows_per_partition: dict[str, int]
-    rows_per_status: dict[str | None, int]
+
+
+def open_history(spark: SparkSession, path: str, partition_by: Sequence[str], layout: HistoryLayout) -> Table:
+    """A table for a type 2 history. Closed versions get files of their own, which a nightly load never rewrites."""
+    return Table(spark, path, partition_by, Filing(apart_by=layout.active_flag, key=layout.id_column))
 
 
 def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_no: int | None = None) -> None:
     """Create a type 2 history, or add the records after its high-water mark and close the versions they replace."""
-    greatest = table.greatest(layout.time_column, layout.key) if layout.keyed else table.greatest(layout.time_column)
+    greatest = table.greatest(layout.time_column, "load_no", *[layout.key] * layout.keyed)
     mark = greatest[layout.time_column]
-    newer = with_load_no(records.where(_after(layout.time_column, mark)), table, load_no)
+    newer = records.where(_after(layout.time_column, mark)).withColumn("load_no", F.lit(_load_no(load_no, greatest)))
     if mark is None:
         table.append(build_history(newer, layout))
     elif not newer.isEmpty():
-        changes = extend_history(table.read().where(layout.active_flag), newer, layout, greatest.get(layout.key, 0))
-        update(table, changes.closed, [layout.record_key], inserts=changes.added)
+        is_active = table.filing.part(True) if table.filing.apart_by == layout.active_flag else F.col(layout.active_flag)
+        changes = extend_history(table.read().where(is_active), newer, layout, greatest.get(layout.key, 0))
+        update(table, changes.closed, [layout.record_key], inserts=changes.added, within=is_active)
 
 
-def place_versions(records: DataFrame, table: Table, layout: HistoryLayout) -> None:
+def place_versions(records: DataFrame, table: Table, layout: HistoryLayout, greatest_key: int | None = None) -> int:
     """Put records of any age into a history, whatever its high-water mark. Those it holds already are ignored.
 
-    New versions get consecutive keys after the greatest stored one.
+    New versions get consecutive keys after the greatest stored one, and the last is returned. A caller that passes
+    it back as ``greatest_key`` saves the only look at ids other than those of ``records``.
     """
     if not table.exists():
         table.append(build_history(checkpoint(records), layout))
-        return
-    unseen = placeable(records, layout).join(table.read(), layout.record_key, "left_anti")
+        return table.read().count()
+    stored = table.near(records)
+    unseen = placeable(records, layout).join(stored, layout.record_key, "left_anti")
     if layout.keyed:
-        unseen = numbered(unseen, layout.order, layout.key, first=(table.greatest(layout.key)[layout.key] or 0) + 1)
-    changes = extend_history(table.read(), unseen, replace(layout, keyed=False))
-    update(table, changes.closed, [layout.record_key], inserts=changes.added)
+        greatest_key = greatest_key or table.greatest(layout.key)[layout.key] or 0
+        unseen = numbered(unseen, layout.order, layout.key, first=greatest_key + 1)
+        greatest_key += unseen.count()
+    changes = extend_history(stored, unseen, replace(layout, keyed=False))
+    update(table, changes.closed, [layout.id_column, layout.record_key], inserts=changes.added)
+    return greatest_key or 0
 
 
 def load_dimension(
@@ -81,7 +96,7 @@ def load_dimension(
 ) -> DimensionReport:
     """Bring the dimension at ``target`` up to date with the clean table at ``source``."""
     require_distinct_paths(spark, source=source, target=target)
-    table = Table(spark, target, dimension.entity.partition_by)
+    table = open_history(spark, target, dimension.entity.partition_by, dimension.layout)
     load_history(read_table(spark, source), table, dimension.layout, load_no)
 
     total, active = table.read().agg(F.count("*"), F.count_if(dimension.layout.active_flag)).first()
@@ -112,34 +127,63 @@ def load_fact(
     entity = fact.entity
     table = Table(spark, target, entity.partition_by)
     greatest, keys = run_together(
-        spark, [lambda: table.greatest("created_at"), lambda: fact.dimension.in_force(read_table(spark, dimension))]
+        spark,
+        [lambda: table.greatest("created_at", "load_no"), lambda: fact.dimension.in_force(read_table(spark, dimension))],
     )
-    is_new = _after("created_at", None if ignore_mark else greatest["created_at"])
-    latest = latest_per_key(read_table(spark, source).where(is_new), [entity.id], entity.recency)
+    load_no, is_new = _load_no(load_no, greatest), _after("created_at", None if ignore_mark else greatest["created_at"])
+    new_records = read_table(spark, source).where(is_new)
+    latest = latest_per_key(new_records, [entity.id], entity.recency)
     candidates = not_stored(table, fact.shape(latest), fact.merge_keys, within=is_new)
-    keyed = with_load_no(keys.join(candidates, "created_at", "left" if keep_unmatched else "inner"), table, load_no)
+    keyed = keys.join(candidates, "created_at", "left").withColumn("load_no", F.lit(load_no))
 
-    with table.loading(keyed) as written:
+    # The load is computed once: its dropped rows are written too, and all that follows reads the written files.
+    is_dropped = F.lit(False) if keep_unmatched else F.col(fact.dimension.key).isNull()
+    with table.loading(keyed, withhold=is_dropped) as written:
+        loaded = written.where(~is_dropped)
         if audit:
-            audit(written)
-        report = _fact_report(written, candidates, table.partition_name(), fact.status)
+            audit(loaded)
+        counts = dict(written.groupBy(F.when(~is_dropped, table.partition_name())).count().collect())
+        dropped = counts.pop(None, 0)
+        if fact.status and counts:
+            _store_status_counts(loaded, fact.status, target, load_no)
+        if greatest["created_at"] is not None:
+            _store_withdrawals(new_records, loaded, table, entity.id, is_new)
+    report = FactReport(sum(counts.values()), dropped, dict(sorted(counts.items())))
     logger.info("%s: %s", fact.table_name, report)
     return report
 
 
+def read_status_counts(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The ``row_count`` of every status in every load (``load_no``) that has added rows to a fact with a status."""
+    return read_table(spark, f"{fact_path}/{_STATUS_COUNTS}")
+
+
+def read_current(spark: SparkSession, fact: Fact, fact_path: str) -> DataFrame:
+    """The rows of each id's newest record that a load has covered; none if that record gave no row."""
+    stored, record = read_table(spark, fact_path), [fact.entity.id, "created_at"]
+    covered = stored.select(record)
+    if (Location(spark, fact_path) / _WITHDRAWALS).names():
+        covered = covered.unionByName(read_table(spark, f"{fact_path}/{_WITHDRAWALS}"))
+    newest = covered.groupBy(fact.entity.id).agg(F.max("created_at").alias("created_at"))
+    return stored.join(newest, record, "left_semi")
+
+
 def _after(column: str, mark: str | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > mark
 
 
-def _fact_report(written: DataFrame, candidates: DataFrame, partition: Column, status: str | None) -> FactReport:
-    def per_partition() -> dict:
-        return dict(sorted(written.groupBy(partition).count().collect()))
+def _load_no(given: int | None, greatest: dict) -> int:
+    return (greatest["load_no"] or 0) + 1 if given is None else given
+
+
+def _store_status_counts(loaded: DataFrame, status: str, fact_path: str, load_no: int) -> None:
+    counts = loaded.groupBy(status, "load_no").agg(F.count("*").alias("row_count"))
+    Table(loaded.sparkSession, f"{fact_path}/{_STATUS_COUNTS}", ["load_no"]).append(counts, [f"load_no={load_no}"])
 
-    def per_status() -> dict:
-        if status is None:
-            return {}
-        return dict(written.groupBy(status).count().orderBy(F.desc("count"), status).take(REPORTED_STATUSES))
 
-    offered, partitions, statuses = run_together(written.sparkSession, [candidates.count, per_partition, per_status])
-    loaded = sum(partitions.values())
-    return FactReport(loaded, offered - loaded, partitions, statuses)
+def _store_withdrawals(records: DataFrame, loaded: DataFrame, fact: Table, id_column: str, is_new: Column) -> None:
+    """Note the latest records that gave no row, such as an order that lost all its lines: older rows are outdated."""
+    record = [id_column, "created_at"]
+    latest = records.groupBy(id_column).agg(F.max("created_at").alias("created_at"))
+    present = loaded.select(record).union(fact.read().where(is_new).select(record)).distinct()
+    insert_new(Table(fact.spark, f"{fact.path}/{_WITHDRAWALS}"), not_matching(latest, present, record), record, is_new)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
 from tillhouse.operators.history import HistoryLayout
 from tillhouse.operators.merge import upsert
-from tillhouse.plans.curation import load_history
+from tillhouse.plans.curation import load_history, open_history
 from tillhouse.plans.shop import RawShop
 from tillhouse.session import scratch_folder
 from tillhouse.sources.entities import ORDERS, PRODUCTS, Entity
+from tillhouse.sources.files import Filing
 from tillhouse.sources.raw import ANY_TIME, Landed, RawZone
 from tillhouse.sources.table import Table
 
@@ -57,7 +58,7 @@ def load_current_state(records: DataFrame, entity: Entity, table: Table, load_no
 
 def product_history_custom_columns(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:
     """A product history by update time, without surrogate keys, loaded up to ``cutoff`` and then in full."""
-    table = Table(spark, scratch_folder(spark, "product_updates"), PRODUCTS.partition_by)
+    table = open_history(spark, scratch_folder(spark, "product_updates"), PRODUCTS.partition_by, PRODUCT_UPDATES)
     for load_no, landed in enumerate([Landed(before=cutoff), ANY_TIME], start=1):
         load_history(_shop(spark, raw_dir, landed).records(PRODUCTS), table, PRODUCT_UPDATES, load_no)
     return table.read().select("product_uuid", "product_id", "category", "price", *PRODUCT_UPDATES.period, "load_no")
@@ -65,7 +66,7 @@ def product_history_custom_columns(spark: SparkSession, raw_dir: str, cutoff: da
 
 def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every state of each order as a history by order date, keyed by ``sk_order_id``."""
-    table = Table(spark, scratch_folder(spark, "order_states"), ORDERS.partition_by)
+    table = open_history(spark, scratch_folder(spark, "order_states"), ORDERS.partition_by, ORDER_STATES)
     load_history(_shop(spark, raw_dir, ANY_TIME).records(ORDERS), table, ORDER_STATES)
     shown = ("order_id", "order_uuid", "order_status", "total_amount")
     return table.read().select(ORDER_STATES.key, *shown, *ORDER_STATES.period, *ORDERS.partition_by)
@@ -73,7 +74,7 @@ def order_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def upsert_current_orders(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:
     """Each order's current state after upserting the uploads before ``cutoff`` and then the rest."""
-    table = Table(spark, scratch_folder(spark, "current_orders"), ORDERS.partition_by)
+    table = Table(spark, scratch_folder(spark, "current_orders"), ORDERS.partition_by, Filing(key=ORDERS.id))
     for load_no, landed in enumerate([Landed(before=cutoff), Landed(since=cutoff)], start=1):
         load_current_state(_shop(spark, raw_dir, landed).rows(ORDERS), ORDERS, table, load_no)
     shown = ("order_id", "order_uuid", "order_status", "payment_status", "total_amount", "created_at")

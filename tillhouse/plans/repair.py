@@ -7,18 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
 from tillhouse.operators.merge import update
+from tillhouse.operators.records import union_all
 from tillhouse.plans.backfills import backfill
 from tillhouse.plans.clean_zone import clean_table_rows, with_load_no
 from tillhouse.plans.curation import FactReport, load_fact, place_versions
-from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDERS, FACTS, Dimension, Fact
+from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDER_ITEMS, FACT_ORDERS, FACTS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import scratch_table
+from tillhouse.session import run_together, scratch_table
 from tillhouse.sources.raw import RawZone
 
 
@@ -46,10 +48,16 @@ def rekey_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:
     return changed
 
 
-def add_late_facts(warehouse: Warehouse, fact: Fact) -> FactReport:
+def add_late_facts(warehouse: Warehouse, fact: Fact, load_no: int | None = None) -> FactReport:
     """Append the latest clean records that the fact lacks because they, or their dimension version, landed late."""
     paths = warehouse.path(fact.entity), warehouse.path(fact.dimension), warehouse.path(fact)
-    return load_fact(warehouse.spark, fact, *paths, ignore_mark=True)
+    return load_fact(warehouse.spark, fact, *paths, load_no, ignore_mark=True)
+
+
+def recover_late_facts(warehouse: Warehouse, load_no: int | None = None) -> dict[str, FactReport]:
+    """:func:`add_late_facts` for all three facts, leaving the dimensions as they are. Returns each one's report."""
+    reports = run_together(warehouse.spark, [partial(add_late_facts, warehouse, fact, load_no) for fact in FACTS])
+    return {fact.table_name: report for fact, report in zip(FACTS, reports)}
 
 
 def repair_warehouse(warehouse: Warehouse, raw: RawZone, today: date, facts: Sequence[Fact] = FACTS) -> None:
@@ -61,6 +69,28 @@ def repair_warehouse(warehouse: Warehouse, raw: RawZone, today: date, facts: Seq
         add_late_facts(warehouse, fact)
 
 
+def late_fact_recovery(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:
+    """The rows of the three facts after two loads and a recovery of the records that those missed."""
+    warehouse, recovery = backfill(spark, raw_dir, cutoff, *STAR), 3
+    recover_late_facts(warehouse, recovery)
+    columns = "table_name record_id created_at line_no surrogate_key amount partition_year partition_month recovered"
+    return union_all(
+        warehouse.read(fact)
+        .select(
+            F.lit(fact.table_name),
+            fact.entity.id,
+            "created_at",
+            "line_no" if fact is FACT_ORDER_ITEMS else F.lit(0),
+            fact.dimension.key,
+            fact.amount,
+            *fact.entity.partition_by,
+            F.col("load_no") == recovery,
+        )
+        .toDF(*columns.split())
+        for fact in FACTS
+    )
+
+
 def late_version_repair(spark: SparkSession, raw_dir: str, cutoff: date = HALF_YEAR_START) -> DataFrame:
     """Each order fact row's customer key before and after repairing a warehouse that was loaded in two steps."""
     warehouse = backfill(spark, raw_dir, cutoff, FACT_ORDERS)

@@ -13,7 +13,7 @@ from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import FACT_ORDERS, FACTS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import checkpoint, run_together
-from tillhouse.sources.catalog import create_schema, read_declared, register_table
+from tillhouse.sources.catalog import create_schema, partition_values, read_declared, register_table, sync_partitions
 
 # The order columns that reporting tools were set up with. Three of them are not stored and read as null.
 SERVING_ORDERS = """
@@ -40,6 +40,21 @@ def register_star(warehouse: Warehouse, schema: str) -> None:
     )
 
 
+def sync_star(spark: SparkSession, schema: str) -> None:
+    """Bring the registered tables' partition lists in line with their folders. The tables stay registered meanwhile."""
+    run_together(spark, [partial(sync_partitions, spark, f"{schema}.{table.name}") for table in STAR])
+
+
+def star_partitions(spark: SparkSession, schema: str) -> DataFrame:
+    """The year and month of every partition that the catalog lists for the registered tables at this moment."""
+
+    def listed(table: Dimension | Fact) -> DataFrame:
+        values = partition_values(spark, f"{schema}.{table.name}").select(F.lit(table.name), *table.entity.partition_by)
+        return values.toDF("table_name", "partition_year", "partition_month")
+
+    return union_all(run_together(spark, [partial(listed, table) for table in STAR]))
+
+
 def create_star_views(warehouse: Warehouse) -> None:
     """Make the curated tables temporary views for SQL without a catalog, and each fact's ``current_<name>`` too."""
     for table in STAR:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning import clean_rows
+from tillhouse.cleaning import aged_to, clean_rows
 from tillhouse.defaults import REPORTING_DAY
 from tillhouse.operators.history import version_periods
 from tillhouse.operators.joins import lookup
@@ -108,38 +108,42 @@ class RawShop(Shop):
 
 
 class StoredShop(Shop):
-    """Reads the tables of a warehouse."""
+    """Reads the tables of a warehouse. Stored rows keep the ages of the night they came, so these are counted anew."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, today: date):
         self._warehouse = warehouse
+        self._today = today
 
     def rows(self, entity: Entity) -> DataFrame:
-        return self._warehouse.read(entity)
+        return aged_to(self._warehouse.read(entity), entity, self._today)
 
     def records(self, entity: Entity) -> DataFrame:
-        return self._warehouse.read(entity)
+        return self.rows(entity)
 
     def latest(self, entity: Entity, item_fields: Sequence[str] = ()) -> DataFrame:
-        return _latest(self._warehouse.read(entity), entity, item_fields)
+        return _latest(self.rows(entity), entity, item_fields)
 
     def fact(self, fact: Fact, *attributes: str) -> DataFrame:
         current, key = self._warehouse.current(fact), fact.dimension.key
+        if fact is FACT_ORDERS:
+            current = aged_to(current, ORDERS, self._today)
         wanted = [name for name in attributes if name != key]
         if not wanted:
             return current
-        return current.drop(*wanted).join(self._warehouse.read(fact.dimension).select(key, *wanted), key)
+        versions = aged_to(self._warehouse.read(fact.dimension), fact.dimension.entity, self._today)
+        return current.drop(*wanted).join(versions.select(key, *wanted), key)
 
     def booked_orders(self, item_fields: Sequence[str] = ()) -> DataFrame:
         return self.fact(FACT_ORDERS)
 
     def lines_of(self, orders: DataFrame, *attributes: str) -> DataFrame:
-        return self.fact(FACT_ORDER_ITEMS, *attributes).join(orders, "order_id", "left_semi")
+        return self.fact(FACT_ORDER_ITEMS, *attributes).join(orders, ["order_id", "created_at"], "left_semi")
 
 
 def open_shop(spark: SparkSession, location: str, today: date = REPORTING_DAY) -> Shop:
     """The shop's data at ``location``, which is a warehouse's base folder or a raw zone."""
     if (Location(spark, location) / "clean").exists():
-        return StoredShop(Warehouse(spark, location))
+        return StoredShop(Warehouse(spark, location), today)
     return RawShop(RawZone(spark, location), today)
 
 

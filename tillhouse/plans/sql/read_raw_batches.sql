@@ -6,7 +6,8 @@ WITH fields AS (
     FROM (SELECT *, unnest(records) AS record FROM uploaded_files)
 )
 SELECT object_key, entity, TRUE AS readable,
-    CASE WHEN json_type(id) IN ('BIGINT', 'UBIGINT') THEN try_cast(id AS BIGINT) END AS record_id,
+    CASE WHEN json_type(id) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND try_cast(id AS DOUBLE) % 1 = 0
+        THEN try_cast(id AS BIGINT) END AS record_id,
     record ->> (entity[:-2] || '_uuid') AS record_uuid,
     try_strptime(regexp_extract(record ->> 'created_at', '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$'), '%Y-%m-%d %H:%M:%S')
         AS created_at,

@@ -9,6 +9,7 @@ judged AS (
     SELECT object_key,
         list_bool_and(
             [((record ->> field) <> '') IS TRUE FOR field IN texts]
+            || [(try_cast((record -> field)::VARCHAR AS DOUBLE) = 0) IS NOT TRUE FOR field IN texts]
             || [(try_cast((record -> field)::VARCHAR AS DOUBLE) <> 0) IS TRUE FOR field IN ids]
             || [(try_cast((record -> field)::VARCHAR AS DOUBLE) > 0) IS TRUE FOR field IN amounts]
         ) AND (entity <> 'customers' OR contains(record ->> 'email', '@')) AS sound,

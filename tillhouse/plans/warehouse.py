@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.convert import to_decimal
 from tillhouse.operators.records import union_all
 from tillhouse.plans.clean_zone import load_clean_table
-from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact
+from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact, read_current
 from tillhouse.plans.star import DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS, FACT_PAYMENTS, FACTS, Dimension, Fact
 from tillhouse.quality.star_checks import check_star
 from tillhouse.quality.validation import store_daily_result, validate_entity
@@ -55,13 +55,12 @@ class Warehouse:
 
     def current(self, fact: Fact) -> DataFrame:
         """The rows of each id's latest loaded record. The stored fact also holds those of earlier loads."""
-        stored = self.read(fact)
-        last_loaded = stored.groupBy(fact.entity.id).agg(F.max("created_at").alias("created_at"))
-        return stored.join(last_loaded, [fact.entity.id, "created_at"], "left_semi")
+        return read_current(self.spark, fact, self.path(fact))
 
-    def open(self, table: Dimension | Fact) -> Table:
-        """Open a curated table for changes outside the nightly run."""
-        return Table(self.spark, self.path(table), table.entity.partition_by)
+    def open(self, table: WarehouseTable) -> Table:
+        """Open a table for changes outside the nightly run."""
+        entity = table if isinstance(table, Entity) else table.entity
+        return Table(self.spark, self.path(table), entity.partition_by)
 
     def run(self, raw: RawZone, today: date, stages: Collection[str] = STAGES, audit: FactAudit | None = None) -> None:
         """Run the given stages in their fixed order. A stage that fails stops the run; quality findings do not."""

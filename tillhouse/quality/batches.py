@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import flag
 from tillhouse.quality.rules import REQUIRED_FIELDS, is_missing
-from tillhouse.sources.entities import CUSTOMERS, ENTITIES, PAYMENTS, Entity
-from tillhouse.sources.uploads import parse_record
+from tillhouse.sources.entities import CUSTOMERS, ENTITIES, PAYMENTS, TEXT, Entity
+from tillhouse.sources.uploads import is_number_zero, parse_record
 
 ACCEPTED = "accepted"
 
@@ -43,9 +43,11 @@ def with_verdict(split_files: DataFrame) -> DataFrame:
 def _judge_records(entity: Entity) -> Column:
     """For each record of a file: whether it is ``bad``, and the ``paid_order`` if it is a successful payment."""
     required = REQUIRED_FIELDS[entity]
+    texts = [field for field in required if entity.schema[field].dataType == TEXT]
 
-    def judge(record: Column) -> Column:
+    def judge(record: Column, text: Column) -> Column:
         faults = [is_missing(record[field], entity, field) for field in required]
+        faults += [record[field].rlike("^-?0") & is_number_zero(text, field) for field in texts]
         faults += [record[field] < 0 for field in required if field in NEVER_NEGATIVE]
         if entity is CUSTOMERS:
             faults.append(~record["email"].contains("@"))
@@ -54,4 +56,4 @@ def _judge_records(entity: Entity) -> Column:
             paid_order = F.when(record["payment_status"] == "success", record["order_id"])
         return F.struct(flag(reduce(or_, faults)).alias("bad"), paid_order.alias("paid_order"))
 
-    return F.transform(F.transform("record_texts", lambda text: parse_record(text, entity)), judge)
+    return F.zip_with(F.transform("record_texts", lambda text: parse_record(text, entity)), "record_texts", judge)

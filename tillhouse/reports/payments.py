@@ -12,7 +12,7 @@ from tillhouse.operators.ordered import numbered
 from tillhouse.operators.trailing import with_trailing_sums
 from tillhouse.plans.shop import open_shop
 from tillhouse.plans.star import DIM_CUSTOMERS, FACT_PAYMENTS, flat_payments
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, run_together
 from tillhouse.sources.entities import ORDERS, PAYMENTS
 
 # An order's attempts are put in order within stretches of 2^16 consecutive payment ids.
@@ -154,10 +154,10 @@ def hourly_velocity(payments: DataFrame, key: str) -> DataFrame:
     )
 
 
-def of_top_payer(payments: DataFrame) -> DataFrame:
-    """The payments of the customer who has the most of them; a tie goes to the lower id."""
+def top_payer(payments: DataFrame) -> int | None:
+    """The customer who has the most payments; a tie goes to the lower id."""
     top = payments.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()
-    return payments.where(F.col("customer_id") == top["customer_id"]) if top else payments
+    return top["customer_id"] if top else None
 
 
 def payment_status_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -206,8 +206,12 @@ def ip_payment_velocity(spark: SparkSession, location: str) -> DataFrame:
 
 def top_payer_history(spark: SparkSession, location: str) -> DataFrame:
     """The payments of the busiest customer in order of time, each with the customer version it was booked to."""
-    period = DIM_CUSTOMERS.layout.period
-    fact = open_shop(spark, location).fact(FACT_PAYMENTS, "sk_customer", *period)
-    booked = checkpoint(fact.select("payment_id", "customer_id", "sk_customer", "created_at", *period))
-    history = numbered(of_top_payer(booked), ["created_at", "payment_id"], "payment_no")
+    shop, period = open_shop(spark, location), DIM_CUSTOMERS.layout.period
+    # Finding the customer needs no versions. The filter on it then goes below the as-of join, on both sides.
+    customer_id, fact = run_together(
+        spark, [lambda: top_payer(shop.fact(FACT_PAYMENTS)), lambda: shop.fact(FACT_PAYMENTS, "sk_customer", *period)]
+    )
+    booked = fact.where(F.col("customer_id") == customer_id)
+    shown = booked.select("payment_id", "customer_id", "sk_customer", "created_at", *period)
+    history = numbered(shown, ["created_at", "payment_id"], "payment_no")
     return history.select("payment_id", "customer_id", "payment_no", "sk_customer", "created_at", *period)

@@ -25,6 +25,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a name that a JSON object repeats, the last value counts, as it does when records are parsed by a schema.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # These only take effect when the application starts.

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.storage import Location
-from tillhouse.sources.table import read_table
+from tillhouse.sources.table import NULL_PARTITION, read_table
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -41,10 +42,22 @@ def sync_partitions(spark: SparkSession, table: str) -> None:
 
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """The partitions that the catalog knows, without reading any data."""
+    """The partitions that the catalog knows at this moment, without reading any data."""
     return spark.sql(f"SHOW PARTITIONS {_name(table)}")
 
 
+def partition_values(spark: SparkSession, table: str) -> DataFrame:
+    """:func:`list_partitions` with one typed column per partition column, which is null for the null partition."""
+    written = F.str_to_map("partition", F.lit("/"), F.lit("="))
+
+    def value(name: str, data_type: str) -> Column:
+        text = F.url_decode(F.replace(written[name], F.lit("+"), F.lit("%2B")))
+        return F.nullif(text, F.lit(NULL_PARTITION)).cast(data_type).alias(name)
+
+    columns = [column for column in spark.catalog.listColumns(_name(table)) if column.isPartition]
+    return list_partitions(spark, table).select(*(value(column.name, column.dataType) for column in columns))
+
+
 def read_declared(spark: SparkSession, path: str, declared: str) -> DataFrame:
     """Read a stored table through a declared schema that may have drifted from it.
 

@@ -9,13 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tillhouse.functions.convert import parse_time
-from tillhouse.session import prepare
+from tillhouse.functions.convert import flag, parse_time
+from tillhouse.session import prepare, scratch_table
 from tillhouse.sources.entities import Entity
+from tillhouse.sources.files import FILE_PATH, in_files
 from tillhouse.sources.storage import Location
-from tillhouse.sources.uploads import read_upload_folder, split_uploads, upload_records
+from tillhouse.sources.uploads import (
+    STAMP_PATTERN,
+    file_landing_time,
+    parse_record,
+    read_whole_files,
+    split_uploads,
+    upload_records,
+)
 
 _DAMAGED = "_damaged_line"
+_VISIBLE = "[^_.]*"
+_PARQUET_MAGIC = b"PAR1"
 
 
 @dataclass(frozen=True)
@@ -25,13 +35,18 @@ class Landed:
     since: date | None = None
     before: date | None = None
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose ``landed_at`` lies in this span."""
+    def includes(self, landed_at: Column) -> Column:
+        """Whether a time of landing lies in this span."""
+        inside = F.lit(True)
         if self.since:
-            rows = rows.where(F.col("landed_at") >= F.lit(self.since.isoformat()).cast("timestamp_ntz"))
+            inside &= landed_at >= F.lit(self.since.isoformat()).cast("timestamp_ntz")
         if self.before:
-            rows = rows.where(F.col("landed_at") < F.lit(self.before.isoformat()).cast("timestamp_ntz"))
-        return rows
+            inside &= landed_at < F.lit(self.before.isoformat()).cast("timestamp_ntz")
+        return inside
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose ``landed_at`` lies in this span."""
+        return rows.where(self.includes(F.col("landed_at"))) if self.since or self.before else rows
 
 
 ANY_TIME = Landed()
@@ -43,21 +58,61 @@ def raw_schema(entity: Entity) -> StructType:
 
 
 def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed = ANY_TIME) -> DataFrame:
-    """Read raw rows with the declared schema from uploaded batch files, JSON Lines files or a Parquet table.
+    """Read raw rows with the declared schema from a Parquet table, from JSON files, or from a folder with both.
 
-    An unreadable upload gives no rows here; the intake jobs are the ones that quarantine it. JSON Lines have no
-    intake, so a damaged line gives a record of nulls, which validation then lists.
+    A JSON file may have any name and hold an array, an object or JSON Lines. An unreadable array or object gives no
+    rows here; the intake jobs are the ones that quarantine it. JSON Lines have no intake, so a damaged line gives a
+    record of nulls, which validation then lists.
     """
     prepare(spark)
-    folder = Location(spark, source)
-    if folder.holds("*_batch_*.json"):
-        files = landed.select(read_upload_folder(spark, entity, source))
-        return with_record_identity(upload_records(split_uploads(files), entity), entity).drop("object_key")
-    if folder.holds("*.json*"):
-        lines = spark.read.json(source, raw_schema(entity).add(_DAMAGED, "string"), columnNameOfCorruptRecord=_DAMAGED)
-        landed_at = F.coalesce("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-        return landed.select(with_record_identity(lines.withColumn("landed_at", landed_at), entity).drop(_DAMAGED))
-    return landed.select(spark.read.schema(raw_schema(entity)).parquet(source))
+    location, table = Location(spark, source), spark.read.schema(raw_schema(entity))
+    parquet_files = location.count("*.parquet")
+    if location.is_file() or not parquet_files:
+        sample = location if location.is_file() else location.first(_VISIBLE)
+        while sample and not sample.is_file():
+            sample = sample.first(_VISIBLE)
+        if sample and sample.first_bytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
+            return _read_json(spark, entity, source, landed)
+    elif location.count(_VISIBLE) > parquet_files:
+        beside = landed.select(table.parquet(source, pathGlobFilter="*.parquet"))
+        return _read_json(spark, entity, source, landed).unionByName(beside)
+    return landed.select(table.parquet(source))
+
+
+def _read_json(spark: SparkSession, entity: Entity, source: str, landed: Landed) -> DataFrame:
+    """Each file by the reader that its content calls for. JSON Lines stay splittable, so they may be of any size."""
+    is_json = ~F.col("_metadata.file_name").endswith(".parquet")
+    is_dated = F.col("_metadata.file_name").rlike(STAMP_PATTERN)
+    lines = spark.read.text(source).where(is_json & (~is_dated | landed.includes(file_landing_time())))
+    lines = lines.where(F.col("value").rlike(r"\S"))
+    layouts = scratch_table(_layouts(lines))
+
+    whole = landed.select(read_whole_files(spark, entity, source))
+    documents = upload_records(split_uploads(in_files(whole, layouts.where("NOT is_lines"))), entity).drop("object_key")
+
+    text = F.col("value")
+    own_time = F.when(text.contains('"landed_at"'), F.from_json(text, "landed_at timestamp_ntz")["landed_at"])
+    dated = lines.select(text.alias("body"), F.coalesce(own_time, file_landing_time()).alias("landed_at"))
+    line_records = (
+        split_uploads(landed.select(in_files(dated, layouts.where("is_lines"))))
+        .select("landed_at", F.explode(F.coalesce("record_texts", F.array(F.lit("{}")))).alias("text"), "record_texts", "body")
+        .select(
+            F.inline(F.array(parse_record(F.col("text"), entity))),
+            "landed_at",
+            F.when(F.col("record_texts").isNull(), F.col("body")).alias(_DAMAGED),
+        )
+    )
+    return with_record_identity(line_records.unionByName(documents, allowMissingColumns=True), entity).drop(_DAMAGED)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's ``path`` and whether it ``is_lines``: it has several, and the first or most are whole values."""
+    line = F.btrim("value", F.lit(" \t"))
+    is_whole = (line.startswith("{") & line.endswith("}")) | (line.startswith("[") & line.endswith("]"))
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    described = lines.select(F.col(FILE_PATH).alias("path"), is_whole.alias("is_whole"), place.alias("place"))
+    mostly_whole = flag(F.min_by("is_whole", "place")) | (2 * F.count_if("is_whole") >= F.count("*"))
+    return described.groupBy("path").agg(((F.count("*") > 1) & mostly_whole).alias("is_lines"))
 
 
 def with_record_identity(records: DataFrame, entity: Entity) -> DataFrame:

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
+PORTION = 10_000
+PARALLEL_MOVES = 16
+
 
 class Location:
     """A path on a Hadoop file system. Data never passes through here, only names and short notes."""
@@ -36,11 +42,6 @@ class Location:
         """The full URI, which is the same however the path was spelled."""
         return self._system.makeQualified(self._path).toString()
 
-    def relative_names(self, uris: Iterable[str]) -> list[str]:
-        """The paths below this folder of files that Spark has named by their URI."""
-        own = self._system.makeQualified(self._path).toUri().getPath()
-        return [str(PurePosixPath(unquote(urlsplit(uri).path)).relative_to(own)) for uri in uris]
-
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._system.exists(self._path)
@@ -52,9 +53,26 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether this is a folder with an entry that matches a glob pattern."""
-        return self._system.isDirectory(self._path) and len(self._system.globStatus((self / pattern)._path) or ()) > 0
+    def count(self, pattern: str) -> int:
+        """The number of this folder's entries that match a glob pattern; a file has none."""
+        return len(self._matches(pattern))
+
+    def first(self, pattern: str) -> Location | None:
+        """The first entry of this folder that matches a glob pattern."""
+        matches = self._matches(pattern)
+        return self / matches[0].getPath().getName() if len(matches) else None
+
+    def is_file(self) -> bool:
+        """Whether a file lies here, and not a folder or nothing."""
+        return self._system.isFile(self._path)
+
+    def first_bytes(self, size: int) -> bytes:
+        """The beginning of a file, by which its format can be told."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def read_text(self) -> str:
         """The content of a short note."""
@@ -80,14 +98,13 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}.")
 
-    def move_content_to(self, target: Location) -> None:
-        """Add this folder's data to an existing folder, joining subfolders of the same name. Safe to repeat."""
+    def moves_into(self, target: Location, prefix: str = "") -> Iterator[tuple[Location, Location]]:
+        """The moves that add this folder's data to another, joining partitions and giving file names a ``prefix``."""
         for name in self.names():
-            entry = self / name
-            if not (target / name).exists():
-                entry.move_to(target / name)
-            elif self._system.isDirectory(entry._path):
-                entry.move_content_to(target / name)
+            if "=" in name and (prefix or (target / name).exists()):
+                yield from (self / name).moves_into(target / name, prefix)
+            else:
+                yield self / name, target / f"{prefix}{name}"
 
     def make(self) -> None:
         """Create this folder if it is absent."""
@@ -112,12 +129,34 @@ class Location:
             raise
         self._system.delete(folder._path, True)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.isDirectory(self._path) and self._system.globStatus((self / pattern)._path) or ()
+
     def _extended(self, ending: str) -> Location:
         other = copy.copy(self)
         other._text, other._path = self._text + ending, self._path.suffix(ending)
         return other
 
 
+def portions(items: Iterable[Item]) -> Iterator[list[Item]]:
+    """Lists of at most ``PORTION`` items, so that any number of names takes bounded memory."""
+    rest = iter(items)
+    while portion := list(islice(rest, PORTION)):
+        yield portion
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Make many moves side by side, skipping those whose target exists. Safe to repeat."""
+
+    def move(source: Location, target: Location) -> None:
+        if not target.exists():
+            source.move_to(target)
+
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        for portion in portions(moves):
+            list(pool.map(move, *zip(*portion)))
+
+
 def require_distinct_paths(spark: SparkSession, **paths: str | None) -> None:
     """Refuse a job whose paths are missing or name the same place, before it reads or writes anything."""
     roles: dict[str, str] = {}

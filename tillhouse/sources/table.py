@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching
-from tillhouse.session import prepare
-from tillhouse.sources.storage import Location
+from tillhouse.session import prepare, scratch_table
+from tillhouse.sources.files import FILE_PATH, Filing, in_files
+from tillhouse.sources.storage import Location, move_all, portions
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +33,10 @@ _REPLACED = "_replaced"
 _READY = "ready"
 _PUBLISHED = "published"
 _DELTA_LOG = "_delta_log"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Within a load, files lie in one folder per label of the table's filing, or in one of these two.
+_LABEL, _UNLABELLED, _WITHHELD = "file_label", "unlabelled", "withheld"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +50,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.load(path, format="delta")
     if _unfinished_moves(root):
         raise RuntimeError(f"A load of {path} is only partly in place. Wait for its job, or run that again.")
-    schema, _ = _stored_layout(root)
+    schema, _, _ = _stored_layout(root)
     return spark.read.load(path, format="parquet", schema=schema)
 
 
 class Table:
-    """A table opened for loading."""
+    """A table opened for loading. Without a ``filing`` it keeps the one of its first load."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), filing: Filing | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
@@ -59,6 +65,7 @@ class Table:
         if (self._root / _DELTA_LOG).exists():
             raise ValueError(f"{path} is a Delta table, which can be read here but not loaded.")
         self._finish_interrupted_loads()
+        self.filing = filing or _stored_layout(self._root)[2]
 
     def exists(self) -> bool:
         """Whether a load has been published, even one without rows."""
@@ -82,20 +89,33 @@ class Table:
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, such as ``order_year=2024/order_month=7``."""
-        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by}
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
 
-    def files_holding(self, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """The names of the files that hold a row with any of the given distinct keys, and all rows of those files."""
-        stored, uri = self.read(), F.col("_metadata.file_path")
-        located = matching(stored.select(*keys.columns, uri.alias("_uri")), keys, keys.columns)
-        uris = [row["_uri"] for row in located.select("_uri").distinct().collect()]
-        return self._root.relative_names(uris), stored.where(uri.isin(*uris))
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share the filing's key with any of ``rows``. Other key ranges stay unread."""
+        return self.read().where(self.filing.near(rows))
+
+    def files_holding(self, keys: DataFrame, within: Column | None = None) -> tuple[Iterator[str], DataFrame]:
+        """The names of the files that hold a row with any of the given distinct keys, and all rows of those files.
 
-    def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        Only rows that meet the condition ``within`` are looked for. The names stay in a table until they are used.
+        """
+        searched = self.near(keys) if within is None else self.near(keys).where(within)
+        located = matching(searched.select(*keys.columns, F.col(FILE_PATH).alias("_file")), keys, keys.columns)
+        files = scratch_table(located.select("_file").distinct().toDF("path"))
+        names = files.select(F.substring_index("path", "/", -1 - len(self.partition_by)))
+        return (unquote(name) for (name,) in _streamed(names)), in_files(self.read(), files)
+
+    def append(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Add rows, creating the table if need be, and take out the named files or partitions in the same load."""
         with self.loading(rows, replacing):
-            logger.debug("Adding rows to %s in place of %d files or partitions", self.path, len(replacing))
+            logger.debug("Adding rows to %s", self.path)
+
+    def remove_partition(self, *values: int) -> None:
+        """Take the partition with these values out of the table, if it is there."""
+        name = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+        self.append(self.read().limit(0), replacing=[name])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. A folder with other content than such a table is refused."""
@@ -104,27 +124,40 @@ class Table:
         self.append(rows, replacing=self._root.names())
 
     @contextmanager
-    def loading(self, rows: DataFrame, replacing: Collection[str] = ()) -> Iterator[DataFrame]:
+    def loading(
+        self, rows: DataFrame, replacing: Iterable[str] = (), withhold: Column | None = None
+    ) -> Iterator[DataFrame]:
         """Like :meth:`append`, but the ``with`` block sees the written rows first and can call the load off by raising.
 
-        ``rows`` may be derived from this table. A load that neither adds nor replaces anything leaves no trace.
+        It also sees the rows that meet ``withhold``, which never enter the table. ``rows`` may be derived from this
+        table. A load that neither adds nor replaces anything leaves no trace.
         """
         self._require_same_layout(rows)
-        replaced = sorted(name for name in replacing if (self._root / name).exists())
         with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
-            # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
-            rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(f"{load}/rows")
-            written = self.spark.read.schema(rows.schema).parquet(f"{load}/rows")
-            yield written
-            has_rows = bool((load / "rows").names()) if self.partition_by else not written.isEmpty()
-            if has_rows or replaced or not self.exists():
+            self._write(rows, f"{load}/rows", withhold)
+            yield self.spark.read.schema(rows.schema).parquet(f"{load}/rows").drop(_LABEL)
+            present = (name for name in replacing if name.endswith(".parquet") or (self._root / name).exists())
+            for number, names in enumerate(portions(present)):
+                (load / f"replaced/{number}").write_text(json.dumps(names))
+            if _labels(load) or (load / "replaced").exists() or not self.exists():
                 layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
-                plan = {"layout": layout, "replaced": replaced}
-                (load / _READY).write_text(json.dumps(plan))
-                self._publish(load, **plan)
+                (load / _READY).write_text(json.dumps(layout | {"filing": asdict(self.filing)}))
+                self._publish(load)
+
+    def _write(self, rows: DataFrame, folder: str, withhold: Column | None) -> None:
+        places = {_LABEL: F.coalesce(F.nullif(self.filing.label(rows), F.lit("")), F.lit(_UNLABELLED))}
+        if withhold is not None:
+            places[_LABEL] = F.when(withhold, _WITHHELD).otherwise(places[_LABEL])
+            places |= {name: F.when(withhold, None).otherwise(F.col(name)) for name in self.partition_by}
+        levels = (_LABEL, *self.partition_by)
+        # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
+        dealt = rows.withColumns(places).hint("rebalance", *(levels if self.filing != Filing() else self.partition_by))
+        if self.filing.is_ranged(rows):
+            dealt = dealt.sortWithinPartitions(*levels, self.filing.key)
+        dealt.write.partitionBy(*levels).parquet(folder)
 
     def _require_same_layout(self, rows: DataFrame) -> None:
-        schema, partition_by = _stored_layout(self._root)
+        schema, partition_by, _ = _stored_layout(self._root)
         if schema is None:
             return
         if partition_by != self.partition_by:
@@ -133,30 +166,43 @@ class Table:
         if differences:
             raise ValueError(f"The rows differ from the table at {self.path} in {sorted(differences)}.")
 
-    def _publish(self, load: Location, layout: dict, replaced: list[str]) -> None:
+    def _publish(self, load: Location) -> None:
         """Bring a fully written load into the table. Every step can be repeated."""
         if not (self._root / _SCHEMA_NOTE).exists():
-            (self._root / _SCHEMA_NOTE).write_text(json.dumps(layout))
-        for name in replaced:
-            kept = self._root / f"{_REPLACED}/{load.name}/{name}"
-            if not kept.exists():
-                (self._root / name).move_to(kept)
-        (load / "rows").move_content_to(self._root)
+            (self._root / _SCHEMA_NOTE).write_text((load / _READY).read_text())
+        notes, rows = load / "replaced", load / "rows"
+        replaced = (name for note in notes.names() for name in json.loads((notes / note).read_text()))
+        move_all((self._root / name, self._root / f"{_REPLACED}/{load.name}/{name}") for name in replaced)
+        move_all(
+            move
+            for label in _labels(load)
+            for move in (rows / f"{_LABEL}={label}").moves_into(self._root, label.removeprefix(_UNLABELLED))
+        )
 
     def _finish_interrupted_loads(self) -> None:
         for load in _unfinished_moves(self._root):
             logger.warning("Finishing an interrupted load of %s", self.path)
-            self._publish(load, **json.loads((load / _READY).read_text()))
+            self._publish(load)
             (load / _PUBLISHED).write_text("")
 
 
+def _labels(load: Location) -> set[str]:
+    """The labels of a load's files that belong in the table."""
+    return {name.partition("=")[2] for name in (load / "rows").names()} - {_WITHHELD}
+
+
+def _streamed(rows: DataFrame) -> Iterator[tuple]:
+    """The rows, fetched one partition at a time and not before they are asked for."""
+    yield from rows.toLocalIterator()
+
+
 def _unfinished_moves(root: Location) -> list[Location]:
     loads = [root / _LOADS / name for name in (root / _LOADS).names()]
     return [load for load in loads if (load / _READY).exists() and not (load / _PUBLISHED).exists()]
 
 
-def _stored_layout(root: Location) -> tuple[StructType | None, tuple[str, ...]]:
+def _stored_layout(root: Location) -> tuple[StructType | None, tuple[str, ...], Filing]:
     if not (root / _SCHEMA_NOTE).exists():
-        return None, ()
+        return None, (), Filing()
     layout = json.loads((root / _SCHEMA_NOTE).read_text())
-    return StructType.fromJson(layout["schema"]), tuple(layout["partition_by"])
+    return StructType.fromJson(layout["schema"]), tuple(layout["partition_by"]), Filing(**layout.get("filing", {}))

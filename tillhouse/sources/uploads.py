@@ -8,28 +8,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
 
+from tillhouse.functions.binding import let
 from tillhouse.operators.records import union_all
 from tillhouse.session import prepare
-from tillhouse.sources.entities import ENTITIES, Entity
+from tillhouse.sources.entities import ENTITIES, NUMBER, WHOLE, Entity
+from tillhouse.sources.files import FILE_PATH
 from tillhouse.sources.storage import Location
 
 UPLOAD_TABLE = "raw_batch_files.parquet"
 UPLOAD_SCHEMA = "object_key string, entity string, landed_at timestamp_ntz, body string"
 
+_UPLOADS = "*.json"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The time at the end of a name such as orders_batch_0007_20240102_010000.json.
-_STAMP_PATTERN = r"_(\d{8}_\d{6})\.json$"
+STAMP_PATTERN = r"_(\d{8}_\d{6})\.json$"
 _STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 
-def read_upload_folder(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
-    """One entity's JSON files. A file landed at the time in its name or, failing that, when it was written."""
+def read_whole_files(spark: SparkSession, entity: Entity, source: str, pattern: str = "*") -> DataFrame:
+    """The files of a folder whose names match a glob pattern, as one entity's uploads."""
     prepare(spark)
-    # A filter on the file metadata is applied to the listing, so files outside a span of time are never opened.
-    name, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return _json_files(spark, folder).select(*_upload_columns(entity, name, written, F.col("content")))
+    files = spark.read.load(source, format="binaryFile", pathGlobFilter=pattern)
+    return files.select(*_upload_columns(entity, F.col(FILE_PATH), file_landing_time(), F.col("content")))
+
+
+def file_landing_time() -> Column:
+    """When a scanned file landed: at the time in its name or, failing that, when it was written.
+
+    A filter on this is applied to the listing, so files outside a span of time are never opened.
+    """
+    return _landing_time(F.col(FILE_PATH), F.col("_metadata.file_modification_time"))
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
@@ -41,8 +52,9 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     present = [entity for entity in ENTITIES if (root / entity.name).exists()]
     if not present:
         raise FileNotFoundError(f"{location} holds neither {UPLOAD_TABLE} nor a folder named after an entity.")
-    readers = (read_upload_folder, _empty_files)
-    return union_all(read(spark, entity, f"{root}/{entity.name}") for entity in present for read in readers)
+    files = [read_whole_files(spark, entity, f"{root}/{entity.name}", _UPLOADS) for entity in present]
+    empty = [_empty_files(spark, entity, root / entity.name) for entity in present if (root / entity.name).count(_UPLOADS)]
+    return union_all(files + empty)
 
 
 def split_uploads(files: DataFrame) -> DataFrame:
@@ -71,8 +83,23 @@ def split_uploads(files: DataFrame) -> DataFrame:
 
 
 def parse_record(text: Column, entity: Entity) -> Column:
-    """One record in its declared schema. Absent and mistyped fields are null, unknown ones are ignored."""
-    return F.from_json(text, entity.schema, _STRICT_JSON)
+    """One record in its declared schema. Absent and mistyped fields are null, unknown ones are ignored.
+
+    Spark refuses ``7.0`` and ``7e0`` as whole numbers. A record that has one is read twice more: with doubles, which
+    only JSON numbers give, and with decimals, which lose no digit.
+    """
+    as_doubles, as_decimals = (
+        F.from_json(text, _with_wholes_as(number, entity.schema), _STRICT_JSON) for number in (NUMBER, DecimalType(38, 18))
+    )
+    mended = let(as_doubles, lambda rough: let(as_decimals, lambda exact: _whole_again(rough, exact, entity.schema)))
+    names = "|".join(_whole_fields(entity.schema))
+    is_plain = ~text.rlike(rf'"(?:{names})"\s*:\s*-?\d+[.eE]')
+    return F.when(is_plain, F.from_json(text, entity.schema, _STRICT_JSON)).otherwise(mended)
+
+
+def is_number_zero(text: Column, field: str) -> Column:
+    """Whether a record's field is the JSON number zero, which a declared text field reads just like the text "0"."""
+    return F.from_json(text, f"{field} double", _STRICT_JSON)[field] == 0
 
 
 def upload_records(split_files: DataFrame, entity: Entity) -> DataFrame:
@@ -85,23 +112,57 @@ def upload_records(split_files: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _json_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json")
+def _with_wholes_as(number: DataType, declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _with_wholes_as(number, field.dataType)) for field in declared])
+    if isinstance(declared, ArrayType):
+        return ArrayType(_with_wholes_as(number, declared.elementType))
+    return number if declared == WHOLE else declared
+
+
+def _whole_fields(declared: DataType, name: str = "") -> list[str]:
+    if isinstance(declared, StructType):
+        return [inner for field in declared for inner in _whole_fields(field.dataType, field.name)]
+    if isinstance(declared, ArrayType):
+        return _whole_fields(declared.elementType, name)
+    return [name] if declared == WHOLE else []
+
+
+def _whole_again(rough: Column, exact: Column, declared: DataType) -> Column:
+    if isinstance(declared, StructType):
+        mended = rough
+        for field in (field for field in declared if _whole_fields(field.dataType)):
+            mended = mended.withField(field.name, _whole_again(rough[field.name], exact[field.name], field.dataType))
+        return mended
+    if isinstance(declared, ArrayType):
+        return F.transform(rough, lambda each, index: _whole_again(each, F.get(exact, index), declared.elementType))
+    return F.when(rough.isNotNull() & (exact == F.floor(exact)), exact.try_cast(WHOLE))
+
+
+def _empty_files(spark: SparkSession, entity: Entity, folder: Location) -> DataFrame:
+    """The files of zero bytes, for which a DataFrame reader gives no row. They are failed uploads all the same.
+
+    ``binaryFiles`` does give one, and opens no file for its name. The names go straight from there to the tasks.
+    """
+    names = spark._jsc.binaryFiles(f"{folder}/{_UPLOADS}").keys().rdd()
+    # Listed now, before the files with content are, so that an upload that lands in between is not taken for empty.
+    names.getNumPartitions()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    unread = listed.subtract(spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_UPLOADS).select("path"))
+    name = F.col("value")
+    return unread.select(*_upload_columns(entity, name, _landing_time(name, F.current_timestamp()), F.lit("")))
 
 
-def _empty_files(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
-    """The files of zero bytes, which Spark lists but gives no row for. They are failed uploads all the same."""
-    files = _json_files(spark, folder)
-    listed = spark.createDataFrame(files.inputFiles(), "string").select(F.regexp_replace("value", ":///", ":/"))
-    unread = listed.subtract(files.select("_metadata.file_path")).toDF("name")
-    return unread.select(*_upload_columns(entity, F.col("name"), F.current_timestamp(), F.lit("")))
+def _landing_time(name: Column, written: Column) -> Column:
+    stamp = F.try_to_timestamp(F.regexp_extract(name, STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
+    return F.coalesce(stamp, written).cast("timestamp_ntz")
 
 
-def _upload_columns(entity: Entity, name: Column, written: Column, content: Column) -> list[Column]:
-    stamp = F.try_to_timestamp(F.regexp_extract(name, _STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
+def _upload_columns(entity: Entity, name: Column, landed_at: Column, content: Column) -> list[Column]:
     return [
         name.alias("object_key"),
         F.lit(entity.name).alias("entity"),
-        F.coalesce(stamp, written).cast("timestamp_ntz").alias("landed_at"),
+        landed_at.alias("landed_at"),
         content.cast("string").alias("body"),
     ]

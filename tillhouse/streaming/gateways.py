@@ -12,15 +12,18 @@ from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.functions.convert import flag, parse_time
 from tillhouse.functions.measures import money_total, ratio, sum_money
 from tillhouse.operators.joins import matching
-from tillhouse.operators.merge import add_to_totals, insert_new, not_stored
+from tillhouse.operators.merge import STEP, add_to_totals, insert_new, not_stored
 from tillhouse.operators.records import drop_copies
-from tillhouse.session import checkpoint, run_together, scratch_folder
+from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.entities import PAYMENTS
-from tillhouse.sources.raw import RawZone, same_span_as
+from tillhouse.sources.files import Filing
+from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sink import for_each_batch
 
+LEDGER_FILING = Filing(apart_by=STEP, key=PAYMENTS.id)
+
 SETTLEMENT_GROUP = ("payment_date", "payment_gateway", "currency_code")
 SETTLED_AMOUNTS = {
     "gross_amount": "order_amount",
@@ -32,27 +35,16 @@ SETTLED_AMOUNTS = {
 def settlement_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
     """Keep daily totals per gateway and currency in which each payment counts by its latest record.
 
-    A ledger notes every record that has been counted. A newer record takes back its predecessor's amounts and adds
-    its own. The totals are updated before the ledger, so a replayed batch finds the same changes or none.
+    A ledger notes every record that has been counted, with the one that it replaced: a newer record takes back its
+    predecessor's amounts and adds its own. A batch reads only the ledger's files for its own ranges of payments.
     """
     group = ("payment_year", *SETTLEMENT_GROUP)
     # An entry starts with the columns that rank records, so a payment's greatest entry is its latest.
     entry = F.struct(*PAYMENTS.recency, "is_successful_payment", *group, *SETTLED_AMOUNTS.values()).alias("entry")
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        ledger = Table(spark, f"{target}/ledger")
-        noted = ledger.read() if ledger.exists() else batch.limit(0)
-        changes = checkpoint(
-            matching(noted, batch.select("payment_id").distinct(), ["payment_id"])
-            .withColumn("counted", F.col("entry"))
-            .unionByName(batch, allowMissingColumns=True)
-            .groupBy("payment_id")
-            .agg(F.max("entry").alias("new"), F.max("counted").alias("old"))
-            .where("new IS DISTINCT FROM old")
-        )
-        increments = (
-            changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, entry)")
+    def increments_of(changes: DataFrame) -> DataFrame:
+        return (
+            changes.selectExpr("stack(2, 1, entry, -1, replaced) AS (sign, entry)")
             .select("sign", "entry.*")
             .where("is_successful_payment AND payment_date IS NOT NULL")
             .groupBy(*group)
@@ -61,8 +53,20 @@ def settlement_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
                 *[sum_money(F.col("sign") * F.col(amount)).alias(name) for name, amount in SETTLED_AMOUNTS.items()],
             )
         )
-        add_to_totals(Table(spark, f"{target}/totals", ["payment_year"]), increments, group, batch_no)
-        ledger.append(changes.select("payment_id", F.col("new").alias("entry")))
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        ledger = Table(spark, f"{target}/ledger", filing=LEDGER_FILING)
+        noted = ledger.near(batch).select(batch.columns) if ledger.exists() else batch.limit(0)
+        changes = (
+            matching(noted, batch.select("payment_id").distinct(), ["payment_id"])
+            .withColumn("counted", F.col("entry"))
+            .unionByName(batch, allowMissingColumns=True)
+            .groupBy("payment_id")
+            .agg(F.max("entry").alias("entry"), F.max("counted").alias("replaced"))
+            .where("entry IS DISTINCT FROM replaced")
+        )
+        add_to_totals(Table(spark, f"{target}/totals", ["payment_year"]), ledger, changes, increments_of, group)
 
     return for_each_batch(clean_payment_rows(raw_payments).select("payment_id", entry), target, merge)
 
@@ -84,30 +88,31 @@ def failure_rate_stream(
 
     A record that lands more than ``lateness`` after it was written goes to ``<target>/too_late`` instead. That is
     decided from the record's own two times and not by a watermark, which one record with a wrong clock could push
-    past sound ones. A ledger notes the records that have been counted, after the totals have been updated.
+    past sound ones. A ledger notes the records that have been counted.
     """
     in_time = flag(F.col("landed_at").cast("timestamp") <= parse_time("created_at") + F.expr(f"INTERVAL {lateness}"))
     group = ("period_year", "period_start", "payment_gateway")
 
-    def count(raw: DataFrame, batch_no: int) -> None:
-        spark = raw.sparkSession
-        ledger = Table(spark, f"{target}/ledger")
-        records = clean_payment_rows(drop_copies(raw, PAYMENTS.uuid))
-        uncounted = not_stored(ledger, records, [PAYMENTS.uuid], within=same_span_as(raw))
-        events = checkpoint(uncounted.select(PAYMENTS.uuid, "created_at", "payment_gateway", "is_failed_payment"))
-        increments = (
+    def increments_of(events: DataFrame) -> DataFrame:
+        return (
             events.groupBy(F.window("created_at", period, slide)["start"].alias("period_start"), "payment_gateway")
             .agg(F.count("*").alias("event_count"), F.count_if("is_failed_payment").alias("failed_count"))
             .withColumn("period_year", F.year("period_start"))
         )
-        add_to_totals(Table(spark, f"{target}/totals", ["period_year"]), increments, group, batch_no)
-        ledger.append(events.select(PAYMENTS.uuid, "created_at"))
+
+    def count(raw: DataFrame) -> None:
+        spark = raw.sparkSession
+        ledger = Table(spark, f"{target}/ledger", filing=LEDGER_FILING)
+        noted = (PAYMENTS.id, PAYMENTS.uuid, "created_at", "payment_gateway", "is_failed_payment")
+        events = not_stored(ledger, clean_payment_rows(drop_copies(raw, PAYMENTS.uuid)).select(*noted), [PAYMENTS.uuid])
+        add_to_totals(Table(spark, f"{target}/totals", ["period_year"]), ledger, events, increments_of, group)
 
     def set_aside(raw: DataFrame) -> None:
-        insert_new(Table(raw.sparkSession, f"{target}/too_late"), drop_copies(raw, PAYMENTS.uuid), [PAYMENTS.uuid])
+        too_late = Table(raw.sparkSession, f"{target}/too_late", filing=Filing(key=PAYMENTS.id))
+        insert_new(too_late, drop_copies(raw, PAYMENTS.uuid), [PAYMENTS.uuid])
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        jobs = [partial(count, batch.where(in_time), batch_no), partial(set_aside, batch.where(~in_time))]
+        jobs = [partial(count, batch.where(in_time)), partial(set_aside, batch.where(~in_time))]
         run_together(batch.sparkSession, jobs)
 
     return for_each_batch(raw_payments, target, merge)

@@ -1,6 +1,7 @@
 """Watching each order's payments as they arrive: was it paid in time, charged twice, or does it keep failing?
 
 Both jobs keep only minimums and distinct counts, so neither copies nor replayed batches can change their result.
+Their tables are filed by ranges of orders, and a batch reads only its own ranges.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.operators.records import top_per_key
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.entities import ORDERS, PAYMENTS
+from tillhouse.sources.files import Filing
 from tillhouse.sources.raw import RawZone
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
@@ -28,6 +30,7 @@ PAY_WITHIN_HOURS = 72
 
 _WATCHED_FIELDS = ("order_id", "payment_id", "payment_status", "created_at")
 _ALERT = ["order_id", "alert_name"]
+_BY_ORDER = Filing(key="order_id")
 
 
 def match_stream(raw_orders: DataFrame, raw_payments: DataFrame, target: str) -> DataStreamWriter:
@@ -47,7 +50,8 @@ def match_stream(raw_orders: DataFrame, raw_payments: DataFrame, target: str) ->
         return dated(rows.groupBy("order_id").agg(*[F.min(name).alias(name) for name in ("placed_at", "payment")]))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        upsert(Table(batch.sparkSession, target, ["seen_year", "seen_month"]), batch, ["order_id"], keep_earliest)
+        orders = Table(batch.sparkSession, target, ["seen_year", "seen_month"], _BY_ORDER)
+        upsert(orders, batch, ["order_id"], keep_earliest)
 
     events = placed.unionByName(paid, allowMissingColumns=True).where(F.col("order_id").isNotNull())
     return for_each_batch(dated(events), target, merge)
@@ -82,11 +86,11 @@ def alert_stream(raw_payments: DataFrame, target: str) -> DataStreamWriter:
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        log = Table(spark, f"{target}/sightings")
+        log = Table(spark, f"{target}/sightings", filing=_BY_ORDER)
         log.append(_first_sightings(batch))
-        alerts = _exceeded_limits(matching(log.read(), batch.select(*_ALERT).distinct(), _ALERT))
+        alerts = _exceeded_limits(matching(log.near(batch), batch.select(*_ALERT).distinct(), _ALERT))
         raised = checkpoint(alerts.withColumn("raised_in_batch", F.lit(batch_no).cast("bigint")))
-        upsert(Table(spark, f"{target}/alerts"), raised, _ALERT, keep_strongest)
+        upsert(Table(spark, f"{target}/alerts", filing=_BY_ORDER), raised, _ALERT, keep_strongest)
 
     return for_each_batch(sightings, target, merge)
 

@@ -1,6 +1,7 @@
 """The warehouse's loads as streams: clean orders, the customer dimension and a current payment fact.
 
-Unlike the nightly loads they have no high-water mark, so no record is lost for being late.
+Unlike the nightly loads they have no high-water mark, so no record is lost for being late. Their tables are filed by
+ranges of ids instead, and a batch reads only its own ranges.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from tillhouse.cleaning.payments import clean_payment_rows
 from tillhouse.defaults import REPORTING_DAY
 from tillhouse.operators.merge import insert_new, upsert
 from tillhouse.operators.records import drop_copies, latest_per_key
-from tillhouse.plans.curation import place_versions
+from tillhouse.plans.curation import open_history, place_versions
 from tillhouse.plans.shop import RawShop
 from tillhouse.plans.star import DIM_CUSTOMERS, Dimension, flat_payments
 from tillhouse.quality.rules import breaks_any_rule
 from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
+from tillhouse.sources.files import Filing
 from tillhouse.sources.raw import RawZone, same_span_as
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.replay import replay
@@ -37,9 +39,10 @@ def clean_stream(raw: DataFrame, entity: Entity, target: str, today: date) -> Da
         def store(rows: DataFrame, table: Table) -> None:
             insert_new(table, clean_rows(drop_copies(rows, entity.uuid), entity, today), [entity.uuid], same_span)
 
-        valid = partial(store, batch.where("NOT quarantined"), Table(spark, f"{target}/clean", entity.partition_by))
-        invalid = partial(store, batch.where("quarantined"), Table(spark, f"{target}/quarantine"))
-        run_together(spark, [valid, invalid])
+        clean = Table(spark, f"{target}/clean", entity.partition_by, Filing(key=entity.id))
+        quarantine = Table(spark, f"{target}/quarantine", filing=Filing(key=entity.id))
+        valid, invalid = batch.where("NOT quarantined"), batch.where("quarantined")
+        run_together(spark, [partial(store, valid, clean), partial(store, invalid, quarantine)])
 
     return for_each_batch(raw.withColumn("quarantined", breaks_any_rule(entity)), target, merge)
 
@@ -51,11 +54,14 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
 
 def dimension_stream(raw: DataFrame, dimension: Dimension, target: str, today: date) -> DataStreamWriter:
     """Keep the type 2 dimension at ``target`` up to date, placing late versions where they belong."""
-    entity = dimension.entity
+    entity, layout = dimension.entity, dimension.layout
+    # The greatest key after the last batch that succeeded. Only the first batch of a run has to look it up.
+    remembered: dict[str, int] = {}
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         records = clean_rows(drop_copies(batch, entity.uuid), entity, today)
-        place_versions(records, Table(batch.sparkSession, target, entity.partition_by), dimension.layout)
+        table = open_history(batch.sparkSession, target, entity.partition_by, layout)
+        remembered[layout.key] = place_versions(records, table, layout, remembered.pop(layout.key, None))
 
     return for_each_batch(raw, target, merge)
 
@@ -67,7 +73,8 @@ def payment_fact_stream(raw_payments: DataFrame, customer_versions: DataFrame, t
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         offered = customer_keys.join(flat_payments(clean_payment_rows(batch)), "created_at", "left")
-        upsert(Table(batch.sparkSession, target, PAYMENTS.partition_by), offered, [PAYMENTS.id], keep_latest)
+        fact = Table(batch.sparkSession, target, PAYMENTS.partition_by, Filing(key=PAYMENTS.id))
+        upsert(fact, offered, [PAYMENTS.id], keep_latest)
 
     return for_each_batch(raw_payments, target, merge)
 
