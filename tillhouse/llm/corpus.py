@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +34,6 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often and inside whichever loops ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -92,7 +92,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows into which nothing has leaked, unchanged. With an empty benchmark these are all."""
-    return attach(docs, document_key(), scratch_table(find_leaks(docs, benchmark, tolerance).select("key")), "left_anti")
+    contaminated = scratch_table(find_leaks(docs, benchmark, tolerance).select("key").distinct())
+    return attach(docs, document_key(), contaminated, "left_anti")
 
 
 def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -64,12 +64,13 @@ def fit_machine(
         log_odds = bias + present @ alone + 0.5 * np.square(sums).sum(axis=1, keepdims=True)
         errors = (_sigmoid(log_odds) - labels[batch, None]).astype(np.float32) / BATCH_ROWS
         by_feature = present.T @ errors
+        by_factor = present.T @ (errors * sums) - by_feature * factors
 
         # Zero is a resting point of the factors, so their penalty sets in only after they have had time to grow.
         rate, warmth = LEARNING_RATE * (1 - step / STEPS), np.clip(10 * step / STEPS - 1, 0, 1)
         learners[0].step(errors.sum(keepdims=True), rate, 0)
         learners[1].step(by_feature, rate, penalties)
-        learners[2].step(present.T @ (errors * sums) - by_feature * factors, rate / 4, FACTOR_PRICE * warmth * penalties)
+        learners[2].step(by_factor, rate / 4, FACTOR_PRICE * warmth * penalties)
     return FactorizationMachine(bias.item(), weights[:, 0].astype(float), factors.astype(float))
 
 

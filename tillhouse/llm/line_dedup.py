@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, attach, document_key, let, spare_name, text_or_empty
+from tillhouse.functions.binding import let
+from tillhouse.llm.corpus import WORD, attach, document_key, spare_name, text_or_empty
 from tillhouse.llm.suffix_array import suffix_array
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_preceding
@@ -113,8 +114,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     line_ids = scratch_table(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
 
     in_document = Window.partitionBy("sequence").orderBy("index")
-    long_enough = [F.when(F.sum("chars").over(in_document.rowsBetween(0, n)) >= min_chars, n + 1) for n in range(min_lines - 1)]
-    enough = F.coalesce(*long_enough, F.lit(min_lines))
+    chars = {n: F.sum("chars").over(in_document.rowsBetween(0, n - 1)) for n in range(1, min_lines)}
+    enough = F.coalesce(*(F.when(total >= min_chars, n) for n, total in chars.items()), F.lit(min_lines))
     return lines.join(line_ids, ["high", "low"]).select("sequence", "index", "symbol", enough.alias("enough"))
 
 

@@ -58,7 +58,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each group, one with its smallest id, even if rows repeat; and all rows without words."""
+    """Exactly one row of each group, one with its smallest id, even if rows repeat. Texts without words stay."""
     key, first_id, has_words = (spare_name(docs, name) for name in ("_digest", "_first_id", "_has_words"))
     firsts = _groups(docs, likeness).where("is_first")
     firsts = firsts.select(F.col("key").alias(key), F.col("component_id").alias(first_id), F.col("n_shingles") > 0)
@@ -157,7 +157,8 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     ``rest`` counts the text's shingles that cross components and are no rarer, and so bounds what such a pair has in
     common (Xiao et al., 2008). A text that merely shares boilerplate with others is left with no row.
     """
-    entries = texts.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").alias("size")
+    entries = texts.select("node", "component", size, F.explode("shingles").alias("shingle"))
     spread = entries.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses")
     )

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, let, spare_name, text_or_empty
+from tillhouse.functions.binding import let
+from tillhouse.llm.corpus import WORD, spare_name, text_or_empty
 
 REPEAT_WINDOW = 8
 
@@ -159,11 +160,13 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    hashes = each_window(lambda window, _: F.xxhash64(window))
-    spelled = each_window(lambda window, start: F.struct(F.array_join(window, " ").alias("words"), start.alias("start")))
+    def spell(window: Column, start: Column) -> Column:
+        return F.struct(F.array_join(window, " ").alias("words"), start.alias("start"))
+
+    hashes, spelled = each_window(lambda window, _: F.xxhash64(window)), each_window(spell)
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)

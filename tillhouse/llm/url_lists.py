@@ -26,9 +26,9 @@ _URL = r"^\s*+(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?+(\[[0-9a-f:.]+\]|[^\s/
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each ``target`` of each ``list_name`` had which ``action``: from ``valid_from`` to before ``valid_to``.
 
-    ``entries`` has ``list_name``, ``entry``, ``action`` (one of ``ACTIONS``), ``listed_at`` and ``expires_at``. An entry
-    holds until it expires or the list has a newer one for the same target; a null ``valid_to`` means that it still
-    does. Entries without a host, a time or a known action are ignored, and of repeated ones the most lasting counts.
+    ``entries`` has ``list_name``, ``entry``, ``action`` (one of ``ACTIONS``), ``listed_at`` and ``expires_at``. An
+    entry holds until it expires or the list has a newer one for the same target; a null ``valid_to`` means that it
+    still does. Entries without a host, a time or a known action are ignored. Of repeated ones the most lasting counts.
     """
     action, expires_at = F.lower(F.trim("action")), F.col("expires_at").try_cast("timestamp")
     strength = F.array_position(F.lit(ACTIONS), action)
@@ -83,7 +83,8 @@ def _host_labels(url: str) -> Column:
 def _path_segments(url: str) -> Column:
     def follow(above: Column, segment: Column) -> Column:
         parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
-        return F.when(segment.isin("", "."), above).when(segment == "..", parent).otherwise(F.array_append(above, segment))
+        child = F.array_append(above, segment)
+        return F.when(segment.isin("", "."), above).when(segment == "..", parent).otherwise(child)
 
     path = F.trim(F.regexp_extract(F.lower(url), _URL, 2))
     decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))), path)

@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 from itertools import count, groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -120,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (unquote(uri) for batch in batches for uri in batch["path"].to_pylist()):
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             system, path = _file_system(uri)
             with system.open_input_stream(path, compression=None) as stored:
                 file = io.BufferedReader(stored, BATCH_BYTES)
