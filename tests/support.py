@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -79,10 +80,22 @@ def data_files(folder):
     return {str(path) for path in files if not any(part.startswith(("_", ".")) for part in path.parts)}
 
 
+@contextmanager
+def unreadable(*files):
+    """Garble the files for a while, so that a job which opens any of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def query_raw_zone(folder, sql):
     """The rows of a DuckDB statement over a raw zone's tables, as dictionaries."""
     with duckdb.connect() as connection:
-        for table in Path(folder).glob("raw_*.parquet"):
+        for table in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]

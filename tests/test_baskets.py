@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from tests.support import frame, tuples
+from tillhouse.operators import baskets
 from tillhouse.operators.baskets import basket_members, cooccurrence_pagerank, frequent_itemsets, neighbour_counts
 
 
@@ -40,6 +41,24 @@ def test_neighbours_are_counted_once(members):
     assert tuples(neighbour_counts(members)) == sorted({**counts, 999: 0}.items())
 
 
+def test_one_long_basket_is_not_expanded_and_a_second_one_only_in_tiles(spark, monkeypatch):
+    areas, tiles_of = [], baskets.basket_tiles
+
+    def measure(members, words):
+        tiles = tiles_of(members, words)
+        areas[:] = [area for (area,) in tuples(tiles.selectExpr("size(items) * size(words)"))]
+        return tiles
+
+    def counts(*lists):
+        members = basket_members(frame(spark, "id int, items array<bigint>", enumerate(lists)), "id", "items")
+        return Counter(count for _, count in tuples(neighbour_counts(members)))
+
+    monkeypatch.setattr(baskets, "basket_tiles", measure)
+    spread = list(range(0, 200_000, 100))
+    assert counts(spread, [0, 1]) == {1999: 1999, 2000: 1, 1: 1} and sum(areas) == 1
+    assert counts(spread, [1, *spread[:600]]) == {1999: 1400, 2000: 600, 600: 1} and max(areas) < sum(areas) / 10
+
+
 @pytest.mark.parametrize("broadcast_scores", [0, 1000])
 def test_pagerank_equals_that_over_the_listed_links(members, broadcast_scores):
     weights = Counter()

@@ -1,18 +1,21 @@
 """Files in and out: uploaded batches, JSON Lines and exports. The damaged files are made up for the tests."""
 
 import json
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.odd_shop import odd_uploads
-from tests.support import assert_same_rows, data_files, dicts, tuples
+from tests.support import assert_same_rows, data_files, dicts, query_raw_zone, tuples, write_records
+from tillhouse.plain_sql import statement
 from tillhouse.plans.exports import export_records
-from tillhouse.plans.intake import admit_uploads, read_raw_batches
+from tillhouse.plans.intake import admit_uploads, read_raw_batches, validate_raw_batches
+from tillhouse.quality.drift import raw_schema_drift
 from tillhouse.quality.validation import rule_findings
 from tillhouse.sources.batches import read_batches
-from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS
+from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS
 from tillhouse.sources.raw import Landed, RawZone, raw_schema, read_raw
 from tillhouse.sources.table import read_table
 
@@ -70,6 +73,87 @@ def test_each_damaged_json_line_shows_up_in_the_findings(spark, tmp_path):
     assert findings.where("rule_name = 'missing_payment_id'").count() == 2
 
 
+def test_a_raw_folder_is_read_whole_whatever_its_layouts_and_names(spark, tmp_path):
+    def records(*ids):
+        return [{**PAID, "payment_id": each, "payment_metadata": {}} for each in ids]
+
+    bodies = {
+        "payments_batch_1_20240630_235959.json": json.dumps(records(1)),
+        "payments_batch_2_20240630_235959.json": "\r\n".join(map(json.dumps, records(2, 3))),
+        "payments.json": json.dumps(records(4, 5), indent=2),
+        "more.jsonl": "\n\n".join(map(json.dumps, records(6, 7))),
+        "one per line 100%.jsonl": "[\n" + ",\n".join(map(json.dumps, records(8, 9))) + "\n]\n",
+        "object": json.dumps(records(10)[0], indent=0),
+        "arrays.txt": f"{json.dumps(records(11))}\n{json.dumps(records(12, 13))}",
+        "empty.json": "",
+    }
+    for name, body in bodies.items():
+        upload(tmp_path, name, body)
+    assert tuples(read_raw(spark, PAYMENTS, str(tmp_path)), "payment_id") == list(zip(range(1, 14)))
+    write_records(tmp_path / "beside.parquet", PAYMENTS, records(14))
+    assert tuples(read_raw(spark, PAYMENTS, str(tmp_path)), "payment_id") == list(zip(range(1, 15)))
+
+
+def test_whole_numbers_may_be_written_as_decimals_and_a_number_zero_is_no_text(spark, tmp_path):
+    body = '[{{"product_id": {}, "product_name": "lamp", "category": {}, "price": 2, "inventory_level": {}}}]'
+    cases = {
+        ("7.0", '"0"', "12.0"): (7, "accepted"),
+        ("9007199254740993.0", '"home"', "1.2e1"): (9007199254740993, "accepted"),
+        ("7.5", '"home"', "1"): (None, "bad_record"),
+        ('"7"', '"home"', "1.0"): (None, "bad_record"),
+        ("8", "0", "1"): (8, "bad_record"),
+    }
+    for number, values in enumerate(cases):
+        upload(tmp_path / "products", f"{number}.json", body.format(*values))
+    judged = read_raw_batches(spark, str(tmp_path)).join(validate_raw_batches(spark, str(tmp_path)), "object_key")
+    assert [row[1:] for row in tuples(judged, "object_key", "record_id", "verdict")] == list(cases.values())
+
+    upload(tmp_path / "lines", "a", '{"order_id": 1, "order_items": [{"product_id": 2.0, "quantity": 3E0}, null]}')
+    items = read_raw(spark, ORDERS, f"{tmp_path}/lines")
+    assert tuples(items, "order_id", "order_items.product_id", "order_items.quantity") == [(1, [2, None], [3, None])]
+
+
+@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
+def test_schema_drift_equals_walking_the_records_by_hand(spark, request, shop):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+    def walk(path, value):
+        yield path, kinds.get(type(value), "number")
+        for name, inner in value.items() if isinstance(value, dict) else ():
+            yield from walk(f"{path}.{name}", inner)
+        for inner in value if isinstance(value, list) else ():
+            yield from walk(f"{path}[]", inner)
+
+    folder, files = request.getfixturevalue(shop), defaultdict(list)
+    names = {entity.name: entity.schema.names for entity in ENTITIES}
+    for row in query_raw_zone(folder, statement("uploaded_files")):
+        for fields in map(json.loads, row["records"] or ()):
+            shown = {field for name, value in fields.items() for field in walk(name, value)}
+            for field in shown | {(name, "absent") for name in names[row["entity"]] if name not in fields}:
+                files[(row["entity"], *field)].append(row["object_key"])
+    result = tuples(raw_schema_drift(spark, folder), "entity", "field_path", "json_type", "record_count", "file_count")
+    assert result == sorted((*field, len(keys), len(set(keys))) for field, keys in files.items())
+
+
+def test_drift_verdicts_at_any_depth(spark, tmp_path):
+    body = '{"order_id": 1, "order_id": "x", "order_items": [{"quantity": null}, 4], "Extra": [[{"a": [true]}]]}'
+    upload(tmp_path / "orders", "orders_batch_1_20240102_010000.json", body)
+    drift = raw_schema_drift(spark, str(tmp_path))
+    assert tuples(drift.where("verdict <> 'absent'"), "field_path", "json_type", "verdict") == [
+        ("Extra", "array", "undeclared"),
+        ("Extra[]", "array", "undeclared"),
+        ("Extra[][]", "object", "undeclared"),
+        ("Extra[][].a", "array", "undeclared"),
+        ("Extra[][].a[]", "boolean", "undeclared"),
+        ("order_id", "string", "mistyped"),
+        ("order_items", "array", "ok"),
+        ("order_items[]", "number", "mistyped"),
+        ("order_items[]", "object", "ok"),
+        ("order_items[].quantity", "null", "ok"),
+    ]
+    assert set(tuples(drift, "first_seen", "last_seen")) == {(date(2024, 1, 2),) * 2}
+
+
 def test_export_limits_the_records_per_file(spark, tmp_path, odd_shop):
     export_records(RawZone(spark, odd_shop).read(CUSTOMERS), CUSTOMERS, str(tmp_path), records_per_file=200)
     for file_format in ("json", "csv", "parquet"):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 from tillhouse.operators.graph import connected_components, nearest_sources
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -25,7 +25,9 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark):
     assert tuples(result) == sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
-def test_nearest_source_is_the_smallest_at_the_fewest_hops(spark):
+@pytest.mark.parametrize("hops_per_fold", [2, 100])
+def test_nearest_source_is_the_smallest_at_the_fewest_hops(spark, monkeypatch, hops_per_fold):
+    monkeypatch.setattr("tillhouse.operators.graph.HOPS_PER_FOLD", hops_per_fold)
     rng = random.Random(6)
     memberships = {(rng.randrange(90), rng.randrange(60)) for _ in range(130)}
     sources = [3, 40, 41, 77, 500]
@@ -42,4 +44,4 @@ def test_nearest_source_is_the_smallest_at_the_fewest_hops(spark):
         found = found | layer
     result = nearest_sources(frame(spark, "node int, hub int", memberships), frame(spark, "node int", zip(sources)))
     assert tuples(result, "node", "hops", "source") == sorted((node, *way) for node, way in found.items())
-    assert max(hops for hops, _ in found.values()) > 3
+    assert max(hops for hops, _ in found.values()) > 3 and "Union" not in physical_plan(result)

@@ -8,12 +8,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.support import dicts, payment, query_raw_zone, tuples, write_raw_zone
+from tests.support import dicts, frame, payment, query_raw_zone, tuples, write_raw_zone
 from tillhouse.models.anomalies import payment_anomaly_scores
 from tillhouse.models.chargebacks import chargeback_model
 from tillhouse.models.clusters import customer_clusters
 from tillhouse.models.demand import category_demand_forecast
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import group_favourites, learn_buyer_groups, product_recommendations
 from tillhouse.models.repurchase import repurchase_model
 from tillhouse.plain_sql import statement
 
@@ -104,6 +104,14 @@ def test_recommendations(spark, shop, learnable):
         assert hits >= 1.3 * popular_hits
 
 
+def test_products_bought_together_recommend_each_other_however_far_apart_their_ids(spark):
+    bundles = [range(1, 13), range(101, 113), range(201, 213), range(301, 313), range(401, 413)]
+    rows = [(10 * kind + buyer, each) for kind, bundle in enumerate(bundles) for buyer in range(5) for each in bundle]
+    owned = frame(spark, "customer_id bigint, product_id bigint", [*rows, (99, 1), (99, 2)])
+    lists = group_favourites(learn_buyer_groups(owned), 10)
+    assert tuples(lists.where("customer_id = 99"), "product_id") == list(zip(range(3, 13)))
+
+
 def test_demand_forecast(spark, shop, learnable):
     sold = Counter()
     for row in query_raw_zone(shop, f"SELECT order_date, unnest(order_items, recursive := true) FROM ({SALES})"):

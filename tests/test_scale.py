@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from tillhouse.operators.as_of import VersionsInForce
 from tillhouse.operators.joins import lookup
-from tillhouse.queries import named_queries, reads_warehouse
-from tillhouse.session import run_together
+from tillhouse.queries import named_queries
+from tillhouse.session import checkpoint, run_together, scratch_table
+from tillhouse.sources.table import Table
 
 QUERIES = named_queries()
 
@@ -31,16 +33,43 @@ def busy_rows(spark):
     return spark.range(0, 120_000, numPartitions=8).selectExpr("id AS at", "if(id % 3 = 0, 0, id) AS key")
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_no_report_pairs_all_rows_or_sorts_them_in_one_task(spark, small_shop):
-    def check(name):
-        def run():
-            plan = physical_plan(QUERIES[name](spark, small_shop))
-            assert not re.search(r"Cartesian|NestedLoop|EvalPython|Sort .*\n.*Exchange SinglePartition", plan), name
+@pytest.fixture
+def watch_plans(spark, monkeypatch):
+    """Refuse every plan that pairs all rows or sorts them in one task, also those that are only stored on the way."""
+
+    def inspect(rows):
+        plan = physical_plan(rows)
+        assert not re.search(r"Cartesian|NestedLoop|EvalPython|Sort .*\n.*Exchange SinglePartition", plan), plan
+
+    def watch(owner, method, rows_of):
+        original = getattr(owner, method)
 
-        return run
+        def inspect_first(self, *arguments, **options):
+            inspect(rows_of(self))
+            return original(self, *arguments, **options)
 
-    run_together(spark, [check(name) for name, query in QUERIES.items() if reads_warehouse(query)])
+        monkeypatch.setattr(owner, method, inspect_first)
+
+    watch(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    for method in ("parquet", "save"):
+        watch(DataFrameWriter, method, lambda writer: writer._df)
+    return inspect
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_no_query_pairs_all_rows_or_sorts_them_in_one_task(spark, configure, small_shop, watch_plans):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    run_together(spark, [lambda query=query: watch_plans(query(spark, small_shop)) for query in QUERIES.values()])
+
+
+@pytest.mark.usefixtures("watch_plans")
+def test_a_bad_plan_cannot_hide_behind_a_checkpoint_or_a_load(spark, tmp_path, busy_rows):
+    paired = busy_rows.crossJoin(busy_rows.toDF("other_at", "other_key"))
+    ranked = busy_rows.withColumn("place", F.row_number().over(Window.orderBy("key")))
+    for store in (checkpoint, scratch_table, Table(spark, str(tmp_path)).append):
+        for rows in (paired, ranked):
+            with pytest.raises(AssertionError):
+                store(rows)
 
 
 def test_latest_records_are_chosen_before_the_shuffle_from_a_pruned_scan(spark, configure, sample_shop):

@@ -2,18 +2,20 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import odd_records
 from tests.small_shop import TODAY
-from tests.support import assert_same_rows, dicts, payment, query_raw_zone, tuples, write_records
+from tests.support import assert_same_rows, dicts, payment, query_raw_zone, record, tuples, unreadable, write_records
 from tillhouse.plain_sql import statement
 from tillhouse.plans.shop import RawShop
 from tillhouse.plans.star import DIM_CUSTOMERS
+from tillhouse.session import run_together
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS
-from tillhouse.sources.raw import RawZone
+from tillhouse.sources.raw import RawZone, raw_schema
 from tillhouse.sources.table import Table, read_table
 from tillhouse.streaming.gateways import failure_rate_stream, read_failure_rates, read_settlements, settlement_stream
 from tillhouse.streaming.order_watch import alert_stream, match_stream, read_alerts, read_matches
@@ -115,6 +117,43 @@ def test_a_newer_record_takes_back_what_the_older_one_settled(spark, tmp_path):
     assert read_settlements(spark, feed.target).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "read", "column"),
+    [(settlement_stream, read_settlements, "payment_count"), (failure_rate_stream, read_failure_rates, "event_count")],
+)
+def test_totals_stay_right_after_starting_from_a_new_checkpoint(spark, tmp_path, job, read, column):
+    feed = Feed(spark, tmp_path, [PAYMENTS], job)
+    feed.deliver([payment(1, "2024-05-01 10:00:00", payment_status="success")])
+    feed.job = lambda *arguments: job(*arguments).option("checkpointLocation", f"{tmp_path}/new_progress")
+    feed.deliver([payment(2, "2024-05-01 10:00:00", payment_status="success")])
+    assert set(tuples(read(spark, feed.target), column)) == {(2,)}
+
+
+def test_a_batch_opens_no_stored_file_of_other_ids(spark, tmp_path, small_shop):
+    def records(entities, at, *ids):
+        paid = {"payment_status": "success"}
+        return [[record(entity, each, at, **{"order_id": each, **paid}) for each in ids] for entity in entities]
+
+    def run(name, entities, job, read):
+        feed = Feed(spark, tmp_path / name, entities, job)
+        feed.deliver(*records(entities, "2024-05-02 10:00:00", 1, 7 << 22, 9 << 22))
+        with unreadable(*Path(feed.target).rglob("[pr]*22-7.*.parquet")):
+            feed.deliver(*records(entities, "2024-05-01 10:00:00", 1, 2, 9 << 22))
+        read(spark, feed.target).count()
+
+    jobs = streaming_jobs(spark, small_shop)
+    run_together(spark, [lambda name=name: run(name, *jobs[name]) for name in jobs])
+
+
+def test_a_running_dimension_stream_keeps_its_keys_unique(spark, tmp_path):
+    for number in range(3):
+        rows = [record(CUSTOMERS, each, f"2024-05-0{3 - number} 10:00:00") for each in (1, 2 + number)]
+        write_records(tmp_path / "in" / f"{number}.parquet", CUSTOMERS, rows)
+    raw = spark.readStream.schema(raw_schema(CUSTOMERS)).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    dimension_stream(raw, DIM_CUSTOMERS, f"{tmp_path}/out", TODAY).trigger(availableNow=True).start().awaitTermination()
+    assert tuples(read_table(spark, f"{tmp_path}/out"), "sk_customer") == list(zip(range(1, 7)))
+
+
 def test_records_beyond_the_lateness_limit_go_to_the_side_output(spark, tmp_path):
     feed, landed_at = Feed(spark, tmp_path, [PAYMENTS], failure_rate_stream), datetime(2024, 5, 4, 10)
     feed.deliver([payment(1, "2031-01-01 00:00:00", landed_at=datetime(2024, 5, 1))])

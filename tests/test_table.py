@@ -2,12 +2,15 @@
 
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, tuples
-from tillhouse.operators.merge import add_to_totals, insert_new, update, upsert
+from tests.support import data_files, frame, tuples, unreadable
+from tillhouse.operators.merge import STEP, add_to_totals, insert_new, update, upsert
+from tillhouse.sources import storage
+from tillhouse.sources.files import Filing
 from tillhouse.sources.storage import Location
 from tillhouse.sources.table import Table, read_table
 
@@ -135,11 +138,52 @@ def test_update_sets_only_the_given_columns_even_to_null(spark, table, rows):
     assert tuples(table.read()) == [(None, 7, 3), (1, None, 1), (2, 20, 1), (3, 30, 2), (4, 40, None), (5, 50, 2)]
 
 
-def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, rows):
-    totals = Table(spark, str(tmp_path), ["month"])
-    for batch_no, value in [(0, 1), (0, 1), (1, 10), (1, 10)]:
-        add_to_totals(totals, rows((None, value, 1), (batch_no, value, 2)), ["id", "month"], batch_no)
-    assert tuples(totals.read(), "id", "value") == [(None, 11), (0, 1), (1, 10)]
+def test_files_that_share_a_hash_slot_with_a_touched_one_are_left_alone(table, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.files.SLOTS", 1)
+    monkeypatch.setattr(storage, "PORTION", 1)
+    files = data_files(table.path)
+    upsert(table, rows((3, 31, 2), (4, 41, None)), ["id"])
+    assert tuples(table.read()) == [*STORED[:3], (3, 31, 2), (4, 41, None)]
+    assert len(files & data_files(table.path)) == 2
+
+
+def test_files_are_moved_side_by_side(table, rows, monkeypatch):
+    move, together = Location.move_to, Barrier(3, timeout=20)
+
+    def move_when_all_are_ready(source, target):
+        if target.name.endswith(".parquet"):
+            together.wait()
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_when_all_are_ready)
+    table.append(rows((7, 0, 1), (8, 0, 2), (9, 0, 3)))
+    assert table.read().count() == len(STORED) + 3
+
+
+def test_a_filed_table_opens_no_file_of_another_key_range_and_still_reads_unfiled_ones(spark, table, rows):
+    filed = Table(spark, table.path, ["month"], Filing(key="id", range_bits=4))
+    filed.append(rows((-9, 0, 1), (100, 0, 1), (200, 0, 1), (300, 0, 1)))
+    (other_range,) = Path(table.path).glob("month=1/r4-12.*")
+    with unreadable(other_range):
+        upsert(filed, rows((None, 1, 3), (-9, 1, 1), (100, 1, 2), (300, 1, 1)), ["id"])
+    assert tuples(table.read()) == [(None, 1, 3), (-9, 1, 1), *STORED[1:], (100, 1, 2), (200, 0, 1), (300, 1, 1)]
+
+
+def test_entries_count_once_even_if_a_run_stops_between_ledger_and_totals(spark, tmp_path, rows):
+    totals, ledger = Table(spark, f"{tmp_path}/totals"), Table(spark, f"{tmp_path}/ledger", filing=Filing(STEP))
+
+    def per_month(entries):
+        return entries.groupBy("month").agg(F.sum("value").alias("value"))
+
+    def stop(entries):
+        raise Stopped
+
+    add_to_totals(totals, ledger, rows((1, 1, None)), per_month, ["month"])
+    with pytest.raises(Stopped):
+        add_to_totals(totals, ledger, rows((2, 10, None)), stop, ["month"])
+    for entries in (rows((3, 100, 2)), rows()):
+        add_to_totals(totals, ledger, entries, per_month, ["month"])
+    assert tuples(totals.read(), "month", "value") == [(None, 11), (2, 100)]
 
 
 def test_a_delta_folder_is_never_taken_for_plain_parquet(spark, table):

@@ -1,19 +1,29 @@
 """The nightly run and the jobs around it: reports, repetition, failure, repair and serving."""
 
-from datetime import date
+import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.small_shop import AUGUST, JULY, TODAY, small_records
-from tests.support import assert_same_rows, data_files, dicts, tuples, write_raw_zone
-from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact
-from tillhouse.plans.repair import add_late_versions, rekey_fact, repair_warehouse
-from tillhouse.plans.serving import preview, register_star, registered_partitions, show_star
+from tests.support import assert_same_rows, data_files, dicts, order, payment, tuples, write_raw_zone
+from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact, read_status_counts
+from tillhouse.plans.erasure import erase_accounts
+from tillhouse.plans.repair import add_late_versions, recover_late_facts, rekey_fact, repair_warehouse
+from tillhouse.plans.serving import (
+    create_star_views,
+    preview,
+    register_star,
+    registered_partitions,
+    show_star,
+    star_partitions,
+    sync_star,
+)
 from tillhouse.plans.shop import open_shop
 from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDERS, FACT_PAYMENTS, STAR
 from tillhouse.plans.warehouse import Warehouse, run_warehouse
-from tillhouse.queries import named_queries, reads_warehouse
+from tillhouse.queries import named_queries, reads_warehouse, run_query
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import list_partitions, register_table, sync_partitions
 from tillhouse.sources.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS
@@ -75,7 +85,9 @@ def test_loads_report_their_rows(spark, tmp_path, warehouse):
     report = load_dimension(spark, DIM_CUSTOMERS, warehouse.path(CUSTOMERS), f"{tmp_path}/customers")
     assert report == DimensionReport(total_rows=4, active_rows=2, active_percent=50)
     months = {"payment_year=2024/payment_month=3": 1, "payment_year=2024/payment_month=7": 1}
-    assert load(FACT_PAYMENTS, "payments") == FactReport(2, 0, months, {"failed": 1, "success": 1})
+    assert load(FACT_PAYMENTS, "payments") == FactReport(2, 0, months)
+    statuses = read_status_counts(spark, f"{tmp_path}/payments")
+    assert tuples(statuses, "payment_status", "row_count") == [("failed", 1), ("success", 1)]
     assert load(FACT_ORDERS, "matched").dropped_rows == 1
     assert load(FACT_ORDERS, "all", keep_unmatched=True).dropped_rows == 0
     assert tuples(read_table(spark, f"{tmp_path}/all").where("sk_customer IS NULL"), "order_id") == [(13,)]
@@ -89,6 +101,99 @@ def test_missing_or_equal_paths_are_refused(spark, source, target):
         load_fact(spark, FACT_ORDERS, source, "/data/dimension", target)
 
 
+def test_every_status_is_counted_however_many_there_are(spark, tmp_path):
+    payments = [payment(n, "2024-05-01 10:00:00", customer_id=1, payment_status=f"code {n % 70}") for n in range(90)]
+    raw_dir = write_raw_zone(tmp_path / "raw", customers=small_records()["customers"], payments=payments)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.load(RawZone(spark, raw_dir), TODAY, [FACT_PAYMENTS])
+    counts = [row["row_count"] for row in dicts(read_status_counts(spark, warehouse.path(FACT_PAYMENTS)))]
+    assert (len(counts), sum(counts)) == (70, 90)
+
+
+@pytest.fixture(scope="module")
+def loaded_twice(spark, tmp_path_factory):
+    """A raw zone, its warehouse after two nights, and the customer files and catalog partitions after the first.
+
+    In between, order 12 loses its lines, order 16 keeps only an unknown product, and order 17 loses its customer.
+    """
+    records, folder = small_records(), tmp_path_factory.mktemp("twice")
+    records["customers"][1] |= {"created_at": "2024-01-06 10:00:00", "landed_at": datetime(2024, 1, 7)}
+    records["customers"][3] |= {"is_active": False, "last_login_date": "2024-04-01"}
+    records["products"][1] |= {"last_updated": "2024-12-01 00:00:00"}
+    sale = {name: records["orders"][2][name] for name in ("customer_id", "order_status", "total_amount", "order_items")}
+    sale["delivery_address"] = "9 Made-up Road"
+    changes = {12: {"order_items": []}, 16: {"order_items": [{"product_id": 99}]}, 17: {"customer_id": 99}}
+    for order_id, change in changes.items():
+        records["orders"].append(order(order_id, "2024-04-20 10:00:00", **sale))
+        records["orders"].append(order(order_id, "2024-08-02 10:00:00", **sale | change))
+    raw_dir, warehouse = write_raw_zone(folder / "raw", **records), Warehouse(spark, f"{folder}/warehouse")
+
+    warehouse.load(RawZone(spark, raw_dir, Landed(before=JULY)), JULY, STAR)
+    register_star(warehouse, "twice")
+    first = data_files(warehouse.path(DIM_CUSTOMERS)), star_partitions(spark, "twice")
+    warehouse.load(RawZone(spark, raw_dir), TODAY, STAR)
+    return raw_dir, warehouse, *first
+
+
+def test_reports_follow_withdrawn_lines_and_a_later_day(spark, loaded_twice):
+    raw_dir, warehouse, *_ = loaded_twice
+    names = """
+        category_sales category_sales_restated gross_margin_as_sold item_catalog_audit product_catalog_flags
+        quality_flag_summary customer_order_history
+    """
+
+    def compare(name):
+        locations = warehouse.base, raw_dir
+        return lambda: assert_same_rows(*(dicts(run_query(spark, name, each, date(2026, 1, 1))) for each in locations))
+
+    run_together(spark, [compare(name) for name in names.split()])
+    create_star_views(warehouse)
+    assert tuples(spark.table("current_order_items"), "order_id") == [(11,), (13,), (14,), (17,)]
+
+
+def test_a_second_load_leaves_the_files_of_closed_versions_alone(spark, loaded_twice):
+    _, warehouse, first_files, _ = loaded_twice
+    january = {name for name in first_files if "month=1/" in name}
+    (kept,) = january & data_files(warehouse.path(DIM_CUSTOMERS))
+    assert len(january) == 2
+    assert tuples(spark.read.parquet(f"{warehouse.path(DIM_CUSTOMERS)}/{kept}"), "address") == [("1 Quay",)]
+
+
+def test_a_recovery_without_missed_rows_only_reports(loaded_twice):
+    warehouse = loaded_twice[1]
+    files, reports = table_files(warehouse), recover_late_facts(warehouse)
+    assert [(report.loaded_rows, report.dropped_rows) for report in reports.values()] == [(0, 2), (0, 2), (0, 0)]
+    assert table_files(warehouse) == files
+
+
+def test_erasure_goes_by_the_given_day_and_is_not_undone(spark, tmp_path, loaded_twice):
+    warehouse = Warehouse(spark, shutil.copytree(loaded_twice[1].base, f"{tmp_path}/copy"))
+    assert erase_accounts(warehouse, TODAY).isEmpty()
+    assert tuples(erase_accounts(warehouse, date(2026, 1, 1)), "customer_id") == [(2,)]
+    addressed = warehouse.read(FACT_ORDERS).where("delivery_address IS NOT NULL")
+    assert addressed.isEmpty() and tuples(warehouse.read(DIM_CUSTOMERS).where("email IS NULL"), "customer_id") == [(2,)]
+
+    files = table_files(warehouse)
+    warehouse.load(RawZone(spark, loaded_twice[0]), TODAY, STAR)
+    erase_accounts(warehouse, date(2026, 1, 1))
+    assert table_files(warehouse) == files
+
+
+def test_the_star_listing_gains_new_partitions_and_loses_removed_ones(spark, tmp_path, loaded_twice):
+    def of_orders(listing):
+        return tuples(listing.where("table_name = 'orders'"), "partition_year", "partition_month")
+
+    assert of_orders(loaded_twice[3]) == of_orders(star_partitions(spark, "twice")) == [(2024, 3), (2024, 4)]
+    sync_star(spark, "twice")
+    assert of_orders(star_partitions(spark, "twice")) == [(None, None), (2024, 3), (2024, 4), (2024, 8)]
+
+    warehouse = Warehouse(spark, shutil.copytree(loaded_twice[1].base, f"{tmp_path}/copy"))
+    register_star(warehouse, "retired")
+    warehouse.open(FACT_ORDERS).remove_partition(2024, 3)
+    sync_star(spark, "retired")
+    assert of_orders(star_partitions(spark, "retired")) == [(None, None), (2024, 4), (2024, 8)]
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         run_warehouse(spark, f"{tmp_path}/no_raw_zone", f"{tmp_path}/warehouse", TODAY)

@@ -107,11 +107,10 @@ def product_recommendations(
     """New products for everyone who bought before ``cutoff``. The hits after it are logged beside popularity's."""
     bought = scratch_table(first_purchases(order_lines(open_shop(spark, location).purchases(["product_id"]))))
     owned, later = bought.where(F.col("bought_on") < cutoff), bought.where(F.col("bought_on") >= cutoff)
-    favourites, popular = run_together(
-        spark,
-        [lambda: group_favourites(learn_buyer_groups(owned), length), lambda: scratch_table(popular_lists(owned, length))],
+    grouped, popular = run_together(
+        spark, [lambda: learn_buyer_groups(owned), lambda: scratch_table(popular_lists(owned, length))]
     )
-    lists = scratch_table(filled_up(favourites, popular, length))
+    lists = scratch_table(filled_up(group_favourites(grouped, length), popular, length))
     hits = run_together(spark, [lambda: count_hits(lists, later), lambda: count_hits(popular, later)])
     logger.info("Recommendations hit for %d customers, the popularity ranking for %d", *hits)
     return lists

@@ -112,7 +112,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 
 
 def basket_tiles(members: DataFrame, words: DataFrame) -> DataFrame:
-    """Lists of about ``TILE_SIDE`` ``items`` and ``words`` at most, in which each member meets each word of its basket."""
+    """Pairs of lists, ``items`` and ``words`` of about ``TILE_SIDE``, in which members meet their baskets' words."""
     blocks = F.ceil(F.col("size") / TILE_SIDE)
 
     def in_blocks(rows: DataFrame, name: str, *columns: str) -> DataFrame:

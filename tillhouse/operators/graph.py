@@ -67,12 +67,16 @@ def _advance(memberships: DataFrame, frontier: DataFrame) -> list[DataFrame]:
 
     The memberships are sorted once by node and once by hub, so a hop shuffles only its layer and writes once.
     """
-    tasks = max(1, memberships.count() // _MEMBERSHIPS_PER_TASK) + 1
-    by_node, by_hub = (memberships.repartition(tasks, key).sortWithinPartitions(key).persist() for key in ("node", "hub"))
+    tasks = 2 + memberships.count() // _MEMBERSHIPS_PER_TASK
+
+    def sorted_by(key: str) -> DataFrame:
+        return memberships.repartition(tasks, key).sortWithinPartitions(key).persist()
 
     def pass_on(senders: DataFrame, links: DataFrame, sender: str, receiver: str) -> DataFrame:
-        return links.join(senders, sender).groupBy(receiver).agg(*(F.min(name).alias(name) for name in ("source", "hops")))
+        nearest = [F.min(name).alias(name) for name in ("source", "hops")]
+        return links.join(senders, sender).groupBy(receiver).agg(*nearest)
 
+    by_node, by_hub = sorted_by("node"), sorted_by("hub")
     try:
         layers = [frontier]
         while len(layers) == 1 or len(layers) <= HOPS_PER_FOLD and not layers[-1].isEmpty():

@@ -51,7 +51,11 @@ def upsert(
 
 
 def update(
-    table: Table, changes: DataFrame, keys: Sequence[str], inserts: DataFrame | None = None, within: Column | None = None
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    inserts: DataFrame | None = None,
+    within: Column | None = None,
 ) -> None:
     """Set the other columns of ``changes`` on the stored rows with their keys, and add ``inserts`` in the same load.
 
@@ -71,7 +75,11 @@ def update(
 
 
 def add_to_totals(
-    totals: Table, ledger: Table, entries: DataFrame, increments_of: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    totals: Table,
+    ledger: Table,
+    entries: DataFrame,
+    increments_of: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
 ) -> None:
     """Note new ``entries`` in a ledger, and add their increments to the totals of their keys; other columns are summed.
 

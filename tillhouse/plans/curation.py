@@ -66,7 +66,8 @@ def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_n
     if mark is None:
         table.append(build_history(newer, layout))
     elif not newer.isEmpty():
-        is_active = table.filing.part(True) if table.filing.apart_by == layout.active_flag else F.col(layout.active_flag)
+        filed_apart = table.filing.apart_by == layout.active_flag
+        is_active = table.filing.part(True) if filed_apart else F.col(layout.active_flag)
         changes = extend_history(table.read().where(is_active), newer, layout, greatest.get(layout.key, 0))
         update(table, changes.closed, [layout.record_key], inserts=changes.added, within=is_active)
 
@@ -126,9 +127,9 @@ def load_fact(
     require_distinct_paths(spark, source=source, dimension=dimension, target=target)
     entity = fact.entity
     table = Table(spark, target, entity.partition_by)
+    versions = read_table(spark, dimension)
     greatest, keys = run_together(
-        spark,
-        [lambda: table.greatest("created_at", "load_no"), lambda: fact.dimension.in_force(read_table(spark, dimension))],
+        spark, [lambda: table.greatest("created_at", "load_no"), lambda: fact.dimension.in_force(versions)]
     )
     load_no, is_new = _load_no(load_no, greatest), _after("created_at", None if ignore_mark else greatest["created_at"])
     new_records = read_table(spark, source).where(is_new)

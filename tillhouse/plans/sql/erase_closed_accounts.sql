@@ -13,7 +13,8 @@ details(record_uuid, customer_id, personal_values, contact, amount, entity) AS (
     SELECT order_uuid, customer_id, list_count([uploaded.delivery_address, uploaded.delivery_postal_code]),
         uploaded.delivery_address, total_amount, 'orders'
     FROM order_records
-    JOIN (SELECT DISTINCT order_uuid, delivery_address, delivery_postal_code FROM raw_orders) uploaded USING (order_uuid)
+    JOIN (SELECT DISTINCT order_uuid, delivery_address, delivery_postal_code FROM raw_orders) uploaded
+        USING (order_uuid)
     UNION ALL
     SELECT payment_uuid, customer_id, list_count([ip_address, user_agent]), ip_address, order_amount, 'payments'
     FROM payment_records

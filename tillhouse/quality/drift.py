@@ -47,7 +47,8 @@ def fields_of(record_text: Column, expected_names: Column) -> Column:
         return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
     def walk_from(members: Column) -> Column:
-        absent = F.transform(F.array_except(expected_names, F.map_keys(members)), lambda name: F.struct(name, F.lit("absent")))
+        missing = F.array_except(expected_names, F.map_keys(members))
+        absent = F.transform(missing, lambda name: F.struct(name, F.lit("absent")))
         start = F.struct(_named(members, F.lit("")).alias("level"), absent.cast(_FIELDS).alias("seen"))
         most_levels = F.regexp_count(record_text, F.lit(r"[{\[]"))
         return F.aggregate(F.sequence(F.lit(1), most_levels), start, descend)["seen"]

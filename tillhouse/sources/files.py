@@ -24,7 +24,8 @@ def in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     """
     (slots,) = files.agg(F.expr(f"collect_set(pmod(xxhash64(path), {SLOTS}))")).first()
     likely = scan.where(f"pmod(xxhash64({FILE_PATH}), {SLOTS}) IN ({', '.join(map(str, slots))})" if slots else "false")
-    return likely.withColumn("_file", F.col(FILE_PATH)).join(files.select("path").toDF("_file"), "_file", "left_semi").drop("_file")
+    named = likely.withColumn("_file", F.col(FILE_PATH))
+    return named.join(files.select("path").toDF("_file"), "_file", "left_semi").drop("_file")
 
 
 @dataclass(frozen=True)

@@ -93,14 +93,11 @@ def _read_json(spark: SparkSession, entity: Entity, source: str, landed: Landed)
     text = F.col("value")
     own_time = F.when(text.contains('"landed_at"'), F.from_json(text, "landed_at timestamp_ntz")["landed_at"])
     dated = lines.select(text.alias("body"), F.coalesce(own_time, file_landing_time()).alias("landed_at"))
+    damaged = F.when(F.col("record_texts").isNull(), F.col("body")).alias(_DAMAGED)
     line_records = (
         split_uploads(landed.select(in_files(dated, layouts.where("is_lines"))))
-        .select("landed_at", F.explode(F.coalesce("record_texts", F.array(F.lit("{}")))).alias("text"), "record_texts", "body")
-        .select(
-            F.inline(F.array(parse_record(F.col("text"), entity))),
-            "landed_at",
-            F.when(F.col("record_texts").isNull(), F.col("body")).alias(_DAMAGED),
-        )
+        .select("landed_at", damaged, F.explode(F.coalesce("record_texts", F.array(F.lit("{}")))).alias("text"))
+        .select(F.inline(F.array(parse_record(F.col("text"), entity))), "landed_at", _DAMAGED)
     )
     return with_record_identity(line_records.unionByName(documents, allowMissingColumns=True), entity).drop(_DAMAGED)
 

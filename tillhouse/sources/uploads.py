@@ -52,8 +52,9 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     present = [entity for entity in ENTITIES if (root / entity.name).exists()]
     if not present:
         raise FileNotFoundError(f"{location} holds neither {UPLOAD_TABLE} nor a folder named after an entity.")
-    files = [read_whole_files(spark, entity, f"{root}/{entity.name}", _UPLOADS) for entity in present]
-    empty = [_empty_files(spark, entity, root / entity.name) for entity in present if (root / entity.name).count(_UPLOADS)]
+    folders = {entity: root / entity.name for entity in present}
+    files = [read_whole_files(spark, entity, str(folder), _UPLOADS) for entity, folder in folders.items()]
+    empty = [_empty_files(spark, entity, folder) for entity, folder in folders.items() if folder.count(_UPLOADS)]
     return union_all(files + empty)
 
 
