@@ -75,6 +75,12 @@ def test_versions_placed_in_any_order_give_the_same_periods_and_stable_keys(spar
         assert sorted(key for key, _ in keys) == list(range(1, end + 1))
 
 
+def test_a_nightly_load_between_two_placements_gives_no_key_twice(spark, table):
+    for load, record in [(place_versions, (1, 10, "a")), (load_history, (2, 20, "b")), (place_versions, (3, 5, "c"))]:
+        load(frame(spark, f"{SCHEMA}, load_no int", [(*record, True, 1)]), table, LAYOUT)
+    assert tuples(table.read(), "sk_id", "uuid") == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_columns_take_the_callers_names_and_the_key_is_optional(spark, table):
     layout = replace(LAYOUT, keyed=False, valid_from="since", valid_to="until", active_flag="current")
     place_versions(frame(spark, SCHEMA, [(1, 20, "b", False)]), table, layout)

@@ -148,7 +148,7 @@ def test_reports_follow_withdrawn_lines_and_a_later_day(spark, loaded_twice):
 
     run_together(spark, [compare(name) for name in names.split()])
     create_star_views(warehouse)
-    assert tuples(spark.table("current_order_items"), "order_id") == [(11,), (13,), (14,), (17,)]
+    assert tuples(spark.table("current_order_items"), "order_id") == [(11,), (13,), (14,), (17,), (17,)]
 
 
 def test_a_second_load_leaves_the_files_of_closed_versions_alone(spark, loaded_twice):

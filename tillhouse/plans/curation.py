@@ -27,7 +27,8 @@ from tillhouse.sources.table import Table, read_table
 
 logger = logging.getLogger(__name__)
 
-# Two small tables that lie in a fact's folder, out of its readers' sight.
+# A note in a history's folder and two small tables in a fact's, out of their readers' sight.
+_GREATEST_KEY = "_greatest_key"
 _STATUS_COUNTS = "_rows_per_status/table"
 _WITHDRAWALS = "_withdrawals/table"
 
@@ -63,6 +64,7 @@ def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_n
     greatest = table.greatest(layout.time_column, "load_no", *[layout.key] * layout.keyed)
     mark = greatest[layout.time_column]
     newer = records.where(_after(layout.time_column, mark)).withColumn("load_no", F.lit(_load_no(load_no, greatest)))
+    _take_noted_key(table)
     if mark is None:
         table.append(build_history(newer, layout))
     elif not newer.isEmpty():
@@ -72,24 +74,26 @@ def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_n
         update(table, changes.closed, [layout.record_key], inserts=changes.added, within=is_active)
 
 
-def place_versions(records: DataFrame, table: Table, layout: HistoryLayout, greatest_key: int | None = None) -> int:
+def place_versions(records: DataFrame, table: Table, layout: HistoryLayout) -> None:
     """Put records of any age into a history, whatever its high-water mark. Those it holds already are ignored.
 
-    New versions get consecutive keys after the greatest stored one, and the last is returned. A caller that passes
-    it back as ``greatest_key`` saves the only look at ids other than those of ``records``.
+    New versions get consecutive keys after the greatest stored one. That is noted for the next call, which then reads
+    nothing but the ranges of its own ids.
     """
     if not table.exists():
         table.append(build_history(checkpoint(records), layout))
-        return table.read().count()
-    stored = table.near(records)
-    unseen = placeable(records, layout).join(stored, layout.record_key, "left_anti")
+        greatest_key = table.read().count()
+    else:
+        stored, greatest_key = table.near(records), _take_noted_key(table)
+        unseen = placeable(records, layout).join(stored, layout.record_key, "left_anti")
+        if layout.keyed:
+            greatest_key = greatest_key or table.greatest(layout.key)[layout.key] or 0
+            unseen = numbered(unseen, layout.order, layout.key, first=greatest_key + 1)
+            greatest_key += unseen.count()
+        changes = extend_history(stored, unseen, replace(layout, keyed=False))
+        update(table, changes.closed, [layout.id_column, layout.record_key], inserts=changes.added)
     if layout.keyed:
-        greatest_key = greatest_key or table.greatest(layout.key)[layout.key] or 0
-        unseen = numbered(unseen, layout.order, layout.key, first=greatest_key + 1)
-        greatest_key += unseen.count()
-    changes = extend_history(stored, unseen, replace(layout, keyed=False))
-    update(table, changes.closed, [layout.id_column, layout.record_key], inserts=changes.added)
-    return greatest_key or 0
+        (Location(table.spark, table.path) / _GREATEST_KEY).write_draft(f"{greatest_key}\n")
 
 
 def load_dimension(
@@ -173,6 +177,16 @@ def _after(column: str, mark: str | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > mark
 
 
+def _take_noted_key(table: Table) -> int | None:
+    """The greatest key if it is noted. The note is blanked, since the load that follows outdates it and may stop."""
+    note = Location(table.spark, table.path) / _GREATEST_KEY
+    if not note.exists():
+        return None
+    text = note.read_text()
+    note.write_draft("")
+    return int(text) if text.endswith("\n") else None
+
+
 def _load_no(given: int | None, greatest: dict) -> int:
     return (greatest["load_no"] or 0) + 1 if given is None else given
 

@@ -85,12 +85,16 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a short note. It appears whole or not at all."""
         draft = self._extended(f".{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
+        draft.write_draft(text)
+        draft.move_to(self)
+
+    def write_draft(self, text: str) -> None:
+        """Write or rewrite a short note in place. A stop may leave it cut off, which its reader must be able to tell."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is still free."""

@@ -138,7 +138,7 @@ class Table:
             yield self.spark.read.schema(rows.schema).parquet(f"{load}/rows").drop(_LABEL)
             present = (name for name in replacing if name.endswith(".parquet") or (self._root / name).exists())
             for number, names in enumerate(portions(present)):
-                (load / f"replaced/{number}").write_text(json.dumps(names))
+                (load / f"replaced/{number}").write_draft(json.dumps(names))
             if _labels(load) or (load / "replaced").exists() or not self.exists():
                 layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
                 (load / _READY).write_text(json.dumps(layout | {"filing": asdict(self.filing)}))

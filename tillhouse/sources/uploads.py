@@ -76,9 +76,11 @@ def split_uploads(files: DataFrame) -> DataFrame:
         & F.forall(objects, lambda element: element.isNotNull())
         & (~lone_object | (F.array_size(objects) == 1))
     )
+    # Splitting passes numbers with a point through a double, which would round a long id.
+    exact = F.regexp_replace(as_array, r'("(?<=\w")\s*:\s*-?\d{16,})\.0+(?=\s*[,}])', "$1")
     return (
         files.withColumn("_outline", F.from_json(sealed, "array<array<struct<seal: string>>>", _STRICT_JSON))
-        .withColumn("record_texts", F.when(readable, F.from_json(as_array, "array<string>", _STRICT_JSON)))
+        .withColumn("record_texts", F.when(readable, F.from_json(exact, "array<string>", _STRICT_JSON)))
         .drop("_outline")
     )
 

@@ -55,13 +55,10 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
 def dimension_stream(raw: DataFrame, dimension: Dimension, target: str, today: date) -> DataStreamWriter:
     """Keep the type 2 dimension at ``target`` up to date, placing late versions where they belong."""
     entity, layout = dimension.entity, dimension.layout
-    # The greatest key after the last batch that succeeded. Only the first batch of a run has to look it up.
-    remembered: dict[str, int] = {}
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         records = clean_rows(drop_copies(batch, entity.uuid), entity, today)
-        table = open_history(batch.sparkSession, target, entity.partition_by, layout)
-        remembered[layout.key] = place_versions(records, table, layout, remembered.pop(layout.key, None))
+        place_versions(records, open_history(batch.sparkSession, target, entity.partition_by, layout), layout)
 
     return for_each_batch(raw, target, merge)
 
