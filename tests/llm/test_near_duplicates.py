@@ -50,7 +50,9 @@ def test_components_of_a_chain_and_a_star(spark, monkeypatch, last_links):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_no_link_is_lost_among_texts_near_the_threshold(spark):
+@pytest.mark.parametrize("few_stars", [0, 1000])
+def test_no_link_is_lost_among_texts_near_the_threshold(spark, monkeypatch, few_stars):
+    monkeypatch.setattr(near_duplicates, "FEW_STARS", few_stars)
     rng = random.Random(8)
     texts = [variant(rng, prose(family, 100), rng.randrange(2, 6)) for family in range(4) for _ in range(20)]
     texts += [variant(rng, prose(family, 100), rng.randrange(1, 3)) for family in range(4) for _ in range(20)]
@@ -91,6 +93,12 @@ def test_large_groups_and_boilerplate_make_few_pairs(spark, monkeypatch):
     assert drop_near_duplicates(documents(spark, enumerate(texts))).count() == 1002
     assert sum(compared) < 10 * len(texts)
 
+    # These are hardly linked but through their original, which comes last and so is the centre of no bucket.
+    compared.clear()
+    texts = [variant(rng, prose("loose", 200), 4) for _ in range(1500)] + [prose("loose", 200)]
+    assert drop_near_duplicates(documents(spark, enumerate(texts))).count() == 1
+    assert sum(compared) < 40 * len(texts)
+
 
 def test_odd_rows(spark):
     rows = [*odd_documents(), (910, ""), (None, prose("twice", 40))]

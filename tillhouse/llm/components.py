@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_table
@@ -20,15 +20,12 @@ def components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``node``, ``neighbour``; longs) with one node of its ``component``.
 
     In the first pass every node merges into the smallest of its neighbourhood, which collapses the stars. Further
-    passes choose by hash, which halves even a chain. Each pass is written to the shared folder.
+    passes choose by hash, which halves even a chain. Each pass is written to the shared folder, as ``links``
+    should have been.
     """
-    links, merges = scratch_table(links), []
+    merges = []
     for seed in count():
-        nearby = links.select(F.explode(F.array("node", "neighbour")).alias("end"), "node", "neighbour")
-        rank = (lambda node: F.xxhash64(F.lit(seed), node)) if seed else F.col
-        better = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-        choices = nearby.select(F.col("end").alias("node"), better.alias("choice"))
-        leaders = scratch_table(choices.groupBy("node").agg(F.min_by("choice", rank("choice")).alias("component")))
+        leaders = scratch_table(_leaders(links, seed))
         merges.append(leaders)
         links = scratch_table(
             links.join(leaders, "node")
@@ -51,6 +48,15 @@ def merge_labels(labelled: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("_merged", "component")).select(labelled.columns)
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    better = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    choices = links.select(F.explode(F.array("node", "neighbour")).alias("node"), better.alias("choice"))
+    return choices.groupBy("node").agg(F.min_by("choice", rank("choice")).alias("component"))
+
+
 def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[int, int] = {}
 

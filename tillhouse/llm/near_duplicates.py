@@ -10,7 +10,9 @@ Every link is confirmed on the full sets. Buckets are never collected, so one ma
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from tillhouse.llm.minhash import band_buckets, shingle_sets, signatures
 from tillhouse.operators.joins import lookup
 from tillhouse.session import scratch_table
 
+# The last, exact step begins once a text is in no more stars than this on average. Results don't depend on it.
+FEW_STARS = 50
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -77,16 +82,14 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = _sketched_nodes(docs, likeness)
     spokes = _stars(nodes)
     sets = _sets(docs, nodes, spokes, likeness)
-    star_components = components(_confirmed(spokes.select("node", "neighbour"), sets, likeness))
+    star_components = components(scratch_table(_confirmed(spokes.select("node", "neighbour"), sets, likeness)))
 
     def labelled(rows: DataFrame) -> DataFrame:
         return merge_labels(rows.withColumn("component", F.col("node")), star_components)
 
     members = labelled(nodes.drop("buckets"))
     prefixes = _prefixes(_in_split_buckets(labelled(spokes.drop("neighbour"))).join(sets, "node"), likeness)
-    bridges = scratch_table(_confirmed(_outsider_stars(prefixes, likeness), sets, likeness))
-    if not bridges.isEmpty():
-        merges = components(bridges.select("component", "other_component").toDF("node", "neighbour"))
+    for merges in _remaining_merges(prefixes, sets, likeness):
         members = merge_labels(members, merges)
 
     members = scratch_table(members)
@@ -170,16 +173,45 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _outsider_stars(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """All pairs across components that can still be links. A shingle's main component is never paired up."""
-    main = (
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    )
-    outsiders = lookup(prefixes, main, ["shingle"], "inner").where("component <> main").select(prefixes.columns)
-    centres = outsiders.toDF("shingle", "neighbour", "other_component", "other_size", "other_rest")
+def _remaining_merges(prefixes: DataFrame, sets: DataFrame, likeness: Likeness) -> Iterator[DataFrame]:
+    """The merges of components, one after the other, that all links between the texts of ``prefixes`` amount to.
+
+    In the end every text outside a shingle's main component is the centre of a star, so the main one is never paired
+    up. While that would be too many stars, one centre per shingle is tried first, until it merges nothing any more.
+    """
+    for attempt in count():
+        sides = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
+        main = F.max_by("component", F.struct("count", "component")).alias("main")
+        spread = sides.agg(main, F.sum("count").alias("members"), (F.sum("count") - F.max("count")).alias("outsiders"))
+        spread = scratch_table(spread.where("outsiders > 0"))
+        (stars_each,) = spread.selectExpr("sum(members * double(outsiders)) / sum(members)").first()
+        if stars_each is None:
+            return
+        if stars_each <= FEW_STARS:
+            break
+        merges = _merges_around(_most_typical(prefixes, attempt), prefixes, sets, likeness)
+        if merges is None:
+            break
+        yield merges
+        prefixes = scratch_table(merge_labels(prefixes, merges))
+
+    outsiders = prefixes.join(spread, "shingle").where("component <> main")
+    if (merges := _merges_around(outsiders, prefixes, sets, likeness)) is not None:
+        yield merges
+
+
+def _most_typical(prefixes: DataFrame, seed: int) -> DataFrame:
+    """For each shingle one of the texts that have the least of their own, and so the most likely links."""
+    merit = F.struct(F.col("rest") / F.col("size"), F.xxhash64(F.lit(seed), "node"))
+    return prefixes.groupBy("shingle").agg(F.max_by(F.struct("*"), merit).alias("best")).select("best.*")
+
+
+def _merges_around(centres: DataFrame, prefixes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame | None:
+    """The components that join if each centre is compared with its shingle's texts of other components, if any."""
+    centres = centres.select("shingle", "node", "component", "size", "rest").hint("rebalance")
+    centres = centres.toDF("shingle", "neighbour", "other_component", "other_size", "other_rest")
     possible = likeness.reached_by(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
-    pairs = prefixes.join(centres.hint("rebalance"), "shingle").where("component <> other_component").where(possible)
-    return pairs.select("node", "neighbour", "component", "other_component")
+    pairs = prefixes.join(centres, "shingle").where("component <> other_component").where(possible)
+    links = _confirmed(pairs.select("node", "neighbour", "component", "other_component"), sets, likeness)
+    bridges = scratch_table(links.select("component", "other_component").toDF("node", "neighbour"))
+    return None if bridges.isEmpty() else components(bridges)
