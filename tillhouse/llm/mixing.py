@@ -71,7 +71,9 @@ def mix_sources(docs: DataFrame, tokens: Column, recipe: Recipe, total_tokens: i
         total_tokens = leaves.agg(F.sum("leaf_tokens")).first()[0] or 0
 
     chosen = _token_prefixes(sized, scratch_table(leaf_budgets(leaves, recipe, total_tokens)), recipe.seed)
-    rows = one_row_per(docs.withColumn(name, key).drop("epoch", "n_tokens", "tokens_taken"), name)
+    # With the very same type on both sides, the join reuses the shuffle that thins out repeated rows.
+    keyed = docs.withColumn(name, key.cast(chosen.schema["key"].dataType))
+    rows = one_row_per(keyed.drop("epoch", "n_tokens", "tokens_taken"), name)
     return rows.join(chosen.withColumnRenamed("key", name), name).drop(name)
 
 
