@@ -5,6 +5,7 @@ import pytest
 from tests.llm.support import query_corpus
 from tests.support import assert_same_rows, dicts
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.plain_sql import statement
 from tillhouse.session import run_together
 
@@ -25,16 +26,10 @@ def test_query_equals_its_statement(spark, request, query, corpus):
 
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    every_query = [
-        queries.document_secrets,
-        queries.mixed_documents,
-        queries.document_toxicity,
-        queries.document_groups,
-        queries.document_quality,
-        queries.document_contamination,
-        queries.deduplicated_lines,
-        queries.document_languages,
-        queries.archived_pages,
-    ]
-    results = run_together(spark, [lambda query=query: dicts(query(spark, empty_corpus)) for query in every_query])
-    assert not any(results)
+    jobs = [lambda query=query: dicts(query(spark, empty_corpus)) for query in queries.QUERIES]
+    assert not any(run_together(spark, jobs))
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path, odd_corpus):
+    main(["document_quality", odd_corpus, f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(query_corpus(odd_corpus, "FROM documents"))

@@ -129,3 +129,16 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     archive_pages(read_table(spark, corpus_dir, "pages"), folder, datetime.now(timezone.utc))
     return index_pages(read_archives(spark, folder))
+
+
+QUERIES = (
+    document_secrets,
+    mixed_documents,
+    document_toxicity,
+    document_groups,
+    document_quality,
+    document_contamination,
+    deduplicated_lines,
+    document_languages,
+    archived_pages,
+)
