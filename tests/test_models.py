@@ -105,7 +105,7 @@ def test_recommendations(spark, shop, learnable):
 
 
 def test_products_bought_together_recommend_each_other_however_far_apart_their_ids(spark):
-    bundles = [range(1, 13), range(101, 113), range(201, 213), range(301, 313), range(401, 413)]
+    bundles = [range(first, first + 12) for first in range(1, 2000, 100)]
     rows = [(10 * kind + buyer, each) for kind, bundle in enumerate(bundles) for buyer in range(5) for each in bundle]
     owned = frame(spark, "customer_id bigint, product_id bigint", [*rows, (99, 1), (99, 2)])
     lists = group_favourites(learn_buyer_groups(owned), 10)

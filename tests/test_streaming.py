@@ -131,7 +131,7 @@ def test_totals_stay_right_after_starting_from_a_new_checkpoint(spark, tmp_path,
 
 def test_a_batch_opens_no_stored_file_of_other_ids(spark, tmp_path, small_shop):
     def records(entities, at, *ids):
-        paid = {"payment_status": "success"}
+        paid = {"payment_status": "success", "payment_date": at[:10]}
         return [[record(entity, each, at, **{"order_id": each, **paid}) for each in ids] for entity in entities]
 
     def run(name, entities, job, read):
