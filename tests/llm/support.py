@@ -20,7 +20,7 @@ SYLLABLES = {
 # Names that operators give their working columns, and two that are hard to quote.
 CLASHING = (
     "key _key _key_ _place _guess _verdict _runs _digest _first_id digest node component sequence index count path "
-    "words lines rank first size terms toxic payload target at a.b c`d"
+    "_removed words lines rank first size terms toxic payload target at a.b c`d"
 ).split()
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import FULL_DOCUMENTS, documents, odd_documents, prose
+from tests.llm.support import FULL_DOCUMENTS, assert_extra_columns_survive, documents, odd_documents, prose
 from tests.support import dicts
 from tillhouse.session import scratch_table
 
@@ -29,9 +29,10 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, corpus):
     odd = [(*row, None, None, None) for row in odd_documents() if row[0] not in (906, -5_000_000_000)]
     docs, ids, gone = documents(spark, ROWS + odd, FULL_DOCUMENTS), {row[0] for row in ROWS + odd}, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = scratch_table(stage(spark, docs, corpus))
+        types, docs = docs.dtypes, scratch_table(stage(spark, docs, corpus))
         rows = dicts(docs)
-        assert docs.columns == corpus_pipeline.COLUMNS
+        assert docs.dtypes == types
+        assert_extra_columns_survive(rows)
         gone[name], ids = ids - {row["doc_id"] for row in rows}, {row["doc_id"] for row in rows}
     assert gone == {
         "language_id": {100, 900, 901, 902, 907},
@@ -50,4 +51,4 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, corpus):
 
 def test_an_empty_corpus_runs_through(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
-    assert result.isEmpty() and result.columns[:5] == corpus_pipeline.COLUMNS
+    assert result.isEmpty() and result.columns[5:] == ["domain", "epoch", "n_tokens", "tokens_taken"]

@@ -33,25 +33,20 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     and a text that loses nothing, such as a null or empty one, is returned as it was. Rows that agree in id and text
     are one document, not copies of each other.
     """
-    name = spare_name(docs, "_runs")
-    run = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("end"))
-    runs = repeated_runs(docs, min_lines, min_chars).groupBy("key").agg(F.sort_array(F.collect_list(run)).alias(name))
+    return _shortened(docs, "n_removed_lines", min_lines, min_chars)
 
-    def previous_end(index: Column) -> Column:
-        return F.coalesce(F.get(name, index - 1)["end"], F.lit(0))
-
-    def between_runs(lines: Column) -> Column:
-        def gap(start: Column, index: Column) -> Column:
-            return F.slice(lines, previous_end(index) + 1, F.greatest(start - previous_end(index), F.lit(0)))
 
-        return F.array_join(F.flatten(F.transform(F.array_append(F.col(name)["start"], F.size(lines)), gap)), "\n")
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+    """:func:`remove_repeated_lines` as a filter that keeps the columns: rows that lose their last word go as well.
 
-    removed = F.transform(name, lambda one, index: one["end"] - F.greatest(one["start"], previous_end(index)))
-    results = {
-        "text": F.when(F.col(name).isNull(), F.col("text")).otherwise(let(_lines(), between_runs)),
-        "n_removed_lines": F.aggregate(F.coalesce(removed, F.array()), F.lit(0).cast("long"), lambda a, b: a + b),
-    }
-    return attach(docs, document_key(), runs).withColumns(results).drop(name)
+    A column ``n_chars`` is counted anew where the text has changed.
+    """
+    name = spare_name(docs, "_removed")
+    unchanged = F.col(name) == 0
+    kept = _shortened(docs, name, min_lines, min_chars).where(unchanged | F.col("text").rlike(WORD))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(unchanged, F.col("n_chars")).otherwise(F.length("text")))
+    return kept.drop(name)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -87,6 +82,28 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
     )
 
 
+def _shortened(docs: DataFrame, count_name: str, min_lines: int, min_chars: int) -> DataFrame:
+    name = spare_name(docs, "_runs")
+    run = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("end"))
+    runs = repeated_runs(docs, min_lines, min_chars).groupBy("key").agg(F.sort_array(F.collect_list(run)).alias(name))
+
+    def previous_end(index: Column) -> Column:
+        return F.coalesce(F.get(name, index - 1)["end"], F.lit(0))
+
+    def between_runs(lines: Column) -> Column:
+        def gap(start: Column, index: Column) -> Column:
+            return F.slice(lines, previous_end(index) + 1, F.greatest(start - previous_end(index), F.lit(0)))
+
+        return F.array_join(F.flatten(F.transform(F.array_append(F.col(name)["start"], F.size(lines)), gap)), "\n")
+
+    removed = F.transform(name, lambda one, index: one["end"] - F.greatest(one["start"], previous_end(index)))
+    results = {
+        "text": F.when(F.col(name).isNull(), F.col("text")).otherwise(let(_lines(), between_runs)),
+        count_name: F.aggregate(F.coalesce(removed, F.array()), F.lit(0).cast("long"), lambda a, b: a + b),
+    }
+    return attach(docs, document_key(), runs).withColumns(results).drop(name)
+
+
 def _lines() -> Column:
     return F.split(text_or_empty(), _LINE_START)
 

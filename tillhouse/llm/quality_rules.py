@@ -20,7 +20,7 @@ REPEAT_WINDOW = 8
 BASE_MIN_WORDS = 20
 BASE_MAX_REPEAT_PERCENT = 30
 
-# The most common function words of English, German, French and Spanish.
+# The most common function words of English, German, French and Spanish. Other languages need their own.
 STOP_WORDS = (
     "a and are as at be by for from have in is it of on that the this to was with "
     "als auf das dem den der des die ein eine für ist mit nicht sich und von zu "
