@@ -1,57 +1,49 @@
 """From raw documents to a training mixture: language ID, line dedup, near dedup, decontamination and mixing.
 
 A stage takes the session, the documents that the previous one kept, and the corpus folder. All but the last return
-``COLUMNS`` and nothing else. Any of these may be null, and no documents give no documents.
+the columns that they were given: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any others, whatever
+their names. Any value may be null, texts are processed whole, and no documents give no documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, read_table
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.language import keep_identified
-from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import corpus_language_model, usual_mixture
 from tillhouse.session import prepare, scratch_table
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or a clear language, null ones too, and fill in a missing ``lang``."""
-    return keep_identified(docs.select(COLUMNS), corpus_language_model(spark, sf_dir))
+    """Drop texts that are null or not clearly in a language that the corpus has labels for; fill a null ``lang``."""
+    return keep_identified(docs, corpus_language_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that consisted of nothing else."""
+    """Delete later copies of runs of lines, and documents of nothing else. Null texts and repeated rows stay."""
     prepare(spark)
-    shortened = F.col("n_removed_lines") > 0
-    return (
-        remove_repeated_lines(docs.select(COLUMNS))
-        .where(~shortened | F.col("text").rlike(WORD))
-        .withColumn("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("n_chars")))
-        .select(COLUMNS)
-    )
+    return drop_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows, one with the smallest id."""
+    """Keep one row of each group of near duplicates or repeated rows, one with the smallest id. Empty texts stay."""
     prepare(spark)
-    return drop_near_duplicates(docs.select(COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    return drop_contaminated(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a passage of the benchmark, each with its repeated rows. Null texts stay."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the usual mixture: one row per document and epoch, with its domain and its tokens."""
+    """Draw the usual mixture: one row per document and epoch. Repeated rows count once, and empty texts go."""
     prepare(spark)
-    return usual_mixture(docs.select(COLUMNS))
+    return usual_mixture(docs)
 
 
 STAGES = [
