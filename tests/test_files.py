@@ -1,5 +1,6 @@
 """Files in and out: uploaded batches, JSON Lines and exports. The damaged files are made up for the tests."""
 
+import gzip
 import json
 from collections import defaultdict
 from datetime import date, datetime
@@ -91,7 +92,8 @@ def test_a_raw_folder_is_read_whole_whatever_its_layouts_and_names(spark, tmp_pa
         upload(tmp_path, name, body)
     assert tuples(read_raw(spark, PAYMENTS, str(tmp_path)), "payment_id") == list(zip(range(1, 14)))
     write_records(tmp_path / "beside.parquet", PAYMENTS, records(14))
-    assert tuples(read_raw(spark, PAYMENTS, str(tmp_path)), "payment_id") == list(zip(range(1, 15)))
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(json.dumps(records(15)).encode()))
+    assert tuples(read_raw(spark, PAYMENTS, str(tmp_path)), "payment_id") == list(zip(range(1, 16)))
 
 
 def test_whole_numbers_may_be_written_as_decimals_and_a_number_zero_is_no_text(spark, tmp_path):

@@ -23,6 +23,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still has a file for each month to write, which one task would do one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a name that a JSON object repeats, the last value counts, as it does when records are parsed by a schema.
@@ -67,14 +69,15 @@ def prepare(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset and get a temporary folder instead.
+    Only a session that runs on one machine may leave it unset and get a folder that ends with it instead.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = f"{tempfile.gettempdir()}/tillhouse-{uuid.uuid4().hex}"
+        Location(spark, folder).make_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

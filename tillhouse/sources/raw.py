@@ -18,8 +18,8 @@ from tillhouse.sources.uploads import (
     STAMP_PATTERN,
     file_landing_time,
     parse_record,
-    read_whole_files,
     split_uploads,
+    upload_columns,
     upload_records,
 )
 
@@ -81,14 +81,16 @@ def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed =
 
 def _read_json(spark: SparkSession, entity: Entity, source: str, landed: Landed) -> DataFrame:
     """Each file by the reader that its content calls for. JSON Lines stay splittable, so they may be of any size."""
-    is_json = ~F.col("_metadata.file_name").endswith(".parquet")
-    is_dated = F.col("_metadata.file_name").rlike(STAMP_PATTERN)
-    lines = spark.read.text(source).where(is_json & (~is_dated | landed.includes(file_landing_time())))
+    name = F.col("_metadata.file_name")
+    is_json, has_landed = ~name.endswith(".parquet"), landed.includes(file_landing_time())
+    # A line may state its own time of landing, so only a file that is dated by its name can be skipped unread.
+    lines = spark.read.text(source).where(is_json & (has_landed | ~name.rlike(STAMP_PATTERN)))
     lines = lines.where(F.col("value").rlike(r"\S"))
     layouts = scratch_table(_layouts(lines))
 
-    whole = landed.select(read_whole_files(spark, entity, source))
-    documents = upload_records(split_uploads(in_files(whole, layouts.where("NOT is_lines"))), entity).drop("object_key")
+    whole = spark.read.text(source, wholetext=True).where(is_json & has_landed)
+    files = whole.select(*upload_columns(entity, F.col(FILE_PATH), file_landing_time(), F.col("value")))
+    documents = upload_records(split_uploads(in_files(files, layouts.where("NOT is_lines"))), entity).drop("object_key")
 
     text = F.col("value")
     own_time = F.when(text.contains('"landed_at"'), F.from_json(text, "landed_at timestamp_ntz")["landed_at"])

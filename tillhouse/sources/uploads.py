@@ -20,6 +20,7 @@ from tillhouse.sources.storage import Location
 UPLOAD_TABLE = "raw_batch_files.parquet"
 UPLOAD_SCHEMA = "object_key string, entity string, landed_at timestamp_ntz, body string"
 
+_EXACT = DecimalType(38, 18)
 _UPLOADS = "*.json"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,11 +29,14 @@ STAMP_PATTERN = r"_(\d{8}_\d{6})\.json$"
 _STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 
-def read_whole_files(spark: SparkSession, entity: Entity, source: str, pattern: str = "*") -> DataFrame:
-    """The files of a folder whose names match a glob pattern, as one entity's uploads."""
-    prepare(spark)
-    files = spark.read.load(source, format="binaryFile", pathGlobFilter=pattern)
-    return files.select(*_upload_columns(entity, F.col(FILE_PATH), file_landing_time(), F.col("content")))
+def upload_columns(entity: Entity, name: Column, landed_at: Column, content: Column) -> list[Column]:
+    """A file as a row of uploads."""
+    return [
+        name.alias("object_key"),
+        F.lit(entity.name).alias("entity"),
+        landed_at.alias("landed_at"),
+        content.cast("string").alias("body"),
+    ]
 
 
 def file_landing_time() -> Column:
@@ -53,7 +57,7 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     if not present:
         raise FileNotFoundError(f"{location} holds neither {UPLOAD_TABLE} nor a folder named after an entity.")
     folders = {entity: root / entity.name for entity in present}
-    files = [read_whole_files(spark, entity, str(folder), _UPLOADS) for entity, folder in folders.items()]
+    files = [_files_with_content(spark, entity, folder) for entity, folder in folders.items()]
     empty = [_empty_files(spark, entity, folder) for entity, folder in folders.items() if folder.count(_UPLOADS)]
     return union_all(files + empty)
 
@@ -92,7 +96,7 @@ def parse_record(text: Column, entity: Entity) -> Column:
     only JSON numbers give, and with decimals, which lose no digit.
     """
     as_doubles, as_decimals = (
-        F.from_json(text, _with_wholes_as(number, entity.schema), _STRICT_JSON) for number in (NUMBER, DecimalType(38, 18))
+        F.from_json(text, _with_wholes_as(number, entity.schema), _STRICT_JSON) for number in (NUMBER, _EXACT)
     )
     mended = let(as_doubles, lambda rough: let(as_decimals, lambda exact: _whole_again(rough, exact, entity.schema)))
     names = "|".join(_whole_fields(entity.schema))
@@ -142,6 +146,14 @@ def _whole_again(rough: Column, exact: Column, declared: DataType) -> Column:
     return F.when(rough.isNotNull() & (exact == F.floor(exact)), exact.try_cast(WHOLE))
 
 
+def _scan(spark: SparkSession, folder: Location) -> DataFrame:
+    return spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_UPLOADS)
+
+
+def _files_with_content(spark: SparkSession, entity: Entity, folder: Location) -> DataFrame:
+    return _scan(spark, folder).select(*upload_columns(entity, F.col(FILE_PATH), file_landing_time(), F.col("content")))
+
+
 def _empty_files(spark: SparkSession, entity: Entity, folder: Location) -> DataFrame:
     """The files of zero bytes, for which a DataFrame reader gives no row. They are failed uploads all the same.
 
@@ -152,20 +164,11 @@ def _empty_files(spark: SparkSession, entity: Entity, folder: Location) -> DataF
     names.getNumPartitions()
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
-    unread = listed.subtract(spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_UPLOADS).select("path"))
+    unread = listed.subtract(_scan(spark, folder).select("path"))
     name = F.col("value")
-    return unread.select(*_upload_columns(entity, name, _landing_time(name, F.current_timestamp()), F.lit("")))
+    return unread.select(*upload_columns(entity, name, _landing_time(name, F.current_timestamp()), F.lit("")))
 
 
 def _landing_time(name: Column, written: Column) -> Column:
     stamp = F.try_to_timestamp(F.regexp_extract(name, STAMP_PATTERN, 1), F.lit(_STAMP_FORMAT))
     return F.coalesce(stamp, written).cast("timestamp_ntz")
-
-
-def _upload_columns(entity: Entity, name: Column, landed_at: Column, content: Column) -> list[Column]:
-    return [
-        name.alias("object_key"),
-        F.lit(entity.name).alias("entity"),
-        landed_at.alias("landed_at"),
-        content.cast("string").alias("body"),
-    ]
