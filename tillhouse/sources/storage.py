@@ -89,7 +89,7 @@ class Location:
         draft.move_to(self)
 
     def write_draft(self, text: str) -> None:
-        """Write or rewrite a short note in place. A stop may leave it cut off, which its reader must be able to tell."""
+        """Write or rewrite a short note in place. A stop may cut it off, which its reader must allow for."""
         stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
