@@ -47,6 +47,23 @@ def test_pairs_are_learned_that_no_linear_model_can(spark):
     assert accuracy(rank=8) > 0.97 and accuracy(rank=0) < 0.8
 
 
+def test_an_insult_is_known_in_a_form_that_was_never_labelled(spark):
+    endings = ["", "s", "ish", "ed"]
+    rows = [(n, prose(n, 20) + f" grumblewort{endings[n // 4 % 4]}" * (n % 4 == 0)) for n in range(200)]
+    labels = frame(spark, LABELS, [(number, int(number % 4 == 0)) for number in range(200)])
+    model = train_toxicity_model(frame(spark, DOCUMENTS, rows), labels)
+    unseen = frame(spark, DOCUMENTS, [(1, f"{prose(300, 20)} Grumbleworting!"), (2, f"{prose(300, 20)} wording!")])
+    assert tuples(score_toxicity(unseen, model), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("max_rows", [200, 4000])
+def test_a_score_is_the_share_among_all_labels_however_the_sample_thins_them(spark, max_rows):
+    docs = frame(spark, DOCUMENTS, [(number, "all alike") for number in range(2000)])
+    labels = frame(spark, LABELS, [(number, int(number % 10 == 0)) for number in range(2000)])
+    model = train_toxicity_model(docs, labels, Training(max_rows=max_rows))
+    assert score_toxicity(docs, model).first()["score"] == pytest.approx(0.1, abs=0.02)
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     rows = [(number, prose(number, 20) + " you" + ",GRUMBLEWORT" * (number % 4 == 0)) for number in range(200)]
     labels = [(number, int(number % 4 == 0)) for number in range(200)]

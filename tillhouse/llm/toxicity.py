@@ -1,13 +1,14 @@
 """Scoring texts for toxicity with a factorization machine over the hashed terms that they contain.
 
 Unlike additive weights, it can learn that two terms are toxic only together, such as an insult and the name of a
-group. Terms count by presence and are not divided by length, so an insult in a long text weighs as much as in a
-short one. The model is fitted on a bounded sample and then scores all texts in one pass without a shuffle.
+group. The terms are words and their stems, so that an insult is known in forms that no labelled text holds. They
+count by presence and are not divided by length, so an insult in a long text weighs as much as in a short one. The
+model is fitted on a bounded sample and then scores all texts in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import hash_strings, list_array, over_texts, ranges, split_words, tally
+from tillhouse.llm.arrays import hash_strings, list_array, over_texts, ranges, scramble, split_words, tally
 from tillhouse.llm.corpus import document_key
 from tillhouse.llm.factorization import FactorizationMachine, fit_machine
 from tillhouse.session import scratch_table
@@ -23,6 +24,9 @@ from tillhouse.session import scratch_table
 TERM_BITS = 31
 MIN_DOCUMENTS = 2
 
+# A word's first so many characters stand for its stem, which needs no rules for any one language.
+STEM_LENGTHS = (4, 6)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,7 +41,7 @@ class Training:
     max_cells: int = 8_000_000
     max_terms: int = 2048
     rank: int = 8
-    penalty: float = 1.0
+    penalty: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -53,8 +57,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 
     An id with both is toxic, repeated rows count once, and null ids and labels are ignored. If the sample has no
     toxic or no harmless document, there is nothing to tell apart: every text then scores its share of toxic ones.
+    Where the sample thins one label out more than the other, the odds are corrected (King and Zeng, 2001), so a
+    score means the same however many labels there are.
     """
-    rows, terms, toxic = _sample(docs, labels, training)
+    verdicts = scratch_table(
+        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    )
+    rows, terms, toxic = _sample(docs, verdicts, training)
     if toxic.all() or not toxic.any():
         constant = FactorizationMachine(np.inf if toxic.any() else -np.inf, np.zeros(0), np.zeros((0, 0)))
         return ToxicityModel(np.zeros(0, np.int32), constant)
@@ -62,7 +73,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     is_known, features = _find(known, terms)
     # As in the adaptive lasso, a term that is much commoner under one label is cheaper to use.
     penalties = training.penalty / np.maximum(np.abs(log_ratios), 0.25)
-    return ToxicityModel(known, fit_machine(rows[is_known], features, toxic.astype(float), penalties, training.rank))
+    machine = fit_machine(rows[is_known], features, toxic.astype(float), penalties, training.rank)
+    labelled = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic_thinning, harmless_thinning = (max(n / (training.max_rows // 2), 1) for n in labelled)
+    return ToxicityModel(known, replace(machine, bias=machine.bias + np.log(toxic_thinning / harmless_thinning)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -78,31 +92,38 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the hash of one of its terms, which are runs of letters and digits."""
+    """The distinct pairs of a row and the hash of one of its terms."""
     rows, words = split_words(texts)
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pM\pN]+")
-    real = pc.not_equal(parts.flatten(), "")
-    hashes = (hash_strings(parts.flatten().filter(real)) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    sizes = np.bincount(pc.list_parent_indices(parts).filter(real).to_numpy(), minlength=len(parts))
+    sizes, hashes = _terms_of_words(words.dictionary)
     used = words.indices.to_numpy()
+    hashes = (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
     terms = hashes[ranges((np.cumsum(sizes) - sizes)[used], sizes[used])]
     cells, _ = tally(np.repeat(rows, sizes[used]) << TERM_BITS | terms)
     return cells >> TERM_BITS, (cells & ((1 << TERM_BITS) - 1)).astype(np.int32)
 
 
+def _terms_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many terms each word has, and their hashes: one for each run of letters and digits, and for its stems."""
+    parts = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+")
+    runs, word_of = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    lengths = pc.utf8_length(runs).to_numpy()
+    owners, hashes = [word_of[lengths > 0]], [hash_strings(runs.filter(lengths > 0))]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(runs.filter(lengths >= length), 0, length).dictionary_encode()
+        owners.append(word_of[lengths >= length])
+        hashes.append(scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
+    owners = np.concatenate(owners)
+    return np.bincount(owners, minlength=len(words)), np.concatenate(hashes)[np.argsort(owners, kind="stable")]
+
+
 def _find(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the terms are known, and the places of those among the known ones."""
     places = pc.index_in(terms, pa.array(known))
     return places.is_valid().to_numpy(False), places.drop_null().to_numpy()
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sample(docs: DataFrame, verdicts: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sample's pairs of a row and a term, and whether each row is toxic."""
-    verdicts = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    )
     toxic, harmless = (
         verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(training.max_rows // 2)
         for label in (True, False)
