@@ -10,8 +10,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import dicts, tuples
+from tillhouse.llm import page_archive
 from tillhouse.llm.page_archive import archive_pages, index_pages
 from tillhouse.llm.warc import CHUNK_COLUMNS, header, read_archives, write_archives
 
@@ -60,6 +61,23 @@ def test_the_files_are_plain_warc(archived):
     assert records[5][0]["WARC-Date"] == "2024-05-01T12:00:00Z"
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_copies_of_a_large_payload_are_shuffled_as_chunks_and_stored_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def inspect_and_write(chunks, *arguments, **options):
+        plans.append(chunks._jdf.queryExecution().executedPlan().toString())
+        return write_archives(chunks, *arguments, **options)
+
+    monkeypatch.setattr(page_archive, "write_archives", inspect_and_write)
+    htmls = [prose(number, 3000) for number in range(4)]
+    rows = [(number, "u", htmls[number % 4]) for number in range(60)]
+    archive_pages(documents(spark, rows, PAGES), str(tmp_path), NOON, chunk_bytes=100)
+    index = tuples(index_pages(read_archives(spark, str(tmp_path))), "page_id", "payload_digest", "refers_to")
+    assert index == [(n, hashlib.sha256(html.encode()).hexdigest(), n % 4 if n > 3 else None) for n, _, html in rows]
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial\n(.*(Sort|Project).*\n)+.*Generate", plans[0])
+
+
 def test_a_shuffled_chunk_table_is_written_again_and_a_revisit_may_lose_its_response(spark, tmp_path, archived):
     chunks = read_archives(spark, str(archived[0]), chunk_bytes=64).where(header("Page-ID") != "3")
     assert write_archives(chunks.repartition(5), str(tmp_path)) == 5

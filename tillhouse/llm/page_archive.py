@@ -1,10 +1,13 @@
-"""Archiving web pages as WARC records, with each repeated payload stored only once."""
+"""Archiving web pages as WARC records, with each repeated payload stored only once.
+
+Payloads are cut into chunks in the task that reads them, so no shuffle, sort or Python worker holds a whole one.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import text_or_empty
@@ -41,12 +44,15 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, chunk_by
     large = captures.where(F.col("payload").isNull()).drop("payload")
     originals = large.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
 
-    payloads = pages.where(~is_small).select("digest", "payload").dropDuplicates(["digest"])
-    responses = payloads.join(originals.select("digest", F.col("original").alias("capture")), "digest")
+    chunks = _distinct_payloads(pages.where(~is_small), chunk_bytes)
+    # A merge join keeps the chunks of a record in their partition. A broadcast of them might not.
+    responses = chunks.join(originals.select("digest", F.col("original").alias("capture")).hint("merge"), "digest")
     revisits = lookup(large, originals.where("copies > 1"), ["digest"], "inner").where("capture <> original")
-    light = revisits.unionByName(captures.where(F.col("payload").isNotNull()), allowMissingColumns=True)
-    records = _as_records(responses.unionByName(light, allowMissingColumns=True), captured_at)
-    return write_archives(split_payloads(records, chunk_bytes), folder, in_order=True)
+    small = captures.where(F.col("payload").isNotNull())
+    light = revisits.withColumn("payload", F.lit(b"")).unionByName(small, allowMissingColumns=True)
+    in_order = responses.sortWithinPartitions("digest", "chunk_no")
+    records = in_order.unionByName(split_payloads(light, chunk_bytes), allowMissingColumns=True)
+    return write_archives(_with_headers(records, captured_at), folder, in_order=True)
 
 
 def index_pages(chunks: DataFrame) -> DataFrame:
@@ -74,7 +80,14 @@ def index_pages(chunks: DataFrame) -> DataFrame:
     return responses.unionByName(revisits.join(stored, "stored_as", "left")).drop("stored_as")
 
 
-def _as_records(captures: DataFrame, captured_at: datetime) -> DataFrame:
+def _distinct_payloads(pages: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of one copy of each payload, in one partition. Each input task drops its other copies first."""
+    copies = pages.select("digest", F.monotonically_increasing_id().alias("copy"), "payload")
+    place = F.rank().over(Window.partitionBy("digest").orderBy("copy"))
+    return split_payloads(copies, chunk_bytes).withColumn("place", place).where("place = 1").drop("copy", "place")
+
+
+def _with_headers(chunks: DataFrame, captured_at: datetime) -> DataFrame:
     date = F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
 
     def record_id(capture: str) -> Column:
@@ -95,11 +108,8 @@ def _as_records(captures: DataFrame, captured_at: datetime) -> DataFrame:
         PAGE_ID_HEADER: F.col("capture.page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
-    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")}
+    length = F.when(~is_revisit, F.col("payload_bytes"))
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": length}
     http_head = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), header_lines(http_fields), F.lit("\r\n"))
-    return captures.withColumn("record_id", record_id("capture")).select(
-        "record_id",
-        header_lines(headers).alias("headers"),
-        http_head.cast("binary").alias("http_head"),
-        F.coalesce("payload", F.lit(b"")).alias("payload"),
-    )
+    heads = {"headers": header_lines(headers), "http_head": http_head.cast("binary")}
+    return chunks.withColumn("record_id", record_id("capture")).withColumns(heads)

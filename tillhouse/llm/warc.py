@@ -69,12 +69,15 @@ def header_lines(fields: dict[str, Column]) -> Column:
 
 
 def split_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of rows with ``record_id``, ``headers``, ``http_head`` and a binary ``payload``."""
+    """One row per chunk of the binary ``payload``, which gives way to ``payload_bytes``, ``chunk_no`` and ``data``.
+
+    Other columns are repeated, so rows with ``record_id``, ``headers`` and ``http_head`` become a chunk table.
+    """
     size = F.octet_length("payload").cast("long")
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("payload"), F.lit(1)), F.lit(chunk_bytes))
     pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    sized = records.select("record_id", "headers", "http_head", size.alias("payload_bytes"), pieces.alias("pieces"))
-    return sized.select("*", F.posexplode("pieces").alias("chunk_no", "data")).select(*CHUNK_COLUMNS)
+    cut = records.drop("chunk_no", "data").withColumns({"payload_bytes": size, "payload": pieces})
+    return cut.select("*", F.posexplode("payload").alias("chunk_no", "data")).drop("payload")
 
 
 def write_archives(chunks: DataFrame, folder: str, in_order: bool = False) -> int:
