@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extra_columns_survive, documents, odd_documents
 from tests.support import dicts, frame, tuples
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources
 from tillhouse.llm.tokens import SPLIT_PATTERN, VOCABULARY_NAME, token_count
 
@@ -61,6 +62,20 @@ def test_budgets_add_up_and_are_the_exact_shares_but_for_rounding(spark):
     assert all(abs(budgets[leaf] - exact[leaf]) < 3 for leaf in exact)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_large_family_is_settled_by_its_few_kinds(spark, monkeypatch):
+    settled, fill_kinds = [], mixing._fill_kinds
+
+    def count_and_fill(kinds):
+        settled.append(kinds.count())
+        return fill_kinds(kinds)
+
+    monkeypatch.setattr(mixing, "_fill_kinds", count_and_fill)
+    sizes = {(f"host{number:05}",): (2, 50, 90)[number % 3] for number in range(9000)}
+    budgets = budgets_of(spark, sizes, Recipe(levels=("source",), max_epochs=1), 3000 * 2 + 6000 * 10 + 1234)
+    assert Counter(budgets.values()) == {2: 3000, 10: 6000 - 1234, 11: 1234} and settled == [3]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_each_leaf_gives_whole_epochs_and_then_a_seeded_prefix(spark):
     rng = random.Random(11)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import document_key, one_row_per, spare_name
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.session import scratch_table
 
@@ -106,22 +107,42 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe, total_tokens: int) -> DataFr
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
+    """Give each node its ``budget``. A family may have millions of members, as when every host is a source.
+
+    So siblings of the same capacity and weight are settled together as one *kind*. There are few kinds, since n
+    different capacities take more than n * n / 2 tokens. Where not all of a kind round up, the first by path do.
+    """
+    kind = ["parent", "capacity", "weight"]
+    kinds = _fill_kinds(nodes.groupBy(*kind, "to_share").agg(F.count("*").alias("members")))
+    settled = lookup(nodes, kinds.select(*kind, "each", "rounded_up"), kind, "inner").withColumn("one", F.lit(1))
+    placed = with_preceding(settled, kind, ["path"], F.sum, "one", "place")
+    rounds_up = F.coalesce("place", F.lit(0)) < F.col("rounded_up")
+    return placed.withColumn("budget", F.least(F.col("each") + rounds_up.cast("long"), F.col("capacity")))
+
+
+def _fill_kinds(kinds: DataFrame) -> DataFrame:
     """Water-filling: all siblings get the same tokens per weight, but for those that are full before that.
 
     If the siblings that fill first are full, the rest share what is left. The true level is the highest of these
-    trial levels. Fractions of tokens go to the largest remainders.
+    trial levels. Every member gets ``each`` tokens, and the fractions go to the kinds with the largest remainders.
     """
+
+    def of_all(name: str) -> Column:
+        return F.col("members") * F.col(name)
+
     family = Window.partitionBy("parent")
-    filling = family.orderBy(F.col("capacity") / F.col("weight"), "path")
-    emptying = family.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
-    left = F.col("to_share") - (F.sum("capacity").over(filling) - F.col("capacity"))
-    whole = F.floor("share")
-    by_remainder = family.orderBy(whole == F.col("capacity"), whole - F.col("share"), "path")
-    rounds_up = F.row_number().over(by_remainder) <= F.col("to_share") - F.sum(whole).over(family)
+    full_at = F.col("capacity") / F.col("weight")
+    filling = family.orderBy(full_at, "capacity", "weight")
+    emptying = family.orderBy(full_at.desc(), F.desc("capacity"), F.desc("weight"))
+    left = F.col("to_share") - (F.sum(of_all("capacity")).over(filling) - of_all("capacity"))
+    each = F.col("each")
+    by_remainder = family.orderBy(each == F.col("capacity"), each - F.col("share"), "capacity", "weight")
+    served_before = F.sum("members").over(by_remainder) - F.col("members")
     return (
-        nodes.withColumn("trial_level", left / F.sum("weight").over(emptying))
+        kinds.withColumn("trial_level", left / F.sum(of_all("weight")).over(emptying))
         .withColumn("share", F.least(F.max("trial_level").over(family) * F.col("weight"), F.col("capacity")))
-        .withColumn("budget", F.least(whole + rounds_up.cast("long"), F.col("capacity")))
+        .withColumn("each", F.floor("share"))
+        .withColumn("rounded_up", F.col("to_share") - F.sum(of_all("each")).over(family) - served_before)
     )
 
 
