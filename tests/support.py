@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -125,6 +126,13 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows, column):
+    """How many shuffles in the plan of a DataFrame carry the column."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    carried = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, re.MULTILINE)
+    return sum(column in re.findall(r"(\w+)#", columns) for columns in carried)
+
+
 def assert_same_rows(actual, expected):
     """Equal rows in any order, with equal column names and types. Doubles may differ by rounding noise."""
 

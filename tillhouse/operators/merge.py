@@ -23,7 +23,7 @@ def not_stored(table: Table, rows: DataFrame, keys: Sequence[str], within: Colum
     if not table.exists():
         return rows
     stored = table.near(rows) if within is None else table.near(rows).where(within)
-    return not_matching(rows, stored.select(*keys).distinct(), keys)
+    return not_matching(rows, stored, keys)
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> None:

@@ -50,6 +50,22 @@ def with_neighbour(
     return rows.join(neighbours, [*keys, position], "left")
 
 
+def join_in_order(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``values``, with its other columns, which the keys determine. Null equals null.
+
+    The result comes in slices that are sorted by the keys. If these begin with a table's partition columns, the one
+    shuffle of the join also gathers the rows for their files.
+    """
+    added = F.struct(*[name for name in values.columns if name not in keys])
+    return (
+        rows.unionByName(values.select(*keys, added.alias("_added")), allowMissingColumns=True)
+        .repartitionByRange(*keys)
+        .withColumn("_found", F.first("_added", ignorenulls=True).over(Window.partitionBy(*keys)))
+        .where("_added IS NULL AND _found IS NOT NULL")
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import HistoryLayout, build_history, extend_history, placeable
-from tillhouse.operators.joins import not_matching
+from tillhouse.operators.joins import matching, not_matching
 from tillhouse.operators.merge import insert_new, not_stored, update
-from tillhouse.operators.ordered import numbered
+from tillhouse.operators.ordered import join_in_order, numbered
 from tillhouse.operators.records import latest_per_key
 from tillhouse.plans.star import Dimension, Fact
-from tillhouse.session import checkpoint, run_together
+from tillhouse.session import checkpoint, run_together, scratch_table
+from tillhouse.sources.entities import Entity
 from tillhouse.sources.files import Filing
+from tillhouse.sources.places import PLACE, Marks, mark_one_per_key, placed
 from tillhouse.sources.storage import Location, require_distinct_paths
 from tillhouse.sources.table import Table, read_table
 
@@ -137,13 +139,22 @@ def load_fact(
     )
     load_no, is_new = _load_no(load_no, greatest), _after("created_at", None if ignore_mark else greatest["created_at"])
     new_records = read_table(spark, source).where(is_new)
-    latest = latest_per_key(new_records, [entity.id], entity.recency)
-    candidates = not_stored(table, fact.shape(latest), fact.merge_keys, within=is_new)
-    keyed = keys.join(candidates, "created_at", "left").withColumn("load_no", F.lit(load_no))
+    latest = offered = latest_records(new_records, entity)
+
+    # Only these columns go through the merge and the as-of join. The whole rows are shuffled once, to their files.
+    identity = list(dict.fromkeys([*entity.partition_by, *fact.merge_keys, fact.dimension.entity.id, "created_at"]))
+    candidates = not_stored(table, fact.shape(latest).select(identity), fact.merge_keys, within=is_new)
+    found = keys.join(candidates, "created_at", "left").drop("created_at")
+    if ignore_mark:
+        # Most records are stored already, and those stay out of that shuffle.
+        found = scratch_table(found)
+        offered = Marks(matching(latest, found, [entity.id])).keep(placed(new_records))
+    row_keys = [name for name in identity if name in found.columns]
+    keyed = join_in_order(fact.shape(offered.drop(*PLACE)), found, row_keys).withColumn("load_no", F.lit(load_no))
 
     # The load is computed once: its dropped rows are written too, and all that follows reads the written files.
     is_dropped = F.lit(False) if keep_unmatched else F.col(fact.dimension.key).isNull()
-    with table.loading(keyed, withhold=is_dropped) as written:
+    with table.loading(keyed, withhold=is_dropped, gather=False) as written:
         loaded = written.where(~is_dropped)
         if audit:
             audit(loaded)
@@ -152,12 +163,19 @@ def load_fact(
         if fact.status and counts:
             _store_status_counts(loaded, fact.status, target, load_no)
         if greatest["created_at"] is not None:
-            _store_withdrawals(new_records, loaded, table, entity.id, is_new)
+            _store_withdrawals(latest, loaded, table, entity.id, is_new)
     report = FactReport(sum(counts.values()), dropped, dict(sorted(counts.items())))
     logger.info("%s: %s", fact.table_name, report)
     return report
 
 
+def latest_records(scan: DataFrame, entity: Entity) -> DataFrame:
+    """Each id's latest record in a scan of its clean table, with its place. The whole records are not shuffled."""
+    records = placed(scan)
+    latest = mark_one_per_key(records, entity.id, lambda rows: latest_per_key(rows, [entity.id], entity.recency))
+    return latest.keep(records)
+
+
 def read_status_counts(spark: SparkSession, fact_path: str) -> DataFrame:
     """The ``row_count`` of every status in every load (``load_no``) that has added rows to a fact with a status."""
     return read_table(spark, f"{fact_path}/{_STATUS_COUNTS}")
@@ -196,9 +214,9 @@ def _store_status_counts(loaded: DataFrame, status: str, fact_path: str, load_no
     Table(loaded.sparkSession, f"{fact_path}/{_STATUS_COUNTS}", ["load_no"]).append(counts, [f"load_no={load_no}"])
 
 
-def _store_withdrawals(records: DataFrame, loaded: DataFrame, fact: Table, id_column: str, is_new: Column) -> None:
+def _store_withdrawals(latest: DataFrame, loaded: DataFrame, fact: Table, id_column: str, is_new: Column) -> None:
     """Note the latest records that gave no row, such as an order that lost all its lines: older rows are outdated."""
     record = [id_column, "created_at"]
-    latest = records.groupBy(id_column).agg(F.max("created_at").alias("created_at"))
-    present = loaded.select(record).union(fact.read().where(is_new).select(record)).distinct()
-    insert_new(Table(fact.spark, f"{fact.path}/{_WITHDRAWALS}"), not_matching(latest, present, record), record, is_new)
+    present = loaded.select(record).union(fact.read().where(is_new).select(record))
+    withdrawn = not_matching(latest.select(record), present, record)
+    insert_new(Table(fact.spark, f"{fact.path}/{_WITHDRAWALS}"), withdrawn, record, is_new)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import matching
 from tillhouse.session import prepare, scratch_table
 from tillhouse.sources.files import FILE_PATH, Filing, in_files
+from tillhouse.sources.places import placed
 from tillhouse.sources.storage import Location, move_all, portions
 
 logger = logging.getLogger(__name__)
@@ -96,7 +97,9 @@ class Table:
         """The stored rows that may share the filing's key with any of ``rows``. Other key ranges stay unread."""
         return self.read().where(self.filing.near(rows))
 
-    def files_holding(self, keys: DataFrame, within: Column | None = None) -> tuple[Iterator[str], DataFrame]:
+    def files_holding(
+        self, keys: DataFrame, within: Column | None = None, with_places: bool = False
+    ) -> tuple[Iterator[str], DataFrame]:
         """The names of the files that hold a row with any of the given distinct keys, and all rows of those files.
 
         Only rows that meet the condition ``within`` are looked for. The names stay in a table until they are used.
@@ -105,11 +108,15 @@ class Table:
         located = matching(searched.select(*keys.columns, F.col(FILE_PATH).alias("_file")), keys, keys.columns)
         files = scratch_table(located.select("_file").distinct().toDF("path"))
         names = files.select(F.substring_index("path", "/", -1 - len(self.partition_by)))
-        return (unquote(name) for (name,) in _streamed(names)), in_files(self.read(), files)
+        stored = placed(self.read()) if with_places else self.read()
+        return (unquote(name) for (name,) in _streamed(names)), in_files(stored, files)
 
-    def append(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Add rows, creating the table if need be, and take out the named files or partitions in the same load."""
-        with self.loading(rows, replacing):
+    def append(self, rows: DataFrame, replacing: Iterable[str] = (), gather: bool = True) -> None:
+        """Add rows, creating the table if need be, and take out the named files or partitions in the same load.
+
+        Without ``gather`` the rows are not shuffled: each task writes a file for every partition that it has rows of.
+        """
+        with self.loading(rows, replacing, gather=gather):
             logger.debug("Adding rows to %s", self.path)
 
     def remove_partition(self, *values: int) -> None:
@@ -125,7 +132,7 @@ class Table:
 
     @contextmanager
     def loading(
-        self, rows: DataFrame, replacing: Iterable[str] = (), withhold: Column | None = None
+        self, rows: DataFrame, replacing: Iterable[str] = (), withhold: Column | None = None, gather: bool = True
     ) -> Iterator[DataFrame]:
         """Like :meth:`append`, but the ``with`` block sees the written rows first and can call the load off by raising.
 
@@ -134,7 +141,7 @@ class Table:
         """
         self._require_same_layout(rows)
         with (self._root / _LOADS).work_folder(keep_on_failure=_READY) as load:
-            self._write(rows, f"{load}/rows", withhold)
+            self._write(rows, f"{load}/rows", withhold, gather)
             yield self.spark.read.schema(rows.schema).parquet(f"{load}/rows").drop(_LABEL)
             present = (name for name in replacing if name.endswith(".parquet") or (self._root / name).exists())
             for number, names in enumerate(portions(present)):
@@ -144,14 +151,16 @@ class Table:
                 (load / _READY).write_text(json.dumps(layout | {"filing": asdict(self.filing)}))
                 self._publish(load)
 
-    def _write(self, rows: DataFrame, folder: str, withhold: Column | None) -> None:
+    def _write(self, rows: DataFrame, folder: str, withhold: Column | None, gather: bool) -> None:
         places = {_LABEL: F.coalesce(F.nullif(self.filing.label(rows), F.lit("")), F.lit(_UNLABELLED))}
         if withhold is not None:
             places[_LABEL] = F.when(withhold, _WITHHELD).otherwise(places[_LABEL])
             places |= {name: F.when(withhold, None).otherwise(F.col(name)) for name in self.partition_by}
         levels = (_LABEL, *self.partition_by)
-        # Gathers each partition's rows into files of a good size: busy partitions are split and small ones joined.
-        dealt = rows.withColumns(places).hint("rebalance", *(levels if self.filing != Filing() else self.partition_by))
+        dealt = rows.withColumns(places)
+        if gather:
+            # Gives each partition files of a good size: busy partitions are split and small ones joined.
+            dealt = dealt.hint("rebalance", *(levels if self.filing != Filing() else self.partition_by))
         if self.filing.is_ranged(rows):
             dealt = dealt.sortWithinPartitions(*levels, self.filing.key)
         dealt.write.partitionBy(*levels).parquet(folder)
