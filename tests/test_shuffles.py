@@ -72,3 +72,9 @@ def test_a_recovery_shuffles_the_missed_rows_once(writes, warehouse):
     assert add_late_facts(warehouse, FACT_ORDERS).loaded_rows == 1
     assert per_load(writes, warehouse, FACT_ORDERS) == [1]
     assert tuples(warehouse.read(FACT_ORDERS).where("load_no = 3"), "order_id", "sk_customer") == [(15, 1)]
+
+
+def test_cleaning_drops_copies_and_known_records_without_shuffling_any(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, ORDERS) == [0, 0]
+    loads = tuples(loaded_twice.read(ORDERS), "load_no", "order_id")
+    assert loads == [(1, 11), (1, 12), (1, 13), (2, 11), (2, 14), (2, 15)]

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning import clean_rows
-from tillhouse.functions.convert import flag
 from tillhouse.operators.joins import not_matching
 from tillhouse.operators.records import drop_copies, latest_per_key
 from tillhouse.sources.entities import CUSTOMERS, Entity
-from tillhouse.sources.raw import ANY_TIME, Landed, read_raw, same_span_as
+from tillhouse.sources.places import PLACE, Marks, mark_one_per_key
+from tillhouse.sources.raw import ANY_TIME, Landed, read_placed_raw, same_span_as
 from tillhouse.sources.storage import require_distinct_paths
 from tillhouse.sources.table import Table
 
@@ -32,36 +32,44 @@ def load_clean_table(
     """Clean the raw table or JSON folder ``source`` into ``target`` and return the number of records inserted.
 
     A record goes in, however old it is, if the table does not hold its id and ``created_at`` yet. Known records
-    are dropped before any cleaning is spent on them; ``landed`` saves reading old uploads at all.
+    are dropped before any cleaning is spent on them; ``landed`` saves reading old uploads at all. Unless they are few,
+    the new records are cleaned and written by the tasks that read them, without a shuffle.
     """
     require_distinct_paths(spark, source=source, target=target)
     table = Table(spark, target, entity.partition_by)
-    raw = new = read_raw(spark, entity, source, landed)
+    raw = new = read_placed_raw(spark, entity, source, landed)
     if table.exists():
         stored = table.read().where(same_span_as(raw)) if landed.since else table.read()
-        known = stored.select(entity.id, F.col("created_at").cast("string")).distinct()
-        new = not_matching(raw, known, [entity.id, "created_at"])
-    with table.loading(with_load_no(clean_table_rows(new, raw, entity, today), table, load_no)) as written:
+        known = stored.select(entity.id, F.col("created_at").cast("string"))
+        new = Marks(not_matching(raw, known, [entity.id, "created_at"])).keep(raw)
+    distinct = mark_records(new, entity)
+    rows = with_load_no(clean_table_rows(distinct, raw, entity, today), table, load_no)
+    with table.loading(rows, gather=distinct.are_few) as written:
         inserted = written.count()
     logger.info("clean_%s: %d records inserted", entity.name, inserted)
     return inserted
 
 
-def clean_table_rows(new: DataFrame, seen: DataFrame, entity: Entity, today: date) -> DataFrame:
-    """The distinct records among the raw rows ``new``, with all columns of the clean table.
+def mark_records(raw: DataFrame, entity: Entity) -> Marks:
+    """Mark one copy of each record among placed raw rows."""
+    return mark_one_per_key(raw, entity.uuid, lambda rows: drop_copies(rows, entity.uuid))
+
+
+def clean_table_rows(new: Marks, seen: DataFrame, entity: Entity, today: date) -> DataFrame:
+    """The placed raw rows that are marked as ``new``, with all columns of the clean table.
 
     A customer record ``is_current`` if it is its customer's latest among all raw rows that the run has ``seen``.
     Later runs do not revise that mark; the dimension's ``is_active`` is the one that is kept up to date.
     """
-    records = clean_rows(drop_copies(new, entity.uuid), entity, today)
+    records = clean_rows(new.keep(seen), entity, today)
     if entity is not CUSTOMERS:
-        return records
-    current = latest_per_key(seen, [entity.id], entity.recency).select(entity.uuid, F.lit(True).alias("is_current"))
-    return records.join(current, entity.uuid, "left").select(
-        *records.columns,
-        flag(F.col("is_current")).alias("is_current"),
-        F.col("created_at").alias("effective_from"),
-        F.current_timestamp().alias("ingestion_timestamp"),
+        return records.drop(*PLACE)
+    latest = latest_per_key(seen, [entity.id], entity.recency).select(entity.uuid)
+    return (
+        Marks(records.join(latest, entity.uuid, "left_semi"))
+        .flag(records, "is_current")
+        .withColumns({"effective_from": F.col("created_at"), "ingestion_timestamp": F.current_timestamp()})
+        .drop(*PLACE)
     )
 
 

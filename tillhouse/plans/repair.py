@@ -16,19 +16,20 @@ from tillhouse.defaults import HALF_YEAR_START, REPORTING_DAY
 from tillhouse.operators.merge import update
 from tillhouse.operators.records import union_all
 from tillhouse.plans.backfills import backfill
-from tillhouse.plans.clean_zone import clean_table_rows, with_load_no
+from tillhouse.plans.clean_zone import clean_table_rows, mark_records, with_load_no
 from tillhouse.plans.curation import FactReport, load_fact, place_versions
 from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDER_ITEMS, FACT_ORDERS, FACTS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together, scratch_table
-from tillhouse.sources.raw import RawZone
+from tillhouse.sources.raw import RawZone, read_placed_raw
 
 
 def add_late_versions(warehouse: Warehouse, dimension: Dimension, raw: RawZone, today: date) -> None:
     """Insert every raw record that the dimension lacks, and correct the periods around it."""
     entity, table = dimension.entity, warehouse.open(dimension)
-    rows = raw.read(entity)
-    place_versions(with_load_no(clean_table_rows(rows, rows, entity, today), table, None), table, dimension.layout)
+    rows = read_placed_raw(raw.spark, entity, raw.path(entity), raw.landed)
+    records = clean_table_rows(mark_records(rows, entity), rows, entity, today)
+    place_versions(with_load_no(records, table, None), table, dimension.layout)
 
 
 def rekey_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:

@@ -25,6 +25,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load still has a file for each month to write, which one task would do one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load sorts each input split by partition, and records take over ten times their stored size in memory.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a name that a JSON object repeats, the last value counts, as it does when records are parsed by a schema.

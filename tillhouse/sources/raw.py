@@ -13,6 +13,7 @@ from tillhouse.functions.convert import flag, parse_time
 from tillhouse.session import prepare, scratch_table
 from tillhouse.sources.entities import Entity
 from tillhouse.sources.files import FILE_PATH, in_files
+from tillhouse.sources.places import placed
 from tillhouse.sources.storage import Location
 from tillhouse.sources.uploads import (
     STAMP_PATTERN,
@@ -64,6 +65,18 @@ def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed =
     rows here; the intake jobs are the ones that quarantine it. JSON Lines have no intake, so a damaged line gives a
     record of nulls, which validation then lists.
     """
+    rows, _ = _read_any(spark, entity, source, landed)
+    return rows
+
+
+def read_placed_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed = ANY_TIME) -> DataFrame:
+    """:func:`read_raw` with each row's place. JSON is parsed once, into a scratch table."""
+    rows, is_table = _read_any(spark, entity, source, landed)
+    return placed(rows if is_table else scratch_table(rows))
+
+
+def _read_any(spark: SparkSession, entity: Entity, source: str, landed: Landed) -> tuple[DataFrame, bool]:
+    """The raw rows, and whether all of them come from Parquet files."""
     prepare(spark)
     location, table = Location(spark, source), spark.read.schema(raw_schema(entity))
     parquet_files = location.count("*.parquet")
@@ -72,11 +85,11 @@ def read_raw(spark: SparkSession, entity: Entity, source: str, landed: Landed =
         while sample and not sample.is_file():
             sample = sample.first(_VISIBLE)
         if sample and sample.first_bytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
-            return _read_json(spark, entity, source, landed)
+            return _read_json(spark, entity, source, landed), False
     elif location.count(_VISIBLE) > parquet_files:
         beside = landed.select(table.parquet(source, pathGlobFilter="*.parquet"))
-        return _read_json(spark, entity, source, landed).unionByName(beside)
-    return landed.select(table.parquet(source))
+        return _read_json(spark, entity, source, landed).unionByName(beside), False
+    return landed.select(table.parquet(source)), True
 
 
 def _read_json(spark: SparkSession, entity: Entity, source: str, landed: Landed) -> DataFrame:
