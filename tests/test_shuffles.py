@@ -78,3 +78,7 @@ def test_cleaning_drops_copies_and_known_records_without_shuffling_any(writes, l
     assert per_load(writes, loaded_twice, ORDERS) == [0, 0]
     loads = tuples(loaded_twice.read(ORDERS), "load_no", "order_id")
     assert loads == [(1, 11), (1, 12), (1, 13), (2, 11), (2, 14), (2, 15)]
+
+
+def test_a_new_dimension_is_shuffled_once(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, DIM_CUSTOMERS)[0] == 1

@@ -1,6 +1,7 @@
 """Type 2 histories: every version of an id, with the period in which it held and a surrogate key.
 
-These functions only compute rows. However wide the versions are, just their ordering columns are sorted.
+These functions only compute rows. Keys and periods are worked out on the ordering columns alone. The whole versions
+are shuffled once, into the order of the ``partition_by`` columns, and can then be written as they are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import numbered, with_neighbour
+from tillhouse.operators.ordered import join_in_order, numbered, with_neighbour
 from tillhouse.session import scratch_table
 
 _POSITION = "_position"
@@ -78,13 +79,18 @@ def version_periods(versions: DataFrame, layout: HistoryLayout, position: str, c
     )
 
 
-def build_history(records: DataFrame, layout: HistoryLayout) -> DataFrame:
+def build_history(records: DataFrame, layout: HistoryLayout, partition_by: Sequence[str] = ()) -> DataFrame:
     """A whole history. Every record is a version, changed or not, and keys count from 1 without gaps."""
-    return _as_versions(records, version_periods(records, layout, _POSITION), layout, greatest_key=0)
+    leading = _own_columns(records, layout, partition_by)
+    return _as_versions(records, version_periods(records, layout, _POSITION, leading), layout, leading, greatest_key=0)
 
 
 def extend_history(
-    stored: DataFrame, records: DataFrame, layout: HistoryLayout, greatest_key: int = 0
+    stored: DataFrame,
+    records: DataFrame,
+    layout: HistoryLayout,
+    greatest_key: int = 0,
+    partition_by: Sequence[str] = (),
 ) -> HistoryChanges:
     """The changes that new records of any age make to a stored history. Stored keys never change.
 
@@ -98,11 +104,12 @@ def extend_history(
         .where(end.isNull() | (end >= F.col("_earliest")))
         .select(*layout.order, F.struct(end).alias("_old"))
     )
-    listed = affected.unionByName(records.select(*layout.order), allowMissingColumns=True)
-    periods = scratch_table(version_periods(listed, layout, _POSITION, carry=["_old"]))
+    leading = _own_columns(records, layout, partition_by)
+    listed = affected.unionByName(records.select(*layout.order, *leading), allowMissingColumns=True)
+    periods = scratch_table(version_periods(listed, layout, _POSITION, carry=["_old", *leading]))
     cut_short = old_end.isNotNull() & ~end.eqNullSafe(old_end[layout.valid_to])
     return HistoryChanges(
-        added=_as_versions(records, periods.where(old_end.isNull()), layout, greatest_key),
+        added=_as_versions(records, periods.where(old_end.isNull()), layout, leading, greatest_key),
         closed=periods.where(cut_short).select(layout.id_column, layout.record_key, *layout.period),
     )
 
@@ -112,11 +119,22 @@ def placeable(records: DataFrame, layout: HistoryLayout) -> DataFrame:
     return records.where(F.col(layout.id_column).isNotNull() & F.col(layout.time_column).isNotNull())
 
 
-def _as_versions(records: DataFrame, periods: DataFrame, layout: HistoryLayout, greatest_key: int) -> DataFrame:
-    """Give whole records their key and period."""
+def _own_columns(records: DataFrame, layout: HistoryLayout, names: Sequence[str]) -> list[str]:
+    """Those of the named columns that the records have and that play no part in the history."""
+    reserved = (*layout.order, layout.key, *layout.period)
+    return [name for name in names if name in records.columns and name not in reserved]
+
+
+def _as_versions(
+    records: DataFrame, periods: DataFrame, layout: HistoryLayout, leading: Sequence[str], greatest_key: int
+) -> DataFrame:
+    """Give whole records their key and period, in the order of the ``leading`` columns and the id."""
     key = [(F.col(_POSITION) + greatest_key).alias(layout.key)] if layout.keyed else []
-    return (
-        records.withColumnRenamed(layout.active_flag, layout.source_flag)
+    identity = [*leading, layout.id_column, layout.record_key]
+    whole = (
+        records.select(layout.record_key, *[name for name in records.columns if name != layout.record_key])
+        .where(F.col(layout.record_key).isNotNull())
+        .withColumnRenamed(layout.active_flag, layout.source_flag)
         .drop(*layout.period)
-        .join(periods.select(layout.record_key, *key, *layout.period), layout.record_key)
     )
+    return join_in_order(whole, periods.select(*identity, *key, *layout.period), identity)

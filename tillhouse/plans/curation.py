@@ -68,11 +68,12 @@ def load_history(records: DataFrame, table: Table, layout: HistoryLayout, load_n
     newer = records.where(_after(layout.time_column, mark)).withColumn("load_no", F.lit(_load_no(load_no, greatest)))
     _take_noted_key(table)
     if mark is None:
-        table.append(build_history(newer, layout))
+        table.append(build_history(newer, layout, table.partition_by), gather=False)
     elif not newer.isEmpty():
         filed_apart = table.filing.apart_by == layout.active_flag
         is_active = table.filing.part(True) if filed_apart else F.col(layout.active_flag)
-        changes = extend_history(table.read().where(is_active), newer, layout, greatest.get(layout.key, 0))
+        active = table.read().where(is_active)
+        changes = extend_history(active, newer, layout, greatest.get(layout.key, 0), table.partition_by)
         update(table, changes.closed, [layout.record_key], inserts=changes.added, within=is_active)
 
 
@@ -83,7 +84,7 @@ def place_versions(records: DataFrame, table: Table, layout: HistoryLayout) -> N
     nothing but the ranges of its own ids.
     """
     if not table.exists():
-        table.append(build_history(checkpoint(records), layout))
+        table.append(build_history(checkpoint(records), layout, table.partition_by), gather=False)
         greatest_key = table.read().count()
     else:
         stored, greatest_key = table.near(records), _take_noted_key(table)
@@ -92,7 +93,7 @@ def place_versions(records: DataFrame, table: Table, layout: HistoryLayout) -> N
             greatest_key = greatest_key or table.greatest(layout.key)[layout.key] or 0
             unseen = numbered(unseen, layout.order, layout.key, first=greatest_key + 1)
             greatest_key += unseen.count()
-        changes = extend_history(stored, unseen, replace(layout, keyed=False))
+        changes = extend_history(stored, unseen, replace(layout, keyed=False), partition_by=table.partition_by)
         update(table, changes.closed, [layout.id_column, layout.record_key], inserts=changes.added)
     if layout.keyed:
         (Location(table.spark, table.path) / _GREATEST_KEY).write_draft(f"{greatest_key}\n")
