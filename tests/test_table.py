@@ -4,6 +4,7 @@ from itertools import count
 from pathlib import Path
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def test_a_load_without_rows_adds_no_file(spark, tmp_path, rows, partition_by):
     assert data_files(tmp_path) == files
 
 
+def test_files_are_compressed_with_zstd_unless_the_session_names_a_codec(table, rows, configure):
+    def codecs():
+        footers = [pq.read_metadata(f"{table.path}/{name}") for name in data_files(table.path)]
+        return {footer.row_group(0).column(0).compression for footer in footers}
+
+    assert codecs() == {"ZSTD"}
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    table.append(rows((9, 90, 1)))
+    assert codecs() == {"ZSTD", "GZIP"} and tuples(table.read()) == [*STORED, (9, 90, 1)]
+
+
 def test_other_columns_or_partitions_are_refused(spark, table, rows):
     with pytest.raises(ValueError, match="partitioned by"):
         Table(spark, table.path, ["id"]).append(rows((9, 90, 1)))

@@ -39,6 +39,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Within a load, files lie in one folder per label of the table's filing, or in one of these two.
 _LABEL, _UNLABELLED, _WITHHELD = "file_label", "unlabelled", "withheld"
 
+# Unless the session names a codec. Spark's default leaves uuids and hashes at their full size.
+_CODEC = "zstd"
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table. Its stored schema keeps the columns and types right even when it is empty.
@@ -163,7 +166,8 @@ class Table:
             dealt = dealt.hint("rebalance", *(levels if self.filing != Filing() else self.partition_by))
         if self.filing.is_ranged(rows):
             dealt = dealt.sortWithinPartitions(*levels, self.filing.key)
-        dealt.write.partitionBy(*levels).parquet(folder)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        dealt.write.partitionBy(*levels).parquet(folder, compression=codec)
 
     def _require_same_layout(self, rows: DataFrame) -> None:
         schema, partition_by, _ = _stored_layout(self._root)
