@@ -82,3 +82,9 @@ def test_cleaning_drops_copies_and_known_records_without_shuffling_any(writes, l
 
 def test_a_new_dimension_is_shuffled_once(writes, loaded_twice):
     assert per_load(writes, loaded_twice, DIM_CUSTOMERS)[0] == 1
+
+
+def test_erasure_rewrites_files_without_shuffling_their_rows(writes, warehouse):
+    erase_accounts(warehouse, date(2026, 1, 1))
+    assert per_load(writes, warehouse, CUSTOMERS) == per_load(writes, warehouse, DIM_CUSTOMERS) == [0]
+    assert tuples(warehouse.read(CUSTOMERS).where("email IS NULL"), "customer_id") == [(2,)]

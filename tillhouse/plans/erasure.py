@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORTING_DAY
-from tillhouse.functions.convert import flag
 from tillhouse.operators.records import union_all
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.shop import StoredShop
@@ -22,6 +21,7 @@ from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDERS, FACT_PAYMENTS
 from tillhouse.plans.warehouse import Warehouse, WarehouseTable
 from tillhouse.session import run_together, scratch_table
 from tillhouse.sources.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
+from tillhouse.sources.places import PLACE, Marks, placed
 
 # Each entity's personal fields, the one by which a person is reached first.
 PERSONAL_FIELDS = {
@@ -51,15 +51,15 @@ def erase_accounts(warehouse: Warehouse, today: date) -> DataFrame:
     def erase(stored: WarehouseTable, entity: Entity) -> None:
         table = warehouse.open(stored)
         revealing = _personal_values(table.read(), entity) > 0
-        files, rows = table.files_holding(accounts.select("customer_id"), within=revealing)
-        marked = rows.join(accounts, "customer_id", "left")
+        files, rows = table.files_holding(accounts.select("customer_id"), within=revealing, with_places=True)
+        marked = _with_erased(rows, accounts)
         for name in PERSONAL_FIELDS[entity]:
-            kept = F.when(F.col("erased").isNull(), _field(rows, name))
+            kept = F.when(~F.col("erased"), _field(rows, name))
             if name in rows.columns:
                 marked = marked.withColumn(name, kept)
             else:
                 marked = marked.withColumn(_NEST, F.col(_NEST).withField(name, kept))
-        table.append(marked.select(rows.columns), replacing=files)
+        table.append(marked.drop("erased"), replacing=files, gather=False)
 
     jobs = [partial(erase, stored, entity) for entity, curated in CURATED_AS.items() for stored in (entity, curated)]
     run_together(warehouse.spark, jobs)
@@ -73,18 +73,24 @@ def erase_closed_accounts(spark: SparkSession, raw_dir: str, today: date = REPOR
 
     def remains(stored: WarehouseTable, entity: Entity) -> DataFrame:
         rows, is_clean = warehouse.read(stored), stored is entity
-        return rows.join(accounts, "customer_id", "left").select(
+        return _with_erased(placed(rows), accounts).select(
             F.lit(f"clean_{entity.name}" if is_clean else stored.table_name).alias("table_name"),
             F.col(entity.uuid).alias("record_uuid"),
             "customer_id",
-            flag(F.col("erased")).alias("erased"),
+            "erased",
             _personal_values(rows, entity).alias("personal_values"),
             _field(rows, PERSONAL_FIELDS[entity][0]).alias("contact"),
             (F.lit(None) if is_clean else F.col("sk_customer")).cast("bigint").alias("sk_customer"),
             F.col(entity.amount).cast("decimal(12,2)").alias("amount"),
         )
 
-    return union_all(remains(stored, entity) for entity, curated in CURATED_AS.items() for stored in (entity, curated))
+    jobs = [partial(remains, stored, entity) for entity, curated in CURATED_AS.items() for stored in (entity, curated)]
+    return union_all(run_together(spark, jobs))
+
+
+def _with_erased(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Placed rows with whether they belong to one of the accounts. Only their customer ids are shuffled for that."""
+    return Marks(rows.join(accounts, "customer_id", "left_semi")).flag(rows, "erased").drop(*PLACE)
 
 
 def _field(rows: DataFrame, name: str) -> Column:

@@ -16,16 +16,20 @@ FILE_PATH = "_metadata.file_path"
 # Files and key ranges are told apart by a number below this, which bounds every list of them.
 SLOTS = 1 << 16
 
+# Up to this many paths are broadcast; more are joined through a shuffle of the files' rows.
+BROADCAST_PATHS = 100_000
+
 
 def in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of a file scan that come from a ``path`` in ``files``, which is read twice.
 
     The hash slots of the paths skip nearly all other files, and a join drops the rows of the few that remain.
     """
-    (slots,) = files.agg(F.expr(f"collect_set(pmod(xxhash64(path), {SLOTS}))")).first()
+    slots, count = files.agg(F.expr(f"collect_set(pmod(xxhash64(path), {SLOTS}))"), F.count("*")).first()
     likely = scan.where(f"pmod(xxhash64({FILE_PATH}), {SLOTS}) IN ({', '.join(map(str, slots))})" if slots else "false")
     named = likely.withColumn("_file", F.col(FILE_PATH))
-    return named.join(files.select("path").toDF("_file"), "_file", "left_semi").drop("_file")
+    paths = files.select("path").toDF("_file")
+    return named.join(F.broadcast(paths) if count <= BROADCAST_PATHS else paths, "_file", "left_semi").drop("_file")
 
 
 @dataclass(frozen=True)
