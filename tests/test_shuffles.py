@@ -88,3 +88,9 @@ def test_erasure_rewrites_files_without_shuffling_their_rows(writes, warehouse):
     erase_accounts(warehouse, date(2026, 1, 1))
     assert per_load(writes, warehouse, CUSTOMERS) == per_load(writes, warehouse, DIM_CUSTOMERS) == [0]
     assert tuples(warehouse.read(CUSTOMERS).where("email IS NULL"), "customer_id") == [(2,)]
+
+
+def test_lines_are_counted_without_shuffling_them(loaded_twice):
+    funnel = load_funnel(loaded_twice)
+    assert shuffles_of(funnel, "order_items") == 0
+    assert dict(tuples(funnel, "table_name", "candidate_rows"))["fact_order_items"] == 7

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.records import latest_per_key, union_all
+from tillhouse.operators.records import union_all
+from tillhouse.plans.curation import latest_records
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import FACT_ORDERS, FACTS, STAR, Dimension, Fact
 from tillhouse.plans.warehouse import Warehouse
@@ -110,7 +111,7 @@ def load_funnel(warehouse: Warehouse) -> DataFrame:
             parts.append(measured(table, source, **in_source, candidate_rows=rows))
             parts.append(measured(table, stored, loaded_rows=rows, active_rows=F.count_if(table.layout.active_flag)))
         else:
-            candidates = table.shape(latest_per_key(source, [entity.id], entity.recency))
+            candidates = table.shape(latest_records(source, entity))
             parts.append(measured(table, source, **in_source))
             parts.append(measured(table, candidates, candidate_rows=rows))
             parts.append(measured(table, stored, loaded_rows=F.count(table.dimension.key)))
