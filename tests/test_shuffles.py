@@ -94,3 +94,12 @@ def test_lines_are_counted_without_shuffling_them(loaded_twice):
     funnel = load_funnel(loaded_twice)
     assert shuffles_of(funnel, "order_items") == 0
     assert dict(tuples(funnel, "table_name", "candidate_rows"))["fact_order_items"] == 7
+
+
+def test_rekeying_copies_the_unchanged_rows_of_a_file_past_the_shuffle(spark, raw_dir, warehouse):
+    add_late_versions(warehouse, DIM_CUSTOMERS, RawZone(spark, raw_dir), TODAY)
+    table = warehouse.open(FACT_ORDERS)
+    table.overwrite(table.read())
+    rekey_fact(warehouse, FACT_ORDERS)
+    kept, changed = tuples(table.read().where("order_id = 11"), "sk_customer", "_metadata.file_name")
+    assert (kept[0], changed[0]) == (4, 5) and kept[1] != changed[1]
