@@ -84,6 +84,10 @@ def test_a_new_dimension_is_shuffled_once(writes, loaded_twice):
     assert per_load(writes, loaded_twice, DIM_CUSTOMERS)[0] == 1
 
 
+def test_each_load_shuffles_the_orders_once(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, FACT_ORDERS) == [1, 1]
+
+
 def test_erasure_rewrites_files_without_shuffling_their_rows(writes, warehouse):
     erase_accounts(warehouse, date(2026, 1, 1))
     assert per_load(writes, warehouse, CUSTOMERS) == per_load(writes, warehouse, DIM_CUSTOMERS) == [0]
