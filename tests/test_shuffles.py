@@ -80,6 +80,12 @@ def test_cleaning_drops_copies_and_known_records_without_shuffling_any(writes, l
     assert loads == [(1, 11), (1, 12), (1, 13), (2, 11), (2, 14), (2, 15)]
 
 
+def test_current_customers_are_flagged_without_shuffling_any(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, CUSTOMERS) == [0, 0]
+    flags = tuples(loaded_twice.read(CUSTOMERS), "address", "is_current")
+    assert flags == [(None, True), ("1 Quay", True), ("2 Lane", False), ("3 Yard", True)]
+
+
 def test_a_new_dimension_is_shuffled_once(writes, loaded_twice):
     assert per_load(writes, loaded_twice, DIM_CUSTOMERS)[0] == 1
 
