@@ -94,6 +94,10 @@ def test_each_load_shuffles_the_orders_once(writes, loaded_twice):
     assert per_load(writes, loaded_twice, FACT_ORDERS) == [1, 1]
 
 
+def test_each_load_shuffles_the_payments_once(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, FACT_PAYMENTS) == [1, 1]
+
+
 def test_erasure_rewrites_files_without_shuffling_their_rows(writes, warehouse):
     erase_accounts(warehouse, date(2026, 1, 1))
     assert per_load(writes, warehouse, CUSTOMERS) == per_load(writes, warehouse, DIM_CUSTOMERS) == [0]
