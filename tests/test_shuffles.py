@@ -98,6 +98,12 @@ def test_each_load_shuffles_the_payments_once(writes, loaded_twice):
     assert per_load(writes, loaded_twice, FACT_PAYMENTS) == [1, 1]
 
 
+def test_each_load_shuffles_the_lines_once_and_keeps_a_product_listed_twice(writes, loaded_twice):
+    assert per_load(writes, loaded_twice, FACT_ORDER_ITEMS) == [1, 1]
+    lines = loaded_twice.read(FACT_ORDER_ITEMS).where("order_id = 12")
+    assert tuples(lines, "line_no", "sk_product") == [(1, 1), (2, 1)]
+
+
 def test_erasure_rewrites_files_without_shuffling_their_rows(writes, warehouse):
     erase_accounts(warehouse, date(2026, 1, 1))
     assert per_load(writes, warehouse, CUSTOMERS) == per_load(writes, warehouse, DIM_CUSTOMERS) == [0]
