@@ -31,6 +31,13 @@ def drop_copies(rows: DataFrame, record_key: str) -> DataFrame:
     return top_per_key(rows, [record_key], ["landed_at"], 1, "_rank").drop("_rank")
 
 
+def count_ids(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """One row with the exact number of distinct whole numbers in a column. Up to 64 neighbours are shuffled as one."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, F.lit(64)).cast("int"))
+    words = rows.groupBy(F.shiftright(id_column, 6)).agg(F.bit_or(bit).alias("_bits"))
+    return words.agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias(name))
+
+
 def per_broken_rule(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Each row once for every rule whose condition it meets, with that ``rule_name``. A null condition is not met."""
     names = F.array(*[F.when(broken, name) for name, broken in rules.items()])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_decimal
-from tillhouse.operators.records import union_all
+from tillhouse.operators.records import count_ids, union_all
 from tillhouse.plans.clean_zone import load_clean_table
 from tillhouse.plans.curation import DimensionReport, FactReport, load_dimension, load_fact, read_current
 from tillhouse.plans.star import DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS, FACT_PAYMENTS, FACTS, Dimension, Fact
@@ -142,14 +142,17 @@ class Warehouse:
         """Counts and sums of all nine stored tables, by which two runs or two copies can be compared."""
 
         def totals(name: str, table: WarehouseTable, entity: Entity, key: str | None, amount: str) -> DataFrame:
-            return self.read(table).agg(
-                F.lit(name).alias("table_name"),
+            # Beside a distinct count in one aggregate, every sum would be shuffled once per id.
+            rows = self.read(table)
+            sums = rows.agg(
                 F.count("*").alias("row_count"),
-                F.count_distinct(entity.id).alias("id_count"),
+                F.lit(None).cast("bigint").alias("id_count"),
                 F.try_sum(key or F.lit(None).cast("bigint")).alias("sk_sum"),
                 to_decimal(F.sum(amount), 22).alias("amount_sum"),
                 F.max("created_at").alias("last_created_at"),
             )
+            both = sums.unionByName(count_ids(rows, entity.id, "id_count"), allowMissingColumns=True)
+            return both.agg(F.lit(name).alias("table_name"), *[F.max(total).alias(total) for total in sums.columns])
 
         return union_all(
             [
