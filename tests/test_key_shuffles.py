@@ -6,6 +6,7 @@ from tests.support import frame, physical_plan, tuples
 from tillhouse.operators.records import count_ids
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import STAR
+from tillhouse.sources.table import Table
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,10 @@ def test_ids_of_any_size_are_counted_exactly(spark, ids):
 def test_control_totals_keep_no_sums_per_id(warehouse):
     sums = [line for line in physical_plan(warehouse.control_totals()).splitlines() if "max(created_at" in line]
     assert sums and all("keys=[]" in line for line in sums)
+
+
+def test_small_files_are_read_many_to_a_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    table = Table(spark, str(tmp_path), ["month"])
+    table.append(spark.range(36).selectExpr("id", "int(id) AS month"))
+    assert tuples(table.read().selectExpr("id", "spark_partition_id()")) == [(each, 0) for each in range(36)]

@@ -27,6 +27,9 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load sorts each input split by partition, and records take over ten times their stored size in memory.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # A load leaves a file per task and month. Counted as 4 MB each, such files are read by many nearly empty tasks,
+    # whose shuffle blocks get smaller, and compress worse, the more a table grows.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, this type has Parquet statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a name that a JSON object repeats, the last value counts, as it does when records are parsed by a schema.
