@@ -1,8 +1,10 @@
 """The steps that work on keys shuffle no more than they need, and their rows stay right."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, physical_plan, tuples
+from tests.support import frame, physical_plan, shuffles_of, tuples
+from tillhouse.operators.merge import update
 from tillhouse.operators.records import count_ids
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import STAR
@@ -21,6 +23,19 @@ def warehouse(spark, small_shop):
     return first_load(spark, small_shop, *STAR)
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """Counts the shuffles that carry a column, over everything that the test has written."""
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda column: sum(shuffles_of(rows, column) for rows in written)
+
+
 @pytest.mark.parametrize("ids", [[], [None], [*range(-130, 130), 63, 63, None, 5_000_000_001, 2**63 - 1, -(2**63)]])
 def test_ids_of_any_size_are_counted_exactly(spark, ids):
     rows = frame(spark, "id bigint", [(each,) for each in ids])
@@ -37,3 +52,12 @@ def test_small_files_are_read_many_to_a_task(spark, tmp_path, configure):
     table = Table(spark, str(tmp_path), ["month"])
     table.append(spark.range(36).selectExpr("id", "int(id) AS month"))
     assert tuples(table.read().selectExpr("id", "spark_partition_id()")) == [(each, 0) for each in range(36)]
+
+
+def test_an_update_shuffles_the_changed_rows_once(spark, tmp_path, shuffles):
+    table = Table(spark, str(tmp_path), ["month"])
+    rows = [(1, "a", 10, 1), (1, "b", 11, 2), (2, "c", 20, 1), (None, "d", 30, None)]
+    table.append(frame(spark, "id bigint, note string, amount int, month int", rows), gather=False)
+    update(table, frame(spark, "id bigint, amount int", [(1, None), (None, 31), (9, 90)]), ["id"])
+    assert shuffles("note") == 1
+    assert tuples(table.read()) == [(None, "d", 31, None), (1, "a", None, 1), (1, "b", None, 2), (2, "c", 20, 1)]

@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching, not_matching
-from tillhouse.session import checkpoint
+from tillhouse.operators.joins import not_matching
+from tillhouse.operators.ordered import join_in_order
+from tillhouse.session import checkpoint, scratch_table
 from tillhouse.sources.places import PLACE, Marks
 from tillhouse.sources.table import Table
 
@@ -61,22 +62,23 @@ def update(
     """Set the other columns of ``changes`` on the stored rows with their keys, and add ``inserts`` in the same load.
 
     ``changes`` has one row per key and is read twice, so it must be repeatable. ``within`` is a condition that the
-    stored rows to be changed are known to meet. Only the changed rows are shuffled: the other rows of their files are
-    copied by the tasks that read them, and ``inserts`` are written as they are partitioned.
+    stored rows to be changed are known to meet. Only the changed rows are shuffled, once: the other rows of their files
+    are copied by the tasks that read them, and ``inserts`` are written as they are partitioned.
     """
     files, stored = table.files_holding(changes.select(*keys), within, with_places=True)
-    touched = Marks(matching(stored, changes, keys))
     change = F.col("_change")
     same_keys = [F.col(key).eqNullSafe(change[key]) for key in keys]
     values = [name for name in changes.columns if name not in keys]
+    whereabouts = [*table.partition_by, *PLACE]
+    matched = stored.join(changes.select(F.struct("*").alias("_change")), same_keys)
+    located = scratch_table(matched.select(*whereabouts, *[change[name].alias(f"_new_{name}") for name in values]))
+    touched = Marks(located)
     updated = (
-        touched.keep(stored)
-        .drop(*PLACE)
-        .join(changes.select(F.struct("*").alias("_change")), same_keys, "left")
-        .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values})
-        .drop("_change")
+        join_in_order(touched.keep(stored), located, whereabouts)
+        .withColumns({name: F.col(f"_new_{name}") for name in values})
+        .select(stored.columns)
     )
-    rows = updated.hint("rebalance", *table.partition_by).unionByName(touched.drop(stored).drop(*PLACE))
+    rows = updated.unionByName(touched.drop(stored)).drop(*PLACE)
     table.append(rows if inserts is None else rows.unionByName(inserts), replacing=files, gather=False)
 
 
