@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, physical_plan, shuffles_of, tuples
+from tests.support import customer, frame, physical_plan, shuffles_of, tuples, write_raw_zone
 from tillhouse.operators.merge import update
 from tillhouse.operators.records import count_ids
 from tillhouse.plans.first_loads import first_load
 from tillhouse.plans.star import STAR
+from tillhouse.sources.entities import CUSTOMERS
 from tillhouse.sources.table import Table
 
 
@@ -61,3 +62,12 @@ def test_an_update_shuffles_the_changed_rows_once(spark, tmp_path, shuffles):
     update(table, frame(spark, "id bigint, amount int", [(1, None), (None, 31), (9, 90)]), ["id"])
     assert shuffles("note") == 1
     assert tuples(table.read()) == [(None, "d", 31, None), (1, "a", None, 1), (1, "b", None, 2), (2, "c", 20, 1)]
+
+
+def test_current_customers_are_found_without_a_join_on_uuids(spark, tmp_path, shuffles):
+    older, tied, latest = (customer(1, f"2024-0{month}-01 08:00:00") for month in (1, 2, 2))
+    raw_dir = write_raw_zone(tmp_path, customers=[latest, older, latest, tied, latest])
+    cleaned = first_load(spark, raw_dir, CUSTOMERS).read(CUSTOMERS)
+    # One each to drop the copies, to find the latest and to gather these few rows for their files.
+    assert shuffles("customer_uuid") == 3
+    assert [is_current for _, is_current in tuples(cleaned, "customer_uuid", "is_current")] == [False, False, True]

@@ -64,9 +64,10 @@ def clean_table_rows(new: Marks, seen: DataFrame, entity: Entity, today: date) -
     records = clean_rows(new.keep(seen), entity, today)
     if entity is not CUSTOMERS:
         return records.drop(*PLACE)
-    latest = latest_per_key(seen, [entity.id], entity.recency).select(entity.uuid)
+    # Of the copies of a latest record, the one that enters the table gets the mark.
+    latest = latest_per_key(new.flag(seen, "_is_new"), [entity.id], [*entity.recency, "_is_new"])
     return (
-        Marks(records.join(latest, entity.uuid, "left_semi"))
+        Marks(latest.where(F.col(entity.uuid).isNotNull()))
         .flag(records, "is_current")
         .withColumns({"effective_from": F.col("created_at"), "ingestion_timestamp": F.current_timestamp()})
         .drop(*PLACE)
