@@ -5,9 +5,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import customer, frame, physical_plan, shuffles_of, tuples, write_raw_zone
 from tillhouse.operators.merge import update
+from tillhouse.operators.ordered import join_in_order
 from tillhouse.operators.records import count_ids
+from tillhouse.plans import curation
 from tillhouse.plans.first_loads import first_load
-from tillhouse.plans.star import STAR
+from tillhouse.plans.star import DIM_CUSTOMERS, FACT_PAYMENTS, STAR
 from tillhouse.sources.entities import CUSTOMERS
 from tillhouse.sources.table import Table
 
@@ -71,3 +73,16 @@ def test_current_customers_are_found_without_a_join_on_uuids(spark, tmp_path, sh
     # One each to drop the copies, to find the latest and to gather these few rows for their files.
     assert shuffles("customer_uuid") == 3
     assert [is_current for _, is_current in tuples(cleaned, "customer_uuid", "is_current")] == [False, False, True]
+
+
+def test_keys_return_to_their_payments_by_id_alone(spark, tmp_path, monkeypatch, warehouse):
+    sent = []
+
+    def note_and_join(rows, values, keys):
+        sent.extend(values.columns)
+        return join_in_order(rows, values, keys)
+
+    monkeypatch.setattr(curation, "join_in_order", note_and_join)
+    sources = warehouse.path(FACT_PAYMENTS.entity), warehouse.path(DIM_CUSTOMERS)
+    assert curation.load_fact(spark, FACT_PAYMENTS, *sources, str(tmp_path)).loaded_rows
+    assert sent == ["payment_year", "payment_month", "payment_id", "sk_customer"]

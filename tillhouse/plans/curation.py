@@ -145,12 +145,13 @@ def load_fact(
     # Only these columns go through the merge and the as-of join. The whole rows are shuffled once, to their files.
     identity = list(dict.fromkeys([*entity.partition_by, *fact.merge_keys, fact.dimension.entity.id, "created_at"]))
     candidates = not_stored(table, fact.shape(latest).select(identity), fact.merge_keys, within=is_new)
-    found = keys.join(candidates, "created_at", "left").drop("created_at")
+    # An id has one latest record, so these columns lead a key back to its rows.
+    row_keys = [name for name in (*entity.partition_by, *fact.merge_keys) if name != "created_at"]
+    found = keys.join(candidates, "created_at", "left").select(*row_keys, fact.dimension.key)
     if ignore_mark:
         # Most records are stored already, and those stay out of that shuffle.
         found = scratch_table(found)
         offered = Marks(matching(latest, found, [entity.id])).keep(placed(new_records))
-    row_keys = [name for name in identity if name in found.columns]
     keyed = join_in_order(fact.shape(offered.drop(*PLACE)), found, row_keys).withColumn("load_no", F.lit(load_no))
 
     # The load is computed once: its dropped rows are written too, and all that follows reads the written files.
