@@ -86,3 +86,12 @@ def test_keys_return_to_their_payments_by_id_alone(spark, tmp_path, monkeypatch,
     sources = warehouse.path(FACT_PAYMENTS.entity), warehouse.path(DIM_CUSTOMERS)
     assert curation.load_fact(spark, FACT_PAYMENTS, *sources, str(tmp_path)).loaded_rows
     assert sent == ["payment_year", "payment_month", "payment_id", "sk_customer"]
+
+
+def test_a_new_dimension_joins_its_periods_without_uuids(spark, tmp_path, warehouse, shuffles):
+    curation.load_dimension(spark, DIM_CUSTOMERS, warehouse.path(CUSTOMERS), str(tmp_path))
+    assert shuffles("customer_uuid") == shuffles("email") == 1
+    versions, records = Table(spark, str(tmp_path)).read(), warehouse.read(CUSTOMERS)
+    assert set(versions.columns) - set(records.columns) == {"sk_customer", "effective_to", "source_is_active"}
+    in_order = enumerate(tuples(records, *DIM_CUSTOMERS.layout.order), 1)
+    assert tuples(versions, "sk_customer", *DIM_CUSTOMERS.layout.order) == [(key, *row) for key, row in in_order]

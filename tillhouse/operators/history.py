@@ -1,7 +1,8 @@
 """Type 2 histories: every version of an id, with the period in which it held and a surrogate key.
 
 These functions only compute rows. Keys and periods are worked out on the ordering columns alone. The whole versions
-are shuffled once, into the order of the ``partition_by`` columns, and can then be written as they are.
+are shuffled once, into the order of the ``partition_by`` columns, and can then be written as they are. Records that
+come with their ``PLACE`` are found again by it, which is far shorter than a record key; the versions do not keep it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import join_in_order, numbered, with_neighbour
 from tillhouse.session import scratch_table
+from tillhouse.sources.places import PLACE
 
 _POSITION = "_position"
 
@@ -82,7 +84,8 @@ def version_periods(versions: DataFrame, layout: HistoryLayout, position: str, c
 def build_history(records: DataFrame, layout: HistoryLayout, partition_by: Sequence[str] = ()) -> DataFrame:
     """A whole history. Every record is a version, changed or not, and keys count from 1 without gaps."""
     leading = _own_columns(records, layout, partition_by)
-    return _as_versions(records, version_periods(records, layout, _POSITION, leading), layout, leading, greatest_key=0)
+    periods = version_periods(records, layout, _POSITION, [*leading, *_own_columns(records, layout, PLACE)])
+    return _as_versions(records, periods, layout, leading, greatest_key=0)
 
 
 def extend_history(
@@ -105,8 +108,9 @@ def extend_history(
         .select(*layout.order, F.struct(end).alias("_old"))
     )
     leading = _own_columns(records, layout, partition_by)
-    listed = affected.unionByName(records.select(*layout.order, *leading), allowMissingColumns=True)
-    periods = scratch_table(version_periods(listed, layout, _POSITION, carry=["_old", *leading]))
+    carried = [*leading, *_own_columns(records, layout, PLACE)]
+    listed = affected.unionByName(records.select(*layout.order, *carried), allowMissingColumns=True)
+    periods = scratch_table(version_periods(listed, layout, _POSITION, carry=["_old", *carried]))
     cut_short = old_end.isNotNull() & ~end.eqNullSafe(old_end[layout.valid_to])
     return HistoryChanges(
         added=_as_versions(records, periods.where(old_end.isNull()), layout, leading, greatest_key),
@@ -130,11 +134,11 @@ def _as_versions(
 ) -> DataFrame:
     """Give whole records their key and period, in the order of the ``leading`` columns and the id."""
     key = [(F.col(_POSITION) + greatest_key).alias(layout.key)] if layout.keyed else []
-    identity = [*leading, layout.id_column, layout.record_key]
+    identity = [*leading, layout.id_column, *(_own_columns(records, layout, PLACE) or [layout.record_key])]
     whole = (
         records.select(layout.record_key, *[name for name in records.columns if name != layout.record_key])
         .where(F.col(layout.record_key).isNotNull())
         .withColumnRenamed(layout.active_flag, layout.source_flag)
         .drop(*layout.period)
     )
-    return join_in_order(whole, periods.select(*identity, *key, *layout.period), identity)
+    return join_in_order(whole, periods.select(*identity, *key, *layout.period), identity).drop(*PLACE)

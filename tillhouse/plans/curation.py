@@ -105,7 +105,7 @@ def load_dimension(
     """Bring the dimension at ``target`` up to date with the clean table at ``source``."""
     require_distinct_paths(spark, source=source, target=target)
     table = open_history(spark, target, dimension.entity.partition_by, dimension.layout)
-    load_history(read_table(spark, source), table, dimension.layout, load_no)
+    load_history(placed(read_table(spark, source)), table, dimension.layout, load_no)
 
     total, active = table.read().agg(F.count("*"), F.count_if(dimension.layout.active_flag)).first()
     report = DimensionReport(total, active, 100 * active / total if total else None)
