@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import customer, frame, physical_plan, shuffles_of, tuples, write_raw_zone
+from tillhouse.operators.as_of import VersionsInForce
 from tillhouse.operators.merge import update
 from tillhouse.operators.ordered import join_in_order
 from tillhouse.operators.records import count_ids
@@ -95,3 +96,12 @@ def test_a_new_dimension_joins_its_periods_without_uuids(spark, tmp_path, wareho
     assert set(versions.columns) - set(records.columns) == {"sk_customer", "effective_to", "source_is_active"}
     in_order = enumerate(tuples(records, *DIM_CUSTOMERS.layout.order), 1)
     assert tuples(versions, "sk_customer", *DIM_CUSTOMERS.layout.order) == [(key, *row) for key, row in in_order]
+
+
+def test_long_histories_are_set_apart_without_shuffling_the_others(spark, shuffles):
+    periods = [(1, start, start + 1, start) for start in range(9)] + [(2, 0, None, 99)]
+    versions = frame(spark, "key int, effective_from int, effective_to int, version int", periods)
+    in_force = VersionsInForce(versions, "key", ["version"], era_size=4)
+    assert shuffles("_start") == 0
+    facts = frame(spark, "key int, at int", [(1, 0), (1, 8), (1, 9), (2, 5)])
+    assert tuples(in_force.join(facts, "at")) == [(1, 0, 0), (1, 8, 8), (2, 5, 99)]

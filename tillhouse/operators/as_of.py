@@ -77,6 +77,9 @@ def _cut_into_eras(periods: DataFrame, era_size: int) -> tuple[list[DataFrame],
     if not key_count:
         return [], periods.select("*", part_of)
 
+    if key_count <= BROADCAST_ERAS:
+        # Left to itself, Spark shuffles all periods twice before it sees how few these keys are.
+        long_keys = F.broadcast(long_keys)
     short = lookup(periods, long_keys, ["_key"], "left_anti").select("*", part_of)
     long = numbered(lookup(periods, long_keys, ["_key"], "left_semi"), ["_key", "_start"], "_place")
     widths = [era_size]
