@@ -1,16 +1,19 @@
 """The steps that work on keys shuffle no more than they need, and their rows stay right."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import customer, frame, physical_plan, shuffles_of, tuples, write_raw_zone
+from tests.support import customer, frame, order, physical_plan, product, shuffles_of, tuples, write_raw_zone
 from tillhouse.operators.as_of import VersionsInForce
-from tillhouse.operators.merge import update
+from tillhouse.operators.merge import insert_new, update
 from tillhouse.operators.ordered import join_in_order
 from tillhouse.operators.records import count_ids
 from tillhouse.plans import curation
+from tillhouse.plans.backfills import backfill
 from tillhouse.plans.first_loads import first_load
-from tillhouse.plans.star import DIM_CUSTOMERS, FACT_PAYMENTS, STAR
+from tillhouse.plans.star import DIM_CUSTOMERS, FACT_ORDER_ITEMS, FACT_PAYMENTS, STAR
 from tillhouse.sources.entities import CUSTOMERS
 from tillhouse.sources.table import Table
 
@@ -105,3 +108,19 @@ def test_long_histories_are_set_apart_without_shuffling_the_others(spark, shuffl
     assert shuffles("_start") == 0
     facts = frame(spark, "key int, at int", [(1, 0), (1, 8), (1, 9), (2, 5)])
     assert tuples(in_force.join(facts, "at")) == [(1, 0, 0), (1, 8, 8), (2, 5, 99)]
+
+
+def test_withdrawn_orders_are_found_in_one_shuffle(spark, tmp_path, monkeypatch):
+    counts = []
+
+    def note_and_insert(table, rows, *arguments):
+        counts.append(shuffles_of(rows, "created_at") + shuffles_of(rows, "_other_created_at"))
+        insert_new(table, rows, *arguments)
+
+    monkeypatch.setattr(curation, "insert_new", note_and_insert)
+    lines, march, august = [{"product_id": 1}] * 3, "2024-03-01 08:00:00", "2024-08-01 08:00:00"
+    orders = [order(1, march, order_items=lines), order(1, august, order_items=[]), order(2, august, order_items=lines)]
+    raw_dir = write_raw_zone(tmp_path, products=[product(1, "2024-01-01 08:00:00")], orders=orders)
+    loaded = backfill(spark, raw_dir, date(2024, 7, 1), FACT_ORDER_ITEMS)
+    assert counts == [1]
+    assert tuples(loaded.current(FACT_ORDER_ITEMS), "order_id", "line_no") == [(2, 1), (2, 2), (2, 3)]

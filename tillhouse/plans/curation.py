@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import HistoryLayout, build_history, extend_history, placeable
-from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.joins import matching
 from tillhouse.operators.merge import insert_new, not_stored, update
 from tillhouse.operators.ordered import join_in_order, numbered
 from tillhouse.operators.records import latest_per_key
@@ -220,5 +220,7 @@ def _store_withdrawals(latest: DataFrame, loaded: DataFrame, fact: Table, id_col
     """Note the latest records that gave no row, such as an order that lost all its lines: older rows are outdated."""
     record = [id_column, "created_at"]
     present = loaded.select(record).union(fact.read().where(is_new).select(record))
-    withdrawn = not_matching(latest.select(record), present, record)
+    # Unlike a join, grouping shuffles a record once per task and not once for each of its lines.
+    listed = latest.select(*record, F.lit(False).alias("_present")).union(present.select(*record, F.lit(True)))
+    withdrawn = listed.groupBy(record).agg(F.max("_present").alias("_present")).where("NOT _present").select(record)
     insert_new(Table(fact.spark, f"{fact.path}/{_WITHDRAWALS}"), withdrawn, record, is_new)
